@@ -1,0 +1,30 @@
+"""Making this package importable in the executors' Python workers."""
+
+import atexit
+import tempfile
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+_PACKAGE = Path(__file__).parent
+_ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send the package to the executors, once per application.
+
+    The few operators that run Python in tasks call this, so that the package need not be installed
+    on the cluster. If it came with ``--py-files``, the executors have it already.
+    """
+    context = spark.sparkContext
+    if not _PACKAGE.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):
+        return
+    # Spark serves the archive to executors from this process, so it need not be on shared storage.
+    staging = tempfile.TemporaryDirectory(prefix=f"{_PACKAGE.name}-")
+    atexit.register(staging.cleanup)
+    archive = Path(staging.name, _ARCHIVE)
+    with zipfile.ZipFile(archive, "w") as bundle:
+        for module in _PACKAGE.rglob("*.py"):
+            bundle.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    context.addPyFile(str(archive))
