@@ -96,6 +96,12 @@ class TableStore:
         self._record(name, rows, {_WHOLE: [folder]}, file_format)
         return self.read(name)
 
+    def replace_where(self, name: str, rows: DataFrame, outdated: Column) -> None:
+        """Rewrite a small table with ``rows`` in place of the stored rows that are ``outdated``."""
+        if name in self:
+            rows = self.read(name).where(~outdated.eqNullSafe(True)).unionByName(rows)
+        self.replace(name, rows)
+
     def replace_months(
         self, name: str, rows: DataFrame, months: Collection[str] | None = None, day: str = "date"
     ) -> None:
