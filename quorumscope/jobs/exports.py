@@ -11,10 +11,16 @@ _LINE = '{"name": "%s", "points": %s, "values": %s}'
 _FIELDS = r'^\{"name": "(\w+)", "points": (\d+), "values": (.*)\}$'
 
 
-def write_chart_series(store: TableStore, arrays: DataFrame) -> None:
-    """Replace the store's chart data. It is published with the store's next commit."""
-    lines = arrays.select(F.format_string(_LINE, "name", "points", "json_text").alias("value"))
-    store.replace(CHART_SERIES, lines.repartition(1), file_format="text")
+def chart_lines(arrays: DataFrame) -> DataFrame:
+    """The rows of ``chart_series`` as the lines of one text file."""
+    line = F.format_string(_LINE, "name", "points", "json_text")
+    return arrays.select(line.alias("value")).repartition(1)
+
+
+def export_chart_series(store: TableStore, arrays: DataFrame) -> None:
+    """Publish the arrays on their own, replacing the store's previous export."""
+    store.replace(CHART_SERIES, chart_lines(arrays), file_format="text")
+    store.commit()
 
 
 def read_chart_series(store: TableStore) -> DataFrame:

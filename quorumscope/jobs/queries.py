@@ -40,8 +40,7 @@ def chart_series_json(spark: SparkSession, data_dir: str, output: str | None = N
     """Export the three series as the thirteen aligned JSON arrays that charts read."""
     series = (reward_concentration, nakamoto_monthly, attack_cost_estimate)
     store = _open(spark, output)
-    exports.write_chart_series(store, chart_series(*(query(spark, data_dir) for query in series)))
-    store.commit()
+    exports.export_chart_series(store, chart_series(*(query(spark, data_dir) for query in series)))
     return exports.read_chart_series(store)
 
 

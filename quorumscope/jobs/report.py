@@ -1,7 +1,7 @@
 """The daily report: three series and their summaries, published as one change."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import as_utc, utc_label
-from quorumscope.jobs.exports import write_chart_series
+from quorumscope.jobs.exports import CHART_SERIES, chart_lines
 from quorumscope.operators.projection import union_labelled
-from quorumscope.plans import attribution
+from quorumscope.plans.attribution import owner_days, owner_months
 from quorumscope.plans.decentralization.headline import nakamoto_monthly, reward_concentration
 from quorumscope.plans.security.attack_cost import ESTIMATE_METHOD, SHEET_METHOD, consensus_security
 from quorumscope.plans.summaries.cards import stat_cards
@@ -22,9 +22,13 @@ from quorumscope.sources.schemas import NETWORK_DAYS, PROVIDER_DAYS, PROVIDERS
 from quorumscope.sources.sheets import read_cost_sheet
 from quorumscope.sources.store import TableStore
 from quorumscope.sources.tables import Tables, read_source
+from quorumscope.threads import for_each
 
 logger = logging.getLogger(__name__)
 
+# Tables by name, each planned only when its turn comes, so that planning overlaps too.
+Plans = Mapping[str, Callable[[], DataFrame]]
+
 # Each published series, with its period column and its measures.
 SERIES = {
     "concentration": ("date", ["top1_30d", "top5_30d", "top10_30d", "owners_daily", "owners_30d"]),
@@ -59,12 +63,14 @@ def publish_report(
     output: str,
     generated_at: datetime | None = None,
     on_written: Callable[[str], None] = _log_written,
+    threads: int = 5,
 ) -> TableStore:
     """Compute the report over all history and replace the one published in ``output``.
 
     All sources are checked before anything is written, and readers keep the previous report until
-    this one is whole. ``on_written`` is told the name of each table as it is finished. Returns the
-    store, whose properties record the security ``method`` and the time ``generated_at``.
+    this one is whole. Up to ``threads`` tables are written at a time, and ``on_written`` is told
+    the name of each as it is finished. Returns the store, whose properties record the security
+    ``method`` and the time ``generated_at``.
     """
     provider_days = read_source(spark, PROVIDER_DAYS, sources.provider_days)
     providers = read_source(spark, PROVIDERS, sources.providers)
@@ -74,31 +80,40 @@ def publish_report(
     generated_at = as_utc(generated_at)
     store = TableStore(spark, output)
 
-    def write(name: str, rows: DataFrame) -> DataFrame:
-        written = store.replace(name, rows)
-        on_written(name)
-        return written
+    def write_all(plans: Plans) -> None:
+        def write(name: str) -> None:
+            store.replace(name, plans[name](), "text" if name == CHART_SERIES else "parquet")
+            on_written(name)
 
-    plans = {
-        "concentration": reward_concentration(attribution.owner_days(provider_days, providers)),
-        "nakamoto": nakamoto_monthly(attribution.owner_months(provider_days, providers)),
-        "security": consensus_security(network_days, sheet),
-    }
-    # Everything else reads these small written series, so the sources are not scanned again.
-    series = {name: write(name, plan) for name, plan in plans.items()}
-    concentration, nakamoto, security = series.values()
-    summaries = (
-        write("decentralization_summary", decentralization_summary(concentration, nakamoto)),
-        write("security_summary", security_summary(security, method)),
+        for_each(spark, write, plans, threads)
+
+    write_all(
+        {
+            "concentration": lambda: reward_concentration(owner_days(provider_days, providers)),
+            "nakamoto": lambda: nakamoto_monthly(owner_months(provider_days, providers)),
+            "security": lambda: consensus_security(network_days, sheet),
+        }
     )
-    write("stat_cards", stat_cards(*summaries))
-    write("coverage", coverage(series, generated_at))
-    write_chart_series(store, chart_series(concentration, nakamoto, security))
-    on_written("chart_series")
+    write_all(_summaries(store, method, generated_at))
     store.commit(method=method, generated_at=utc_label(generated_at))
     return store
 
 
+def _summaries(store: TableStore, method: str, generated_at: datetime) -> Plans:
+    """The rest of the report. It reads the written series, so no source is scanned again."""
+    # A series has about one row per week, and in a single partition it needs no shuffle.
+    series = {name: store.read(name).coalesce(1) for name in SERIES}
+    decentralization = decentralization_summary(series["concentration"], series["nakamoto"])
+    security = security_summary(series["security"], method)
+    return {
+        "decentralization_summary": lambda: decentralization,
+        "security_summary": lambda: security,
+        "stat_cards": lambda: stat_cards(decentralization, security),
+        "coverage": lambda: coverage(series, generated_at),
+        CHART_SERIES: lambda: chart_lines(chart_series(**series)),
+    }
+
+
 def published_series(report: TableStore) -> DataFrame:
     """A report's three series in one table: ``series``, ``period``, ``measure``, ``amount``."""
     frames = {}

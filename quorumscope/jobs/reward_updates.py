@@ -34,7 +34,7 @@ def merge_reward_updates(store: TableStore, updates: DataFrame) -> None:
     store.commit()
 
 
-def record_winners(store: TableStore, updates: DataFrame) -> list[str]:
+def record_winners(store: TableStore, updates: DataFrame) -> list[int]:
     """Fold updates into the stored winner of each provider-day, and return the months touched.
 
     Withdrawals stay in this table, so an older update that comes late cannot revive their rows.

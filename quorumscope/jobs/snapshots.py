@@ -1,11 +1,13 @@
 """Staged copies of the sources, so that jobs run close together share one load."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from quorumscope.functions.dates import as_utc
 from quorumscope.parameters import SNAPSHOT_MAX_AGE
-from quorumscope.sources.schemas import Source
+from quorumscope.jobs.report import ReportSources
+from quorumscope.sources.schemas import PROVIDER_DAYS, PROVIDERS, Source
 from quorumscope.sources.store import TableStore
 
 
@@ -41,5 +43,14 @@ def stage_sources(
     return actions
 
 
+def through_staging(
+    store: TableStore, sources: ReportSources, now: datetime | None = None
+) -> ReportSources:
+    """Stage a report's two provider sources, and point it at the staged copies."""
+    stage_sources(store, {PROVIDER_DAYS: sources.provider_days, PROVIDERS: sources.providers}, now)
+    (provider_days,), (providers,) = map(store.folders, (PROVIDER_DAYS.name, PROVIDERS.name))
+    return replace(sources, provider_days=provider_days, providers=providers)
+
+
 def _load_time_property(source: Source) -> str:
     return f"{source.name}_loaded_at"

@@ -7,10 +7,10 @@ from quorumscope.models.exit_risk import exit_risk
 from quorumscope.models.features import Split, owner_month_features, split_in_time
 from quorumscope.models.regimes import concentration_eras
 from quorumscope.models.share_forecast import share_forecast
-from quorumscope.plans.attribution import read_owner_days
+from quorumscope.plans.attribution import read_owner_days, read_owner_months
 from quorumscope.plans.decentralization.queries import top_k_shares_daily
+from quorumscope.plans.owners.control import nakamoto_of_parties
 from quorumscope.plans.owners.queries import owner_control_clusters
-from quorumscope.sources.scratch import materialize
 from quorumscope.sources.tables import Tables
 
 
@@ -35,11 +35,16 @@ def concentration_regime_shifts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def hidden_common_control(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Owners that share no account but whose power and activity move together."""
+    """Every owner, flagged if its power and activity move with those of a seeming stranger."""
     tables = Tables(spark, data_dir)
     moves = common_control.owner_moves(tables.provider_days("qa_power_gib"), tables.providers())
-    clusters = materialize(owner_control_clusters(spark, data_dir))
-    return common_control.suspected_operators(common_control.lockstep_links(moves, clusters))
+    return common_control.hidden_operators(moves, owner_control_clusters(spark, data_dir))
+
+
+def nakamoto_hidden_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly Nakamoto coefficient with owners that share accounts or act in step as one."""
+    operators = hidden_common_control(spark, data_dir).withColumnRenamed("operator_id", "cluster_id")
+    return nakamoto_of_parties(read_owner_months(spark, data_dir), operators)
 
 
 def _owner_months(tables: Tables) -> Split:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import every_week
 from quorumscope.operators.projection import not_null
+from quorumscope.sources.scratch import materialize
 
 # Makes the logarithm of every double positive. The fraction keeps band edges off everyday numbers,
 # where the last bit of a floating-point sum could move a value from one band to the next.
@@ -146,6 +147,10 @@ class ExpandingLadder(Ladder):
         self._week = week
         self._last = last
 
+    def _descend(self, bands: DataFrame, resolutions: Sequence[int], wanted: Column) -> DataFrame:
+        # The values come from a scan, not from a reusable shuffle, so the bands are computed once.
+        return super()._descend(materialize(bands), resolutions, wanted)
+
     def _tally(self, band: Column) -> DataFrame:
         in_time = Window.partitionBy("band").orderBy(self._week)
         accrued = {

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,12 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
 
 
 def not_null(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Rows that have all of ``columns``. Unlike ``dropna``, this filter reaches a Parquet scan."""
-    return reduce(DataFrame.where, (F.col(name).isNotNull() for name in columns), rows)
+    """Rows that have all of ``columns``. Unlike ``dropna``, this filter reaches a Parquet scan.
+
+    It is also worth stating for join keys before a frame is used twice. Spark would otherwise add
+    it to the joined copy alone, and then compute the two different copies separately.
+    """
+    return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
 
 
 def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -50,6 +50,22 @@ def _adjacent_month(value: Column | str, keys: Sequence[str], step: int) -> Colu
     return F.when(is_adjacent, F.lead(value, step).over(in_time))
 
 
+def fill_months(counts: DataFrame) -> DataFrame:
+    """Give every absent ``month`` between the first and the last a row with all counts at 0."""
+    following = F.lead("month").over(Window.orderBy("month"))
+    until = F.coalesce(F.add_months(following, -1), "month")
+    stretches = counts.withColumn("month", F.sequence("month", until, F.expr("INTERVAL 1 MONTH")))
+    names = [name for name in counts.columns if name != "month"]
+    months = stretches.select(F.posexplode("month").alias("offset", "month"), *names)
+    filled = (F.when(F.col("offset") == 0, F.col(name)).otherwise(0).alias(name) for name in names)
+    return months.select("month", *filled)
+
+
+def in_time_order(series: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a finished series. It is small, so this skips the sampling job of a distributed sort."""
+    return series.coalesce(1).orderBy(*order)
+
+
 def number_runs(series: DataFrame, in_order: WindowSpec, continues: Column) -> DataFrame:
     """Add ``run``, a number that rises at every row for which ``continues`` is not true."""
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -38,6 +38,11 @@ def listings(providers: DataFrame, holder: Sequence[str] = (OWNER,)) -> DataFram
     return listed.groupBy(PROVIDER, *holder).agg(F.count("*").alias("copies"))
 
 
+def only_listed(totals: DataFrame, providers: DataFrame) -> DataFrame:
+    """The rows, already summed per provider and period, whose provider is listed at all."""
+    return totals.join(providers.select(PROVIDER).distinct(), PROVIDER)
+
+
 def provider_totals(
     provider_days: DataFrame, period: Mapping[str, Column], measures: Measures = REWARDS
 ) -> DataFrame:

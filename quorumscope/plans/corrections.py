@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quorumscope.plans.attribution import provider_weeks, unfold_weeks
 from quorumscope.sources.schemas import PROVIDER, REWARD
 
 KEY = ["date", PROVIDER]
@@ -27,10 +28,25 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 def apply_winners(provider_days: DataFrame, winners: DataFrame) -> DataFrame:
     """Replace all rows of each updated provider-day by its winner, or by none if withdrawn.
 
-    The result gains ``update_id``, which is null on rows that no update has touched.
+    The result gains ``update_id``, which is null on rows that no update has touched. Pass stored
+    winners: Spark splits a skewed join only if neither side ends in an aggregation.
     """
     untouched = provider_days.join(winners, KEY, "left_anti")
-    restated = winners.where(~F.col("is_deleted").eqNullSafe(True))
-    return untouched.unionByName(
-        restated.select(*KEY, REWARD, "update_id"), allowMissingColumns=True
-    )
+    return untouched.unionByName(_restated(winners), allowMissingColumns=True)
+
+
+def corrected_totals(provider_days: DataFrame, winners: DataFrame) -> DataFrame:
+    """The sum of ``apply_winners`` per date and provider, for metrics that need no single rows.
+
+    The facts are summed and folded into weeks first, so no key is heavy when they meet the updates.
+    """
+    rewards = {REWARD: REWARD}
+    updated = provider_weeks(winners, {}).withColumnRenamed("reported", "updated")
+    still_valid = F.col("reported").bitwiseAND(F.bitwise_not(F.zeroifnull("updated")))
+    weeks = provider_weeks(provider_days, rewards).join(updated, ["week", PROVIDER], "left")
+    untouched = unfold_weeks(weeks.withColumn("reported", still_valid), [PROVIDER], rewards)
+    return untouched.unionByName(_restated(winners).drop("update_id"))
+
+
+def _restated(winners: DataFrame) -> DataFrame:
+    return winners.where(~F.col("is_deleted").eqNullSafe(True)).select(*KEY, REWARD, "update_id")

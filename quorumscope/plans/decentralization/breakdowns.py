@@ -1,9 +1,8 @@
 """Concentration seen other ways: by period length, pooled window, region, holder and power."""
 
-from calendar import MONDAY
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import (
@@ -16,7 +15,7 @@ from quorumscope.functions.dates import (
 from quorumscope.functions.numbers import percent
 from quorumscope.operators.concentration import concentration
 from quorumscope.operators.ladder import Ladder
-from quorumscope.operators.projection import one_row_each, union_labelled
+from quorumscope.operators.projection import not_null, one_row_each, union_labelled
 from quorumscope.operators.ranking import rank_all
 from quorumscope.parameters import (
     ATTACK_THRESHOLD,
@@ -36,32 +35,31 @@ def per_threshold(thresholds: Sequence[int], name: str) -> Column:
 
 def owner_counts(provider_days: DataFrame, providers: DataFrame) -> DataFrame:
     """Exact numbers of owners, earning owners and providers, for every day and every month."""
-    days = attribution.owner_days(provider_days, providers)
-    months = attribution.owner_months(provider_days, providers)
-    owners = union_labelled(
-        {
-            "day": days.withColumnRenamed("date", "period"),
-            "month": months.withColumnRenamed("month", "period"),
-        },
-        "grain",
+    days = attribution.owner_days(provider_days, providers).withColumnRenamed("date", "period")
+    months = attribution.owner_totals(provider_days, providers, {"period": month_of()})
+    owners = (
+        union_labelled({"day": days, "month": months}, "grain")
+        .groupBy("grain", "period")
+        .agg(F.count("*").alias("owners"), F.count_if(F.col("rewards") > 0).alias("earning_owners"))
     )
-    counts = owners.groupBy("grain", "period").agg(
-        F.count("*").alias("owners"), F.count_if(F.col("rewards") > 0).alias("earning_owners")
-    )
-    return counts.join(_provider_counts(provider_days, providers), ["grain", "period"])
+    return owners.join(_provider_counts(provider_days, providers), ["grain", "period"])
 
 
 def _provider_counts(provider_days: DataFrame, providers: DataFrame) -> DataFrame:
-    """Distinct listed providers per day and month, from one bit mask of days per provider-month."""
+    """Distinct listed providers per day and month, from one bit mask per provider and month."""
+    # Bit 0 stands for the month as a whole, and bits 1 to 31 for its days.
     masks = (
         attribution.attributable(provider_days)
         .groupBy(month_of().alias("month"), PROVIDER)
         .agg(F.bit_or(F.expr("shiftleft(1L, day(date)) | 1")).alias("reported"))
-        .join(providers.select(PROVIDER).distinct(), PROVIDER, "left_semi")
     )
-    # Bit 0 stands for the month as a whole, and bits 1 to 31 for its days.
-    bits = masks.select("month", "reported", F.explode(F.lit(list(range(32)))).alias("bit"))
-    counts = bits.where(F.getbit("reported", "bit") == 1).groupBy("month", "bit").count()
+    counts = (
+        attribution.only_listed(masks, providers)
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(31))))
+        .where(F.getbit("reported", "bit") == 1)
+        .groupBy("month", "bit")
+        .count()
+    )
     return counts.select(
         F.when(F.col("bit") == 0, "month").otherwise("day").alias("grain"),
         F.date_add("month", F.greatest(F.col("bit") - 1, F.lit(0))).alias("period"),
@@ -70,23 +68,15 @@ def _provider_counts(provider_days: DataFrame, providers: DataFrame) -> DataFram
 
 
 def threshold_sweep(
-    provider_days: DataFrame, providers: DataFrame, thresholds: Sequence[int] = CONSENSUS_THRESHOLDS
+    owner_days: DataFrame, thresholds: Sequence[int] = CONSENSUS_THRESHOLDS
 ) -> DataFrame:
     """The Nakamoto coefficient at each threshold for every day, week, month and year."""
-    week = weekday_on_or_before("date", MONDAY)
-    # Weeks cut at month ends add up to weeks, months and years alike.
-    pieces = attribution.owner_totals(provider_days, providers, {"week": week, "month": month_of()})
-    starts = {"week": F.col("week"), "month": F.col("month"), "year": F.trunc("month", "year")}
-    periods = one_row_each({"grain": F.lit(grain), "period": day} for grain, day in starts.items())
-    longer = (
-        pieces.select(periods, OWNER, "rewards")
-        .groupBy("grain", "period", OWNER)
-        .agg(F.sum("rewards").alias("rewards"))
-    )
-    days = attribution.owner_days(provider_days, providers).select(
-        F.lit("day").alias("grain"), F.col("date").alias("period"), OWNER, "rewards"
-    )
-    ladder = Ladder(days.unionByName(longer), ["grain", "period"], "rewards")
+    days = not_null(owner_days, ["date"])
+    holdings = {"day": days.withColumnRenamed("date", "period")}
+    for grain in ("week", "month", "year"):
+        periods = days.groupBy(F.trunc("date", grain).alias("period"), OWNER)
+        holdings[grain] = periods.agg(F.sum("rewards").alias("rewards"))
+    ladder = Ladder(union_labelled(holdings, "grain"), ["grain", "period"], "rewards")
     return concentration(ladder, thresholds).select(
         "grain", "period", per_threshold(thresholds, "nk"), F.col("holders").alias("owners")
     )
@@ -116,14 +106,8 @@ def pooled_concentration(
         .groupBy("date", OWNER)
         .agg(F.sum("rewards").alias("rewards"))
     )
-    reported = (
-        attribution.attributable(provider_days.where(sampling.includes()))
-        .select("date", PROVIDER)
-        .distinct()
-        .join(providers.select(PROVIDER).distinct(), PROVIDER, "left_semi")
-        .select("date")
-        .distinct()
-    )
+    sampled = provider_days.where(sampling.includes()).select("date", PROVIDER).distinct()
+    reported = attribution.only_listed(sampled, providers).select("date").distinct()
     return (
         concentration(Ladder(pooled, ["date"], "rewards"), [threshold], ks)
         .join(reported, "date")
@@ -133,19 +117,18 @@ def pooled_concentration(
 
 def inequality_indices(owner_months: DataFrame) -> DataFrame:
     """Monthly Herfindahl, Gini and entropy indices over the owners with positive rewards."""
-    earners = owner_months.where(F.col("rewards") > 0)
-    ranked = rank_all(earners, ["month"], [F.asc("rewards"), F.asc(OWNER)], "rewards")
-    share, n = F.col("rewards") / F.col("group_total"), F.col("group_n")
-    indices = ranked.groupBy("month").agg(
-        F.count("*").alias("earning_owners"),
+    earned = owner_months.withColumn("rewards", F.when(F.col("rewards") > 0, F.col("rewards")))
+    ranked = rank_all(earned, ["month"], attribution.by_standing(), "rewards")
+    share = F.try_divide("rewards", "group_total")
+    n, total = F.count("rewards"), F.sum("rewards")
+    rank_weighted = F.sum(F.col("rnk") * F.col("rewards"))
+    months = ranked.groupBy("month").agg(
+        n.alias("earning_owners"),
         F.sum(share * share).alias("hhi"),
-        F.sum((2 * F.col("rnk") - n - 1) * share / n).alias("gini"),
+        F.try_divide((n + 1) * total - 2 * rank_weighted, n * total).alias("gini"),
         F.sum(-share * F.log2(share)).alias("entropy_bits"),
     )
-    months = owner_months.select("month").distinct().join(indices, "month", "left")
-    return months.fillna({"earning_owners": 0}).select(
-        month_label().alias("ym"), "earning_owners", "hhi", "gini", "entropy_bits"
-    )
+    return months.select(month_label().alias("ym"), "*").drop("month")
 
 
 def regional_concentration(

@@ -10,6 +10,7 @@ from quorumscope.functions.numbers import percent
 from quorumscope.operators.concentration import approximate_nakamoto
 from quorumscope.operators.heavy_hitters import heavy_hitter_weights
 from quorumscope.operators.ladder import Ladder
+from quorumscope.operators.projection import not_null
 from quorumscope.parameters import CONSENSUS_THRESHOLDS
 from quorumscope.plans import attribution
 from quorumscope.plans.decentralization.breakdowns import per_threshold
@@ -54,7 +55,7 @@ def heavy_owners(
     """
     earned = provider_days.where(F.col(REWARD) > 0)
     credits = (
-        attribution.provider_totals(earned, {"month": month_of()})
+        not_null(attribution.provider_totals(earned, {"month": month_of()}), ["month"])
         .join(attribution.listings(providers), PROVIDER)
         .select("month", OWNER, (F.col("rewards") * F.col("copies")).alias("rewards"))
     )

@@ -10,7 +10,7 @@ from quorumscope.functions.numbers import round_exact
 from quorumscope.operators.concentration import concentration, top_shares
 from quorumscope.operators.ladder import Ladder
 from quorumscope.operators.projection import named
-from quorumscope.operators.series import number_runs, trailing_rows
+from quorumscope.operators.series import in_time_order, number_runs, trailing_rows
 from quorumscope.parameters import ATTACK_THRESHOLD, CONCENTRATION_SAMPLING, TOP_KS, TRAILING_DAYS
 
 
@@ -41,12 +41,12 @@ def reward_concentration(
         F.avg("holders").over(frame).alias(mean_owners),
     )
     rounded = {name: round_exact(F.col(name)) for name in (*shares, mean_owners)}
-    return smoothed.where(sampling.includes()).withColumns(rounded).orderBy("date")
+    return in_time_order(smoothed.where(sampling.includes()).withColumns(rounded), "date")
 
 
 def nakamoto_monthly(owner_months: DataFrame, threshold: int = ATTACK_THRESHOLD) -> DataFrame:
     """Per month: the fewest owners who take ``threshold`` percent of rewards, and all owners."""
-    return nakamoto_with_totals(owner_months, threshold).drop("total_rewards").orderBy("ym")
+    return in_time_order(nakamoto_with_totals(owner_months, threshold).drop("total_rewards"), "ym")
 
 
 def nakamoto_with_totals(owner_months: DataFrame, threshold: int = ATTACK_THRESHOLD) -> DataFrame:

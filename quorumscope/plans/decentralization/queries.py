@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from quorumscope.plans import attribution, corrections
 from quorumscope.plans.attribution import read_owner_days, read_owner_months
 from quorumscope.plans.decentralization import breakdowns, estimates, headline, league
-from quorumscope.sources.scratch import materialize
 from quorumscope.sources.tables import Tables
 
 
@@ -33,11 +32,10 @@ def restated_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly concentration series before and after the correction feed is applied."""
     tables = Tables(spark, data_dir)
     reported, providers = tables.provider_days(), tables.providers()
-    # Spark splits a skewed join only if both sides come straight from a shuffle.
-    winners = materialize(corrections.winning_updates(tables.reward_updates()))
+    winners = corrections.winning_updates(tables.reward_updates())
     before, after = (
         headline.reward_concentration(attribution.owner_days(provider_days, providers))
-        for provider_days in (reported, corrections.apply_winners(reported, winners))
+        for provider_days in (reported, corrections.corrected_totals(reported, winners))
     )
     return headline.compare_concentration(before, after)
 
@@ -70,8 +68,7 @@ def owner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nakamoto_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Nakamoto coefficient at 33%, 51% and 67% for days, weeks, months and years."""
-    tables = Tables(spark, data_dir)
-    return breakdowns.threshold_sweep(tables.provider_days(), tables.providers())
+    return breakdowns.threshold_sweep(read_owner_days(spark, data_dir))
 
 
 def pooled_30d_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,28 +5,27 @@ from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import month_label
 from quorumscope.functions.numbers import percent
-from quorumscope.operators.series import previous_month
+from quorumscope.operators.series import fill_months, previous_month
 from quorumscope.sources.schemas import OWNER
 
 
 def entries_and_exits(owner_months: DataFrame) -> DataFrame:
     """Per month, empty ones too: the owners who earned, entered, stayed, returned and exited."""
-    in_time = Window.partitionBy(OWNER).orderBy("month")
-    earners = owner_months.where(F.col("rewards") > 0).select(
-        "month", F.lag("month").over(in_time).alias("earned_last")
-    )
+    before = Window.partitionBy(OWNER).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    earns, earned_last = F.col("rewards") > 0, F.col("earned_last")
     month_before = F.add_months("month", -1)
-    flows = earners.groupBy("month").agg(
-        F.count("*").alias("earning"),
-        F.count_if(F.col("earned_last").isNull()).alias("entered"),
-        F.count_if(F.col("earned_last") == month_before).alias("stayed"),
-        F.count_if(F.col("earned_last") < month_before).alias("returned"),
+    flows = (
+        owner_months.withColumn("earned_last", F.max(F.when(earns, F.col("month"))).over(before))
+        .groupBy("month")
+        .agg(
+            F.count_if(earns).alias("earning"),
+            F.count_if(earns & earned_last.isNull()).alias("entered"),
+            F.count_if(earns & (earned_last == month_before)).alias("stayed"),
+            F.count_if(earns & (earned_last < month_before)).alias("returned"),
+        )
     )
-    span = F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))
-    months = owner_months.agg(span.alias("span")).select(F.explode("span").alias("month"))
     return (
-        months.join(flows, "month", "left")
-        .fillna(0)
+        fill_months(flows)
         .withColumn("exited", F.zeroifnull(previous_month("earning")) - F.col("stayed"))
         .select(month_label().alias("ym"), "earning", "entered", "stayed", "returned", "exited")
     )

@@ -35,13 +35,13 @@ def sheet_records(files: DataFrame) -> DataFrame:
     carried = [name for name in files.columns if name != "content"]
     text = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
     records = (
-        files.select(*carried, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
+        _spread_if_few(files)
+        .select(*carried, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
         .withColumn("header", F.transform(_cells(F.get("records", 0)), _unquoted))
         .withColumns({name: _last_index(F.col("header"), title) for name, title in HEADERS.items()})
         .select(*carried, *HEADERS, F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
     )
-    records = _spread_if_few_files(records)
     split = records.select(
         *carried, F.col("record_no").cast("long"), *HEADERS, _cells(F.col("record")).alias("cells")
     )
@@ -72,7 +72,7 @@ def _last_index(header: Column, title: str) -> Column:
     return (F.size(header) - F.nullifzero(F.array_position(F.reverse(header), title))).cast("int")
 
 
-def _spread_if_few_files(records: DataFrame) -> DataFrame:
+def _spread_if_few(files: DataFrame) -> DataFrame:
     """Share the parsing among all cores when the scan alone would leave most of them idle."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    return records.repartition(cores) if len(records.inputFiles()) < cores else records
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores) if len(files.inputFiles()) < cores else files

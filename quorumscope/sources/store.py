@@ -4,7 +4,7 @@
 stopped job would leave readers with half a result. Here every write goes to a new folder, and a
 small manifest, created last, names the folders that make up each table::
 
-    <root>/tables/<table>/<write id>/[part=<yyyy-MM>/]*.parquet
+    <root>/tables/<table>/<write id>/[part=<yyyymm>/]*.parquet
     <root>/manifests/<version>.json
 
 Readers follow the newest manifest. A job that stops before ``commit`` has changed nothing and can
@@ -13,7 +13,7 @@ simply be run again. Nothing is ever deleted; ``obsolete_folders`` lists what re
 
 import json
 import posixpath
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import date
 from typing import Any
 from uuid import uuid4
@@ -22,20 +22,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quorumscope.functions.dates import month_label
 from quorumscope.sources.folder import Folder
 
-UNDATED = "undated"
-_WHOLE = "whole"
+# The part that holds rows without a date, and all rows of a table that is not split by month.
+_NO_MONTH = 0
 
 
-def months_in(rows: DataFrame, day: str = "date") -> list[str]:
-    """The monthly parts that ``rows`` fall into. The calendar bounds the length of the list."""
-    return sorted(row[0] for row in rows.select(_part_of(day)).distinct().collect())
+def month_number(day: Column | str = "date") -> Column:
+    """The monthly part that a date is stored in, such as 202403."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(_NO_MONTH))
 
 
-def _part_of(day: str) -> Column:
-    return F.coalesce(month_label(day), F.lit(UNDATED))
+def months_in(rows: DataFrame, day: str = "date") -> list[int]:
+    """The monthly parts that ``rows`` fall into. The calendar bounds the length of the list."""
+    return sorted(row[0] for row in rows.select(month_number(day)).distinct().collect())
 
 
 class TableStore:
@@ -58,11 +58,14 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def months(self, name: str) -> list[str]:
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._tables))
+
+    def months(self, name: str) -> list[int]:
         """The monthly parts that a table has, in order."""
         return sorted(self._parts(name))
 
-    def folders(self, name: str, months: Collection[str] | None = None) -> list[str]:
+    def folders(self, name: str, months: Collection[int] | None = None) -> list[str]:
         """The folders that hold a table, or only the given months of it."""
         return [
             self._path(folder)
@@ -71,7 +74,7 @@ class TableStore:
             for folder in folders
         ]
 
-    def read(self, name: str, months: Collection[str] | None = None) -> DataFrame:
+    def read(self, name: str, months: Collection[int] | None = None) -> DataFrame:
         """A table, or only the given months of it. Later writes do not affect the result."""
         if name not in self:
             raise LookupError(f"{self.root} holds no table {name}")
@@ -84,7 +87,7 @@ class TableStore:
         return self.spark.read.load(folders, format=table["format"], schema=schema)
 
     def together_with(
-        self, name: str, rows: DataFrame, months: Collection[str] | None = None
+        self, name: str, rows: DataFrame, months: Collection[int] | None = None
     ) -> DataFrame:
         """``rows`` and the stored rows of a table that need not exist yet."""
         return self.read(name, months).unionByName(rows) if name in self else rows
@@ -93,7 +96,7 @@ class TableStore:
         """Replace a whole table, and return it as written."""
         folder = self._new_folder(name)
         rows.write.save(self._path(folder), format=file_format)
-        self._record(name, rows, {_WHOLE: [folder]}, file_format)
+        self._record(name, rows, {_NO_MONTH: [folder]}, file_format)
         return self.read(name)
 
     def replace_where(self, name: str, rows: DataFrame, outdated: Column) -> None:
@@ -103,27 +106,27 @@ class TableStore:
         self.replace(name, rows)
 
     def replace_months(
-        self, name: str, rows: DataFrame, months: Collection[str] | None = None, day: str = "date"
+        self, name: str, rows: DataFrame, months: Collection[int] | None = None, day: str = "date"
     ) -> None:
         """Drop the given months of a table (by default all), then add ``rows``, split by month."""
         folder = self._new_folder(name)
         # Rebalancing merges small months into one task and splits a large one over many.
-        by_month = rows.withColumn("part", _part_of(day)).hint("rebalance", "part")
+        by_month = rows.withColumn("part", month_number(day)).hint("rebalance", "part")
         by_month.write.partitionBy("part").parquet(self._path(folder))
 
         stored = self._parts(name) if months is not None else {}
         parts = {month: folders for month, folders in stored.items() if month not in months}
         for part in Folder(self.spark, self._path(folder)).names("part=*"):
-            month = part.removeprefix("part=")
+            month = int(part.removeprefix("part="))
             parts[month] = [*parts.get(month, []), posixpath.join(folder, part)]
         self._record(name, rows, parts, "parquet")
 
     def replace_since(self, name: str, rows: DataFrame, since: date, day: str = "date") -> None:
         """Replace all rows dated from ``since`` on. Earlier months are not read or rewritten."""
-        first = f"{since:%Y-%m}"
+        first = since.year * 100 + since.month
         if name in self:
             rows = self.read(name, [first]).where(F.col(day) < since).unionByName(rows)
-        later = [month for month in self.months(name) if first <= month != UNDATED]
+        later = [month for month in self.months(name) if month >= first]
         self.replace_months(name, rows, later, day)
 
     def append(self, name: str, rows: DataFrame, day: str = "date") -> None:
@@ -152,14 +155,14 @@ class TableStore:
         )
         return [self._path(folder) for folder in written if folder not in live]
 
-    def _parts(self, name: str) -> dict[str, list[str]]:
-        return self._tables[name]["parts"] if name in self else {}
+    def _parts(self, name: str) -> dict[int, list[str]]:
+        return dict(self._tables[name]["parts"]) if name in self else {}
 
     def _record(
-        self, name: str, rows: DataFrame, parts: dict[str, list[str]], file_format: str
+        self, name: str, rows: DataFrame, parts: dict[int, list[str]], file_format: str
     ) -> None:
         schema = rows.schema.toNullable().jsonValue()
-        self._tables[name] = {"format": file_format, "schema": schema, "parts": parts}
+        self._tables[name] = {"format": file_format, "schema": schema, "parts": [*parts.items()]}
 
     def _path(self, *parts: str) -> str:
         return posixpath.join(self.root, *parts)

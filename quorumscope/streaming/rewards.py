@@ -7,13 +7,12 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorumscope.functions.dates import month_label
 from quorumscope.functions.numbers import percent, reaches
 from quorumscope.operators.concentration import leading_sums
 from quorumscope.parameters import ATTACK_THRESHOLD, TOP_KS
 from quorumscope.plans import attribution
 from quorumscope.sources.schemas import OWNER, PROVIDER_DAYS, REWARD, Source
-from quorumscope.sources.store import TableStore, months_in
+from quorumscope.sources.store import TableStore, month_number, months_in
 
 
 @dataclass(frozen=True)
@@ -48,7 +47,7 @@ class ThresholdAlerts:
         """Judge the months that a batch touches anew, which raises, revises and withdraws alerts."""
         months = _add_owner_days(store, batch, self.providers)
         alerts = self._alerts(store.read(OwnerDayRewards.result, months))
-        store.replace_where(self.result, alerts, month_label("date").isin(months))
+        store.replace_where(self.result, alerts, month_number().isin(months))
 
     def _alerts(self, owner_days: DataFrame) -> DataFrame:
         total = F.col("total")
@@ -64,7 +63,7 @@ class ThresholdAlerts:
         return alerts.where(F.col("alert").isNotNull()).select("date", "alert.*")
 
 
-def _add_owner_days(store: TableStore, batch: DataFrame, providers: DataFrame) -> list[str]:
+def _add_owner_days(store: TableStore, batch: DataFrame, providers: DataFrame) -> list[int]:
     """Upsert a batch into the owner-day table, and return the months that it touched."""
     table, months = OwnerDayRewards.result, months_in(attribution.attributable(batch))
     arrived = attribution.owner_days(batch, providers, {"rewards": REWARD, "pair_count": F.lit(1)})

@@ -6,11 +6,10 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quorumscope.functions.dates import month_label
 from quorumscope.operators.series import number_runs
 from quorumscope.plans import attribution
 from quorumscope.sources.schemas import OWNER, PROVIDER_DAYS, REWARD, Source
-from quorumscope.sources.store import TableStore
+from quorumscope.sources.store import TableStore, month_number
 
 QUIET_DAYS = 7
 
@@ -32,7 +31,7 @@ class EarningSpells:
     def absorb(self, store: TableStore, batch: DataFrame) -> None:
         """Merge a batch's earning days with the stored spells that end late enough to meet them."""
         earned = attribution.attributable(batch.where(F.col(REWARD) > 0))
-        reach = earned.agg(month_label(F.min("date") - self.max_gap_days)).first()[0]
+        reach = earned.agg(month_number(F.min("date") - self.max_gap_days)).first()[0]
         months = [month for month in store.months(self.result) if reach and month >= reach]
         days = attribution.owner_days(earned, self.providers).select(
             OWNER,

@@ -7,14 +7,13 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorumscope.functions.dates import month_label
 from quorumscope.jobs.reward_updates import WINNERS, record_winners
 from quorumscope.parameters import ATTACK_THRESHOLD, TRAILING_DAYS
 from quorumscope.plans import attribution
-from quorumscope.plans.corrections import apply_winners, has_key
+from quorumscope.plans.corrections import corrected_totals, has_key
 from quorumscope.plans.decentralization.headline import nakamoto_with_totals
 from quorumscope.sources.schemas import REWARD_UPDATES, Source
-from quorumscope.sources.store import TableStore, months_in
+from quorumscope.sources.store import TableStore, month_number, months_in
 
 SEEN_UPDATES = "seen_updates"
 
@@ -37,13 +36,13 @@ class CorrectedNakamoto:
             store.replace(self.result, self._series(self.provider_days, store.read(WINNERS)))
         elif months:
             # The lower bound says nothing new, but it lets the scan skip older files.
-            recent = self.provider_days.where(F.col("date") >= date.fromisoformat(f"{months[0]}-01"))
-            reported = recent.where(month_label("date").isin(months))
+            recent = self.provider_days.where(F.col("date") >= date(*divmod(months[0], 100), 1))
+            reported = recent.where(month_number().isin(months))
             series = self._series(reported, store.read(WINNERS, months))
-            store.replace_where(self.result, series, F.col("ym").isin(months))
+            store.replace_where(self.result, series, month_number(F.to_date("ym")).isin(months))
 
     def _series(self, reported: DataFrame, winners: DataFrame) -> DataFrame:
-        holdings = attribution.owner_months(apply_winners(reported, winners), self.providers)
+        holdings = attribution.owner_months(corrected_totals(reported, winners), self.providers)
         return nakamoto_with_totals(holdings, self.threshold)
 
 
@@ -73,7 +72,7 @@ class UpdateLateness:
             unseen = unseen.join(store.read(SEEN_UPDATES, months), "update_id", "left_anti")
         store.append(SEEN_UPDATES, unseen, day="issued_on")
         figures = self._figures(store.read(SEEN_UPDATES, months))
-        store.replace_where(self.result, figures, month_label("issued_on").isin(months))
+        store.replace_where(self.result, figures, month_number("issued_on").isin(months))
 
     def _figures(self, seen: DataFrame) -> DataFrame:
         lag = F.date_diff("issued_on", "date")

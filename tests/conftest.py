@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from quorumscope.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import write_table
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +33,19 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    for source, rows in awkward_tables(seed=7).items():
+        write_table(folder, source, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for source in awkward_tables(seed=7):
+        write_table(folder, source, [])
+    return str(folder)

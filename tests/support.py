@@ -6,11 +6,44 @@ from datetime import date
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from quorumscope.sources.schemas import Source
 
 day = date.fromisoformat
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_ARROW_TYPES = {
+    "date": pa.date32(),
+    "string": pa.string(),
+    "double": pa.float64(),
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
+}
+
+
+def arrow_table(source: Source, rows: Iterable[Sequence]) -> pa.Table:
+    """Rows in a source's columns, required ones first. Columns left off the end are null."""
+    columns = source.required | source.optional
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
+    return pa.Table.from_pylist([dict(zip(columns, row, strict=False)) for row in rows], schema)
+
+
+def frame(spark: SparkSession, source: Source, rows: Iterable[Sequence], *extra: str) -> DataFrame:
+    """Rows as a reader would return them, with the required and the ``extra`` columns."""
+    return source.conform(spark.createDataFrame(arrow_table(source, rows)), extra)
+
+
+def write_table(folder: Path, source: Source, rows: Iterable[Sequence], name: str = "") -> str:
+    """Write rows as one Parquet file, by default under the source's own name."""
+    folder.mkdir(parents=True, exist_ok=True)
+    path = folder / f"{name or source.name}.parquet"
+    pq.write_table(arrow_table(source, rows), path)
+    return str(path)
 
 
 def sql_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -27,25 +60,25 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
+def rows_of(result: DataFrame) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
+def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     """The same rows in any order. Floats may differ by the order in which they were summed."""
-    actual, expected = sorted(rows_of(frame), key=_sort_key), sorted(expected, key=_sort_key)
+    actual, expected = sorted(rows_of(result), key=_sort_key), sorted(expected, key=_sort_key)
     for found, wanted in zip(actual, expected, strict=False):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), (found, wanted)
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, types and rows as a statement over the folder's tables."""
     with sql_connection(data_dir) as connection:
-        result = connection.sql(sql)
-        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
-        assert frame.dtypes == list(zip(result.columns, types, strict=True))
-        assert_rows(frame, result.fetchall())
+        wanted = connection.sql(sql)
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in wanted.types]
+        assert result.dtypes == list(zip(wanted.columns, types, strict=True))
+        assert_rows(result, wanted.fetchall())
 
 
 def _same(found, wanted) -> bool:
