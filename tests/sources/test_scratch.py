@@ -1,0 +1,23 @@
+from types import SimpleNamespace
+
+import pytest
+
+from quorumscope.sources.scratch import SHARED_FOLDER_SETTING, fresh_folder, shared_folder
+
+
+def cluster_session(conf: dict) -> SimpleNamespace:
+    """Just enough of a session on a cluster; the address is made up."""
+    context = SimpleNamespace(master="spark://cluster:7077", getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=conf, sparkContext=context)
+
+
+def test_runs_get_folders_of_their_own_in_the_shared_one():
+    session = cluster_session({SHARED_FOLDER_SETTING: "hdfs:///shared"})
+    first, second = fresh_folder(session, "report"), fresh_folder(session, "report")
+    assert first.startswith("hdfs:///shared/report-")
+    assert first != second
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_folder(cluster_session({}))

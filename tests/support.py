@@ -1,7 +1,8 @@
 """Building small inputs, and comparing results with expected rows or with plain SQL."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -14,6 +15,12 @@ from quorumscope.sources.schemas import Source
 
 day = date.fromisoformat
 
+# Makes small inputs behave like large ones: many tasks, and no join broadcast for its size.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 _ARROW_TYPES = {
     "date": pa.date32(),
@@ -92,3 +99,19 @@ def _sort_key(row: Sequence) -> list:
         (0,) if value is None else (1, round(value, 6) if isinstance(value, float) else value)
         for value in row
     ]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
