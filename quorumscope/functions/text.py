@@ -5,11 +5,8 @@ from pyspark.sql import functions as F
 
 from quorumscope.functions.numbers import round_exact
 
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# With (?U), \s is all Unicode white space. The look-behind keeps matching linear.
+_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 # Spark's casts alone would also take "nan", "inf", "1d", "2021-3-4" and "2021-03-04 00:00".
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -18,7 +15,7 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 def strip(text: Column | str) -> Column:
     """Text without the white space around it; null becomes the empty string."""
-    return F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
+    return F.regexp_replace(F.coalesce(text, F.lit("")), _OUTER_SPACE, "")
 
 
 def without_commas(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Chart data as UTF-8 JSON text, one line per array: ``{"name": ..., "points": ..., "values": [...]}``."""
+"""Chart data as UTF-8 JSON lines, one object of ``name``, ``points`` and ``values`` per array."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

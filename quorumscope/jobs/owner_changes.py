@@ -50,10 +50,10 @@ def apply_changes(mapping: DataFrame, latest: DataFrame) -> DataFrame:
     before = mapping.groupBy(PROVIDER).agg(
         F.count("*").alias("owners_before"), F.max(OWNER).alias("owner_before")
     )
-    is_same = (F.col("owners_before") == 1) & F.col("owner_before").eqNullSafe(F.col("new_owner_id"))
+    is_same = F.col("owner_before").eqNullSafe(F.col("new_owner_id"))
     action = (
         F.when(F.col("owners_before").isNull(), "inserted")
-        .when(is_same, "confirmed")
+        .when((F.col("owners_before") == 1) & is_same, "confirmed")
         .otherwise("updated")
     )
     changed = latest.join(before, PROVIDER, "left").select(

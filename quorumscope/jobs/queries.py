@@ -104,7 +104,7 @@ def sheet_files_rejects(spark: SparkSession, data_dir: str, output: str | None =
 def approx_earning_owners_30d(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Estimate the distinct earning owners of each day and trailing 30 days from stored sketches."""
+    """Estimate the distinct earners of each day and trailing 30 days from stored sketches."""
     tables, store = Tables(spark, data_dir), _open(spark, output)
     sketches.update_earner_sketches(store, tables.provider_days(), tables.providers())
     return sketches.distinct_earners(store)

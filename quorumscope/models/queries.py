@@ -43,8 +43,9 @@ def hidden_common_control(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nakamoto_hidden_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly Nakamoto coefficient with owners that share accounts or act in step as one."""
-    operators = hidden_common_control(spark, data_dir).withColumnRenamed("operator_id", "cluster_id")
-    return nakamoto_of_parties(read_owner_months(spark, data_dir), operators)
+    operators = hidden_common_control(spark, data_dir)
+    parties = operators.withColumnRenamed("operator_id", "cluster_id")
+    return nakamoto_of_parties(read_owner_months(spark, data_dir), parties)
 
 
 def _owner_months(tables: Tables) -> Split:

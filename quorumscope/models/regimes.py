@@ -12,7 +12,7 @@ from quorumscope.shipping import ship_package
 ERAS = 5
 SHORTEST_ERA = 30
 
-_ERA_COLUMNS = "measure string, era int, first_date date, last_date date, samples long, mean_pct double"
+_ERA = "measure string, era int, first_date date, last_date date, samples long, mean_pct double"
 
 
 def concentration_eras(
@@ -36,7 +36,7 @@ def concentration_eras(
     measures = [name for name in daily_shares.columns if name.startswith("top")]
     values = daily_shares.unpivot("date", measures, "measure", "share")
     by_measure = values.where(F.col("share").isNotNull()).groupBy("measure")
-    return by_measure.applyInPandas(describe, _ERA_COLUMNS)
+    return by_measure.applyInPandas(describe, _ERA)
 
 
 def best_cuts(values: np.ndarray, pieces: int, shortest: int) -> list[int]:

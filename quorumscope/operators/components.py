@@ -53,7 +53,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
 def _local_roots(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     """Per ``node``: its ``roots``, one for each share of the edges in which it occurs."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share: list[pa.RecordBatch] = []
         for batch in batches:
             share.append(batch)
@@ -72,7 +72,7 @@ def _local_roots(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     return (
         directed.hint("rebalance", "a")
         .withColumns(draws)
-        .mapInArrow(contract, f"node {node_type}, root {node_type}")
+        .mapInArrow(merge_shares, f"node {node_type}, root {node_type}")
         .groupBy("node")
         .agg(F.collect_set("root").alias("roots"))
     )

@@ -1 +1 @@
-"""Owners and providers one by one: their activity, their comings and goings, and who controls them."""
+"""Single owners and providers: their activity, their comings and goings, and who controls them."""

@@ -31,7 +31,7 @@ def clean_records(records: DataFrame, weekday: int = SECURITY_SAMPLING.weekday)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
-    """The unsound records of any weekday, with the first ``reason`` and the ``cell_text`` at fault."""
+    """The unsound records of any weekday, with the first ``reason`` and its ``cell_text``."""
     judged = compute_once(_parsed(records), {"fault": _first_fault()})
     return judged.where(F.col("fault").isNotNull()).select(*_carried(records), "fault.*")
 

@@ -14,7 +14,7 @@ Card = dict[str, Column]
 def stat_cards(
     decentralization: DataFrame, security: DataFrame, threshold: int = ATTACK_THRESHOLD
 ) -> DataFrame:
-    """Eight rows of ``card``, ``headline``, ``caption`` and ``is_below``, from the two summaries."""
+    """Turn the summaries into eight rows of ``card``, ``headline``, ``caption``, ``is_below``."""
     decentralization_cards = [
         _card("nk", phrase(F.col("nk")), _peak(F.col("nk_peak"), F.col("nk_peak_date"))),
         _share_card("top5", threshold, otherwise="above"),

@@ -9,7 +9,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Let Spark drop a checkpoint once the DataFrame that it backs is gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every expression triples the time to build a plan.
+    # Recording a Python call site for every expression triples the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -44,7 +44,7 @@ class ThresholdAlerts:
     threshold: int = ATTACK_THRESHOLD
 
     def absorb(self, store: TableStore, batch: DataFrame) -> None:
-        """Judge the months that a batch touches anew, which raises, revises and withdraws alerts."""
+        """Raise, revise and withdraw alerts by judging anew the months that a batch touches."""
         months = _add_owner_days(store, batch, self.providers)
         alerts = self._alerts(store.read(OwnerDayRewards.result, months))
         store.replace_where(self.result, alerts, month_number().isin(months))

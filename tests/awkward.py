@@ -21,8 +21,20 @@ DAYS = [
 ]
 THURSDAYS = [day for day in DAYS if day.weekday() == 3]
 PROVIDER_IDS = [*(f"p{number}" for number in range(30)), "P1", " p1", "", None]
-OWNER_IDS = [*(f"o{number}" for number in range(14)), "O1", "é", "\U0001f600", "\N{HALFWIDTH KATAKANA LETTER A}", "", None]
-NUMBER_CELLS = ["2,675,000", "0", "-12.125", ".5", "5.", "1E7", "+3,0,0", "\t41,005,000\xa0", "88.885"]
+# The last two sort differently by code point and by UTF-16 unit.
+UNUSUAL_IDS = ["O1", "é", "\N{GRINNING FACE}", "\N{HALFWIDTH KATAKANA LETTER A}"]
+OWNER_IDS = [*(f"o{number}" for number in range(14)), *UNUSUAL_IDS, "", None]
+NUMBER_CELLS = [
+    "2,675,000",
+    "0",
+    "-12.125",
+    ".5",
+    "5.",
+    "1E7",
+    "+3,0,0",
+    "\t41,005,000\xa0",
+    "88.885",
+]
 BAD_CELLS = ["", None, "#DIV/0!", "#div/0!", "nan", "inf", "1e999", "1_000", "1d", 'a "b",\nc', "٣"]
 BAD_DATES = ["", None, "2021-02-30", "2020-10-1", "2020-10-01 00:00", "20201001", "0000-01-06"]
 
@@ -88,12 +100,14 @@ def _network_days(draw: random.Random) -> list[tuple]:
         return _maybe(draw, draw.choice([0.0, 2_675_000.0, -4e6, 1.25e13, draw.uniform(1e6, 2e8)]))
 
     days = [*DAYS, *draw.choices(THURSDAYS, k=8), THURSDAYS[-1]]
-    return [(_maybe(draw, day), total(), total(), _maybe(draw, draw.randrange(4) << 30)) for day in days]
+    return [
+        (_maybe(draw, day), total(), total(), _maybe(draw, draw.randrange(4) << 30)) for day in days
+    ]
 
 
 def _record(draw: random.Random) -> list[str | None]:
     day = draw.choice([*THURSDAYS[:-2], *DAYS[:4]])
-    written = draw.choice(BAD_DATES) if draw.random() < 0.1 else draw.choice([f"{day}", f" {day}\t"])
+    written = draw.choice(BAD_DATES if draw.random() < 0.1 else [f"{day}", f" {day}\t"])
     return [written, *(draw.choice(BAD_CELLS + NUMBER_CELLS * 9) for _ in range(3))]
 
 
@@ -110,14 +124,16 @@ def _sheet_files(draw: random.Random) -> list[tuple]:
         )
         writer.writerow(header)
         for _ in range(draw.choice([1, 2, 30, 60])):
-            cells = [dict(zip(titles, _record(draw), strict=True)).get(t, 'x,"y"\r\nz') for t in header]
+            record = dict(zip(titles, _record(draw), strict=True))
+            cells = [record.get(title, 'x,"y"\r\nz') for title in header]
             row = draw.choice([cells] * 12 + [[], [""], cells[:2], [*cells, "surplus"]])
             writer.writerows([row] * draw.choice([1, 1, 1, 2]))
         mark = draw.choice(["", "\N{BYTE ORDER MARK}"])
         contents.append(mark + draw.choice([text.getvalue(), text.getvalue().rstrip("\r\n")]))
     contents += contents[-3:]
     ids = draw.sample(range(1000), len(contents))
-    return [(i, datetime(2021, 3, draw.randint(1, 5)), c) for i, c in zip(ids, contents, strict=True)]
+    times = [datetime(2021, 3, draw.randint(1, 5)) for _ in contents]
+    return list(zip(ids, times, contents, strict=True))
 
 
 def _reward_updates(draw: random.Random) -> list[tuple]:

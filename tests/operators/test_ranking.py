@@ -15,7 +15,8 @@ def test_ranks_and_running_totals_carry_across_ranges(spark):
     for key in "abc":
         group = sorted((r for r in rows if r[0] == key), key=lambda r: (r[2] is None, -(r[2] or 0)))
         running = list(accumulate(amount or 0.0 for _, _, amount in group))
-        expected += [(*row, n + 1, running[n], len(group), running[-1]) for n, row in enumerate(group)]
+        whole = (len(group), running[-1])
+        expected += [(*row, n + 1, running[n], *whole) for n, row in enumerate(group)]
 
     with settings(spark, AS_IF_LARGE):
         table = spark.createDataFrame(rows, "key string, holder long, amount double")

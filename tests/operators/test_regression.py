@@ -13,4 +13,5 @@ def test_outliers_do_not_pull_the_line(spark):
 
 def test_identical_inputs_share_their_coefficient(spark):
     x = F.col("id")
-    assert least_absolute_fit(spark.range(1, 9), [x, x], 4 * x, x, passes=1) == pytest.approx([2, 2])
+    fit = least_absolute_fit(spark.range(1, 9), [x, x], 4 * x, x, passes=1)
+    assert fit == pytest.approx([2, 2])
