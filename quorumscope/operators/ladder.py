@@ -1,40 +1,43 @@
 """Exact order statistics of groups that are too large to sort in one task.
 
-A group's values, from largest to smallest, form its ladder. Most questions concern a few rungs:
-the top ten, the middle, or the place where the running total passes a third. To find those,
+A group's distinct values, from largest to smallest, are the rungs of its ladder. Most questions
+concern a few rungs: the top ten, the middle, or the one where the running total passes a third.
+To find those,
 
 1. count and sum the values in logarithmic size bands. This is a plain aggregation, and the range
    of a double bounds the number of bands, so a window over them is small;
-2. read the values again and keep only the bands that hold a wanted rung. A crowded band is cut
-   into finer ones first. Equal values share one rung, so ties cost nothing.
+2. keep the bands that hold a wanted rung, and cut them into finer ones while any is crowded;
+3. split what is left into single rungs. Equal values share a rung, so ties cost nothing.
 
-The plan is lazy. Spark reuses the shuffle that produced the values for every reading, and drops
-the branch for crowded bands when it finds that there are none.
-
-Bands and rungs are described by the same columns, so one predicate can select both:
+Bands and rungs have the same columns, so one predicate can select both:
 
+``low``, ``high``
+    the least and the greatest value inside
 ``n_above``, ``total_above``
     count and sum of the group's larger values
 ``n_through``, ``total_through``
-    the same, with the band or rung itself included
+    the same, with the values inside included
 ``group_n``, ``group_positive``, ``group_total``
     count, count of positive values, and sum of the whole group
 """
 
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import every_week
-from quorumscope.operators.projection import not_null
-from quorumscope.sources.scratch import materialize
+from quorumscope.operators.projection import named, not_null
+from quorumscope.sources.scratch import materialize, spool
+
+# Wanted bands are broadcast up to this number, about 50 MB. More are joined through a shuffle.
+BROADCAST_BANDS = 500_000
 
-# Makes the logarithm of every double positive. The fraction keeps band edges off everyday numbers,
-# where the last bit of a floating-point sum could move a value from one band to the next.
-_OCTAVE_OFFSET = 1100.3183
+# Added to a logarithm to base 2, this makes it positive for every double.
+_OCTAVE_OFFSET = 1100
 _NULL_BAND = -(2**62)
-_PLACE = ("n_above", "total_above", "total_through", "group_n", "group_positive", "group_total")
 
 
 def size_band(value: Column, per_octave: int) -> Column:
@@ -43,103 +46,96 @@ def size_band(value: Column, per_octave: int) -> Column:
     Zero has a band of its own, and null lies below all others.
     """
     steps = F.floor((F.log2(F.abs(value)) + _OCTAVE_OFFSET) * per_octave)
-    signed = F.when(value > 0, steps).when(value < 0, -steps).when(value == 0, 0)
-    return F.coalesce(signed, F.lit(_NULL_BAND))
+    return F.coalesce(F.signum(value).cast("long") * F.zeroifnull(steps), F.lit(_NULL_BAND))
 
 
 class Ladder:
-    """The ladders of the column ``value``, one per group of ``keys``. Null keys are left out.
+    """The ladders of the column ``value``, one per group of ``keys``. Null keys are left out."""
 
-    With ``calendar_keys`` the caller vouches that only the calendar and fixed labels multiply the
-    groups. The few wanted bands of each are then broadcast; otherwise Spark picks the join by size.
-    """
+    # Bands per doubling at each step. The finest band has room for about a thousand doubles.
+    resolutions: Sequence[int] = (2**3, 2**16, 2**29, 2**42)
+    # A band with more values than this is cut again, unless they are all equal.
+    crowded = 100_000
 
-    # Bands per doubling, from the first cut to the finest. Powers of two make the bands nest.
-    resolutions: Sequence[int] = (2**3, 2**17)
-    # A band with more values than this is cut again.
-    crowded: int = 100_000
-
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], value: str, calendar_keys: bool = True
-    ) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], value: str) -> None:
         self.keys = list(keys)
-        self._values = not_null(rows, keys).select(*keys, F.col(value).alias("value"))
-        self._calendar_keys = calendar_keys
+        self._rows = not_null(rows, keys).select(*keys, F.col(value).alias("value"))
 
     def bands(self, per_octave: int) -> DataFrame:
-        """Every occupied ``band`` of every group, from a single reading of the values."""
-        above, through = _frames(self.keys, "band")
-        whole = through.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return self._tally(size_band(F.col("value"), per_octave)).select(
-            *self.keys,
-            "band",
-            _sum_over("n", above).alias("n_above"),
-            _sum_over("total", above).alias("total_above"),
-            _sum_over("n", through).alias("n_through"),
-            _sum_over("total", through).alias("total_through"),
-            _sum_over("n", whole).alias("group_n"),
-            _sum_over(F.when(F.col("band") > 0, F.col("n")), whole).alias("group_positive"),
-            F.sum("total").over(whole).alias("group_total"),
-        )
+        """Every occupied band of every group, as a lazy plan that reads the values once."""
+        return self._bands_of(self._rows, per_octave)
 
     def rungs(self, wanted: Column) -> DataFrame:
-        """The rungs that meet ``wanted``, each with its ``value``.
+        """The rungs that meet ``wanted``, each with its ``value``. Runs all but the last step.
 
         ``wanted`` must hold for a band whenever it holds for one of the band's rungs.
         """
-        bands = self.bands(self.resolutions[0]).where(wanted)
-        return self._descend(bands, self.resolutions, wanted).withColumnRenamed("band", "value")
-
-    def _descend(self, bands: DataFrame, resolutions: Sequence[int], wanted: Column) -> DataFrame:
-        value = F.col("value")
-        band, finer = size_band(value, resolutions[0]), resolutions[1:]
-        if not finer:
-            return self._cut(bands, band, value).where(wanted)
-        is_crowded = F.col("n_through") - F.col("n_above") > self.crowded
-        settled = self._cut(bands.where(~is_crowded), band, value).where(wanted)
-        narrowed = self._cut(bands.where(is_crowded), band, size_band(value, finer[0]))
-        return settled.unionByName(self._descend(narrowed.where(wanted), finer, wanted))
-
-    def _cut(self, bands: DataFrame, band: Column, part: Column) -> DataFrame:
-        """Cut ``bands`` into parts, and describe each part as a band in its own right."""
-        above, through = _frames([*self.keys, "band"], "part")
+        value, low, high = F.col("value"), F.col("low"), F.col("high")
+        is_crowded = (F.col("n_through") - F.col("n_above") > self.crowded) & (low < high)
+        bands = self._bands_of(self._values, self.resolutions[0])
+        for resolution, finer in zip_longest(self.resolutions, self.resolutions[1:]):
+            bands = materialize(bands.where(wanted))
+            count, crowded = bands.agg(F.count("*"), F.count_if(is_crowded)).first()
+            if count <= BROADCAST_BANDS:
+                bands = F.broadcast(bands)
+            if not (crowded and finer):
+                break
+            bands = self._cut(bands, resolution, size_band(value, finer))
+        return self._cut(bands, resolution, value).where(wanted).withColumnRenamed("band", "value")
+
+    @cached_property
+    def _values(self) -> DataFrame:
+        """The values, stored so that every reading sees the very same floating-point sums."""
+        return spool(self._rows)
+
+    def _bands_of(self, values: DataFrame, resolution: int) -> DataFrame:
+        above, through, whole = _frames(self.keys, "band")
+        place = {
+            "n_above": _sum_over("n", above),
+            "total_above": _sum_over("total", above),
+            "n_through": _sum_over("n", through),
+            "total_through": _sum_over("total", through),
+            "group_n": _sum_over("n", whole),
+            "group_positive": _sum_over(F.when(F.col("low") > 0, F.col("n")), whole),
+            "group_total": F.sum("total").over(whole),
+        }
+        tallies = self._tally_bands(_with_band(values, resolution))
+        return tallies.select(*self.keys, "band", "low", "high", *named(place))
+
+    def _cut(self, bands: DataFrame, resolution: int, part: Column) -> DataFrame:
+        """Cut each band where ``part`` changes, and describe the parts as bands of their own."""
+        above, through, whole = _frames([*self.keys, "band"], "part")
         n_before, total_before = F.col("n_above"), F.col("total_above")
-        whole = through.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        is_last = F.sum("n").over(through) == F.sum("n").over(whole)
-        return self._tally_within(bands.select(*self.keys, "band", *_PLACE), band, part).select(
-            *self.keys,
-            F.col("part").alias("band"),
-            (n_before + _sum_over("n", above)).alias("n_above"),
-            (total_before + _sum_over("total", above)).alias("total_above"),
-            (n_before + _sum_over("n", through)).alias("n_through"),
-            # The parts end exactly where the band does, in whatever order they were added up.
-            F.when(is_last, F.col("total_through"))
-            .otherwise(total_before + _sum_over("total", through))
-            .alias("total_through"),
-            "group_n",
-            "group_positive",
-            "group_total",
-        )
+        # The last part ends exactly where its band did, in whatever order the two were added up.
+        at_band_end = F.when(F.col("low") == F.min("low").over(whole), F.col("total_through"))
+        place = {
+            "band": F.col("part"),
+            "n_above": n_before + _sum_over("n", above),
+            "total_above": total_before + _sum_over("total", above),
+            "n_through": n_before + _sum_over("n", through),
+            "total_through": at_band_end.otherwise(total_before + _sum_over("total", through)),
+        }
+        values = _with_band(self._values, resolution).withColumn("part", part)
+        tallies = self._tally_parts(values, bands.drop("low", "high"))
+        return tallies.withColumns(place).select(*bands.columns)
 
-    def _tally(self, band: Column) -> DataFrame:
-        return _count_and_sum(self._values, *self.keys, band.alias("band"))
+    def _tally_bands(self, values: DataFrame) -> DataFrame:
+        return _tally(values, [*self.keys, "band"])
 
-    def _tally_within(self, bands: DataFrame, band: Column, part: Column) -> DataFrame:
-        if self._calendar_keys:
-            bands = F.broadcast(bands)
-        members = self._values.withColumn("band", band).join(bands, [*self.keys, "band"])
-        return _count_and_sum(members, *bands.columns, part.alias("part"))
+    def _tally_parts(self, values: DataFrame, bands: DataFrame) -> DataFrame:
+        return _tally(values.join(bands, [*self.keys, "band"]), [*bands.columns, "part"])
 
 
 class ExpandingLadder(Ladder):
     """One ladder per week up to the date ``last``, holding that week's and all earlier values.
 
     ``week`` is a date column whose values all fall on one weekday. Values are tallied in their own
-    week, and only the tallies are carried forward to later weeks.
+    week, and only the tallies are carried forward. ``rows`` is read once per step without being
+    stored, so it should come straight from a table.
     """
 
-    # Whatever lies in a wanted band is repeated for each later week, so bands are kept small.
-    resolutions = (2**8, 2**18)
+    # What lies in a wanted band is repeated for each later week, so bands are kept small.
+    resolutions = (2**8, 2**17, 2**26, 2**34, 2**42)
     crowded = 20_000
 
     def __init__(self, rows: DataFrame, week: str, value: str, last: Column) -> None:
@@ -147,48 +143,55 @@ class ExpandingLadder(Ladder):
         self._week = week
         self._last = last
 
-    def _descend(self, bands: DataFrame, resolutions: Sequence[int], wanted: Column) -> DataFrame:
-        # The values come from a scan, not from a reusable shuffle, so the bands are computed once.
-        return super()._descend(materialize(bands), resolutions, wanted)
+    @property
+    def _values(self) -> DataFrame:
+        return self._rows
 
-    def _tally(self, band: Column) -> DataFrame:
-        in_time = Window.partitionBy("band").orderBy(self._week)
-        accrued = {
-            "n": F.sum("n").over(in_time),
-            "total": F.sum("total").over(in_time),
-            "until": F.date_sub(F.lead(self._week).over(in_time), 7),
-        }
-        tallies = super()._tally(band).withColumns(accrued)
-        tallies = tallies.withColumn("until", F.least("until", self._last))
-        weeks = every_week(F.col(self._week), F.col("until"))
-        return tallies.withColumn(self._week, F.explode(weeks))
-
-    def _tally_within(self, bands: DataFrame, band: Column, part: Column) -> DataFrame:
-        bands = F.broadcast(bands)
-        members = self._values.withColumn("band", band).join(bands, "band", "left_semi")
-        tallies = _count_and_sum(
-            members, F.col(self._week).alias("since"), "band", part.alias("part")
+    def _tally_bands(self, values: DataFrame) -> DataFrame:
+        week, in_time = F.col(self._week), Window.partitionBy("band").orderBy(self._week)
+        accrued = {name: merged.over(in_time) for name, merged in _merged_tallies().items()}
+        next_change = F.lead(week).over(in_time)
+        return (
+            _tally(values, [self._week, "band"])
+            .withColumns({**accrued, "until": F.date_sub(next_change, 7)})
+            .withColumn("until", F.least("until", self._last))
+            .withColumn(self._week, F.explode(every_week(week, F.col("until"))))
         )
+
+    def _tally_parts(self, values: DataFrame, bands: DataFrame) -> DataFrame:
+        members = values.join(bands, "band", "left_semi").withColumnRenamed(self._week, "since")
         return (
-            tallies.join(bands, "band")
+            _tally(members, ["since", "band", "part"])
+            .join(bands, "band")
             .where(F.col("since") <= F.col(self._week))
             .groupBy(*bands.columns, "part")
-            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+            .agg(*named(_merged_tallies()))
         )
 
 
-def _count_and_sum(values: DataFrame, *keys: Column | str) -> DataFrame:
-    return values.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+def _with_band(values: DataFrame, resolution: int) -> DataFrame:
+    return values.withColumn("band", size_band(F.col("value"), resolution))
 
 
-def _frames(keys: Sequence[str], position: str) -> tuple[WindowSpec, WindowSpec]:
-    """The rows above a position, without it and with it."""
-    descending = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(position))
-    return (
-        descending.rowsBetween(Window.unboundedPreceding, -1),
-        descending.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+def _tally(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        F.sum("value").alias("total"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
     )
 
 
+def _merged_tallies() -> dict[str, Column]:
+    return {"n": F.sum("n"), "total": F.sum("total"), "low": F.min("low"), "high": F.max("high")}
+
+
+def _frames(keys: Sequence[str], position: str) -> tuple[WindowSpec, WindowSpec, WindowSpec]:
+    """The rows above a position, those down to and including it, and all rows of the group."""
+    descending = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(position))
+    ends = (-1, Window.currentRow, Window.unboundedFollowing)
+    return tuple(descending.rowsBetween(Window.unboundedPreceding, end) for end in ends)
+
+
 def _sum_over(column: Column | str, frame: WindowSpec) -> Column:
-    return F.coalesce(F.sum(column).over(frame), F.lit(0))
+    return F.zeroifnull(F.sum(column).over(frame))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quorumscope.sources.scratch import materialize
+from quorumscope.sources.scratch import spool
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
@@ -29,9 +29,8 @@ def rank_all(
     so that a long run of equal amounts is cut too. Keys must not be null.
     """
     # Range boundaries come from a sample, so they are fixed before the ranges are read twice.
-    ranges = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id())
-    )
+    by_range = rows.repartitionByRange(*keys, *order)
+    ranges = spool(by_range.withColumn("range", F.spark_partition_id()))
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

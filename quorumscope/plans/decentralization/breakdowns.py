@@ -143,11 +143,10 @@ def regional_concentration(
         measures={"rewards": F.zeroifnull(REWARD)},
         holder=["region_name", OWNER],
     )
-    # Regions are free text, so their number has no bound.
-    ladder = Ladder(holdings, ["month", "region_name"], "rewards", calendar_keys=False)
-    totals = holdings.groupBy("month").agg(F.sum("rewards").alias("network_total"))
-    regions = concentration(ladder, [threshold], ks=[1]).join(F.broadcast(totals), "month")
-    return regions.select(
+    regions = concentration(Ladder(holdings, ["month", "region_name"], "rewards"), [threshold], [1])
+    # Regions are free text, so a month may have too many for a window over them.
+    totals = regions.groupBy("month").agg(F.sum("total").alias("network_total"))
+    return regions.join(F.broadcast(totals), "month").select(
         month_label().alias("ym"),
         "region_name",
         F.col("total").alias("rewards"),

@@ -33,3 +33,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def spool(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, which is smaller and faster for many rows."""
+    folder = fresh_folder(rows.sparkSession, "spool")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,18 +1,30 @@
 """Properties of the executed plans that results alone would not show to be lost."""
 
 import pytest
+from pyspark.sql import DataFrame
 
 from quorumscope.catalog import QUERIES
+from quorumscope.operators import ladder
+from quorumscope.sources.scratch import materialize, spool
 
 
 @pytest.fixture
-def final_plan(spark, sample_dir, capsys):
+def final_plan(spark, sample_dir, capsys, monkeypatch):
+    """The executed plan of a query, after those of the steps that its ladders ran on the way."""
+    plans = []
+
+    def record(rows: DataFrame) -> DataFrame:
+        rows.collect()
+        rows.explain()
+        plans.append(capsys.readouterr().out.rsplit("== Initial Plan ==", maxsplit=1)[0])
+        return rows
+
     def run(name: str) -> str:
-        result = QUERIES[name](spark, sample_dir)
-        result.collect()
-        result.explain()
-        return capsys.readouterr().out.rsplit("== Initial Plan ==", maxsplit=1)[0]
+        record(QUERIES[name](spark, sample_dir))
+        return "".join(plans)
 
+    monkeypatch.setattr(ladder, "spool", lambda rows: spool(record(rows)))
+    monkeypatch.setattr(ladder, "materialize", lambda rows: materialize(record(rows)))
     return run
 
 
