@@ -20,6 +20,7 @@ from quorumscope.streaming.sheets import SheetUploads
 from quorumscope.streaming.spells import EarningSpells
 from quorumscope.streaming.updates import CorrectedNakamoto, UpdateLateness
 
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
 STREAMS: dict[str, Callable[[Tables], StreamJob]] = {
     "owner_day_rewards": lambda tables: OwnerDayRewards(tables.providers()),
     "threshold_alerts": lambda tables: ThresholdAlerts(tables.providers()),
@@ -47,7 +48,8 @@ def _report(args: argparse.Namespace) -> None:
     sources = ReportSources.in_folder(Tables(spark, args.data_dir), args.cost_sheet)
     if args.staging:
         sources = through_staging(TableStore(spark, args.staging), sources)
-    publish_report(spark, sources, args.store).read("stat_cards").show(truncate=False)
+    report = publish_report(spark, sources, args.store, file_format=args.format)
+    report.read("stat_cards").show(truncate=False)
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -127,7 +129,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add(_run, "query", "data_dir")
     run.add_argument("--save", metavar="FOLDER", help="new folder for the whole result")
-    run.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
+
+    for writer in (report, run):
+        writer.add_argument("--format", default="parquet", choices=FILE_FORMATS)
 
     add(_show, "store").add_argument("table", nargs="?")
     add(_obsolete, "store")

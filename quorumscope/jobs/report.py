@@ -62,6 +62,7 @@ def publish_report(
     sources: ReportSources,
     output: str,
     generated_at: datetime | None = None,
+    file_format: str = "parquet",
     on_written: Callable[[str], None] = _log_written,
     threads: int = 5,
 ) -> TableStore:
@@ -82,7 +83,7 @@ def publish_report(
 
     def write_all(plans: Plans) -> None:
         def write(name: str) -> None:
-            store.replace(name, plans[name](), "text" if name == CHART_SERIES else "parquet")
+            store.replace(name, plans[name](), "text" if name == CHART_SERIES else file_format)
             on_written(name)
 
         for_each(spark, write, plans, threads)

@@ -7,8 +7,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorumscope.shipping import ship_package
-
 ERAS = 5
 SHORTEST_ERA = 30
 
@@ -32,7 +30,6 @@ def concentration_eras(
             for era, (start, end) in enumerate(pairwise(cuts), start=1)
         )
 
-    ship_package(daily_shares.sparkSession)
     measures = [name for name in daily_shares.columns if name.startswith("top")]
     values = daily_shares.unpivot("date", measures, "measure", "share")
     by_measure = values.where(F.col("share").isNotNull()).groupBy("measure")

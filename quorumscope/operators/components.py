@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from quorumscope.operators.joins import skew_safe_lookup
 from quorumscope.operators.projection import one_row_each
-from quorumscope.shipping import ship_package
 from quorumscope.sources.scratch import materialize
 
 # A task merges at most about this many edges at once, which bounds its memory.
@@ -28,7 +27,6 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
     A component is named after an arbitrary one of its nodes. Loops and edges with a null end are
     ignored, so a node that has no other edge gets no row.
     """
-    ship_package(edges.sparkSession)
     edges = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct()
     contractions = []
     while True:
@@ -69,8 +67,10 @@ def _local_roots(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     draws = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
     node_type = edges.schema["a"].dataType.simpleString()
     # Rebalancing keeps a node's edges together, but splits those of a hub over several tasks.
+    # Sorting makes a task that is run again cut the same shares and so choose the same roots.
     return (
         directed.hint("rebalance", "a")
+        .sortWithinPartitions("a", "b")
         .withColumns(draws)
         .mapInArrow(merge_shares, f"node {node_type}, root {node_type}")
         .groupBy("node")

@@ -7,6 +7,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_COLUMNS = ["period", "holder", "weight"]
+
 
 def heavy_hitter_weights(
     rows: DataFrame, period: str, holder: str, weight: str, counters: int
@@ -18,32 +20,38 @@ def heavy_hitter_weights(
     Misra-Gries summary (Agarwal et al., 2012) of at most ``counters`` holders per period.
     """
 
-    def shrink(counted: pa.Table) -> pa.Table:
-        if counted.num_rows <= counters:
-            return counted
-        left = pc.subtract(counted[weight][:counters], counted[weight][counters])
-        return counted[:counters].set_column(2, weight, left).filter(pc.greater(left, 0))
-
-    def merge(tables: list[pa.Table]) -> Iterator[pa.Table]:
-        counted = (
-            pa.concat_tables(tables, promote_options="default")
-            .group_by([period, holder], use_threads=False)
-            .aggregate([(weight, "sum")])
-            .rename_columns([period, holder, weight])
-            .sort_by([(period, "ascending"), (weight, "descending")])
-        )
-        start = 0
-        for size in pc.value_counts(counted[period]).field("counts").to_pylist():
-            yield shrink(counted.slice(start, size))
-            start += size
-
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries: list[pa.Table] = []
         for batch in batches:
-            summaries = list(merge([*summaries, pa.Table.from_batches([batch])]))
+            periods = _sum_by_period([*summaries, pa.Table.from_batches([batch])])
+            summaries = [_shrink(heaviest_first, counters) for heaviest_first in periods]
         for summary in summaries:
             yield from summary.to_batches()
 
-    rows = rows.select(period, holder, F.col(weight).cast("double"))
-    summaries = rows.mapInArrow(summarize, rows.schema.toNullable())
-    return summaries.groupBy(period, holder).agg(F.sum(weight).alias(weight))
+    rows = rows.select(period, holder, F.col(weight).cast("double")).toDF(*_COLUMNS)
+    merged = rows.mapInArrow(summarize, rows.schema.toNullable()).groupBy("period", "holder")
+    return merged.agg(F.sum("weight")).toDF(period, holder, weight)
+
+
+def _sum_by_period(tables: list[pa.Table]) -> Iterator[pa.Table]:
+    """One table per period, with each holder's summed weight, heaviest first."""
+    summed = (
+        pa.concat_tables(tables, promote_options="default")
+        .group_by(["period", "holder"], use_threads=False)
+        .aggregate([("weight", "sum")])
+        .rename_columns(_COLUMNS)
+        .sort_by([("period", "ascending"), ("weight", "descending")])
+    )
+    start = 0
+    for size in pc.value_counts(summed["period"]).field("counts").to_pylist():
+        yield summed.slice(start, size)
+        start += size
+
+
+def _shrink(heaviest_first: pa.Table, counters: int) -> pa.Table:
+    """Take the weight of the first holder that does not fit off all others."""
+    if heaviest_first.num_rows <= counters:
+        return heaviest_first
+    weights = heaviest_first["weight"]
+    left = pc.subtract(weights[:counters], weights[counters])
+    return heaviest_first[:counters].set_column(2, "weight", left).filter(pc.greater(left, 0))

@@ -28,8 +28,9 @@ def rank_all(
     the counts and sums of the ranges before it are added. ``order`` should end in a unique column,
     so that a long run of equal amounts is cut too. Keys must not be null.
     """
-    # Range boundaries come from a sample, so they are fixed before the ranges are read twice.
-    by_range = rows.repartitionByRange(*keys, *order)
+    # A sum that is computed again may differ in its last bit, and boundaries come from a sample.
+    # Either could move a row to another range, so both are fixed by storing them.
+    by_range = spool(rows).repartitionByRange(*keys, *order)
     ranges = spool(by_range.withColumn("range", F.spark_partition_id()))
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

@@ -19,11 +19,12 @@ from quorumscope.sources.schemas import OWNER, PROVIDER, REWARD
 def rolling_rewards(owner_days: DataFrame, rows: int = TRAILING_DAYS) -> DataFrame:
     """Each owner's mean rewards and mean share over its last ``rows`` reported dates."""
     frame = trailing_rows(rows, keys=[OWNER])
+    position = F.row_number().over(Window.partitionBy(OWNER).orderBy("date"))
     share = percent(F.col("rewards"), F.col("total_rewards"))
     return _with_daily_totals(owner_days, "rewards").select(
         OWNER,
         "date",
-        F.count("*").over(frame).cast("int").alias("frame_rows"),
+        F.least(position, F.lit(rows)).alias("frame_rows"),
         F.avg("rewards").over(frame).alias(f"rewards_{rows}d"),
         F.avg(share).over(frame).alias(f"pct_{rows}d"),
     )

@@ -16,10 +16,12 @@ SHEET_METHOD = "csv"
 
 
 def consensus_security(network_days: DataFrame, sheet: DataFrame | None = None) -> DataFrame:
-    """The series from the sheet if there is one, and otherwise the estimate. They never mix."""
+    """The sorted series from the sheet if there is one, otherwise the estimate. They never mix."""
     if sheet is None:
-        return estimate_from_pledge(network_days)
-    return security_from_sheet(sheet, network_days)
+        series = estimate_from_pledge(network_days)
+    else:
+        series = security_from_sheet(sheet, network_days)
+    return series.orderBy(series_order(series))
 
 
 def estimate_from_pledge(

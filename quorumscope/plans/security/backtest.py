@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorumscope.functions.arrays import round_exact
-from quorumscope.shipping import ship_package
 
 BLOCK_ROWS = 512
 
@@ -27,7 +26,6 @@ _PARTIAL_SUMS = (
 
 def extension_errors(sheet_rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per number of weeks between anchor and target: how many predictions missed, and how far."""
-    ship_package(sheet_rows.sparkSession)
     partial = _block_pairs(sheet_rows, block_rows).mapInArrow(_fold_batches, _PARTIAL_SUMS)
     return partial.groupBy(F.col("weeks_ahead").cast("int").alias("weeks_ahead")).agg(
         F.sum("cases").alias("cases"),

@@ -10,7 +10,7 @@ from quorumscope.sources.tables import Tables
 
 def attack_cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cost of a 33% attack estimated from pledged collateral, value locked, and return."""
-    return attack_cost.estimate_from_pledge(Tables(spark, data_dir).network_days())
+    return attack_cost.consensus_security(Tables(spark, data_dir).network_days())
 
 
 def clean_cost_sheet(
@@ -24,7 +24,7 @@ def clean_cost_sheet(
 def consensus_security_with_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned cost sheet, carried past its end in proportion to the value locked."""
     tables = Tables(spark, data_dir)
-    return attack_cost.security_from_sheet(tables.cost_sheet(), tables.network_days())
+    return attack_cost.consensus_security(tables.network_days(), tables.cost_sheet())
 
 
 def sheet_files_extension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +42,9 @@ def extension_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_vs_estimate_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pledge-based estimate against the least, median and greatest cost in all sheets."""
-    rows = cleaning.clean_files(Tables(spark, data_dir).sheet_files())
-    return archive.gap_to_estimate(rows, attack_cost_estimate(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    estimate = attack_cost.estimate_from_pledge(tables.network_days())
+    return archive.gap_to_estimate(cleaning.clean_files(tables.sheet_files()), estimate)
 
 
 def attack_cost_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:

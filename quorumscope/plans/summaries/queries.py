@@ -5,10 +5,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quorumscope.plans.decentralization.queries import nakamoto_monthly, reward_concentration
-from quorumscope.plans.security.attack_cost import ESTIMATE_METHOD, SHEET_METHOD
-from quorumscope.plans.security.queries import attack_cost_estimate, consensus_security_with_sheet
+from quorumscope.plans.security.attack_cost import (
+    ESTIMATE_METHOD,
+    SHEET_METHOD,
+    estimate_from_pledge,
+    security_from_sheet,
+)
 from quorumscope.plans.summaries import cards, peaks
 from quorumscope.plans.summaries.coverage import coverage
+from quorumscope.sources.tables import Tables
 
 # A fixed default keeps the standalone query repeatable. The daily report passes its own clock.
 DEFAULT_RUN_TIME = datetime(2024, 3, 14, 6, tzinfo=UTC)
@@ -23,14 +28,16 @@ def decentralization_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def security_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest against peak for attack cost, value locked and return, by each of the two methods."""
-    estimated = peaks.security_summary(attack_cost_estimate(spark, data_dir), ESTIMATE_METHOD)
-    from_sheet = consensus_security_with_sheet(spark, data_dir)
-    return estimated.unionByName(peaks.security_summary(from_sheet, SHEET_METHOD))
+    estimated, from_sheet = _security_series(Tables(spark, data_dir))
+    return peaks.security_summary(estimated, ESTIMATE_METHOD).unionByName(
+        peaks.security_summary(from_sheet, SHEET_METHOD)
+    )
 
 
 def stat_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight headline cards as display text, with the estimated security figures."""
-    security = peaks.security_summary(attack_cost_estimate(spark, data_dir), ESTIMATE_METHOD)
+    estimated = estimate_from_pledge(Tables(spark, data_dir).network_days())
+    security = peaks.security_summary(estimated, ESTIMATE_METHOD)
     return cards.stat_cards(decentralization_summary(spark, data_dir), security)
 
 
@@ -38,10 +45,16 @@ def series_coverage(
     spark: SparkSession, data_dir: str, generated_at: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Sample count, period range and generation time of the four series."""
+    estimated, from_sheet = _security_series(Tables(spark, data_dir))
     series = {
         "reward_concentration": reward_concentration(spark, data_dir),
         "nakamoto_monthly": nakamoto_monthly(spark, data_dir),
-        "attack_cost_estimate": attack_cost_estimate(spark, data_dir),
-        "consensus_security_with_sheet": consensus_security_with_sheet(spark, data_dir),
+        "attack_cost_estimate": estimated,
+        "consensus_security_with_sheet": from_sheet,
     }
     return coverage(series, generated_at)
+
+
+def _security_series(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    network = tables.network_days()
+    return estimate_from_pledge(network), security_from_sheet(tables.cost_sheet(), network)

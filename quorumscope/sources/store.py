@@ -84,7 +84,7 @@ class TableStore:
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(nulls)
-        return self.spark.read.load(folders, format=table["format"], schema=schema)
+        return self.spark.read.load(folders, format=table["format"], schema=schema, header=True)
 
     def together_with(
         self, name: str, rows: DataFrame, months: Collection[int] | None = None
@@ -95,7 +95,7 @@ class TableStore:
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a whole table, and return it as written."""
         folder = self._new_folder(name)
-        rows.write.save(self._path(folder), format=file_format)
+        rows.write.save(self._path(folder), format=file_format, header=True)
         self._record(name, rows, {_NO_MONTH: [folder]}, file_format)
         return self.read(name)
 

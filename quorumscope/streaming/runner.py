@@ -33,6 +33,9 @@ def start_stream(
     With ``every``, such as ``"10 minutes"``, the stream runs until it is stopped. Without, it ends
     once it has caught up. Started again on the same ``output``, it goes on where it left off.
     """
+    kept = TableStore(spark, output).properties.get("stream", job.result)
+    if kept != job.result:
+        raise ValueError(f"{output} belongs to the stream that keeps {kept}")
     reader = spark.readStream.schema(job.source.ddl).option("recursiveFileLookup", True)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
@@ -61,6 +64,10 @@ def catch_up(
 def absorb_once(job: StreamJob, output: str, batch: DataFrame, batch_id: int) -> None:
     """Commit a batch together with its number, so that its replay after a stop is skipped."""
     store = TableStore(batch.sparkSession, output)
-    if batch_id > store.properties.get("batch_id", -1):
-        job.absorb(store, batch)
-        store.commit(batch_id=batch_id)
+    last = store.properties.get("batch_id", -1)
+    if batch_id == last:
+        return
+    if batch_id != last + 1:
+        raise ValueError(f"{output} ends with batch {last}, but its checkpoint is at {batch_id}")
+    job.absorb(store, batch)
+    store.commit(stream=job.result, batch_id=batch_id)

@@ -38,6 +38,11 @@ def test_readers_see_all_of_a_change_or_none_of_it(reopen, table):
     assert reopen().properties == {"edition": 1, "note": "second"}
 
 
+@pytest.mark.parametrize("file_format", ["orc", "json", "csv"])
+def test_other_file_formats_come_back_as_written(reopen, table, file_format):
+    assert_rows(reopen().replace("t", table(JANUARY + UNDATED), file_format), JANUARY + UNDATED)
+
+
 def test_replacing_months_leaves_the_others_in_place_and_can_empty_one(reopen, table):
     store = reopen()
     store.replace_months("t", table(JANUARY + FEBRUARY + UNDATED))

@@ -10,7 +10,7 @@ from quorumscope.sources.schemas import PROVIDER_DAYS, PROVIDERS
 from quorumscope.sources.sheets import HEADERS
 from quorumscope.sources.store import TableStore
 from quorumscope.streaming.rewards import OwnerDayRewards, ThresholdAlerts
-from quorumscope.streaming.runner import catch_up
+from quorumscope.streaming.runner import absorb_once, catch_up
 from quorumscope.streaming.sheets import SheetUploads
 from quorumscope.streaming.spells import EarningSpells
 from quorumscope.streaming.updates import CorrectedNakamoto, UpdateLateness
@@ -56,6 +56,15 @@ def test_a_batch_counts_once_wherever_the_job_stops(deliver, providers, monkeypa
     assert_rows(stored, [(JAN_4, None, 6.0, 3), (FEB_1, "o1", None, 1)])
 
 
+def test_a_store_refuses_another_job_and_a_checkpoint_that_does_not_fit(spark, deliver, tmp_path):
+    job = UpdateLateness()
+    deliver(job, [])
+    with pytest.raises(ValueError, match="belongs to the stream that keeps lateness"):
+        deliver(SheetUploads(), [])
+    with pytest.raises(ValueError, match="ends with batch 0"):
+        absorb_once(job, str(tmp_path / "store"), frame(spark, job.source, []), batch_id=2)
+
+
 def test_late_rows_revise_and_withdraw_alerts(deliver, providers):
     job = ThresholdAlerts(providers)
     raised = deliver(job, [(date, "p0", 1) for date in (JAN_4, FEB_1, FEB_8)])
