@@ -6,6 +6,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from quorumscope.catalog import QUERIES
 from quorumscope.jobs.owner_days import refresh_owner_days
 from quorumscope.jobs.report import ReportSources, publish_report
@@ -20,6 +22,7 @@ from quorumscope.streaming.sheets import SheetUploads
 from quorumscope.streaming.spells import EarningSpells
 from quorumscope.streaming.updates import CorrectedNakamoto, UpdateLateness
 
+SHOWN_CHARACTERS = 80
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 STREAMS: dict[str, Callable[[Tables], StreamJob]] = {
     "owner_day_rewards": lambda tables: OwnerDayRewards(tables.providers()),
@@ -32,7 +35,7 @@ STREAMS: dict[str, Callable[[Tables], StreamJob]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A source with unusable columns ends it with a one-line message."""
+    """Run one command. A missing or unusable source ends it with a one-line message."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("quorumscope").setLevel(logging.INFO)
@@ -40,6 +43,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.command(args)
     except SchemaError as error:
         raise SystemExit(f"quorumscope: {error}") from error
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        raise SystemExit(f"quorumscope: {error}") from error
 
 
 def _report(args: argparse.Namespace) -> None:
@@ -72,7 +79,7 @@ def _run(args: argparse.Namespace) -> None:
     if args.save:
         result.write.save(args.save, format=args.format, header=True)
     else:
-        result.show()
+        result.show(truncate=SHOWN_CHARACTERS)
 
 
 def _show(args: argparse.Namespace) -> None:
@@ -81,7 +88,7 @@ def _show(args: argparse.Namespace) -> None:
     if args.table is None:
         print(f"version {store.version} {store.properties}", *store, sep="\n")
     elif args.table in store:
-        store.read(args.table).show()
+        store.read(args.table).show(truncate=SHOWN_CHARACTERS)
     else:
         raise SystemExit(f"quorumscope: {args.store} holds no table {args.table}")
 

@@ -70,19 +70,22 @@ class Ladder:
 
         ``wanted`` must hold for a band whenever it holds for one of the band's rungs.
         """
-        value, low, high = F.col("value"), F.col("low"), F.col("high")
-        is_crowded = (F.col("n_through") - F.col("n_above") > self.crowded) & (low < high)
-        bands = self._bands_of(self._values, self.resolutions[0])
-        for resolution, finer in zip_longest(self.resolutions, self.resolutions[1:]):
-            bands = materialize(bands.where(wanted))
-            count, crowded = bands.agg(F.count("*"), F.count_if(is_crowded)).first()
-            if count <= BROADCAST_BANDS:
-                bands = F.broadcast(bands)
-            if not (crowded and finer):
-                break
-            bands = self._cut(bands, resolution, size_band(value, finer))
+        value, (resolution, *finer) = F.col("value"), self.resolutions
+        bands, crowded = self._keep(self._bands_of(self._values, resolution).where(wanted))
+        while crowded and finer:
+            parts = self._cut(bands, resolution, size_band(value, finer[0]))
+            bands, crowded = self._keep(parts.where(wanted))
+            resolution = finer.pop(0)
         return self._cut(bands, resolution, value).where(wanted).withColumnRenamed("band", "value")
 
+    def _keep(self, bands: DataFrame) -> tuple[DataFrame, int]:
+        """The bands, checkpointed and broadcast if they are few, and how many are crowded."""
+        size = F.col("n_through") - F.col("n_above")
+        is_crowded = (size > self.crowded) & (F.col("low") < F.col("high"))
+        bands = materialize(bands)
+        count, crowded = bands.agg(F.count("*"), F.count_if(is_crowded)).first()
+        return (F.broadcast(bands) if count <= BROADCAST_BANDS else bands), crowded
+
     @cached_property
     def _values(self) -> DataFrame:
         """The values, stored so that every reading sees the very same floating-point sums."""

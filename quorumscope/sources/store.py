@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from quorumscope.sources.folder import Folder
 
+MAX_FOLDERS_PER_MONTH = 16
 # The part that holds rows without a date, and all rows of a table that is not split by month.
 _NO_MONTH = 0
 
@@ -130,8 +131,10 @@ class TableStore:
         self.replace_months(name, rows, later, day)
 
     def append(self, name: str, rows: DataFrame, day: str = "date") -> None:
-        """Add rows to a table that is split by month, without rewriting what it holds."""
-        self.replace_months(name, rows, months=(), day=day)
+        """Add rows to a table that is split by month. Only fragmented months are rewritten."""
+        parts = self._parts(name)
+        fragmented = [month for month in parts if len(parts[month]) >= MAX_FOLDERS_PER_MONTH]
+        self.replace_months(name, self.together_with(name, rows, fragmented), fragmented, day)
 
     def commit(self, **properties: Any) -> None:
         """Publish all writes since the last commit as one change, and record ``properties``."""
@@ -142,18 +145,17 @@ class TableStore:
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded and abandoned writes, safe to remove while no job is running."""
-        live = {
-            posixpath.join(*folder.split("/")[:3])
-            for name in self._tables
-            for folders in self._parts(name).values()
-            for folder in folders
-        }
-        written = (
-            posixpath.join("tables", name, write)
-            for name in Folder(self.spark, self._path("tables")).names()
-            for write in Folder(self.spark, self._path("tables", name)).names()
-        )
-        return [self._path(folder) for folder in written if folder not in live]
+        live = {folder for name in self for folder in self.folders(name)}
+        partly_live = {posixpath.dirname(folder) for folder in live}
+        obsolete = []
+        for table in self._children(self._path("tables")):
+            for write in self._children(table):
+                folders = self._children(write, "part=*") if write in partly_live else [write]
+                obsolete += [folder for folder in folders if folder not in live]
+        return obsolete
+
+    def _children(self, path: str, pattern: str = "*") -> list[str]:
+        return [posixpath.join(path, name) for name in Folder(self.spark, path).names(pattern)]
 
     def _parts(self, name: str) -> dict[int, list[str]]:
         return dict(self._tables[name]["parts"]) if name in self else {}

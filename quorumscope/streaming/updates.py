@@ -1,7 +1,6 @@
 """Streams of the correction feed: the restated Nakamoto series, and how late corrections come."""
 
 from dataclasses import dataclass
-from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -36,8 +35,8 @@ class CorrectedNakamoto:
             store.replace(self.result, self._series(self.provider_days, store.read(WINNERS)))
         elif months:
             # The lower bound says nothing new, but it lets the scan skip older files.
-            recent = self.provider_days.where(F.col("date") >= date(*divmod(months[0], 100), 1))
-            reported = recent.where(month_number().isin(months))
+            is_recent = F.col("date") >= F.to_date(F.lit(f"{months[0]:06d}"), "yyyyMM")
+            reported = self.provider_days.where(is_recent & month_number().isin(months))
             series = self._series(reported, store.read(WINNERS, months))
             store.replace_where(self.result, series, month_number(F.to_date("ym")).isin(months))
 

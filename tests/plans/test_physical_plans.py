@@ -2,10 +2,15 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quorumscope.catalog import QUERIES
 from quorumscope.operators import ladder
+from quorumscope.plans.corrections import apply_winners, winning_updates
+from quorumscope.sources.schemas import PROVIDER
 from quorumscope.sources.scratch import materialize, spool
+from quorumscope.sources.tables import Tables
+from tests.support import AS_IF_LARGE, day, settings
 
 
 @pytest.fixture
@@ -64,3 +69,20 @@ def test_sheets_are_split_once_in_the_jvm_and_extended_by_an_equi_join(final_pla
     plan = final_plan("sheet_files_extension")
     assert plan.count("regexp_extract_all(ltrim(content") == 1
     assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
+
+
+def test_a_hot_provider_day_is_split_when_updates_are_merged(spark, sample_dir, capsys):
+    tables = Tables(spark, sample_dir)
+    one_key = {"date": F.lit(day("2022-01-01")), PROVIDER: F.lit("pool")}
+    facts = tables.provider_days().unionByName(tables.provider_days().withColumns(one_key))
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with settings(spark, AS_IF_LARGE | scaled_down):
+        winners = spool(winning_updates(tables.reward_updates()))
+        merged = apply_winners(spool(facts.repartition(8)), winners).hint("rebalance", "date")
+        merged.collect()
+        merged.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out

@@ -65,11 +65,14 @@ def test_replacing_since_a_date_keeps_the_start_of_its_month(reopen, table):
     assert_rows(store.read("t"), JANUARY[:1] + MARCH + UNDATED)
 
 
-def test_appending_keeps_what_a_month_holds(reopen, table):
-    store = reopen()
-    store.append("t", table(JANUARY))
-    store.append("t", table(JANUARY + MARCH))
-    assert_rows(store.read("t"), JANUARY * 2 + MARCH)
+def test_appending_keeps_what_a_month_holds_and_compacts_it(reopen, table, monkeypatch):
+    monkeypatch.setattr("quorumscope.sources.store.MAX_FOLDERS_PER_MONTH", 2)
+    store, folder_counts = reopen(), []
+    for rows in (JANUARY, JANUARY, JANUARY + MARCH):
+        store.append("t", table(rows))
+        folder_counts.append(len(store.folders("t", [202401])))
+    assert folder_counts == [1, 2, 1]
+    assert_rows(store.read("t"), JANUARY * 3 + MARCH)
 
 
 def test_rows_are_outdated_only_if_the_condition_is_true(reopen, table):
@@ -103,3 +106,11 @@ def test_superseded_and_abandoned_writes_are_listed_as_obsolete(reopen, table):
     store.commit()
     store.replace("u", table(MARCH))
     assert reopen().obsolete_folders() == superseded + store.folders("u")
+
+
+def test_a_superseded_month_is_obsolete_while_the_rest_of_its_write_is_not(reopen, table):
+    store = reopen()
+    store.replace_months("t", table(JANUARY + FEBRUARY))
+    superseded = store.folders("t", [202402])
+    store.replace_months("t", table(FEBRUARY), [202402])
+    assert store.obsolete_folders() == superseded

@@ -41,3 +41,8 @@ def test_unusable_columns_end_the_command_with_a_message(tmp_path):
     write_table(tmp_path, PROVIDERS, [], name="network_days")
     with pytest.raises(SystemExit, match="network_days: column date is missing"):
         main(["run", "attack_cost_estimate", str(tmp_path)])
+
+
+def test_a_missing_table_ends_the_command_with_a_message(tmp_path):
+    with pytest.raises(SystemExit, match="provider_days.parquet"):
+        main(["refresh", str(tmp_path), f"{tmp_path}/store", "--since=2024-01-01"])

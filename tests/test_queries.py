@@ -4,6 +4,7 @@ import pytest
 
 from quorumscope.catalog import QUERIES
 from quorumscope.sql_definitions import sql_definition
+from quorumscope.threads import for_each
 from tests.support import assert_matches_sql, rows_of
 
 # Estimates and models have no single right answer. Their own tests check bounds and accuracy.
@@ -15,11 +16,12 @@ WITHOUT_SQL = [
 WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql_definition(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_definition(name))
+def test_query_matches_its_sql_definition(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_definition(name))
+
+    for_each(spark, compare, [sample_dir, awkward_dir, empty_dir], threads=3)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
