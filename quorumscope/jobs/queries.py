@@ -4,18 +4,24 @@ Each writes to the store at ``output``, by default a new folder under ``spark.ch
 returns what a reader of that store gets.
 """
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quorumscope.jobs import exports, owner_changes, report, reward_updates, sketches
+from quorumscope.functions.dates import as_utc
+from quorumscope.jobs import exports, owner_changes, report, reward_updates, sketches, snapshots
 from quorumscope.jobs.owner_days import OWNER_DAYS, rebuild_owner_days
 from quorumscope.jobs.quality import quality_checks
+from quorumscope.operators.projection import union_labelled
 from quorumscope.plans.decentralization.queries import nakamoto_monthly, reward_concentration
 from quorumscope.plans.owners import transfers
 from quorumscope.plans.security import cleaning
 from quorumscope.plans.security.queries import attack_cost_estimate
 from quorumscope.plans.summaries.charts import chart_series
-from quorumscope.sources.schemas import COST_SHEET
-from quorumscope.sources.scratch import fresh_folder
+from quorumscope.scratch import fresh_folder
+from quorumscope.sources.schemas import COST_SHEET, PROVIDER_DAYS, PROVIDERS
 from quorumscope.sources.sheets import sheet_records
 from quorumscope.sources.store import TableStore
 from quorumscope.sources.tables import Tables
@@ -53,6 +59,29 @@ def source_quality_checks(
     return _publish("quality_checks", results, output)
 
 
+def load_source_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_hours: Sequence[int] = (0, 11, 12),
+) -> DataFrame:
+    """Stage the provider sources on a schedule that ends now, and log what each run did."""
+    tables, store = Tables(spark, data_dir), _open(spark, output)
+    paths = {source: tables.path(source) for source in (PROVIDER_DAYS, PROVIDERS)}
+    start = as_utc() - timedelta(hours=max(run_hours))
+    runs = {}
+    for hour in sorted(run_hours):
+        actions = snapshots.stage_sources(store, paths, now=start + timedelta(hours=hour))
+        copies = {
+            source.name: snapshots.describe_copy(store, source).select(
+                F.lit(actions[source.name]).alias("action"), "*"
+            )
+            for source in paths
+        }
+        runs[hour] = union_labelled(copies, "source")
+    return union_labelled(runs, "run_hour")
+
+
 def owner_rewards_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every owner's rewards per day."""
     tables, store = Tables(spark, data_dir), _open(spark, output)

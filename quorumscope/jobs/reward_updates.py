@@ -17,7 +17,7 @@ def store_provider_days(store: TableStore, provider_days: DataFrame) -> None:
         rows = apply_winners(provider_days, store.read(WINNERS))
     else:
         rows = provider_days.withColumn("update_id", F.lit(None).cast("long"))
-    store.replace_months(PROVIDER_DAYS, rows)
+    store.replace_months(PROVIDER_DAYS, rows, rebalance=False)
     store.commit()
 
 
@@ -29,7 +29,7 @@ def merge_reward_updates(store: TableStore, updates: DataFrame) -> None:
     """
     months = record_winners(store, updates)
     merged = apply_winners(store.read(PROVIDER_DAYS, months), store.read(WINNERS, months))
-    store.replace_months(PROVIDER_DAYS, merged, months)
+    store.replace_months(PROVIDER_DAYS, merged, months, rebalance=False)
     store.replace(QUARANTINE, store.together_with(QUARANTINE, updates.where(~has_key())).distinct())
     store.commit()
 

@@ -4,10 +4,13 @@ from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from quorumscope.functions.dates import as_utc
 from quorumscope.jobs.report import ReportSources
 from quorumscope.parameters import SNAPSHOT_MAX_AGE
-from quorumscope.sources.schemas import PROVIDER_DAYS, PROVIDERS, Source
+from quorumscope.sources.schemas import PROVIDER, PROVIDER_DAYS, PROVIDERS, REWARD, Source
 from quorumscope.sources.store import TableStore
 
 
@@ -52,5 +55,17 @@ def through_staging(
     return replace(sources, provider_days=provider_days, providers=providers)
 
 
+def describe_copy(store: TableStore, source: Source) -> DataFrame:
+    """One row on a staged provider source: rows, distinct ids, and any last date and rewards."""
+    rows = source.conform(store.read(source.name))
+    has_rewards = REWARD in rows.columns
+    return rows.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(PROVIDER).alias("provider_ids"),
+        (F.max("date") if has_rewards else F.lit(None).cast("date")).alias("last_date"),
+        (F.sum(REWARD) if has_rewards else F.lit(None).cast("double")).alias("rewards"),
+    )
+
+
 def _load_time_property(source: Source) -> str:
     return f"{source.name}_loaded_at"

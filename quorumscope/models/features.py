@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import month_of
 from quorumscope.functions.numbers import percent
+from quorumscope.operators.joins import join_calendar
 from quorumscope.operators.projection import named, not_null
 from quorumscope.operators.series import next_month
 from quorumscope.plans import attribution
+from quorumscope.scratch import materialize
 from quorumscope.sources.schemas import OWNER, REWARD
-from quorumscope.sources.scratch import materialize
 
 SCORED_MONTHS = 12
 
@@ -34,9 +35,11 @@ def owner_month_features(provider_days: DataFrame, providers: DataFrame) -> Data
         dates on which the owner reported, and on which it earned
     ``silent_days``, ``dry_days``
         days from its last report, and from its last reward, to the network's last report that month
-    ``mean_power``, ``top_power``, ``closing_power``, ``earlier_power``
-        its power on average, at best, at the month's end and a week before, in percent of the
-        network's mean power for the first and of its closing power for the others
+    ``mean_power``
+        its percent of the network's power over the whole month
+    ``top_power``, ``closing_power``, ``earlier_power``
+        its power at best, at the month's end and a week before, in percent of the network's power
+        at the month's end
     ``months``, ``earning_months``
         months so far in which it reported, and in which it earned
     """
@@ -65,7 +68,7 @@ def owner_month_features(provider_days: DataFrame, providers: DataFrame) -> Data
         "earning_months": F.count(earned).over(so_far),
     }
     return (
-        months.join(F.broadcast(network), "month")
+        join_calendar(months, network, "month")
         .withColumns(shares)
         .withColumns(history)
         .where(F.col("rewards") > 0)
@@ -101,7 +104,7 @@ def _monthly_activity(provider_days: DataFrame, providers: DataFrame) -> DataFra
         "closing_power": _middle_of_three(F.when(back < 3, power)),
         "earlier_power": _middle_of_three(F.when(back.between(7, 9), power)),
     }
-    return days.join(F.broadcast(ends), "month").groupBy("month", OWNER).agg(*named(activity))
+    return join_calendar(days, ends, "month").groupBy("month", OWNER).agg(*named(activity))
 
 
 def _middle_of_three(power: Column) -> Column:

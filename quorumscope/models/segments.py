@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from quorumscope.scratch import materialize
 from quorumscope.sources.schemas import OWNER
-from quorumscope.sources.scratch import materialize
 
 SEGMENTS = 5
 _SEEDS = range(1, 6)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quorumscope.operators.joins import skew_safe_lookup
 from quorumscope.operators.projection import one_row_each
-from quorumscope.sources.scratch import materialize
+from quorumscope.scratch import materialize
 
 # A task merges at most about this many edges at once, which bounds its memory.
 EDGES_AT_ONCE = 2_000_000

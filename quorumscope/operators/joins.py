@@ -3,21 +3,43 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUSY_KEYS = 10_000
+from quorumscope.scratch import materialize
+
+# A key is busy if it has more than this many rows, and more than one in MAX_BUSY_KEYS of all rows.
+BUSY_ROWS = 10_000
+MAX_BUSY_KEYS = 2_000
+
+
+def join_calendar(
+    rows: DataFrame, calendar: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join a table that has been aggregated to one row, or a fixed few, per date or month.
+
+    Such a table does not grow with the facts, so it is broadcast. Left to itself, Spark would first
+    shuffle ``rows`` by period, which puts all of a busy period into one task.
+    """
+    return rows.join(F.broadcast(calendar), on, how)
 
 
 def skew_safe_lookup(
-    rows: DataFrame, table: DataFrame, key: str, busy_keys: int = BUSY_KEYS
+    rows: DataFrame, table: DataFrame, key: str, busy_rows: int = BUSY_ROWS
 ) -> DataFrame:
     """Left-join ``rows`` to a ``table`` with at most one row per ``key``, which is never null.
 
-    The entries of the ``busy_keys`` most frequent keys are broadcast, so their rows are not
-    shuffled. All other rows take an ordinary join, in which no key can have more than one in
-    ``busy_keys`` of the rows. Both inputs are read more than once and should be cheap to read.
+    The entries of busy keys, of which there can only be few, are broadcast, so their rows are not
+    shuffled. All other rows take an ordinary join. ``rows`` is counted first and should therefore
+    be materialized.
     """
-    busiest = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(busy_keys).select(key)
-    busiest = F.broadcast(busiest)
-    busy_entries = F.broadcast(table.join(busiest, key, "left_semi"))
-    busy = rows.join(busiest, key, "left_semi").join(busy_entries, key, "left")
-    quiet = rows.join(busiest, key, "left_anti").join(table, key, "left")
+    total = rows.count()
+    if total <= busy_rows:
+        return rows.join(table, key, "left")
+    is_busy = F.col("count") > max(busy_rows, total // MAX_BUSY_KEYS)
+    busy_keys = materialize(rows.groupBy(key).count().where(is_busy).select(key))
+    if busy_keys.isEmpty():
+        return rows.join(table, key, "left")
+
+    busy_keys = F.broadcast(busy_keys)
+    busy_entries = F.broadcast(table.join(busy_keys, key, "left_semi"))
+    busy = rows.join(busy_keys, key, "left_semi").join(busy_entries, key, "left")
+    quiet = rows.join(busy_keys, key, "left_anti").join(table, key, "left")
     return busy.unionByName(quiet)

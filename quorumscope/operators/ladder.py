@@ -23,14 +23,13 @@ Bands and rungs have the same columns, so one predicate can select both:
 
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import every_week
 from quorumscope.operators.projection import named, not_null
-from quorumscope.sources.scratch import materialize, spool
+from quorumscope.scratch import materialize, spool
 
 # Wanted bands are broadcast up to this number, about 50 MB. More are joined through a shuffle.
 BROADCAST_BANDS = 500_000

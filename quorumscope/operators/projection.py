@@ -22,7 +22,7 @@ def not_null(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
 
 
-def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+def union_labelled(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """All rows of all frames, led by a column ``label`` that holds each frame's key."""
     labelled = (rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
     return reduce(DataFrame.unionByName, labelled)

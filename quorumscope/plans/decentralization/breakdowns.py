@@ -14,6 +14,7 @@ from quorumscope.functions.dates import (
 )
 from quorumscope.functions.numbers import percent
 from quorumscope.operators.concentration import concentration
+from quorumscope.operators.joins import join_calendar
 from quorumscope.operators.ladder import Ladder
 from quorumscope.operators.projection import not_null, one_row_each, union_labelled
 from quorumscope.operators.ranking import rank_all
@@ -146,7 +147,7 @@ def regional_concentration(
     regions = concentration(Ladder(holdings, ["month", "region_name"], "rewards"), [threshold], [1])
     # Regions are free text, so a month may have too many for a window over them.
     totals = regions.groupBy("month").agg(F.sum("total").alias("network_total"))
-    return regions.join(F.broadcast(totals), "month").select(
+    return join_calendar(regions, totals, "month").select(
         month_label().alias("ym"),
         "region_name",
         F.col("total").alias("rewards"),

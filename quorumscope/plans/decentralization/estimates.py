@@ -9,6 +9,7 @@ from quorumscope.functions.dates import month_label, month_of
 from quorumscope.functions.numbers import percent
 from quorumscope.operators.concentration import approximate_nakamoto
 from quorumscope.operators.heavy_hitters import heavy_hitter_weights
+from quorumscope.operators.joins import join_calendar
 from quorumscope.operators.ladder import Ladder
 from quorumscope.operators.projection import not_null
 from quorumscope.parameters import CONSENSUS_THRESHOLDS
@@ -63,7 +64,7 @@ def heavy_owners(
     share = percent(F.col("rewards"), F.col("total_rewards"))
     return (
         heavy_hitter_weights(credits, "month", OWNER, "rewards", counters=int(100 / error_pct))
-        .join(F.broadcast(totals), "month")
+        .transform(join_calendar, totals, "month")
         .select(month_label().alias("ym"), OWNER, share.alias("share_pct"), "total_rewards")
         .where(F.col("share_pct") >= min_pct - error_pct)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import month_label
 from quorumscope.functions.numbers import percent, reaches
+from quorumscope.operators.joins import join_calendar
 from quorumscope.operators.projection import named, not_null
 from quorumscope.operators.ranking import rank_all, top_rows
 from quorumscope.operators.series import number_runs, previous_month
@@ -52,7 +53,7 @@ def coalition_turnover(owner_months: DataFrame, threshold: int = ATTACK_THRESHOL
     )
     coalitions = coalitions.withColumn("members_before", previous_month("members"))
     standings = (
-        ranked.join(F.broadcast(coalitions), "month")
+        join_calendar(ranked, coalitions, "month")
         .withColumn("is_member", F.col("rnk") <= F.col("members"))
         .withColumn("was_member", previous_month("is_member", keys=[OWNER]))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import month_label, month_of
 from quorumscope.functions.numbers import decline_percent, percent, ratio_if_positive
+from quorumscope.operators.joins import join_calendar
 from quorumscope.operators.projection import not_null
 from quorumscope.operators.series import latest_and_peak, number_dates, trailing_rows
 from quorumscope.parameters import TRAILING_DAYS
@@ -102,4 +103,4 @@ def provider_coverage(provider_days: DataFrame) -> DataFrame:
 def _with_daily_totals(owner_days: DataFrame, *measures: str) -> DataFrame:
     owner_days = not_null(owner_days, ["date"])
     totals = owner_days.groupBy("date").agg(*(F.sum(m).alias(f"total_{m}") for m in measures))
-    return owner_days.join(F.broadcast(totals), "date")
+    return join_calendar(owner_days, totals, "date")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quorumscope.plans.attribution import read_owner_days, read_owner_months
 from quorumscope.plans.owners import activity, audit, control, lifecycle, transfers
-from quorumscope.sources.scratch import materialize
+from quorumscope.scratch import materialize
 from quorumscope.sources.tables import Tables
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quorumscope.functions.dates import WeeklySampling, every_week
 from quorumscope.functions.numbers import attack_multiple, millions
 from quorumscope.operators.concentration import leading_sums
+from quorumscope.operators.joins import join_calendar
 from quorumscope.operators.ladder import ExpandingLadder
 from quorumscope.operators.medians import exact_median
 from quorumscope.operators.projection import not_null, one_row_each
@@ -42,7 +43,7 @@ def cost_from_sectors(
 
     sectors_needed = F.col("qa_power_gib") / SECTOR_GIB * attack_multiple(threshold)
     cost, tvl = millions(sectors_needed * F.col("median")), millions(F.col("locked_fil"))
-    return samples.join(F.broadcast(medians), "date", "left").select(
+    return join_calendar(samples, medians, "date", "left").select(
         "date",
         F.zeroifnull("n").alias("sectors"),
         F.col("median").alias("median_pledge"),

@@ -107,12 +107,22 @@ class TableStore:
         self.replace(name, rows)
 
     def replace_months(
-        self, name: str, rows: DataFrame, months: Collection[int] | None = None, day: str = "date"
+        self,
+        name: str,
+        rows: DataFrame,
+        months: Collection[int] | None = None,
+        day: str = "date",
+        rebalance: bool = True,
     ) -> None:
-        """Drop the given months of a table (by default all), then add ``rows``, split by month."""
+        """Drop the given months of a table (by default all), then add ``rows``, split by month.
+
+        Rebalancing gives well-sized files by merging small months into one task and splitting a
+        large one over many. It costs a shuffle, which rows that already lie by date can do without.
+        """
         folder = self._new_folder(name)
-        # Rebalancing merges small months into one task and splits a large one over many.
-        by_month = rows.withColumn("part", month_number(day)).hint("rebalance", "part")
+        by_month = rows.withColumn("part", month_number(day))
+        if rebalance:
+            by_month = by_month.hint("rebalance", "part")
         by_month.write.partitionBy("part").parquet(self._path(folder))
 
         stored = self._parts(name) if months is not None else {}

@@ -1,12 +1,15 @@
+import pytest
+
 from quorumscope.operators.joins import skew_safe_lookup
 from tests.support import AS_IF_LARGE, assert_rows, settings
 
 
-def test_lookup_equals_a_left_join_for_busy_and_quiet_keys(spark):
+@pytest.mark.parametrize("busy_rows", [10, 60, 1_000])
+def test_lookup_equals_a_left_join_whichever_keys_count_as_busy(spark, busy_rows):
     keys = ["busy"] * 50 + ["busy but absent"] * 40 + ["quiet", "quiet", "quiet and absent"]
     entries = {"busy": 1, "quiet": 2, "unused": 3}
     rows = spark.createDataFrame([(key, n) for n, key in enumerate(keys)], "key string, n long")
     table = spark.createDataFrame(list(entries.items()), "key string, entry long")
     with settings(spark, AS_IF_LARGE):
-        found = skew_safe_lookup(rows, table, "key", busy_keys=2)
+        found = skew_safe_lookup(rows, table, "key", busy_rows)
         assert_rows(found, [(key, n, entries.get(key)) for n, key in enumerate(keys)])

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from quorumscope.catalog import QUERIES
 from quorumscope.operators import ladder
 from quorumscope.plans.corrections import apply_winners, winning_updates
+from quorumscope.scratch import materialize, spool
 from quorumscope.sources.schemas import PROVIDER
-from quorumscope.sources.scratch import materialize, spool
 from quorumscope.sources.tables import Tables
 from tests.support import AS_IF_LARGE, day, settings
 

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from quorumscope.sources.scratch import SHARED_FOLDER_SETTING, fresh_folder, shared_folder
+from quorumscope.scratch import SHARED_FOLDER_SETTING, fresh_folder, shared_folder
 
 
 def cluster_session(conf: dict) -> SimpleNamespace:
