@@ -15,10 +15,10 @@ from quorumscope.jobs import exports, owner_changes, report, reward_updates, ske
 from quorumscope.jobs.owner_days import OWNER_DAYS, rebuild_owner_days
 from quorumscope.jobs.quality import quality_checks
 from quorumscope.operators.projection import union_labelled
-from quorumscope.plans.decentralization.queries import nakamoto_monthly, reward_concentration
+from quorumscope.plans.decentralization.headline import both_series
 from quorumscope.plans.owners import transfers
 from quorumscope.plans.security import cleaning
-from quorumscope.plans.security.queries import attack_cost_estimate
+from quorumscope.plans.security.attack_cost import estimate_from_pledge
 from quorumscope.plans.summaries.charts import chart_series
 from quorumscope.scratch import fresh_folder
 from quorumscope.sources.schemas import COST_SHEET, PROVIDER_DAYS, PROVIDERS
@@ -44,9 +44,10 @@ def health_report_with_sheet(
 
 def chart_series_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the three series as the thirteen aligned JSON arrays that charts read."""
-    series = (reward_concentration, nakamoto_monthly, attack_cost_estimate)
-    store = _open(spark, output)
-    exports.export_chart_series(store, chart_series(*(query(spark, data_dir) for query in series)))
+    tables, store = Tables(spark, data_dir), _open(spark, output)
+    security = estimate_from_pledge(tables.network_days())
+    concentration, nakamoto = both_series(tables.provider_days(), tables.providers())
+    exports.export_chart_series(store, chart_series(concentration, nakamoto, security))
     return exports.read_chart_series(store)
 
 

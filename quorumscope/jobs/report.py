@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quorumscope.functions.dates import as_utc, utc_label
 from quorumscope.jobs.exports import CHART_SERIES, chart_lines
 from quorumscope.operators.projection import union_labelled
-from quorumscope.plans.attribution import owner_days, owner_months
+from quorumscope.plans.attribution import owner_days_and_months
 from quorumscope.plans.decentralization.headline import nakamoto_monthly, reward_concentration
 from quorumscope.plans.security.attack_cost import ESTIMATE_METHOD, SHEET_METHOD, consensus_security
 from quorumscope.plans.summaries.cards import stat_cards
@@ -88,10 +88,11 @@ def publish_report(
 
         for_each(spark, write, plans, threads)
 
+    owner_days, owner_months = owner_days_and_months(provider_days, providers)
     write_all(
         {
-            "concentration": lambda: reward_concentration(owner_days(provider_days, providers)),
-            "nakamoto": lambda: nakamoto_monthly(owner_months(provider_days, providers)),
+            "concentration": lambda: reward_concentration(owner_days),
+            "nakamoto": lambda: nakamoto_monthly(owner_months),
             "security": lambda: consensus_security(network_days, sheet),
         }
     )

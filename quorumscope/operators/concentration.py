@@ -83,10 +83,10 @@ def approximate_nakamoto(ladder: Ladder, thresholds: Sequence[int]) -> DataFrame
 
 def _crosses(threshold: int) -> Column:
     """Whether the running total first reaches the threshold inside a band or rung."""
-    total = F.col("group_total")
-    return reaches(F.col("total_through"), total, threshold) & ~reaches(
-        F.col("total_above"), total, threshold
-    )
+    if not 0 < threshold <= 100:
+        raise ValueError(f"a threshold is a percent above 0 and up to 100, not {threshold}")
+    before, after, total = F.col("total_above"), F.col("total_through"), F.col("group_total")
+    return reaches(after, total, threshold) & ~reaches(before, total, threshold)
 
 
 def _holders_needed(threshold: int, size: Column) -> Column:

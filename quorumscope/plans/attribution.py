@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import month_of, weekday_on_or_before
 from quorumscope.operators.projection import named, not_null
+from quorumscope.scratch import spool
 from quorumscope.sources.schemas import OWNER, PROVIDER, REWARD
 from quorumscope.sources.tables import Tables
 
@@ -79,14 +80,29 @@ def owner_days(
     provider_days: DataFrame, providers: DataFrame, measures: Measures = REWARDS
 ) -> DataFrame:
     """One row per ``date`` and ``owner_id``, with the measures summed."""
+    return unfold_weeks(owner_weeks(provider_days, providers, measures), [OWNER], measures)
+
+
+def owner_days_and_months(
+    provider_days: DataFrame, providers: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """``owner_days`` and ``owner_months`` from a single pass over the facts, which runs at once."""
+    days = unfold_weeks(spool(owner_weeks(provider_days, providers)), [OWNER])
+    months = days.groupBy(month_of().alias("month"), OWNER).agg(F.sum("rewards").alias("rewards"))
+    return days, months
+
+
+def owner_weeks(
+    provider_days: DataFrame, providers: DataFrame, measures: Measures = REWARDS
+) -> DataFrame:
+    """Daily sums per owner, folded like ``provider_weeks``."""
     credited = {slot: F.sum(F.col(slot) * F.col("copies")) for slot in _slots(measures)}
-    owner_weeks = (
+    return (
         provider_weeks(provider_days, measures)
         .join(listings(providers), PROVIDER)
         .groupBy("week", OWNER)
         .agg(F.bit_or("reported").alias("reported"), *named(credited))
     )
-    return unfold_weeks(owner_weeks, [OWNER], measures)
 
 
 def provider_weeks(provider_days: DataFrame, measures: Measures = REWARDS) -> DataFrame:

@@ -12,6 +12,7 @@ from quorumscope.operators.ladder import Ladder
 from quorumscope.operators.projection import named
 from quorumscope.operators.series import in_time_order, number_runs, trailing_rows
 from quorumscope.parameters import ATTACK_THRESHOLD, CONCENTRATION_SAMPLING, TOP_KS, TRAILING_DAYS
+from quorumscope.plans.attribution import owner_days_and_months
 
 
 def daily_top_shares(owner_days: DataFrame, ks: Sequence[int] = TOP_KS) -> DataFrame:
@@ -59,6 +60,12 @@ def nakamoto_with_totals(owner_months: DataFrame, threshold: int = ATTACK_THRESH
     )
 
 
+def both_series(provider_days: DataFrame, providers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``reward_concentration`` and ``nakamoto_monthly`` from a single pass over the facts."""
+    owner_days, owner_months = owner_days_and_months(provider_days, providers)
+    return reward_concentration(owner_days), nakamoto_monthly(owner_months)
+
+
 def threshold_status(share: Column, threshold: int = ATTACK_THRESHOLD) -> Column:
     """Whether a share is ``below`` the threshold, ``at/above`` it, or ``unknown``."""
     return (

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quorumscope.plans.decentralization.queries import nakamoto_monthly, reward_concentration
+from quorumscope.plans.decentralization.headline import both_series
 from quorumscope.plans.security.attack_cost import (
     ESTIMATE_METHOD,
     SHEET_METHOD,
@@ -21,9 +21,8 @@ DEFAULT_RUN_TIME = datetime(2024, 3, 14, 6, tzinfo=UTC)
 
 def decentralization_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest against peak for the Nakamoto coefficient and owner count, and the latest shares."""
-    return peaks.decentralization_summary(
-        reward_concentration(spark, data_dir), nakamoto_monthly(spark, data_dir)
-    )
+    tables = Tables(spark, data_dir)
+    return peaks.decentralization_summary(*both_series(tables.provider_days(), tables.providers()))
 
 
 def security_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +44,12 @@ def series_coverage(
     spark: SparkSession, data_dir: str, generated_at: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Sample count, period range and generation time of the four series."""
-    estimated, from_sheet = _security_series(Tables(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    estimated, from_sheet = _security_series(tables)
+    concentration, nakamoto = both_series(tables.provider_days(), tables.providers())
     series = {
-        "reward_concentration": reward_concentration(spark, data_dir),
-        "nakamoto_monthly": nakamoto_monthly(spark, data_dir),
+        "reward_concentration": concentration,
+        "nakamoto_monthly": nakamoto,
         "attack_cost_estimate": estimated,
         "consensus_security_with_sheet": from_sheet,
     }

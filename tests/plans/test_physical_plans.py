@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from quorumscope.catalog import QUERIES
 from quorumscope.operators import ladder
+from quorumscope.plans import attribution
 from quorumscope.plans.corrections import apply_winners, winning_updates
 from quorumscope.scratch import materialize, spool
 from quorumscope.sources.schemas import PROVIDER
@@ -15,7 +16,7 @@ from tests.support import AS_IF_LARGE, day, settings
 
 @pytest.fixture
 def final_plan(spark, sample_dir, capsys, monkeypatch):
-    """The executed plan of a query, after those of the steps that its ladders ran on the way."""
+    """The executed plan of a query, after those of the steps that it ran on the way."""
     plans = []
 
     def record(rows: DataFrame) -> DataFrame:
@@ -28,7 +29,8 @@ def final_plan(spark, sample_dir, capsys, monkeypatch):
         record(QUERIES[name](spark, sample_dir))
         return "".join(plans)
 
-    monkeypatch.setattr(ladder, "spool", lambda rows: spool(record(rows)))
+    for module in (ladder, attribution):
+        monkeypatch.setattr(module, "spool", lambda rows: spool(record(rows)))
     monkeypatch.setattr(ladder, "materialize", lambda rows: materialize(record(rows)))
     return run
 
@@ -42,6 +44,7 @@ def scans_of(plan: str, column: str) -> list[str]:
     [
         "reward_concentration",
         "nakamoto_monthly",
+        "decentralization_summary",
         "top_owners_daily",
         "concentration_by_region",
         "owner_rolling_rewards",
