@@ -3,7 +3,7 @@
 Each pass contracts the graph. A task merges whatever is connected within its own share of the
 edges, and what remains are the links between the roots that different tasks chose for one node.
 Roots are picked by a fresh hash in every pass, so the graph shrinks by a constant factor in
-expectation, whatever its shape (Boegeholz et al., 2020). Every pass is checkpointed.
+expectation, whatever its shape (Boegeholz et al., 2020). Every pass is materialized.
 """
 
 from collections.abc import Iterator
@@ -87,6 +87,7 @@ def _merge_share(edges: pa.RecordBatch) -> pa.RecordBatch:
     by_draw = np.argsort(draws)
     a, b = np.argsort(by_draw)[positions].reshape(2, -1)
 
+    # Nodes are now numbered by draw. Hook each root onto its least neighbour, then flatten.
     root = np.arange(len(nodes))
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import every_week
 from quorumscope.operators.projection import named, not_null
-from quorumscope.scratch import materialize, spool
+from quorumscope.scratch import materialize
 
 # Wanted bands are broadcast up to this number, about 50 MB. More are joined through a shuffle.
 BROADCAST_BANDS = 500_000
@@ -78,7 +78,7 @@ class Ladder:
         return self._cut(bands, resolution, value).where(wanted).withColumnRenamed("band", "value")
 
     def _keep(self, bands: DataFrame) -> tuple[DataFrame, int]:
-        """The bands, checkpointed and broadcast if they are few, and how many are crowded."""
+        """The bands, materialized and broadcast if they are few, and how many are crowded."""
         size = F.col("n_through") - F.col("n_above")
         is_crowded = (size > self.crowded) & (F.col("low") < F.col("high"))
         bands = materialize(bands)
@@ -88,7 +88,7 @@ class Ladder:
     @cached_property
     def _values(self) -> DataFrame:
         """The values, stored so that every reading sees the very same floating-point sums."""
-        return spool(self._rows)
+        return materialize(self._rows)
 
     def _bands_of(self, values: DataFrame, resolution: int) -> DataFrame:
         above, through, whole = _frames(self.keys, "band")

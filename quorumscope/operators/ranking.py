@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quorumscope.scratch import spool
+from quorumscope.scratch import materialize
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
@@ -30,8 +30,8 @@ def rank_all(
     """
     # A sum that is computed again may differ in its last bit, and boundaries come from a sample.
     # Either could move a row to another range, so both are fixed by storing them.
-    by_range = spool(rows).repartitionByRange(*keys, *order)
-    ranges = spool(by_range.withColumn("range", F.spark_partition_id()))
+    by_range = materialize(rows).repartitionByRange(*keys, *order)
+    ranges = materialize(by_range.withColumn("range", F.spark_partition_id()))
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import month_of, weekday_on_or_before
 from quorumscope.operators.projection import named, not_null
-from quorumscope.scratch import spool
+from quorumscope.scratch import materialize
 from quorumscope.sources.schemas import OWNER, PROVIDER, REWARD
 from quorumscope.sources.tables import Tables
 
@@ -87,7 +87,7 @@ def owner_days_and_months(
     provider_days: DataFrame, providers: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """``owner_days`` and ``owner_months`` from a single pass over the facts, which runs at once."""
-    days = unfold_weeks(spool(owner_weeks(provider_days, providers)), [OWNER])
+    days = unfold_weeks(materialize(owner_weeks(provider_days, providers)), [OWNER])
     months = days.groupBy(month_of().alias("month"), OWNER).agg(F.sum("rewards").alias("rewards"))
     return days, months
 

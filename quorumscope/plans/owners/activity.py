@@ -47,7 +47,8 @@ def latest_vs_peak(owner_months: DataFrame) -> DataFrame:
 
 def rewards_vs_power(provider_days: DataFrame, providers: DataFrame) -> DataFrame:
     """Each owner's monthly rewards against what its daily share of power should have earned."""
-    measures = {"rewards": F.zeroifnull(REWARD), "power": F.zeroifnull("qa_power_gib")}
+    power = F.zeroifnull("qa_power_gib").cast("double")
+    measures = {"rewards": F.zeroifnull(REWARD), "power": power}
     days = attribution.owner_days(provider_days, providers, measures)
     expected = ratio_if_positive(F.col("total_rewards") * F.col("power"), F.col("total_power"))
     months = (

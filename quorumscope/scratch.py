@@ -27,16 +27,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+    """Compute ``rows`` once, as a Parquet table in the shared folder, and cut their lineage.
 
-
-def spool(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table, which is smaller and faster for many rows."""
-    folder = fresh_folder(rows.sparkSession, "spool")
+    Unlike ``checkpoint()``, this tells Spark their true size. A checkpoint keeps the plan's guess,
+    which in a loop can drift low enough for a large table to be broadcast.
+    """
+    folder = fresh_folder(rows.sparkSession, "intermediate")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

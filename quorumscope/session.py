@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Let Spark drop a checkpoint once the DataFrame that it backs is gone.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Most metrics begin with the same stages, so their generated code is worth keeping and sharing.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

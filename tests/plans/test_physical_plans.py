@@ -8,7 +8,7 @@ from quorumscope.catalog import QUERIES
 from quorumscope.operators import ladder
 from quorumscope.plans import attribution
 from quorumscope.plans.corrections import apply_winners, winning_updates
-from quorumscope.scratch import materialize, spool
+from quorumscope.scratch import materialize
 from quorumscope.sources.schemas import PROVIDER
 from quorumscope.sources.tables import Tables
 from tests.support import AS_IF_LARGE, day, settings
@@ -30,8 +30,7 @@ def final_plan(spark, sample_dir, capsys, monkeypatch):
         return "".join(plans)
 
     for module in (ladder, attribution):
-        monkeypatch.setattr(module, "spool", lambda rows: spool(record(rows)))
-    monkeypatch.setattr(ladder, "materialize", lambda rows: materialize(record(rows)))
+        monkeypatch.setattr(module, "materialize", lambda rows: materialize(record(rows)))
     return run
 
 
@@ -84,8 +83,8 @@ def test_a_hot_provider_day_is_split_when_updates_are_merged(spark, sample_dir,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     }
     with settings(spark, AS_IF_LARGE | scaled_down):
-        winners = spool(winning_updates(tables.reward_updates()))
-        merged = apply_winners(spool(facts.repartition(8)), winners).hint("rebalance", "date")
+        winners = materialize(winning_updates(tables.reward_updates()))
+        merged = apply_winners(materialize(facts.repartition(8)), winners).hint("rebalance", "date")
         merged.collect()
         merged.explain()
     assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
