@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quorumscope.functions.numbers import round_exact
 
-# With (?U), \s is all Unicode white space. The look-behind keeps matching linear.
-_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# From the first to the last character that is not white space, by Unicode's definition.
+_CONTENT = r"(?Us)\S(?:.*\S)?"
 
 # Spark's casts alone would also take "nan", "inf", "1d", "2021-3-4" and "2021-03-04 00:00".
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -15,7 +15,7 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 def strip(text: Column | str) -> Column:
     """Text without the white space around it; null becomes the empty string."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), _OUTER_SPACE, "")
+    return F.regexp_extract(F.coalesce(text, F.lit("")), _CONTENT, 0)
 
 
 def without_commas(text: Column) -> Column:

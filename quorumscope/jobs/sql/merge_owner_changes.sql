@@ -2,7 +2,9 @@ WITH latest AS (
     SELECT *
     FROM owner_changes
     WHERE storage_provider_id IS NOT NULL AND effective_on IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY storage_provider_id ORDER BY effective_on DESC, change_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY storage_provider_id ORDER BY effective_on DESC, change_id DESC
+    ) = 1
 )
 SELECT
     latest.storage_provider_id,

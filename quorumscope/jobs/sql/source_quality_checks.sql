@@ -1,11 +1,16 @@
 SELECT
     'provider_days' AS source,
-    unnest(['null_date', 'null_id', 'null_reward', 'unmatched_id', 'repeated_key', 'absent_date']) AS check_name,
+    unnest(
+        ['null_date', 'null_id', 'null_reward', 'unmatched_id', 'repeated_key', 'absent_date']
+    ) AS check_name,
     unnest([
         count(*) - count(date),
         count(*) - count(storage_provider_id),
         count(*) - count(block_rewards_fil),
-        (SELECT count(storage_provider_id) FROM provider_days ANTI JOIN providers USING (storage_provider_id)),
+        (
+            SELECT count(storage_provider_id)
+            FROM provider_days ANTI JOIN providers USING (storage_provider_id)
+        ),
         count(date || storage_provider_id) - count(DISTINCT date || storage_provider_id),
         coalesce(max(date) - min(date) + 1 - count(DISTINCT date), 0)
     ]) AS failures,
@@ -21,7 +26,12 @@ SELECT
         count(storage_provider_id) - count(DISTINCT storage_provider_id),
         (
             SELECT count(storage_provider_id)
-            FROM (SELECT storage_provider_id FROM providers GROUP BY ALL HAVING count(DISTINCT owner_id) > 1)
+            FROM (
+                SELECT storage_provider_id
+                FROM providers
+                GROUP BY ALL
+                HAVING count(DISTINCT owner_id) > 1
+            )
         )
     ]),
     count(*)

@@ -1,6 +1,8 @@
 WITH owner_days AS {{owner_rewards_daily}},
 mondays AS (
-    SELECT DISTINCT date FROM owner_days WHERE dayname(date) = 'Monday' AND date >= DATE '2020-08-24'
+    SELECT DISTINCT date
+    FROM owner_days
+    WHERE dayname(date) = 'Monday' AND date >= DATE '2020-08-24'
 ),
 pooled AS (
     SELECT mondays.date, owner_id, coalesce(sum(rewards), 0) AS rewards

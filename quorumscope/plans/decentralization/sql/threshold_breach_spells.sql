@@ -1,7 +1,11 @@
 WITH samples AS (
     SELECT
         *,
-        CASE WHEN share < 33 THEN 'below' WHEN share >= 33 THEN 'at/above' ELSE 'unknown' END AS status
+        CASE
+            WHEN share < 33 THEN 'below'
+            WHEN share >= 33 THEN 'at/above'
+            ELSE 'unknown'
+        END AS status
     FROM (
         SELECT
             date,

@@ -1,5 +1,8 @@
 WITH days AS (
-    SELECT date, sum(rewards) AS total_rewards, list(rewards ORDER BY rewards DESC NULLS LAST) AS ladder
+    SELECT
+        date,
+        sum(rewards) AS total_rewards,
+        list(rewards ORDER BY rewards DESC NULLS LAST) AS ladder
     FROM {{owner_rewards_daily}}
     GROUP BY date
 )

@@ -13,5 +13,7 @@ SELECT
     count(*) AS earning_owners,
     100 * sum(rewards) / max(total) AS reward_pct
 FROM earners
-JOIN (SELECT cohort, count(*) AS cohort_owners FROM earners WHERE month = cohort GROUP BY cohort) USING (cohort)
+JOIN (
+    SELECT cohort, count(*) AS cohort_owners FROM earners WHERE month = cohort GROUP BY cohort
+) USING (cohort)
 GROUP BY ALL

@@ -3,7 +3,9 @@ WITH RECURSIVE links AS (
     FROM providers
     WHERE owner_id IS NOT NULL
 ),
-edges AS (SELECT a, b FROM links WHERE b IS NOT NULL UNION SELECT b, a FROM links WHERE b IS NOT NULL),
+edges AS (
+    SELECT a, b FROM links WHERE b IS NOT NULL UNION SELECT b, a FROM links WHERE b IS NOT NULL
+),
 owners AS (SELECT DISTINCT owner_id FROM providers WHERE owner_id IS NOT NULL),
 reached (owner_id, account) AS (
     SELECT owner_id, owner_id FROM owners

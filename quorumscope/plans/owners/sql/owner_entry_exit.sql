@@ -1,7 +1,8 @@
 WITH owner_months AS {{owner_rewards_monthly}},
 earners AS (SELECT month, owner_id FROM owner_months WHERE rewards > 0),
 months AS (
-    SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM owner_months
+    SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+    FROM owner_months
 ),
 flagged AS (
     SELECT

@@ -1,5 +1,9 @@
 WITH days AS (
-    SELECT date, owner_id, coalesce(sum(block_rewards_fil), 0) AS won, coalesce(sum(qa_power_gib), 0) AS power
+    SELECT
+        date,
+        owner_id,
+        coalesce(sum(block_rewards_fil), 0) AS won,
+        coalesce(sum(qa_power_gib), 0) AS power
     FROM {{attributed_rows}}
     GROUP BY ALL
 ),

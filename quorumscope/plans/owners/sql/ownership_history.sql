@@ -1,8 +1,13 @@
 WITH changes AS (
-    SELECT DISTINCT * FROM owner_changes WHERE storage_provider_id IS NOT NULL AND effective_on IS NOT NULL
+    SELECT DISTINCT *
+    FROM owner_changes
+    WHERE storage_provider_id IS NOT NULL AND effective_on IS NOT NULL
 ),
 starts AS (
-    SELECT storage_provider_id, first(old_owner_id ORDER BY effective_on, change_id) AS owner_id, NULL::DATE AS valid_from
+    SELECT
+        storage_provider_id,
+        first(old_owner_id ORDER BY effective_on, change_id) AS owner_id,
+        NULL::DATE AS valid_from
     FROM changes
     GROUP BY storage_provider_id
     UNION ALL
@@ -17,7 +22,11 @@ handovers AS (
         PARTITION BY storage_provider_id ORDER BY valid_from NULLS FIRST
     )
 )
-SELECT *, lead(valid_from) OVER (PARTITION BY storage_provider_id ORDER BY valid_from NULLS FIRST) AS valid_to
+SELECT
+    *,
+    lead(valid_from) OVER (
+        PARTITION BY storage_provider_id ORDER BY valid_from NULLS FIRST
+    ) AS valid_to
 FROM handovers
 UNION ALL
 SELECT DISTINCT storage_provider_id, owner_id, NULL, NULL

@@ -4,7 +4,11 @@ WITH numbered AS (
     WHERE date IS NOT NULL AND storage_provider_id IS NOT NULL
 ),
 gaps AS (
-    SELECT *, greatest(day_no - lag(day_no) OVER (PARTITION BY storage_provider_id ORDER BY date) - 1, 0) AS gap
+    SELECT
+        *,
+        greatest(
+            day_no - lag(day_no) OVER (PARTITION BY storage_provider_id ORDER BY date) - 1, 0
+        ) AS gap
     FROM numbered
 )
 SELECT

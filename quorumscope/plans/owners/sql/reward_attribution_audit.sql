@@ -2,8 +2,14 @@ WITH matched AS (
     SELECT
         strftime(date, '%Y-%m') AS ym,
         coalesce(block_rewards_fil, 0) AS reward,
-        (SELECT count(*) FROM providers AS p WHERE p.storage_provider_id = d.storage_provider_id) AS matches,
-        (SELECT count(owner_id) FROM providers AS p WHERE p.storage_provider_id = d.storage_provider_id) AS owned
+        (
+            SELECT count(*) FROM providers AS p WHERE p.storage_provider_id = d.storage_provider_id
+        ) AS matches,
+        (
+            SELECT count(owner_id)
+            FROM providers AS p
+            WHERE p.storage_provider_id = d.storage_provider_id
+        ) AS owned
     FROM provider_days AS d
     WHERE date IS NOT NULL
 )

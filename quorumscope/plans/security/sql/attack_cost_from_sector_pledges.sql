@@ -2,7 +2,10 @@ WITH thursdays AS (
     SELECT * FROM network_days WHERE dayname(date) = 'Thursday' AND date >= DATE '2020-10-01'
 ),
 medians AS (
-    SELECT date, count(*) AS counted, median(initial_pledge_fil * 32 / qa_power_gib) AS median_pledge
+    SELECT
+        date,
+        count(*) AS counted,
+        median(initial_pledge_fil * 32 / qa_power_gib) AS median_pledge
     FROM (SELECT DISTINCT date FROM thursdays)
     JOIN sector_pledges ON activated_on <= date
     WHERE initial_pledge_fil IS NOT NULL AND qa_power_gib > 0

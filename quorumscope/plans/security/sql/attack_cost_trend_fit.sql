@@ -10,7 +10,10 @@ SELECT
     count(*) AS samples,
     if(count(DISTINCT tvl_m) > 1, regr_intercept(attack_cost_m, tvl_m), NULL) AS intercept,
     if(count(DISTINCT tvl_m) > 1, regr_slope(attack_cost_m, tvl_m), NULL) AS slope,
-    if(count(DISTINCT tvl_m) > 1 AND count(DISTINCT attack_cost_m) > 1, corr(attack_cost_m, tvl_m) ^ 2, NULL) AS r2,
+    CASE
+        WHEN count(DISTINCT tvl_m) > 1 AND count(DISTINCT attack_cost_m) > 1
+        THEN corr(attack_cost_m, tvl_m) ^ 2
+    END AS r2,
     intercept + slope * (SELECT tvl_m FROM latest) AS latest_cost_m
 FROM {{sheet_files_load}}
 GROUP BY file_id

@@ -3,7 +3,9 @@ errors AS (
     SELECT
         file_id,
         ((target.date - anchor.date) // 7)::INTEGER AS weeks_ahead,
-        printf('%.2f', anchor.attack_cost_m * if(anchor.tvl_m = 0, 1, target.tvl_m / anchor.tvl_m))::DOUBLE
+        printf(
+            '%.2f', anchor.attack_cost_m * if(anchor.tvl_m = 0, 1, target.tvl_m / anchor.tvl_m)
+        )::DOUBLE
             - target.attack_cost_m AS miss
     FROM sheet_rows AS anchor
     JOIN sheet_rows AS target USING (file_id)

@@ -1,6 +1,10 @@
 WITH thursdays AS (
     SELECT date, sum(pledge) AS total_fil, list(pledge ORDER BY pledge DESC) AS ladder
-    FROM (SELECT date, owner_id, coalesce(sum(pledge_fil), 0) AS pledge FROM {{attributed_rows}} GROUP BY ALL)
+    FROM (
+        SELECT date, owner_id, coalesce(sum(pledge_fil), 0) AS pledge
+        FROM {{attributed_rows}}
+        GROUP BY ALL
+    )
     WHERE dayname(date) = 'Thursday' AND date >= DATE '2020-10-01'
     GROUP BY date
 )

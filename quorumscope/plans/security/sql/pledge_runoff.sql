@@ -1,5 +1,7 @@
 WITH thursdays AS (
-    SELECT unnest(generate_series(DATE '2020-10-01', max(activated_on), INTERVAL 7 DAY))::DATE AS date
+    SELECT unnest(
+        generate_series(DATE '2020-10-01', max(activated_on), INTERVAL 7 DAY)
+    )::DATE AS date
     FROM sector_pledges
 )
 SELECT

@@ -13,7 +13,9 @@ spread AS (
     FROM latest
     GROUP BY date
 ),
-estimates AS (SELECT date, max(attack_cost_m) AS estimate_m FROM {{attack_cost_estimate}} GROUP BY date)
+estimates AS (
+    SELECT date, max(attack_cost_m) AS estimate_m FROM {{attack_cost_estimate}} GROUP BY date
+)
 SELECT
     date,
     coalesce(files, 0) AS sheets,

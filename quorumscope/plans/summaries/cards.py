@@ -8,6 +8,12 @@ from quorumscope.functions.text import fixed_decimals, phrase
 from quorumscope.operators.projection import one_row_each
 from quorumscope.parameters import ATTACK_THRESHOLD
 
+# The wording of the captions. The two share cards differ in how they say "not below".
+PEAK = "Peak: "
+DECLINE = "from peak to latest"
+BELOW = "below"
+NOT_BELOW = {"top5": "above", "top10": "at/above"}
+
 Card = dict[str, Column]
 
 
@@ -17,14 +23,14 @@ def stat_cards(
     """Turn the summaries into eight rows of ``card``, ``headline``, ``caption``, ``is_below``."""
     decentralization_cards = [
         _card("nk", phrase(F.col("nk")), _peak(F.col("nk_peak"), F.col("nk_peak_date"))),
-        _share_card("top5", threshold, otherwise="above"),
-        _share_card("top10", threshold, otherwise="at/above"),
+        _share_card("top5", threshold),
+        _share_card("top10", threshold),
         _card(
             "owners",
             F.format_number("owners", 0),
             _peak(F.format_number("owners_peak", 0), month_label("owners_peak_date")),
         ),
-        _card("nk_decline", F.col("nk_decline"), F.lit("from peak to latest")),
+        _card("nk_decline", F.col("nk_decline"), F.lit(DECLINE)),
     ]
     security_cards = [
         _amount_card("atk_cost", places=1, unit="M"),
@@ -46,12 +52,12 @@ def _card(name: str, headline: Column, caption: Column, is_below: Column | None
 
 
 def _peak(value: Column, month: Column) -> Column:
-    return phrase("Peak: ", value, " (", month, ")")
+    return phrase(PEAK, value, " (", month, ")")
 
 
-def _share_card(name: str, threshold: int, otherwise: str) -> Card:
+def _share_card(name: str, threshold: int) -> Card:
     is_below = F.col(name) < threshold
-    side = F.when(is_below, "below").when(~is_below, otherwise)
+    side = F.when(is_below, BELOW).when(~is_below, NOT_BELOW[name])
     headline = phrase(fixed_decimals(F.col(name), 1), "%")
     return _card(name, headline, phrase(side, f" {threshold}% threshold"), is_below)
 

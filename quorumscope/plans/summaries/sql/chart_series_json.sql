@@ -5,7 +5,10 @@ WITH elements AS (
         json_array(date, top1_30d, top5_30d, top10_30d, owners_daily, owners_30d) AS cells
     FROM {{reward_concentration}}
     UNION ALL
-    SELECT row_number() OVER (ORDER BY ym), ['nkMonths', 'nk33', 'nkOwners'], json_array(ym, nk33, owners)
+    SELECT
+        row_number() OVER (ORDER BY ym),
+        ['nkMonths', 'nk33', 'nkOwners'],
+        json_array(ym, nk33, owners)
     FROM {{nakamoto_monthly}}
     UNION ALL
     SELECT
@@ -28,6 +31,7 @@ SELECT
     concat('[', string_agg(element, ', ' ORDER BY position), ']') AS json_text
 FROM all_names
 LEFT JOIN (
-    SELECT position, unnest(names) AS name, unnest(cells -> '$[*]')::VARCHAR AS element FROM elements
+    SELECT position, unnest(names) AS name, unnest(cells -> '$[*]')::VARCHAR AS element
+    FROM elements
 ) USING (name)
 GROUP BY name

@@ -2,7 +2,8 @@ SELECT
     method,
     last(s.attack_cost_m ORDER BY position) AS atk_cost,
     max(s.attack_cost_m) AS atk_cost_peak,
-    first(date ORDER BY s.attack_cost_m DESC, position) FILTER (s.attack_cost_m IS NOT NULL) AS atk_cost_peak_date,
+    first(date ORDER BY s.attack_cost_m DESC, position)
+        FILTER (s.attack_cost_m IS NOT NULL) AS atk_cost_peak_date,
     last(s.tvl_m ORDER BY position) AS tvl,
     max(s.tvl_m) AS tvl_peak,
     first(date ORDER BY s.tvl_m DESC, position) FILTER (s.tvl_m IS NOT NULL) AS tvl_peak_date,
