@@ -13,42 +13,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorumscope.operators.joins import skew_safe_lookup
+from quorumscope.operators.joins import lookup
 from quorumscope.operators.projection import one_row_each
-from quorumscope.scratch import materialize
+from quorumscope.scratch import materialize, materialize_measured
 
 # A task merges at most about this many edges at once, which bounds its memory.
 EDGES_AT_ONCE = 2_000_000
 
 
-def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
+def connected_components(
+    edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE, n_edges: int | None = None
+) -> DataFrame:
     """``node`` and ``component`` for every node of the undirected edges ``a`` - ``b``.
 
     A component is named after an arbitrary one of its nodes. Loops and edges with a null end are
-    ignored, so a node that has no other edge gets no row.
+    ignored, so a node that has no other edge gets no row. ``n_edges``, if known, sizes the first
+    pass.
     """
     edges = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct()
     contractions = []
     while True:
-        roots = materialize(_local_roots(edges, len(contractions), edges_at_once))
+        roots, seen = materialize_measured(
+            _local_roots(edges, len(contractions), edges_at_once, n_edges),
+            edges_left=F.sum(F.size("roots") - 1),
+        )
         contractions.append(roots.select("node", F.array_min("roots").alias("component")))
-        undecided = roots.where(F.size("roots") > 1)
-        if undecided.isEmpty():
+        n_edges = seen["edges_left"]
+        if not n_edges:
             break
+        undecided = roots.where(F.size("roots") > 1)
         edges = undecided.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
         edges = edges.where(F.col("a") != F.col("b")).distinct()
 
     components = contractions.pop()
     while contractions:
         merged = components.toDF("component", "merged_into")
-        resolved = skew_safe_lookup(contractions.pop(), merged, "component")
-        components = materialize(
-            resolved.select("node", F.coalesce("merged_into", "component").alias("component"))
+        resolved = lookup(contractions.pop(), merged, "component")
+        components = resolved.select(
+            "node", F.coalesce("merged_into", "component").alias("component")
         )
+        if not contractions:
+            components = materialize(components)
     return components
 
 
-def _local_roots(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
+def _local_roots(edges: DataFrame, seed: int, edges_at_once: int, n_edges: int | None) -> DataFrame:
     """Per ``node``: its ``roots``, one for each share of the edges in which it occurs."""
 
     def merge_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,10 +76,12 @@ def _local_roots(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     draws = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
     node_type = edges.schema["a"].dataType.simpleString()
     # Rebalancing keeps a node's edges together, but splits those of a hub over several tasks.
+    # A graph that has shrunk to a single share is finished in one pass.
+    is_one_share = n_edges is not None and 2 * n_edges <= edges_at_once
+    shares = directed.repartition(1) if is_one_share else directed.hint("rebalance", "a")
     # Sorting makes a task that is run again cut the same shares and so choose the same roots.
     return (
-        directed.hint("rebalance", "a")
-        .sortWithinPartitions("a", "b")
+        shares.sortWithinPartitions("a", "b")
         .withColumns(draws)
         .mapInArrow(merge_shares, f"node {node_type}, root {node_type}")
         .groupBy("node")

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorumscope.scratch import materialize
+from quorumscope.scratch import materialize_counted
 
 # A key is busy if it has more than this many rows, and more than one in MAX_BUSY_KEYS of all rows.
 BUSY_ROWS = 10_000
 MAX_BUSY_KEYS = 2_000
+# A table of a few ids and numbers per row is broadcast up to this many rows, some tens of MB.
+BROADCAST_ROWS = 500_000
 
 
 def join_calendar(
@@ -21,6 +23,24 @@ def join_calendar(
     return rows.join(F.broadcast(calendar), on, how)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Store a narrow ``table``, and mark it for broadcast if it turns out to have few rows."""
+    stored, n_rows = materialize_counted(table)
+    return F.broadcast(stored) if n_rows <= BROADCAST_ROWS else stored
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join ``rows`` to a narrow ``table`` with at most one row per ``key``.
+
+    The table is stored and counted. A small one is broadcast, and a large one is joined by
+    ``skew_safe_lookup``, so a busy key never gathers in one task.
+    """
+    stored, n_rows = materialize_counted(table)
+    if n_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key, "left")
+    return skew_safe_lookup(rows, stored, key)
+
+
 def skew_safe_lookup(
     rows: DataFrame, table: DataFrame, key: str, busy_rows: int = BUSY_ROWS
 ) -> DataFrame:
@@ -34,8 +54,8 @@ def skew_safe_lookup(
     if total <= busy_rows:
         return rows.join(table, key, "left")
     is_busy = F.col("count") > max(busy_rows, total // MAX_BUSY_KEYS)
-    busy_keys = materialize(rows.groupBy(key).count().where(is_busy).select(key))
-    if busy_keys.isEmpty():
+    busy_keys, n_busy = materialize_counted(rows.groupBy(key).count().where(is_busy).select(key))
+    if not n_busy:
         return rows.join(table, key, "left")
 
     busy_keys = F.broadcast(busy_keys)

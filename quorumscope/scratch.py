@@ -1,12 +1,24 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor.
+
+Each lies in a folder that this module has named and made. It is removed at the end of the enclosing
+``released_afterwards`` block or, outside one, when the application ends. Nothing else is removed.
+"""
 
 import posixpath
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_made_in_block: ContextVar[list | None] = ContextVar("made_in_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,21 +29,80 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quorumscope-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
+    """A path in the shared folder that no other run uses. What is written there stays."""
     return posixpath.join(shared_folder(spark), f"{purpose}-{uuid4().hex}")
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """A fresh path whose content is released with the other intermediate results."""
+    folder = fresh_folder(spark, "intermediate")
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    made = _made_in_block.get()
+    if made is None:
+        files.deleteOnExit(path)
+    else:
+        made.append((files, path))
+    return posixpath.join(folder, "content")
+
+
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove the intermediate results made in this block, which must store its own output."""
+    made = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for files, path in made:
+            files.delete(path, True)
+
+
+@contextmanager
+def early_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each write in this block as soon as it has finished.
+
+    They would otherwise stay until the next garbage collection, so that a chain of stored steps
+    needs the disk space of all its shuffles at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder, and cut their lineage.
 
     Unlike ``checkpoint()``, this tells Spark their true size. A checkpoint keeps the plan's guess,
     which in a loop can drift low enough for a large table to be broadcast.
     """
-    folder = fresh_folder(rows.sparkSession, "intermediate")
+    folder = intermediate_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some aggregates, taken during the same write."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of rows written."""
+    stored, measured = materialize_measured(rows, rows_written=F.count("*"))
+    return stored, measured["rows_written"]
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="quorumscope-")
