@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Floating-point sums differ in their last digits with the order of adding. A sum that misses a
+# threshold by less than this part of it has therefore reached it.
+SUMMATION_ALLOWANCE = 1e-11
+
 
 def round_exact(value: Column, places: int = 2) -> Column:
     """Round half-even on the exact binary value, so that 2.675 gives 2.67.
@@ -39,12 +43,20 @@ def percent(part: Column, total: Column) -> Column:
     return ratio_if_positive(part * 100.0, total)
 
 
-def reaches(part: Column, total: Column, threshold: Column | int) -> Column:
-    """Whether ``part`` is at least ``threshold`` percent of a positive ``total``.
+def shortfall(part: Column, total: Column, threshold: Column | int) -> Column:
+    """A hundred times what ``part`` lacks of ``threshold`` percent of ``total``.
 
-    Both sides are multiplied out, because 29 / 100 * 100 falls short of 29 in floating point.
+    Whole and decimal amounts are compared exactly, floating-point ones with ``SUMMATION_ALLOWANCE``.
     """
-    return (total > 0) & (part * 100.0 >= total.cast("double") * threshold)
+    exact_total, exact_part = (amount.try_cast("decimal(26, 6)") for amount in (total, part))
+    exact = (exact_total * threshold - exact_part * 100).cast("double")
+    allowing = total.cast("double") * threshold * (1 - SUMMATION_ALLOWANCE) - part * 100.0
+    return F.when(F.typeof(total).isin("double", "float"), allowing).otherwise(exact)
+
+
+def reaches(part: Column, total: Column, threshold: Column | int) -> Column:
+    """Whether ``part`` is at least ``threshold`` percent of a positive ``total``."""
+    return (total > 0) & (shortfall(part, total, threshold) <= 0)
 
 
 def decline_percent(latest: Column, peak: Column) -> Column:

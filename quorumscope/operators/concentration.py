@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quorumscope.functions.numbers import percent, reaches
+from quorumscope.functions.numbers import percent, reaches, shortfall
 from quorumscope.operators.ladder import Ladder
 from quorumscope.operators.projection import named, not_null
 from quorumscope.operators.ranking import top_rows
@@ -91,6 +91,6 @@ def _crosses(threshold: int) -> Column:
 
 def _holders_needed(threshold: int, size: Column) -> Column:
     """The holders above the crossing, and as many more of ``size`` as close the gap."""
-    gap = F.col("group_total").cast("double") * threshold - F.col("total_above") * 100.0
+    gap = shortfall(F.col("total_above"), F.col("group_total"), threshold)
     more = F.greatest(F.ceil(F.try_divide(gap, size * 100.0)), F.lit(1))
     return F.col("n_above") + F.least(more, F.col("n_through") - F.col("n_above"))
