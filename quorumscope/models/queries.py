@@ -9,8 +9,9 @@ from quorumscope.models.regimes import concentration_eras
 from quorumscope.models.share_forecast import share_forecast
 from quorumscope.plans.attribution import read_owner_days, read_owner_months
 from quorumscope.plans.decentralization.queries import top_k_shares_daily
-from quorumscope.plans.owners.control import nakamoto_of_parties
+from quorumscope.plans.owners.control import ACCOUNT_COLUMNS, control_clusters, nakamoto_of_parties
 from quorumscope.plans.owners.queries import owner_control_clusters
+from quorumscope.sources.schemas import ANNEX_PROVIDER_DAYS, ANNEX_PROVIDERS, OWNER
 from quorumscope.sources.tables import Tables
 
 
@@ -41,6 +42,16 @@ def hidden_common_control(spark: SparkSession, data_dir: str) -> DataFrame:
     return common_control.hidden_operators(moves, owner_control_clusters(spark, data_dir))
 
 
+def annex_common_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The owners of the second export that move in step, with both registers' accounts ruled out."""
+    tables = Tables(spark, data_dir)
+    annex = tables.read(ANNEX_PROVIDERS, *ACCOUNT_COLUMNS)
+    clusters = control_clusters(annex.unionByName(tables.providers(*ACCOUNT_COLUMNS)))
+    moves = common_control.owner_moves(tables.read(ANNEX_PROVIDER_DAYS, "qa_power_gib"), annex)
+    annex_clusters = clusters.join(annex.select(OWNER).distinct(), OWNER)
+    return common_control.hidden_operators(moves, annex_clusters)
+
+
 def nakamoto_hidden_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly Nakamoto coefficient with owners that share accounts or act in step as one."""
     operators = hidden_common_control(spark, data_dir)

@@ -1,7 +1,7 @@
 """The columns of each source table, and the check that a file really has them."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,8 @@ PROVIDERS = Source(
     {PROVIDER: "string", OWNER: "string"},
     {"worker_id": "string", "control_ids": "array<string>", "region_name": "string"},
 )
+ANNEX_PROVIDER_DAYS = replace(PROVIDER_DAYS, name="annex_provider_days")
+ANNEX_PROVIDERS = replace(PROVIDERS, name="annex_providers")
 NETWORK_DAYS = Source(
     "network_days",
     {"date": "date", "locked_fil": "double", "pledge_collateral_fil": "double"},
