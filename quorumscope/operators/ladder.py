@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import every_week
 from quorumscope.operators.projection import named, not_null
-from quorumscope.scratch import materialize
+from quorumscope.scratch import materialize, materialize_measured
 
 # Wanted bands are broadcast up to this number, about 50 MB. More are joined through a shuffle.
 BROADCAST_BANDS = 500_000
@@ -70,20 +70,22 @@ class Ladder:
         ``wanted`` must hold for a band whenever it holds for one of the band's rungs.
         """
         value, (resolution, *finer) = F.col("value"), self.resolutions
-        bands, crowded = self._keep(self._bands_of(self._values, resolution).where(wanted))
+        values = self._values
+        bands, crowded = self._keep(self._bands_of(values, resolution).where(wanted))
         while crowded and finer:
-            parts = self._cut(bands, resolution, size_band(value, finer[0]))
+            values = materialize(self._members(_with_band(values, resolution), bands).drop("band"))
+            parts = self._cut(values, bands, resolution, size_band(value, finer[0]))
             bands, crowded = self._keep(parts.where(wanted))
             resolution = finer.pop(0)
-        return self._cut(bands, resolution, value).where(wanted).withColumnRenamed("band", "value")
+        rungs = self._cut(values, bands, resolution, value).where(wanted)
+        return rungs.withColumnRenamed("band", "value")
 
     def _keep(self, bands: DataFrame) -> tuple[DataFrame, int]:
         """The bands, materialized and broadcast if they are few, and how many are crowded."""
         size = F.col("n_through") - F.col("n_above")
         is_crowded = (size > self.crowded) & (F.col("low") < F.col("high"))
-        bands = materialize(bands)
-        count, crowded = bands.agg(F.count("*"), F.count_if(is_crowded)).first()
-        return (F.broadcast(bands) if count <= BROADCAST_BANDS else bands), crowded
+        bands, seen = materialize_measured(bands, n=F.count("*"), crowded=F.count_if(is_crowded))
+        return (F.broadcast(bands) if seen["n"] <= BROADCAST_BANDS else bands), seen["crowded"]
 
     @cached_property
     def _values(self) -> DataFrame:
@@ -104,7 +106,7 @@ class Ladder:
         tallies = self._tally_bands(_with_band(values, resolution))
         return tallies.select(*self.keys, "band", "low", "high", *named(place))
 
-    def _cut(self, bands: DataFrame, resolution: int, part: Column) -> DataFrame:
+    def _cut(self, values: DataFrame, bands: DataFrame, resolution: int, part: Column) -> DataFrame:
         """Cut each band where ``part`` changes, and describe the parts as bands of their own."""
         above, through, whole = _frames([*self.keys, "band"], "part")
         n_before, total_before = F.col("n_above"), F.col("total_above")
@@ -117,10 +119,13 @@ class Ladder:
             "n_through": n_before + _sum_over("n", through),
             "total_through": at_band_end.otherwise(total_before + _sum_over("total", through)),
         }
-        values = _with_band(self._values, resolution).withColumn("part", part)
+        values = _with_band(values, resolution).withColumn("part", part)
         tallies = self._tally_parts(values, bands.drop("low", "high"))
         return tallies.withColumns(place).select(*bands.columns)
 
+    def _members(self, values: DataFrame, bands: DataFrame) -> DataFrame:
+        return values.join(bands, [*self.keys, "band"], "left_semi")
+
     def _tally_bands(self, values: DataFrame) -> DataFrame:
         return _tally(values, [*self.keys, "band"])
 
@@ -132,8 +137,8 @@ class ExpandingLadder(Ladder):
     """One ladder per week up to the date ``last``, holding that week's and all earlier values.
 
     ``week`` is a date column whose values all fall on one weekday. Values are tallied in their own
-    week, and only the tallies are carried forward. ``rows`` is read once per step without being
-    stored, so it should come straight from a table.
+    week, and only the tallies are carried forward. ``rows`` is read twice without being stored, so
+    it should come straight from a table.
     """
 
     # What lies in a wanted band is repeated for each later week, so bands are kept small.
@@ -149,6 +154,9 @@ class ExpandingLadder(Ladder):
     def _values(self) -> DataFrame:
         return self._rows
 
+    def _members(self, values: DataFrame, bands: DataFrame) -> DataFrame:
+        return values.join(bands, "band", "left_semi")
+
     def _tally_bands(self, values: DataFrame) -> DataFrame:
         week, in_time = F.col(self._week), Window.partitionBy("band").orderBy(self._week)
         accrued = {name: merged.over(in_time) for name, merged in _merged_tallies().items()}
@@ -161,7 +169,7 @@ class ExpandingLadder(Ladder):
         )
 
     def _tally_parts(self, values: DataFrame, bands: DataFrame) -> DataFrame:
-        members = values.join(bands, "band", "left_semi").withColumnRenamed(self._week, "since")
+        members = self._members(values, bands).withColumnRenamed(self._week, "since")
         return (
             _tally(members, ["since", "band", "part"])
             .join(bands, "band")

@@ -88,18 +88,26 @@ def owner_days_and_months(
 ) -> tuple[DataFrame, DataFrame]:
     """``owner_days`` and ``owner_months`` from a single pass over the facts, which runs at once."""
     days = unfold_weeks(materialize(owner_weeks(provider_days, providers)), [OWNER])
-    months = days.groupBy(month_of().alias("month"), OWNER).agg(F.sum("rewards").alias("rewards"))
-    return days, months
+    return days, sum_by_month(days)
+
+
+def sum_by_month(days: DataFrame) -> DataFrame:
+    """Turn ``owner_days`` into ``owner_months``."""
+    return days.groupBy(month_of().alias("month"), OWNER).agg(F.sum("rewards").alias("rewards"))
 
 
 def owner_weeks(
     provider_days: DataFrame, providers: DataFrame, measures: Measures = REWARDS
 ) -> DataFrame:
     """Daily sums per owner, folded like ``provider_weeks``."""
+    return credit_weeks(provider_weeks(provider_days, measures), providers, measures)
+
+
+def credit_weeks(weeks: DataFrame, providers: DataFrame, measures: Measures = REWARDS) -> DataFrame:
+    """Turn ``provider_weeks`` into ``owner_weeks``."""
     credited = {slot: F.sum(F.col(slot) * F.col("copies")) for slot in _slots(measures)}
     return (
-        provider_weeks(provider_days, measures)
-        .join(listings(providers), PROVIDER)
+        weeks.join(listings(providers), PROVIDER)
         .groupBy("week", OWNER)
         .agg(F.bit_or("reported").alias("reported"), *named(credited))
     )

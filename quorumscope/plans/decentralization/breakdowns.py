@@ -26,6 +26,7 @@ from quorumscope.parameters import (
     TRAILING_DAYS,
 )
 from quorumscope.plans import attribution
+from quorumscope.scratch import materialize
 from quorumscope.sources.schemas import OWNER, PROVIDER, REWARD
 
 
@@ -36,14 +37,16 @@ def per_threshold(thresholds: Sequence[int], name: str) -> Column:
 
 def owner_counts(provider_days: DataFrame, providers: DataFrame) -> DataFrame:
     """Exact numbers of owners, earning owners and providers, for every day and every month."""
-    days = attribution.owner_days(provider_days, providers).withColumnRenamed("date", "period")
-    months = attribution.owner_totals(provider_days, providers, {"period": month_of()})
+    weeks = materialize(attribution.provider_weeks(provider_days))
+    days = attribution.unfold_weeks(attribution.credit_weeks(weeks, providers), [OWNER])
+    months = attribution.sum_by_month(days).withColumnRenamed("month", "period")
     owners = (
-        union_labelled({"day": days, "month": months}, "grain")
+        union_labelled({"day": days.withColumnRenamed("date", "period"), "month": months}, "grain")
         .groupBy("grain", "period")
         .agg(F.count("*").alias("owners"), F.count_if(F.col("rewards") > 0).alias("earning_owners"))
     )
-    return owners.join(_provider_counts(provider_days, providers), ["grain", "period"])
+    reported = attribution.unfold_weeks(weeks, [PROVIDER], {})
+    return owners.join(_provider_counts(reported, providers), ["grain", "period"])
 
 
 def _provider_counts(provider_days: DataFrame, providers: DataFrame) -> DataFrame:

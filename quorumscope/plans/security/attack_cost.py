@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import WeeklySampling, every_week, weekday_on_or_after
 from quorumscope.functions.numbers import attack_multiple, millions, ratio_if_positive, round_exact
+from quorumscope.operators.series import in_time_order
 from quorumscope.parameters import ATTACK_THRESHOLD, SECURITY_SAMPLING
 from quorumscope.plans.security.cleaning import clean_records
 
@@ -15,13 +16,21 @@ ESTIMATE_METHOD = "approx"
 SHEET_METHOD = "csv"
 
 
-def consensus_security(network_days: DataFrame, sheet: DataFrame | None = None) -> DataFrame:
-    """The sorted series from the sheet if there is one, otherwise the estimate. They never mix."""
+def consensus_security(
+    network_days: DataFrame,
+    sheet: DataFrame | None = None,
+    threshold: int = ATTACK_THRESHOLD,
+    sampling: WeeklySampling = SECURITY_SAMPLING,
+) -> DataFrame:
+    """The sorted series from the sheet if there is one, otherwise the estimate. They never mix.
+
+    A sheet follows only the weekday of ``sampling``: it has no start date, and its costs stand.
+    """
     if sheet is None:
-        series = estimate_from_pledge(network_days)
+        series = estimate_from_pledge(network_days, threshold, sampling)
     else:
-        series = security_from_sheet(sheet, network_days)
-    return series.orderBy(series_order(series))
+        series = security_from_sheet(sheet, network_days, sampling.weekday)
+    return in_time_order(series, series_order(series))
 
 
 def estimate_from_pledge(
@@ -76,10 +85,10 @@ def extend_in_proportion(
     equi-join whose work is the size of its result.
     """
     samples = network_days.where(F.weekday("date") == weekday)
-    first, last = samples.agg(F.min("date")).scalar(), samples.agg(F.max("date")).scalar()
-    start = F.greatest(weekday_on_or_after(F.date_add("anchor_date", 1), weekday), first)
-    weeks = anchors.withColumns({"start": start, "end": last}).select(
-        *anchors.columns, F.explode(every_week(F.col("start"), F.col("end"))).alias("date")
+    span = samples.agg(F.struct(F.min("date").alias("first"), F.max("date").alias("last")))
+    start = F.greatest(weekday_on_or_after(F.date_add("anchor_date", 1), weekday), "span.first")
+    weeks = anchors.withColumn("span", span.scalar()).select(
+        *anchors.columns, F.explode(every_week(start, F.col("span.last"))).alias("date")
     )
     locked = samples.select("date", round_exact(millions(F.col("locked_fil"))).alias("tvl_m"))
 

@@ -14,6 +14,7 @@ from quorumscope.operators.medians import exact_median
 from quorumscope.operators.projection import not_null, one_row_each
 from quorumscope.parameters import ATTACK_THRESHOLD, SECURITY_SAMPLING, TOP_KS
 from quorumscope.plans import attribution
+from quorumscope.scratch import materialize
 
 # The size of a standard sector, to which pledges are scaled.
 SECTOR_GIB = 32
@@ -99,8 +100,10 @@ def runoff(
     ).agg(
         F.count("*").alias("sectors"),
         F.sum("initial_pledge_fil").alias("pledge"),
+        F.max("activated_on").alias("newest"),
     )
-    newest = sectors.agg(F.max("activated_on").alias("newest"))
+    cohorts = materialize(cohorts)
+    newest = cohorts.agg(F.max("newest").alias("newest"))
     is_expiring = (F.col("date") >= F.col("expiring")).eqNullSafe(True)
     live = (
         cohorts.withColumn("last", F.least("last", newest.scalar()))

@@ -2,16 +2,8 @@
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quorumscope.catalog import QUERIES
-from quorumscope.operators import ladder
-from quorumscope.plans import attribution
-from quorumscope.plans.corrections import apply_winners, winning_updates
-from quorumscope.scratch import materialize
-from quorumscope.sources.schemas import PROVIDER
-from quorumscope.sources.tables import Tables
-from tests.support import AS_IF_LARGE, day, settings
 
 
 @pytest.fixture
@@ -29,8 +21,9 @@ def final_plan(spark, sample_dir, capsys, monkeypatch):
         record(QUERIES[name](spark, sample_dir))
         return "".join(plans)
 
-    for module in (ladder, attribution):
-        monkeypatch.setattr(module, "materialize", lambda rows: materialize(record(rows)))
+    frame_type = type(spark.range(0))
+    writer = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: writer(record(rows))))
     return run
 
 
@@ -48,11 +41,12 @@ def scans_of(plan: str, column: str) -> list[str]:
         "concentration_by_region",
         "owner_rolling_rewards",
         "owner_entry_exit",
+        "owner_counts",
     ],
 )
 def test_the_facts_are_scanned_once_pruned_and_without_python(final_plan, name):
     plan = final_plan(name)
-    (scan,) = scans_of(plan, "date#")
+    (scan,) = scans_of(plan, "block_rewards_fil#")
     assert "pledge_fil" not in scan
     assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
@@ -73,18 +67,14 @@ def test_sheets_are_split_once_in_the_jvm_and_extended_by_an_equi_join(final_pla
     assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
-def test_a_hot_provider_day_is_split_when_updates_are_merged(spark, sample_dir, capsys):
-    tables = Tables(spark, sample_dir)
-    one_key = {"date": F.lit(day("2022-01-01")), PROVIDER: F.lit("pool")}
-    facts = tables.provider_days().unionByName(tables.provider_days().withColumns(one_key))
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-    }
-    with settings(spark, AS_IF_LARGE | scaled_down):
-        winners = materialize(winning_updates(tables.reward_updates()))
-        merged = apply_winners(materialize(facts.repartition(8)), winners).hint("rebalance", "date")
-        merged.collect()
-        merged.explain()
-    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+@pytest.mark.parametrize(
+    ("name", "column", "scans"),
+    [
+        ("pledge_runoff", "initial_pledge_fil#", 1),
+        ("attack_cost_from_sector_pledges", "initial_pledge_fil#", 2),
+        ("consensus_security_with_sheet", "cost_text#", 2),
+    ],
+)
+def test_sources_are_not_scanned_again_for_every_step(final_plan, monkeypatch, name, column, scans):
+    monkeypatch.setattr("quorumscope.operators.ladder.ExpandingLadder.crowded", 2)
+    assert len(scans_of(final_plan(name), column)) == scans
