@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quorumscope.plans.corrections import apply_winners, has_key, winning_updates
+from quorumscope.scratch import released_afterwards
 from quorumscope.sources.store import TableStore, months_in
 
 PROVIDER_DAYS = "provider_days"
@@ -11,16 +12,18 @@ WINNERS = "winning_updates"
 QUARANTINE = "quarantined_updates"
 
 
+@released_afterwards()
 def store_provider_days(store: TableStore, provider_days: DataFrame) -> None:
     """Store the reported rows. Updates that the store has merged before are applied to them."""
     if WINNERS in store:
         rows = apply_winners(provider_days, store.read(WINNERS))
     else:
         rows = provider_days.withColumn("update_id", F.lit(None).cast("long"))
-    store.replace_months(PROVIDER_DAYS, rows, rebalance=False)
+    store.replace_months(PROVIDER_DAYS, rows)
     store.commit()
 
 
+@released_afterwards()
 def merge_reward_updates(store: TableStore, updates: DataFrame) -> None:
     """Insert, replace and delete stored provider-days, rewriting only the months concerned.
 
@@ -29,7 +32,7 @@ def merge_reward_updates(store: TableStore, updates: DataFrame) -> None:
     """
     months = record_winners(store, updates)
     merged = apply_winners(store.read(PROVIDER_DAYS, months), store.read(WINNERS, months))
-    store.replace_months(PROVIDER_DAYS, merged, months, rebalance=False)
+    store.replace_months(PROVIDER_DAYS, merged, months)
     store.replace(QUARANTINE, store.together_with(QUARANTINE, updates.where(~has_key())).distinct())
     store.commit()
 

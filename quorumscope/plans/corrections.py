@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quorumscope.operators.joins import join_calendar, lookup
 from quorumscope.plans.attribution import provider_weeks, unfold_weeks
 from quorumscope.sources.schemas import PROVIDER, REWARD
 
@@ -28,10 +29,20 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 def apply_winners(provider_days: DataFrame, winners: DataFrame) -> DataFrame:
     """Replace all rows of each updated provider-day by its winner, or by none if withdrawn.
 
-    The result gains ``update_id``, which is null on rows that no update has touched. Pass stored
-    winners: Spark splits a skewed join only if neither side ends in an aggregation.
+    The result gains ``update_id``, which is null on rows that no update has touched. Rows without a
+    key and dates without an update go around the join, and a busy key is not shuffled. Both inputs
+    are read more than once, so they should be stored tables.
     """
-    untouched = provider_days.join(winners, KEY, "left_anti")
+    key = F.struct(*KEY).alias("key")
+    updated_dates = winners.groupBy("date").agg(F.count("*").alias("updates"))
+    rows = join_calendar(provider_days, updated_dates, "date", "left")
+    may_change = has_key() & F.col("updates").isNotNull()
+    updated_keys = winners.select(key, F.lit(True).alias("is_updated"))
+    checked = lookup(rows.where(may_change).select("*", key), updated_keys, "key")
+    untouched = rows.where(~may_change).unionByName(
+        checked.where(F.col("is_updated").isNull()).select(rows.columns)
+    )
+    untouched = untouched.select(provider_days.columns)
     return untouched.unionByName(_restated(winners), allowMissingColumns=True)
 
 

@@ -42,8 +42,9 @@ def months_in(rows: DataFrame, day: str = "date") -> list[int]:
 class TableStore:
     """The tables under ``root`` as last committed, plus this object's own uncommitted writes.
 
-    A store has one writer at a time. If another has committed meanwhile, ``commit`` raises
-    ``FileExistsError`` instead of losing that change.
+    A store must have one writer at a time. If another has committed meanwhile, ``commit`` raises
+    ``FileExistsError``. That is a safety net and not a lock: where a rename may overwrite, as on
+    local disks and object storage, one of two commits at the same instant can still be lost.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -112,17 +113,14 @@ class TableStore:
         rows: DataFrame,
         months: Collection[int] | None = None,
         day: str = "date",
-        rebalance: bool = True,
     ) -> None:
         """Drop the given months of a table (by default all), then add ``rows``, split by month.
 
         Rebalancing gives well-sized files by merging small months into one task and splitting a
-        large one over many. It costs a shuffle, which rows that already lie by date can do without.
+        large one over many.
         """
         folder = self._new_folder(name)
-        by_month = rows.withColumn("part", month_number(day))
-        if rebalance:
-            by_month = by_month.hint("rebalance", "part")
+        by_month = rows.withColumn("part", month_number(day)).hint("rebalance", "part")
         by_month.write.partitionBy("part").parquet(self._path(folder))
 
         stored = self._parts(name) if months is not None else {}
