@@ -6,6 +6,7 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from quorumscope.scratch import released_afterwards
 from quorumscope.sources.schemas import Source
 from quorumscope.sources.store import TableStore
 
@@ -69,5 +70,6 @@ def absorb_once(job: StreamJob, output: str, batch: DataFrame, batch_id: int) ->
         return
     if batch_id != last + 1:
         raise ValueError(f"{output} ends with batch {last}, but its checkpoint is at {batch_id}")
-    job.absorb(store, batch)
+    with released_afterwards():
+        job.absorb(store, batch)
     store.commit(stream=job.result, batch_id=batch_id)

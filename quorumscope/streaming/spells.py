@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quorumscope.operators.series import number_runs
 from quorumscope.plans import attribution
+from quorumscope.scratch import materialize_measured
 from quorumscope.sources.schemas import OWNER, PROVIDER_DAYS, REWARD, Source
 from quorumscope.sources.store import TableStore, month_number
 
@@ -29,21 +30,47 @@ class EarningSpells:
     max_gap_days: int = QUIET_DAYS
 
     def absorb(self, store: TableStore, batch: DataFrame) -> None:
-        """Merge a batch's earning days with the stored spells that end late enough to meet them."""
-        earned = attribution.attributable(batch.where(F.col(REWARD) > 0))
-        reach = earned.agg(month_number(F.min("date") - self.max_gap_days)).first()[0]
-        months = [month for month in store.months(self.result) if reach and month >= reach]
-        days = attribution.owner_days(earned, self.providers).select(
+        """Merge a batch's earning days with the stored spells that they meet.
+
+        Spells are stored by the month of their end. Only months that lose or gain one are rewritten.
+        """
+        days = attribution.owner_days(batch.where(F.col(REWARD) > 0), self.providers).select(
             OWNER,
             F.col("date").alias("first_date"),
             F.col("date").alias("last_date"),
-            F.lit(1).cast("long").alias("earning_days"),
             "rewards",
             F.array("date").alias("dates"),
         )
-        spells = self._joined(store.together_with(self.result, days, months))
+        if self.result not in store:
+            store.replace_months(self.result, self._joined(days), day="last_date")
+            return
+
+        end_months = F.collect_set(month_number("last_date"))
+        arrived, new = materialize_measured(
+            self._joined(days),
+            months=end_months,
+            reach=month_number(F.min("first_date") - self.max_gap_days),
+        )
+        if not new["months"]:
+            return
+        in_reach = [month for month in store.months(self.result) if month >= new["reach"]]
+        met = self._meeting(store.read(self.result, in_reach), arrived, "left_semi")
+        met, old = materialize_measured(met, months=end_months)
+
+        months = {*new["months"], *old["months"]}
+        others = self._meeting(store.read(self.result, months), arrived, "left_anti")
+        spells = others.unionByName(self._joined(met.unionByName(arrived)))
         store.replace_months(self.result, spells, months, day="last_date")
 
+    def _meeting(self, stored: DataFrame, arrived: DataFrame, how: str) -> DataFrame:
+        """Join each stored spell to the arrived ones of its owner that would merge with it."""
+        meets = (
+            stored[OWNER].eqNullSafe(arrived[OWNER])
+            & (F.date_diff(stored["first_date"], arrived["last_date"]) <= self.max_gap_days)
+            & (F.date_diff(arrived["first_date"], stored["last_date"]) <= self.max_gap_days)
+        )
+        return stored.join(arrived, meets, how)
+
     def _joined(self, spells: DataFrame) -> DataFrame:
         """Join the spells of an owner that overlap or lie close together."""
         in_time = Window.partitionBy(OWNER).orderBy("first_date", "last_date")

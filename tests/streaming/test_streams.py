@@ -85,6 +85,23 @@ def test_a_late_row_joins_two_spells(deliver, providers):
     assert_rows(joined, [("o1", JAN_25, FEB_8, 3, 8.0), ("o1", FEB_16, FEB_16, 1, 1.0)])
 
 
+def test_an_old_row_rewrites_only_the_months_of_the_spells_it_meets(spark, deliver, providers, tmp_path):
+    def folders() -> dict:
+        store = TableStore(spark, str(tmp_path / "store"))
+        return {month: store.folders(job.result, [month]) for month in store.months(job.result)}
+
+    job = EarningSpells(providers)
+    dates = [day(f"2024-0{month}-28") for month in range(1, 7)]
+    deliver(job, [(date, provider, 1) for date in dates for provider in ("p0", "p1")])
+    before = folders()
+
+    spells = deliver(job, [(FEB_1, "p0", 2)])
+
+    assert [month for month, now in folders().items() if now != before[month]] == [202401, 202402]
+    assert spells.count() == 12
+    assert_rows(spells.where("earning_days > 1").drop("dates"), [(None, dates[0], FEB_1, 2, 3.0)])
+
+
 def test_an_older_update_cannot_revive_a_withdrawn_day(spark, deliver, providers):
     reported = [(JAN_4, "p1", 5), (JAN_4, "p1", 5), *((FEB_1, f"p{n}", 1) for n in range(6))]
     job = CorrectedNakamoto(frame(spark, PROVIDER_DAYS, reported), providers)
