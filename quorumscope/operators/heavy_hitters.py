@@ -1,57 +1,32 @@
-"""The holders of a large share, found in bounded memory and without a shuffle by holder."""
+"""The holders of a large share, found without a total for every holder."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_COLUMNS = ["period", "holder", "weight"]
+from quorumscope.functions.numbers import reaches
+from quorumscope.operators.joins import join_calendar
+from quorumscope.scratch import materialize
+
+CELLS = 1 << 14
 
 
-def heavy_hitter_weights(
-    rows: DataFrame, period: str, holder: str, weight: str, counters: int
+def heavy_hitters(
+    rows: DataFrame, period: str, holder: str, weight: str, min_pct: float, cells: int = CELLS
 ) -> DataFrame:
-    """Per period and holder, a lower bound on the sum of the positive column ``weight``.
+    """The holders with ``min_pct`` percent of a period's positive ``weight``, their sum and ``total``.
 
-    The bound falls short by at most the period's total divided by ``counters + 1``, in any row
-    order, and a holder without a row has no more than that. Each task keeps a mergeable
-    Misra-Gries summary (Agarwal et al., 2012) of at most ``counters`` holders per period.
+    The first pass sums the weights in a fixed number of ``cells``, by a hash of the holder. Only a
+    heavy cell can have a heavy holder, and a period has at most 100 / ``min_pct`` of those. The
+    second pass totals just their holders, so the result is exact in any row order.
     """
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries: list[pa.Table] = []
-        for batch in batches:
-            periods = _sum_by_period([*summaries, pa.Table.from_batches([batch])])
-            summaries = [_shrink(heaviest_first, counters) for heaviest_first in periods]
-        for summary in summaries:
-            yield from summary.to_batches()
-
-    rows = rows.select(period, holder, F.col(weight).cast("double")).toDF(*_COLUMNS)
-    merged = rows.mapInArrow(summarize, rows.schema.toNullable()).groupBy("period", "holder")
-    return merged.agg(F.sum("weight")).toDF(period, holder, weight)
-
-
-def _sum_by_period(tables: list[pa.Table]) -> Iterator[pa.Table]:
-    """One table per period, with each holder's summed weight, heaviest first."""
-    summed = (
-        pa.concat_tables(tables, promote_options="default")
-        .group_by(["period", "holder"], use_threads=False)
-        .aggregate([("weight", "sum")])
-        .rename_columns(_COLUMNS)
-        .sort_by([("period", "ascending"), ("weight", "descending")])
+    rows = rows.withColumn("cell", F.pmod(F.xxhash64(holder), F.lit(cells)))
+    summed, is_heavy = F.sum(weight).alias(weight), reaches(F.col(weight), F.col("total"), min_pct)
+    heavy_cells = materialize(
+        rows.groupBy(period, "cell")
+        .agg(summed)
+        .withColumn("total", F.sum(weight).over(Window.partitionBy(period)))
+        .where(is_heavy)
+        .drop(weight)
     )
-    start = 0
-    for size in pc.value_counts(summed["period"]).field("counts").to_pylist():
-        yield summed.slice(start, size)
-        start += size
-
-
-def _shrink(heaviest_first: pa.Table, counters: int) -> pa.Table:
-    """Take the weight of the first holder that does not fit off all others."""
-    if heaviest_first.num_rows <= counters:
-        return heaviest_first
-    weights = heaviest_first["weight"]
-    left = pc.subtract(weights[:counters], weights[counters])
-    return heaviest_first[:counters].set_column(2, "weight", left).filter(pc.greater(left, 0))
+    candidates = join_calendar(rows, heavy_cells, [period, "cell"])
+    return candidates.groupBy(period, holder, "total").agg(summed).where(is_heavy)

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import month_label, month_of
 from quorumscope.functions.numbers import percent
+from quorumscope.operators import joins
 from quorumscope.operators.concentration import approximate_nakamoto
-from quorumscope.operators.heavy_hitters import heavy_hitter_weights
-from quorumscope.operators.joins import join_calendar
+from quorumscope.operators.heavy_hitters import heavy_hitters
 from quorumscope.operators.ladder import Ladder
-from quorumscope.operators.projection import not_null
 from quorumscope.parameters import CONSENSUS_THRESHOLDS
 from quorumscope.plans import attribution
 from quorumscope.plans.decentralization.breakdowns import per_threshold
+from quorumscope.scratch import materialize_counted
 from quorumscope.sources.schemas import OWNER, PROVIDER, REWARD
 
 
@@ -46,25 +46,24 @@ def reward_quantiles(
     return months.select(month_label().alias("ym"), "owner_days", "max_reward", *quantiles)
 
 
-def heavy_owners(
-    provider_days: DataFrame, providers: DataFrame, min_pct: float = 1.0, error_pct: float = 0.2
-) -> DataFrame:
+def heavy_owners(provider_days: DataFrame, providers: DataFrame, min_pct: float = 1.0) -> DataFrame:
     """Each month's owners with at least ``min_pct`` percent of the positive rewards.
 
-    ``share_pct`` understates the true share by less than ``error_pct`` points. No qualifying owner
-    is missed, and none with less than ``min_pct - error_pct`` is reported.
+    Rows go straight into a summary of fixed size if the provider list is short enough to broadcast.
+    A longer list needs a shuffle, before which each provider's rows of a month are added up.
     """
-    earned = provider_days.where(F.col(REWARD) > 0)
-    credits = (
-        not_null(attribution.provider_totals(earned, {"month": month_of()}), ["month"])
-        .join(attribution.listings(providers), PROVIDER)
-        .select("month", OWNER, (F.col("rewards") * F.col("copies")).alias("rewards"))
-    )
-    totals = credits.groupBy("month").agg(F.sum("rewards").alias("total_rewards"))
-    share = percent(F.col("rewards"), F.col("total_rewards"))
-    return (
-        heavy_hitter_weights(credits, "month", OWNER, "rewards", counters=int(100 / error_pct))
-        .transform(join_calendar, totals, "month")
-        .select(month_label().alias("ym"), OWNER, share.alias("share_pct"), "total_rewards")
-        .where(F.col("share_pct") >= min_pct - error_pct)
+    earned = attribution.attributable(provider_days.where(F.col(REWARD) > 0))
+    listings, n_listings = materialize_counted(attribution.listings(providers))
+    credit = ["month", OWNER, (F.col("rewards") * F.col("copies")).alias("rewards")]
+    if n_listings <= joins.BROADCAST_ROWS:
+        rows = earned.select(month_of().alias("month"), PROVIDER, F.col(REWARD).alias("rewards"))
+        credits = rows.join(F.broadcast(listings), PROVIDER).select(credit)
+    else:
+        rows = attribution.provider_totals(earned, {"month": month_of()})
+        credits = materialize(rows.join(listings, PROVIDER).select(credit))
+    return heavy_hitters(credits, "month", OWNER, "rewards", min_pct).select(
+        month_label().alias("ym"),
+        OWNER,
+        percent(F.col("rewards"), F.col("total")).alias("share_pct"),
+        F.col("total").alias("total_rewards"),
     )
