@@ -3,8 +3,8 @@
 Every row of a file is tried as the anchor for every later row. Each prediction is rounded before
 it is compared, so there is no closed form and each must be worked out. They are never made into
 Spark rows, though. Equal rows are merged, a file is cut into blocks of bounded size, and a task
-folds two blocks at a time straight into sums per horizon. An ordinary sheet is a single block,
-while the blocks of a huge one are spread over the cluster.
+folds many pairs of blocks at once straight into sums per horizon. An ordinary sheet is a single
+block, which meets only itself, while the blocks of a huge one are spread over the cluster.
 """
 
 from collections.abc import Iterator
@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorumscope.functions.arrays import round_exact
+from quorumscope.scratch import materialize_measured
 
 BLOCK_ROWS = 512
+# Pairs of rows that a task is given, and that it holds in memory at once.
+_PAIRS_PER_TASK = 20_000_000
+_PAIRS_AT_ONCE = 250_000
 
 _PARTIAL_SUMS = (
     "file_id long, weeks_ahead long, cases long, too_high long, too_low long, "
@@ -50,54 +54,65 @@ def _block_pairs(sheet_rows: DataFrame, block_rows: int) -> DataFrame:
         .groupBy("file_id", "block")
         .agg(F.flatten(F.collect_list(F.array(*(v.cast("double") for v in values)))).alias("rows"))
     )
-    anchors = blocks.select("file_id", "block", F.col("rows").alias("anchors"))
-    targets = blocks.select(
-        "file_id",
-        F.explode(F.sequence(F.lit(0), "block")).alias("block"),
-        F.col("block").alias("target_block"),
-        F.col("rows").alias("targets"),
+    n_rows = F.size("rows") / len(values)
+    blocks, seen = materialize_measured(
+        blocks, pairs=F.zeroifnull(F.sum(n_rows * (n_rows + F.col("block") * block_rows)))
     )
-    # A pair of blocks is small but costly, so Spark must not merge these tasks by their size.
-    tasks = sheet_rows.sparkSession.sparkContext.defaultParallelism
-    pairs = anchors.join(targets, ["file_id", "block"])
-    return pairs.repartition(tasks, "file_id", "block", "target_block").select(
-        "file_id", "anchors", "targets"
+    anchors = blocks.toDF("file_id", "block", "anchors")
+    within = anchors.withColumns({"target_block": F.col("block"), "targets": F.col("anchors")})
+    across = (
+        blocks.toDF("file_id", "target_block", "targets")
+        .where(F.col("target_block") > 0)
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("target_block") - 1)))
+        .join(anchors, ["file_id", "block"])
     )
+    # A pair of blocks is small but costly, so Spark must not size these tasks by their bytes.
+    tasks = int(seen["pairs"] // _PAIRS_PER_TASK) + 1
+    pairs = within.unionByName(across).repartition(tasks, "file_id", "block", "target_block")
+    return pairs.select("file_id", "anchors", "targets")
 
 
 def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        folded = [
-            _fold(file_id.as_py(), anchors.values.to_numpy(), targets.values.to_numpy())
-            for file_id, anchors, targets in zip(*batch.columns, strict=True)
-        ]
-        if folded:
-            yield pa.record_batch(
-                {name: np.concatenate([sums[name] for sums in folded]) for name in folded[0]}
-            )
-
-
-def _fold(file_id: int, anchors: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-    """The columns of ``_PARTIAL_SUMS`` for two blocks, with one entry per horizon."""
+        work = np.cumsum(_sizes(batch["anchors"]) * _sizes(batch["targets"])) // _PAIRS_AT_ONCE
+        _, starts, lengths = np.unique(work, return_index=True, return_counts=True)
+        for start, length in zip(starts, lengths, strict=True):
+            yield _fold(batch.slice(start, length))
+
+
+def _sizes(blocks: pa.ListArray) -> np.ndarray:
+    return blocks.value_lengths().to_numpy().astype(np.int64) // 4
+
+
+def _fold(pairs: pa.RecordBatch) -> pa.RecordBatch:
+    """The columns of ``_PARTIAL_SUMS``, with one row for each pair of blocks and horizon."""
+    anchors, targets = (pairs[side].flatten().to_numpy() for side in ("anchors", "targets"))
     anchor_day, anchor_cost, anchor_tvl, anchor_copies = anchors.reshape(-1, 4).T
     target_day, target_cost, target_tvl, target_copies = targets.reshape(-1, 4).T
-    a, t = np.nonzero(anchor_day[:, None] < target_day)
+
+    # Each anchor meets one stretch of the targets: those in its own pair of blocks.
+    n_targets = _sizes(pairs["targets"])
+    pair = np.repeat(np.arange(len(pairs)), _sizes(pairs["anchors"]))
+    a = np.repeat(np.arange(len(pair)), n_targets[pair])
+    t = np.arange(len(a)) + (np.cumsum(n_targets)[pair] - np.cumsum(n_targets[pair]))[a]
+    is_case = anchor_day[a] < target_day[t]
+    a, t = a[is_case], t[is_case]
 
     growth = np.divide(target_tvl[t], anchor_tvl[a], out=np.ones(len(a)), where=anchor_tvl[a] != 0)
     error = round_exact(anchor_cost[a] * growth) - target_cost[t]
-    copies = anchor_copies[a] * target_copies[t]
-    horizon = (target_day[t] - anchor_day[a]).astype(np.int64) // 7
-
-    cases = np.bincount(horizon, copies)
-    seen = np.flatnonzero(cases)
-    worst = np.zeros(len(cases))
-    np.maximum.at(worst, horizon, np.abs(error))
-    return {
-        "file_id": np.full(len(seen), file_id, dtype=np.int64),
-        "weeks_ahead": seen,
-        "cases": cases[seen].astype(np.int64),
-        "too_high": np.bincount(horizon, copies * (error > 0))[seen].astype(np.int64),
-        "too_low": np.bincount(horizon, copies * (error < 0))[seen].astype(np.int64),
-        "abs_error": np.bincount(horizon, copies * np.abs(error))[seen].astype(np.float64),
-        "max_abs_error": worst[seen],
+    copies = (anchor_copies[a] * target_copies[t]).astype(np.int64)
+    keys = {
+        "file_id": pairs["file_id"].take(pair[a]),
+        "weeks_ahead": (target_day[t] - anchor_day[a]).astype(np.int64) // 7,
+    }
+    sums = {
+        "cases": copies,
+        "too_high": copies * (error > 0),
+        "too_low": copies * (error < 0),
+        "abs_error": copies * np.abs(error),
     }
+    cases = pa.table({**keys, **sums, "max_abs_error": np.abs(error)})
+    folded = cases.group_by(list(keys), use_threads=False).aggregate(
+        [*((name, "sum") for name in sums), ("max_abs_error", "max")]
+    )
+    return pa.record_batch([part.combine_chunks() for part in folded.columns], cases.column_names)
