@@ -9,11 +9,15 @@ from quorumscope.scratch import materialize
 from quorumscope.sources.schemas import OWNER
 
 SEGMENTS = 5
-_SEEDS = range(1, 6)
+_SEEDS = range(1, 21)
+_MAX_ITERATIONS = 200
 
 
 def owner_segments(owner_days: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Each owner's lifetime figures and its k-means ``segment``, from 1 for the smallest owners."""
+    """Each owner's lifetime figures and its k-means ``segment``, from 1 for the smallest owners.
+
+    Raises ``RuntimeError`` rather than return a fit that has not settled or leaves a segment unused.
+    """
     earned = F.when(F.col("rewards") > 0, F.col("rewards"))
     owners = materialize(
         owner_days.groupBy(OWNER).agg(
@@ -31,11 +35,15 @@ def owner_segments(owner_days: DataFrame, segments: int = SEGMENTS) -> DataFrame
     points = owners.withColumn("features", array_to_vector(F.array(*map(_scaled, traits, spreads))))
     # A start that leaves a cluster empty is rare; it is tried again unless no owner is off centre.
     for seed in _SEEDS:
-        model = KMeans(k=segments, seed=seed, initSteps=5, maxIter=200, tol=1e-3).fit(points)
+        search = KMeans(k=segments, seed=seed, initSteps=5, maxIter=_MAX_ITERATIONS, tol=1e-3)
+        model = search.fit(points)
         clustered = model.transform(points)
         mean_sizes = dict(clustered.groupBy("prediction").agg(F.avg(size)).collect())
-        if len(mean_sizes) == segments or model.summary.trainingCost < 1e-12:
+        uses_all = len(mean_sizes) == segments or model.summary.trainingCost < 1e-12
+        if uses_all and model.summary.numIter < _MAX_ITERATIONS:
             break
+    else:
+        raise RuntimeError(f"no k-means start settled on {segments} segments")
     by_size = F.lit(sorted(mean_sizes, key=mean_sizes.get))
     segment = F.array_position(by_size, F.col("prediction")).cast("int")
     return clustered.select(*owners.columns, segment.alias("segment"))

@@ -1,5 +1,6 @@
 """Median regression, which MLlib lacks, as a few aggregations over the examples."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,24 +17,36 @@ def linear(coefficients: Sequence[float], inputs: Sequence[Column]) -> Column:
 
 
 def least_absolute_fit(
-    examples: DataFrame, inputs: Sequence[Column], target: Column, scale: Column, passes: int = 5
+    examples: DataFrame,
+    inputs: Sequence[Column],
+    target: Column,
+    scale: Column,
+    tolerance: float = 1e-3,
 ) -> list[float]:
     """The coefficients, without intercept, that make the summed absolute error small.
 
     Each pass is a least-squares fit weighted by the inverse of the last one's errors, starting from
     the positive ``scale`` of each row. Only its normal equations, a few dozen numbers, are
-    collected. Without examples all coefficients are 0.
+    collected. The passes end once one has lowered the error by less than ``tolerance`` of it. Without
+    examples all coefficients are 0.
     """
     names = [f"x{position}" for position in range(len(inputs))]
     rows = examples.select(*inputs, target, scale).toDF(*names, "y", "scale")
     xs, y = [F.col(name) for name in names], F.col("y")
     weighted_sums = [F.sum(x * other * F.col("weight")) for x in xs for other in (*xs, y)]
 
-    error = F.col("scale")
-    for _ in range(passes):
-        sums = rows.withColumn("weight", F.try_divide(F.lit(1), error)).agg(*weighted_sums).first()
+    error, residual, error_before = F.col("scale"), F.lit(None).cast("double"), math.inf
+    while True:
+        weighted = rows.withColumn("weight", F.try_divide(F.lit(1), error))
+        n_rows, summed_error, *sums = weighted.agg(F.count("*"), F.sum(residual), *weighted_sums).first()
         equations = np.array([value or 0.0 for value in sums]).reshape(len(xs), -1)
         solution, *_ = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)
         coefficients = solution.tolist()
-        error = F.greatest(F.abs(y - linear(coefficients, xs)), F.col("scale") * _SMALLEST_RESIDUAL)
-    return coefficients
+        if not n_rows:
+            return coefficients
+        if summed_error is not None:
+            if not summed_error < error_before * (1 - tolerance):
+                return coefficients
+            error_before = summed_error
+        residual = F.zeroifnull(F.abs(y - linear(coefficients, xs)))
+        error = F.greatest(residual, F.col("scale") * _SMALLEST_RESIDUAL)

@@ -28,3 +28,12 @@ def test_eras_skip_null_values_and_need_a_long_enough_series(spark):
     shares = spark.createDataFrame(rows, "date date, top1 double, top5 double")
     expected = [("top1", 1, dates[0], dates[3], 3, 11.0), ("top1", 2, dates[4], dates[7], 4, 41.0)]
     assert_rows(concentration_eras(shares, eras=2, shortest=3), expected)
+
+
+def test_five_eras_of_at_least_thirty_days_follow_the_real_shifts(spark):
+    levels = [(10.0, 30), (20.0, 45), (15.0, 31), (40.0, 60), (30.0, 34)]
+    values = [level for level, days in levels for _ in range(days)]
+    rows = [(day("2023-01-01") + timedelta(days=n), value) for n, value in enumerate(values)]
+    eras = concentration_eras(spark.createDataFrame(rows, "date date, top1 double"))
+    expected = [(era, *level) for era, level in enumerate(levels, 1)]
+    assert_rows(eras.select("era", "mean_pct", "samples"), expected)
