@@ -9,11 +9,14 @@ from datetime import date
 from pyspark.errors import AnalysisException
 
 from quorumscope.catalog import QUERIES
+from quorumscope.functions.dates import WeeklySampling
 from quorumscope.jobs.owner_days import refresh_owner_days
+from quorumscope.jobs.queries import restate_owner_days
 from quorumscope.jobs.report import ReportSources, publish_report
 from quorumscope.jobs.snapshots import through_staging
+from quorumscope.plans.summaries.report import ReportSettings
 from quorumscope.session import build_session
-from quorumscope.sources.schemas import SchemaError
+from quorumscope.sources.schemas import NETWORK_DAYS, PROVIDER_DAYS, PROVIDERS, SchemaError
 from quorumscope.sources.store import TableStore
 from quorumscope.sources.tables import Tables
 from quorumscope.streaming.rewards import OwnerDayRewards, ThresholdAlerts
@@ -24,6 +27,8 @@ from quorumscope.streaming.updates import CorrectedNakamoto, UpdateLateness
 
 SHOWN_CHARACTERS = 80
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
+WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
+REPORT_SOURCES = (PROVIDER_DAYS, PROVIDERS, NETWORK_DAYS)
 STREAMS: dict[str, Callable[[Tables], StreamJob]] = {
     "owner_day_rewards": lambda tables: OwnerDayRewards(tables.providers()),
     "threshold_alerts": lambda tables: ThresholdAlerts(tables.providers()),
@@ -52,10 +57,20 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _report(args: argparse.Namespace) -> None:
     """Publish the daily report and print its headline cards."""
     spark = build_session()
-    sources = ReportSources.in_folder(Tables(spark, args.data_dir), args.cost_sheet)
+    paths = []
+    for source in REPORT_SOURCES:
+        if not (getattr(args, source.name) or args.data_dir):
+            raise SystemExit(f"quorumscope: give a data folder or {_flag(source.name)}")
+        paths.append(getattr(args, source.name) or Tables(spark, args.data_dir).path(source))
+    sources = ReportSources(*paths, args.cost_sheet)
     if args.staging:
         sources = through_staging(TableStore(spark, args.staging), sources)
-    report = publish_report(spark, sources, args.store, file_format=args.format)
+    settings = ReportSettings(
+        args.threshold,
+        WeeklySampling(WEEKDAYS.index(args.concentration_weekday), args.concentration_start),
+        WeeklySampling(WEEKDAYS.index(args.security_weekday), args.security_start),
+    )
+    report = publish_report(spark, sources, args.store, file_format=args.format, settings=settings)
     report.read("stat_cards").show(truncate=False)
 
 
@@ -66,6 +81,11 @@ def _refresh(args: argparse.Namespace) -> None:
     refresh_owner_days(store, tables.provider_days(), tables.providers(), args.since)
 
 
+def _restate(args: argparse.Namespace) -> None:
+    """Carry corrections and transfers of any age into the stored owner-day table."""
+    restate_owner_days(build_session(), args.data_dir, args.store).groupBy("status").count().show()
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Absorb the Parquet files that arrive in a landing folder."""
     tables = Tables(build_session(), args.data_dir)
@@ -105,6 +125,26 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:34}{inspect.getdoc(query)}")
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
+def _add_report_options(report: argparse.ArgumentParser) -> None:
+    for source in REPORT_SOURCES:
+        report.add_argument(_flag(source.name), metavar="PATH", help="read from here, not data_dir")
+    report.add_argument("--cost-sheet", help="CSV file that replaces the estimated attack cost")
+    report.add_argument("--staging", help="store that keeps the provider sources for 12 hours")
+    usual = ReportSettings()
+    report.add_argument(
+        "--threshold", type=int, choices=range(1, 100), default=usual.threshold, metavar="PERCENT"
+    )
+    for name, sampling in {"concentration": usual.concentration, "security": usual.security}.items():
+        report.add_argument(f"--{name}-weekday", choices=WEEKDAYS, default=WEEKDAYS[sampling.weekday])
+        report.add_argument(
+            f"--{name}-start", type=date.fromisoformat, default=sampling.start, metavar="YYYY-MM-DD"
+        )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quorumscope", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -124,9 +164,10 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(name, **positionals[name])
         return sub
 
-    report = add(_report, "data_dir", "store")
-    report.add_argument("--cost-sheet", help="CSV file that replaces the estimated attack cost")
-    report.add_argument("--staging", help="store that keeps the provider sources for 12 hours")
+    report = add(_report)
+    report.add_argument("data_dir", nargs="?", **positionals["data_dir"])
+    report.add_argument("store", **positionals["store"])
+    _add_report_options(report)
 
     refresh = add(_refresh, "data_dir", "store")
     refresh.add_argument("--since", type=date.fromisoformat, required=True, metavar="YYYY-MM-DD")
@@ -141,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
         writer.add_argument("--format", default="parquet", choices=FILE_FORMATS)
 
     add(_show, "store").add_argument("table", nargs="?")
+    add(_restate, "data_dir", "store")
     add(_obsolete, "store")
     add(_list)
     return parser

@@ -30,16 +30,21 @@ def merge_owner_changes(store: TableStore, changes: DataFrame) -> None:
     Changes without a provider or date go to a quarantine table. The latest change of each provider
     is remembered, so the log may be merged again, in any pieces and in any order.
     """
-    usable = changes.where(is_usable()).drop("old_owner_id")
-    newest = F.max(F.struct("effective_on", "change_id", "new_owner_id")).alias("change")
-    latest = store.together_with(LATEST_CHANGES, usable).groupBy(PROVIDER).agg(newest)
-    latest = store.replace(LATEST_CHANGES, latest.select(PROVIDER, "change.*"))
+    latest = record_latest_changes(store, changes)
     store.replace(MAPPING, apply_changes(store.read(MAPPING), latest))
     unusable = store.together_with(QUARANTINE, changes.where(~is_usable()))
     store.replace(QUARANTINE, unusable.distinct())
     store.commit()
 
 
+def record_latest_changes(store: TableStore, changes: DataFrame) -> DataFrame:
+    """Fold changes into the stored latest one of each provider, and return that table."""
+    usable = changes.where(is_usable()).drop("old_owner_id")
+    newest = F.max(F.struct("effective_on", "change_id", "new_owner_id")).alias("change")
+    latest = store.together_with(LATEST_CHANGES, usable).groupBy(PROVIDER).agg(newest)
+    return store.replace(LATEST_CHANGES, latest.select(PROVIDER, "change.*"))
+
+
 def apply_changes(mapping: DataFrame, latest: DataFrame) -> DataFrame:
     """The mapping under one change per provider, with the ``action`` that this took on each row.
 

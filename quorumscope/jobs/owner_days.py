@@ -1,22 +1,29 @@
 """The stored table of daily owner rewards, on which all decentralization metrics rest.
 
-Each row records in ``written_in`` the version of the store that computed it.
+Each row records in ``written_in`` the version of the store that computed it. Corrections and
+transfers that the store has once been given apply to all later computations too.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quorumscope.jobs.owner_changes import LATEST_CHANGES, record_latest_changes
+from quorumscope.jobs.reward_updates import WINNERS, record_winners
+from quorumscope.operators.joins import lookup
 from quorumscope.plans import attribution
-from quorumscope.sources.store import TableStore
+from quorumscope.plans.corrections import KEY, corrected_totals
+from quorumscope.scratch import materialize_counted, materialize_measured, released_afterwards
+from quorumscope.sources.schemas import OWNER, PROVIDER
+from quorumscope.sources.store import TableStore, month_number
 
 OWNER_DAYS = "owner_days"
 
 
 def rebuild_owner_days(store: TableStore, provider_days: DataFrame, providers: DataFrame) -> None:
     """Replace the table by a computation over all history."""
-    store.replace_months(OWNER_DAYS, _computed(store, provider_days, providers))
+    store.replace_months(OWNER_DAYS, _computed(store, provider_days, _mapping(store, providers)))
     store.commit()
 
 
@@ -32,11 +39,79 @@ def refresh_owner_days(
     if OWNER_DAYS not in store:
         rebuild_owner_days(store, provider_days, providers)
         return
-    recent = _computed(store, provider_days.where(F.col("date") >= since), providers)
+    recent = _computed(store, provider_days, _mapping(store, providers), F.col("date") >= since)
     store.replace_since(OWNER_DAYS, recent, since)
     store.commit()
 
 
-def _computed(store: TableStore, provider_days: DataFrame, providers: DataFrame) -> DataFrame:
-    rewards = attribution.owner_days(provider_days, providers)
-    return rewards.withColumn("written_in", F.lit(store.version + 1))
+@released_afterwards()
+def restate_owner_days(
+    store: TableStore,
+    provider_days: DataFrame,
+    providers: DataFrame,
+    updates: DataFrame,
+    changes: DataFrame,
+) -> None:
+    """Carry reward ``updates`` and ownership ``changes`` of any age into the stored table.
+
+    The two sources are those that the table was built from. Only the owner-days that a feed affects
+    are computed again, and only their months are rewritten; one that has lost all its rows goes. A
+    transfer applies to all history. The feeds may come in any pieces, in any order and repeatedly.
+    """
+    before = attribution.listings(_mapping(store, providers))
+    record_latest_changes(store, changes)
+    record_winners(store, updates)
+    mapping = _mapping(store, providers)
+    after = attribution.listings(mapping)
+    moved, n_moved = materialize_counted(before.subtract(after).union(after.subtract(before)))
+
+    affected = attribution.owner_days(updates, mapping, measures={})
+    if n_moved:
+        ever_reported = provider_days.select(KEY).union(store.read(WINNERS).select(KEY))
+        affected = affected.union(attribution.owner_days(ever_reported, moved, measures={}))
+    # In a struct, the null owner matches itself.
+    owner = F.struct(OWNER).alias("owner")
+    affected, seen = materialize_measured(
+        affected.select("date", owner), months=F.collect_set(month_number())
+    )
+
+    months, owner_day = seen["months"], ["date", "owner"]
+    concerned = lookup(mapping.select("*", owner), affected.groupBy("owner").count(), "owner")
+    restated = _computed(store, provider_days, concerned.where("count > 0"), month_number().isin(months))
+    restated = restated.select("*", owner).join(affected, owner_day, "left_semi")
+    carried = store.read(OWNER_DAYS, months).select("*", owner).join(affected, owner_day, "left_anti")
+    store.replace_months(OWNER_DAYS, carried.unionByName(restated).drop("owner"), months)
+    store.commit()
+
+
+def compare_owner_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two editions of the table side by side; ``status`` is ``added``, ``removed`` or ``kept``."""
+    key = F.struct("date", OWNER).alias("key")
+    old, new = (rows.select(key, F.struct("rewards")) for rows in (before, after))
+    status = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+    both = old.toDF("key", "old").join(new.toDF("key", "new"), "key", "full")
+    return both.select(
+        "key.*",
+        F.col("old.rewards").alias("rewards_before"),
+        F.col("new.rewards").alias("rewards_after"),
+        status.otherwise("kept").alias("status"),
+    )
+
+
+def _mapping(store: TableStore, providers: DataFrame) -> DataFrame:
+    """``providers``, in which a transferred provider has just the row of its latest owner."""
+    providers = providers.select(PROVIDER, OWNER)
+    if LATEST_CHANGES not in store:
+        return providers
+    transferred = store.read(LATEST_CHANGES).select(PROVIDER, F.col("new_owner_id").alias(OWNER))
+    return providers.join(transferred, PROVIDER, "left_anti").unionByName(transferred)
+
+
+def _computed(
+    store: TableStore, provider_days: DataFrame, mapping: DataFrame, dates: Column | None = None
+) -> DataFrame:
+    dates = F.lit(True) if dates is None else dates
+    facts = provider_days.where(dates)
+    if WINNERS in store:
+        facts = corrected_totals(facts, store.read(WINNERS).where(dates))
+    return attribution.owner_days(facts, mapping).withColumn("written_in", F.lit(store.version + 1))

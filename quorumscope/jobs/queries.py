@@ -4,14 +4,20 @@ Each writes to the store at ``output``, by default a new folder under ``spark.ch
 returns what a reader of that store gets.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quorumscope.functions.dates import as_utc
-from quorumscope.jobs import exports, owner_changes, report, reward_updates, sketches, snapshots
+from quorumscope.jobs import (
+    exports,
+    owner_changes,
+    owner_days,
+    report,
+    reward_updates,
+    sketches,
+    snapshots,
+)
 from quorumscope.jobs.owner_days import OWNER_DAYS, rebuild_owner_days
 from quorumscope.jobs.quality import quality_checks
 from quorumscope.operators.projection import union_labelled
@@ -19,8 +25,9 @@ from quorumscope.plans.decentralization.headline import both_series
 from quorumscope.plans.owners import transfers
 from quorumscope.plans.security import cleaning
 from quorumscope.plans.security.attack_cost import estimate_from_pledge
+from quorumscope.plans.summaries.backfill import headline_history
 from quorumscope.plans.summaries.charts import chart_series
-from quorumscope.scratch import fresh_folder
+from quorumscope.scratch import fresh_folder, released_afterwards
 from quorumscope.sources.schemas import COST_SHEET, PROVIDER_DAYS, PROVIDERS
 from quorumscope.sources.sheets import sheet_records
 from quorumscope.sources.store import TableStore
@@ -42,6 +49,16 @@ def health_report_with_sheet(
     return _report(spark, report.ReportSources.in_folder(tables, tables.path(COST_SHEET)), output)
 
 
+@released_afterwards()
+def headline_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the headline figures that each past daily run would have shown."""
+    tables = Tables(spark, data_dir)
+    history = headline_history(
+        tables.provider_days(), tables.providers(), tables.network_days(), tables.reward_updates()
+    )
+    return _publish("headline_history", history, output)
+
+
 def chart_series_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the three series as the thirteen aligned JSON arrays that charts read."""
     tables, store = Tables(spark, data_dir), _open(spark, output)
@@ -61,26 +78,19 @@ def source_quality_checks(
 
 
 def load_source_snapshots(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    run_hours: Sequence[int] = (0, 11, 12),
+    spark: SparkSession, data_dir: str, output: str | None = None, now: datetime | None = None
 ) -> DataFrame:
-    """Stage the provider sources on a schedule that ends now, and log what each run did."""
+    """Stage the provider sources unless their copies are fresh, and describe the copies."""
     tables, store = Tables(spark, data_dir), _open(spark, output)
     paths = {source: tables.path(source) for source in (PROVIDER_DAYS, PROVIDERS)}
-    start = as_utc() - timedelta(hours=max(run_hours))
-    runs = {}
-    for hour in sorted(run_hours):
-        actions = snapshots.stage_sources(store, paths, now=start + timedelta(hours=hour))
-        copies = {
-            source.name: snapshots.describe_copy(store, source).select(
-                F.lit(actions[source.name]).alias("action"), "*"
-            )
-            for source in paths
-        }
-        runs[hour] = union_labelled(copies, "source")
-    return union_labelled(runs, "run_hour")
+    actions = snapshots.stage_sources(store, paths, now=now)
+    copies = {
+        source.name: snapshots.describe_copy(store, source).select(
+            F.lit(actions[source.name]).alias("action"), "*"
+        )
+        for source in paths
+    }
+    return union_labelled(copies, "source")
 
 
 def owner_rewards_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -90,6 +100,18 @@ def owner_rewards_daily(spark: SparkSession, data_dir: str, output: str | None =
     return store.read(OWNER_DAYS).drop("written_in")
 
 
+def restate_owner_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Carry all corrections and transfers into the owner-day table, storing that first if need be."""
+    tables, store = Tables(spark, data_dir), _open(spark, output)
+    sources = tables.provider_days(), tables.providers()
+    feeds = tables.reward_updates(), tables.owner_changes()
+    if OWNER_DAYS not in store:
+        rebuild_owner_days(store, *sources)
+    before = store.read(OWNER_DAYS)
+    owner_days.restate_owner_days(store, *sources, *feeds)
+    return owner_days.compare_owner_days(before, store.read(OWNER_DAYS))
+
+
 def merge_reward_updates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

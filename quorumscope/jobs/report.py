@@ -1,23 +1,24 @@
 """The daily report: three series and their summaries, published as one change."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import as_utc, utc_label
 from quorumscope.jobs.exports import CHART_SERIES, chart_lines
-from quorumscope.operators.projection import union_labelled
-from quorumscope.plans.attribution import owner_days_and_months
-from quorumscope.plans.decentralization.headline import nakamoto_monthly, reward_concentration
-from quorumscope.plans.security.attack_cost import ESTIMATE_METHOD, SHEET_METHOD, consensus_security
-from quorumscope.plans.summaries.cards import stat_cards
-from quorumscope.plans.summaries.charts import chart_series
-from quorumscope.plans.summaries.coverage import coverage
-from quorumscope.plans.summaries.peaks import decentralization_summary, security_summary
+from quorumscope.plans.summaries.report import (
+    SERIES,
+    Plans,
+    ReportSettings,
+    as_amounts,
+    security_method,
+    series_plans,
+    summary_plans,
+)
+from quorumscope.scratch import released_afterwards
 from quorumscope.sources.schemas import NETWORK_DAYS, PROVIDER_DAYS, PROVIDERS
 from quorumscope.sources.sheets import read_cost_sheet
 from quorumscope.sources.store import TableStore
@@ -26,16 +27,6 @@ from quorumscope.threads import for_each
 
 logger = logging.getLogger(__name__)
 
-# Tables by name, each planned only when its turn comes, so that planning overlaps too.
-Plans = Mapping[str, Callable[[], DataFrame]]
-
-# Each published series, with its period column and its measures.
-SERIES = {
-    "concentration": ("date", ["top1_30d", "top5_30d", "top10_30d", "owners_daily", "owners_30d"]),
-    "nakamoto": ("ym", ["nk33", "owners"]),
-    "security": ("date", ["attack_cost_m", "tvl_m", "roi"]),
-}
-
 
 @dataclass(frozen=True)
 class ReportSources:
@@ -57,6 +48,7 @@ def _log_written(table: str) -> None:
     logger.info("wrote %s", table)
 
 
+@released_afterwards()
 def publish_report(
     spark: SparkSession,
     sources: ReportSources,
@@ -65,6 +57,7 @@ def publish_report(
     file_format: str = "parquet",
     on_written: Callable[[str], None] = _log_written,
     threads: int = 5,
+    settings: ReportSettings = ReportSettings(),
 ) -> TableStore:
     """Compute the report over all history and replace the one published in ``output``.
 
@@ -77,55 +70,27 @@ def publish_report(
     providers = read_source(spark, PROVIDERS, sources.providers)
     network_days = read_source(spark, NETWORK_DAYS, sources.network_days)
     sheet = read_cost_sheet(spark, sources.cost_sheet) if sources.cost_sheet else None
-    method = ESTIMATE_METHOD if sheet is None else SHEET_METHOD
-    generated_at = as_utc(generated_at)
+    method, generated_at = security_method(sheet), as_utc(generated_at)
     store = TableStore(spark, output)
 
     def write_all(plans: Plans) -> None:
         def write(name: str) -> None:
-            store.replace(name, plans[name](), "text" if name == CHART_SERIES else file_format)
+            if name == CHART_SERIES:
+                store.replace(name, chart_lines(plans[name]()), "text")
+            else:
+                store.replace(name, plans[name](), file_format)
             on_written(name)
 
         for_each(spark, write, plans, threads)
 
-    owner_days, owner_months = owner_days_and_months(provider_days, providers)
-    write_all(
-        {
-            "concentration": lambda: reward_concentration(owner_days),
-            "nakamoto": lambda: nakamoto_monthly(owner_months),
-            "security": lambda: consensus_security(network_days, sheet),
-        }
-    )
-    write_all(_summaries(store, method, generated_at))
+    write_all(series_plans(provider_days, providers, network_days, sheet, settings))
+    # The rest reads the written series. In a single partition, their few rows need no shuffle.
+    series = {name: store.read(name).coalesce(1) for name in SERIES}
+    write_all(summary_plans(series, method, settings, generated_at))
     store.commit(method=method, generated_at=utc_label(generated_at))
     return store
 
 
-def _summaries(store: TableStore, method: str, generated_at: datetime) -> Plans:
-    """The rest of the report. It reads the written series, so no source is scanned again."""
-    # A series has about one row per week, and in a single partition it needs no shuffle.
-    series = {name: store.read(name).coalesce(1) for name in SERIES}
-    decentralization = decentralization_summary(series["concentration"], series["nakamoto"])
-    security = security_summary(series["security"], method)
-    return {
-        "decentralization_summary": lambda: decentralization,
-        "security_summary": lambda: security,
-        "stat_cards": lambda: stat_cards(decentralization, security),
-        "coverage": lambda: coverage(series, generated_at),
-        CHART_SERIES: lambda: chart_lines(chart_series(**series)),
-    }
-
-
 def published_series(report: TableStore) -> DataFrame:
     """A report's three series in one table: ``series``, ``period``, ``measure``, ``amount``."""
-    frames = {}
-    for name, (period, measures) in SERIES.items():
-        rows = report.read(name)
-        method = F.col("method") if "method" in rows.columns else F.lit(None).cast("string")
-        amounts = [cell for m in measures for cell in (F.lit(m), F.col(m).cast("double"))]
-        frames[name] = rows.select(
-            F.col(period).cast("string").alias("period"),
-            F.stack(F.lit(len(measures)), *amounts).alias("measure", "amount"),
-            method.alias("method"),
-        )
-    return union_labelled(frames, "series")
+    return as_amounts({name: report.read(name) for name in SERIES})

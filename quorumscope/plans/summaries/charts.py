@@ -8,9 +8,10 @@ from pyspark.sql import types as T
 
 from quorumscope.functions.text import phrase, plain_decimal
 from quorumscope.operators.projection import named, one_row_each
+from quorumscope.parameters import ATTACK_THRESHOLD
 from quorumscope.plans.security.attack_cost import series_order
 
-# The name by which the charts know each array, and the column that it holds.
+# The name by which the charts know each array, and the column that it holds. {} is the threshold.
 CONCENTRATION_ARRAYS = {
     "decDates": "date",
     "top1": "top1_30d",
@@ -19,7 +20,7 @@ CONCENTRATION_ARRAYS = {
     "ownersDaily": "owners_daily",
     "owners30d": "owners_30d",
 }
-NAKAMOTO_ARRAYS = {"nkMonths": "ym", "nk33": "nk33", "nkOwners": "owners"}
+NAKAMOTO_ARRAYS = {"nkMonths": "ym", "nk{}": "nk{}", "nkOwners": "owners"}
 SECURITY_ARRAYS = {
     "atkDates": "date",
     "attack_cost_fil": "attack_cost_m",
@@ -28,11 +29,17 @@ SECURITY_ARRAYS = {
 }
 
 
-def chart_series(concentration: DataFrame, nakamoto: DataFrame, security: DataFrame) -> DataFrame:
+def chart_series(
+    concentration: DataFrame,
+    nakamoto: DataFrame,
+    security: DataFrame,
+    threshold: int = ATTACK_THRESHOLD,
+) -> DataFrame:
     """One row of ``name``, ``points`` and ``json_text`` for each of the thirteen arrays."""
+    monthly = {name.format(threshold): of.format(threshold) for name, of in NAKAMOTO_ARRAYS.items()}
     return (
         json_arrays(concentration, F.col("date"), CONCENTRATION_ARRAYS)
-        .unionByName(json_arrays(nakamoto, F.col("ym"), NAKAMOTO_ARRAYS))
+        .unionByName(json_arrays(nakamoto, F.col("ym"), monthly))
         .unionByName(json_arrays(security, series_order(security), SECURITY_ARRAYS))
     )
 

@@ -11,14 +11,17 @@ from quorumscope.functions.numbers import decline_percent
 from quorumscope.functions.text import phrase
 from quorumscope.operators.projection import named
 from quorumscope.operators.series import latest_and_peak
+from quorumscope.parameters import ATTACK_THRESHOLD
 from quorumscope.plans.security.attack_cost import series_order
 
 _SECURITY_MEASURES = {"atk_cost": "attack_cost_m", "tvl": "tvl_m", "roi": "roi"}
 
 
-def decentralization_summary(concentration: DataFrame, nakamoto: DataFrame) -> DataFrame:
+def decentralization_summary(
+    concentration: DataFrame, nakamoto: DataFrame, threshold: int = ATTACK_THRESHOLD
+) -> DataFrame:
     """Latest and peak of the Nakamoto coefficient and the owner count, and the latest shares."""
-    nk = latest_and_peak("nk33", "ym")
+    nk = latest_and_peak(f"nk{threshold}", "ym")
     owners = latest_and_peak("owners_daily", "date")
     # Each aggregate skips the other series' rows, whose period it finds null.
     return concentration.unionByName(nakamoto, allowMissingColumns=True).agg(

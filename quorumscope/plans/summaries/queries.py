@@ -1,9 +1,12 @@
 """The report's summaries, run on the tables of a data folder."""
 
-from datetime import UTC, datetime
+from calendar import FRIDAY, TUESDAY
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quorumscope.functions.dates import WeeklySampling
+from quorumscope.operators.projection import union_labelled
 from quorumscope.plans.decentralization.headline import both_series
 from quorumscope.plans.security.attack_cost import (
     ESTIMATE_METHOD,
@@ -13,10 +16,33 @@ from quorumscope.plans.security.attack_cost import (
 )
 from quorumscope.plans.summaries import cards, peaks
 from quorumscope.plans.summaries.coverage import coverage
+from quorumscope.plans.summaries.report import ReportSettings, as_amounts, health_report
 from quorumscope.sources.tables import Tables
 
-# A fixed default keeps the standalone query repeatable. The daily report passes its own clock.
-DEFAULT_RUN_TIME = datetime(2024, 3, 14, 6, tzinfo=UTC)
+# A second view of the same history: a majority attack, on other weekdays, from 2021 on.
+MAJORITY_SETTINGS = ReportSettings(
+    threshold=51,
+    concentration=WeeklySampling(FRIDAY, start=date(2021, 1, 1)),
+    security=WeeklySampling(TUESDAY, start=date(2021, 1, 1)),
+)
+
+
+def health_report_on_demand(
+    spark: SparkSession, data_dir: str, custom: ReportSettings = MAJORITY_SETTINGS
+) -> DataFrame:
+    """The report's series under the usual and under custom settings, publishing nothing."""
+    tables, views = Tables(spark, data_dir), {}
+    facts, providers, network = tables.provider_days(), tables.providers(), tables.network_days()
+    for name, settings in {"default": ReportSettings(), "custom": custom}.items():
+        report = health_report(facts, providers, network, tables.cost_sheet(), settings)
+        series = {
+            "concentration": report["concentration"],
+            "nakamoto": report["nakamoto"].withColumnRenamed(f"nk{settings.threshold}", "nk"),
+            "security_approx": estimate_from_pledge(network, settings.threshold, settings.security),
+            "security_csv": report["security"],
+        }
+        views[name] = as_amounts(series).drop("method")
+    return union_labelled(views, "settings")
 
 
 def decentralization_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +67,7 @@ def stat_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_coverage(
-    spark: SparkSession, data_dir: str, generated_at: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, data_dir: str, generated_at: datetime | None = None
 ) -> DataFrame:
     """Sample count, period range and generation time of the four series."""
     tables = Tables(spark, data_dir)

@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from quorumscope.jobs.report import SERIES, ReportSources, publish_report, published_series
-from quorumscope.sources.schemas import SchemaError
+from quorumscope.jobs.report import ReportSources, publish_report, published_series
+from quorumscope.plans.summaries.report import SERIES, ReportSettings, health_report
+from quorumscope.sources.schemas import NETWORK_DAYS, PROVIDER_DAYS, PROVIDERS, SchemaError
 from quorumscope.sources.sheets import HEADERS
 from quorumscope.sources.store import TableStore
 from quorumscope.sources.tables import Tables
 from quorumscope.sql_definitions import sql_definition
-from tests.support import assert_matches_sql, assert_rows, rows_of
+from tests.support import assert_matches_sql, assert_rows, day, frame, rows_of
 
 RUN_TIME = datetime(2021, 3, 1, 6, tzinfo=UTC)
 
@@ -75,3 +76,19 @@ def test_a_missing_column_fails_the_run_before_anything_is_written(spark, source
     with pytest.raises(SchemaError, match="network_days: column locked_fil is missing"):
         publish_report(spark, replace(sources, network_days=sources.provider_days), str(tmp_path))
     assert list(tmp_path.iterdir()) == []
+
+
+def test_a_report_on_demand_follows_its_threshold_throughout(spark, report):
+    names = [f"p{n}" for n in range(10)]
+    tables = health_report(
+        frame(spark, PROVIDER_DAYS, [(day("2024-01-01"), name, 1) for name in names]),
+        frame(spark, PROVIDERS, zip(names, names, strict=True)),
+        frame(spark, NETWORK_DAYS, [(day("2024-01-04"), 102e6, 49e6)]),
+        settings=ReportSettings(threshold=51),
+    )
+    assert sorted(tables) == list(report)
+    assert_rows(tables["decentralization_summary"].select("nk", "top5"), [(6, 50.0)])
+    assert_rows(tables["security_summary"].select("atk_cost", "roi"), [(51.0, 2.0)])
+    card = tables["stat_cards"].where("card = 'top5'")
+    assert_rows(card, [("top5", "50.0%", "below 51% threshold", True)])
+    assert_rows(tables["chart_series"].where("name = 'nk51'"), [("nk51", 1, "[6]")])

@@ -1,11 +1,13 @@
 import csv
+import re
 from datetime import datetime
 
 import pytest
 
 from quorumscope.catalog import QUERIES
 from quorumscope.cli import main
-from quorumscope.sources.schemas import PROVIDERS, REWARD_UPDATES
+from quorumscope.functions.dates import utc_label
+from quorumscope.sources.schemas import NETWORK_DAYS, PROVIDER_DAYS, PROVIDERS, REWARD_UPDATES
 from tests.support import day, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -23,6 +25,31 @@ def test_a_report_is_published_from_staged_sources(awkward_dir, tmp_path, capsys
     assert capsys.readouterr().out.splitlines()[1:] == ["provider_days", "providers"]
 
 
+def test_a_report_takes_each_source_from_its_own_path_and_other_settings(tmp_path, capsys):
+    friday = day("2019-01-04")
+    options = {
+        "--provider-days": write_table(tmp_path / "a", PROVIDER_DAYS, [(friday, "p", 1)], "daily"),
+        "--providers": write_table(tmp_path / "b", PROVIDERS, [("p", "A")], "register"),
+        "--network-days": write_table(tmp_path / "c", NETWORK_DAYS, [(friday, 1, 49e6)], "totals"),
+        "--threshold": "51",
+    }
+    for series in ("concentration", "security"):
+        options |= {f"--{series}-weekday": "fri", f"--{series}-start": "2019-01-01"}
+    main(["report", str(tmp_path / "report"), *(f"{flag}={value}" for flag, value in options.items())])
+    cards = capsys.readouterr().out
+    assert "above 51% threshold" in cards and "51.0M" in cards
+    with pytest.raises(SystemExit, match="--provider-days"):
+        main(["report", str(tmp_path / "report")])
+
+
+def test_queries_run_at_the_real_time(awkward_dir, capsys):
+    started = utc_label()
+    main(["run", "series_coverage", awkward_dir])
+    assert started <= re.search(r"[\d-]+ [\d:]+ UTC", capsys.readouterr().out)[0] <= utc_label()
+    main(["run", "load_source_snapshots", awkward_dir])
+    assert capsys.readouterr().out.count("loaded") == 2
+
+
 def test_a_result_is_saved_in_the_chosen_format(awkward_dir, tmp_path):
     main(["run", "attack_cost_estimate", awkward_dir, f"--save={tmp_path}/out", "--format=csv"])
     (file,) = (tmp_path / "out").glob("*.csv")

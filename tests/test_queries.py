@@ -13,7 +13,9 @@ WITHOUT_SQL = [
     for name, query in QUERIES.items()
     if name.startswith("approx_") or query.__module__.startswith("quorumscope.models")
 ]
-WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
+# What these give depends on the time of day. The tests of the command line run them.
+CLOCKED = ["series_coverage", "load_source_snapshots"]
+WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL + CLOCKED]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

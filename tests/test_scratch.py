@@ -1,8 +1,17 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from quorumscope.scratch import SHARED_FOLDER_SETTING, fresh_folder, shared_folder
+from quorumscope.scratch import (
+    SHARED_FOLDER_SETTING,
+    fresh_folder,
+    materialize,
+    materialize_counted,
+    released_afterwards,
+    shared_folder,
+)
+from quorumscope.threads import for_each
 
 
 def cluster_session(conf: dict) -> SimpleNamespace:
@@ -21,3 +30,20 @@ def test_runs_get_folders_of_their_own_in_the_shared_one():
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster_session({}))
+
+
+def test_a_block_releases_its_own_intermediates_and_nothing_else(spark):
+    checkpoints = spark.sparkContext.getCheckpointDir()
+    earlier, n_rows = materialize_counted(spark.range(5))
+    output, shared = fresh_folder(spark, "output"), Path(shared_folder(spark))
+    before = set(shared.iterdir())
+
+    with pytest.raises(InterruptedError), released_afterwards():
+        materialize(earlier).write.parquet(output)
+        for_each(spark, materialize, [earlier, earlier], threads=2)
+        assert len(set(shared.iterdir()) - before) == 4
+        raise InterruptedError
+
+    assert set(shared.iterdir()) == {*before, Path(output)}
+    assert earlier.count() == n_rows == 5
+    assert spark.sparkContext.getCheckpointDir() == checkpoints
