@@ -27,12 +27,13 @@ from quorumscope.scratch import early_shuffle_cleanup, materialize_measured
 
 # Context counts fall into two buckets per doubling, after bucket 0 for unseen contexts.
 BUCKETS = 128
-# Held-out events are counted by likelihood ratio, in this many steps per doubling. With ratios
+# Held-out events are pooled by likelihood ratio, in this many steps per doubling. With ratios
 # between 2**-64 and 2**64, that bounds what the fit reads, whatever the size of the corpus.
 _RATIO_STEPS = 16
 _MAX_RATIO = 2.0**64
 _TOLERANCE = 1e-7
 
+_HISTOGRAM = "cell double, events long, ratios double"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double, perplexity double"
@@ -78,7 +79,7 @@ def score_documents(
     every score is 0.
 
     ``tuning_share`` of the training documents, chosen by a hash of ``doc_id``, serve as held-out
-    data for the weights. The result does not depend on how the input is partitioned.
+    data for the weights. Partitioning affects the result by rounding errors at most.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -146,21 +147,21 @@ def _next_weights(model: Interpolation, chunks: DataFrame, answers: list[DataFra
         for weights, (_, buckets, estimates) in zip(model.weights, orders):
             below = below + weights[buckets] * (estimates - below)
         _, buckets, estimates = next(orders)
-        steps = np.rint(_RATIO_STEPS * np.log2((estimates / below).clip(1 / _MAX_RATIO, _MAX_RATIO)))
-        cells = (steps.astype(np.int64) * BUCKETS + buckets)[buckets > 0]
-        cells, events = np.unique(cells, return_counts=True)
-        return pa.table({"cell": cells, "events": events})
+        ratios, buckets = (estimates / below)[buckets > 0], buckets[buckets > 0]
+        steps = _RATIO_STEPS * np.log2(ratios.clip(1 / _MAX_RATIO, _MAX_RATIO))
+        cells, which = np.unique(np.rint(steps) * BUCKETS + buckets, return_inverse=True)
+        sums = np.bincount(which, ratios).astype(float)
+        return pa.table({"cell": cells, "events": np.bincount(which), "ratios": sums})
 
     tuning_answers = [counted.where("tuning") for counted in answers]
     histogram = (
-        _map_chunks(chunks.where("tuning"), tuning_answers, held_out_events, "cell long, events long")
+        _map_chunks(chunks.where("tuning"), tuning_answers, held_out_events, _HISTOGRAM)
         .groupBy("cell")
-        .sum("events")
+        .sum("events", "ratios")
         .collect()
     )
-    cells, events = np.array(sorted(histogram), np.int64).reshape(-1, 2).T
-    steps, buckets = np.divmod(cells, BUCKETS)
-    return fit_weights(buckets, 2.0 ** (steps / _RATIO_STEPS), events)
+    cells, events, ratios = np.array(sorted(histogram)).reshape(-1, 3).T
+    return fit_weights(cells.astype(np.int64) % BUCKETS, ratios / events, events)
 
 
 def _score(model: Interpolation, chunk: Chunk, answers: pa.Table) -> pa.Table:
