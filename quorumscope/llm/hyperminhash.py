@@ -9,7 +9,8 @@ import math
 
 import numpy as np
 
-from quorumscope.llm.hashing import ROLL, odd_multipliers, run_starts, scramble, word_hashes
+from quorumscope.functions.arrays import scramble
+from quorumscope.llm.hashing import ROLL, odd_multipliers, run_starts, word_hashes
 
 BUCKET_BITS = 8
 BUCKETS = 1 << BUCKET_BITS

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quorumscope.functions.arrays import scramble
 from quorumscope.llm.batches import batch_of, portions, rows_in, spark_schema
-from quorumscope.llm.hashing import ROLL, odd_multipliers, scramble
+from quorumscope.llm.hashing import ROLL, odd_multipliers
 from quorumscope.llm.text import whole_text
 from quorumscope.scratch import materialize, materialize_counted
 

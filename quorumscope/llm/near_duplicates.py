@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorumscope.llm import hyperminhash
@@ -21,6 +21,7 @@ from quorumscope.llm.linking import LINKS, Linker
 from quorumscope.llm.text import text_hash, whole_text
 from quorumscope.operators.components import connected_components
 from quorumscope.operators.joins import broadcast_if_small, lookup
+from quorumscope.operators.tiles import TILE, tiles_across_components
 from quorumscope.scratch import early_shuffle_cleanup, materialize, materialize_counted
 
 # A block holds about this many shingles, and a tile is two blocks.
@@ -151,7 +152,8 @@ def _with_full_sets(
 
 
 def _links_to_central_sets(members: DataFrame, suspects: DataFrame, linker: Linker) -> DataFrame:
-    pairs = members.select("node", "central", _spread(F.lit(_SALTS)).alias("salt")).distinct()
+    salt = F.pmod(F.xxhash64("node"), F.lit(_SALTS)).alias("salt")
+    pairs = members.select("node", "central", salt).distinct()
     central_sets = suspects.toDF("central", "central_registers", "central_shingles")
     salted = pairs.select("central", "salt").distinct().join(central_sets, "central")
     return (
@@ -169,64 +171,15 @@ def _links_across_components(
     linker: Linker,
     block_shingles: int,
 ) -> DataFrame:
-    """Finish the buckets whose members are not all connected yet.
-
-    A bucket's largest component and its stray members are each cut into blocks. Every stray block
-    meets every block in a tile, but blocks of the largest component never meet each other.
-    """
-    placed = materialize(
-        members.join(components, "node", "left").select(
-            "bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component")
-        )
-    )
-    is_stray = F.col("component") != F.col("largest")
-    stray_blocks, main_blocks = F.col("stray_blocks"), F.col("main_blocks")
-    block = F.when(is_stray, _spread(stray_blocks)).otherwise(stray_blocks + _spread(main_blocks))
-    n_partners = stray_blocks + F.when(is_stray, main_blocks).otherwise(0)
-    tiles = (
-        lookup(placed, _unfinished_buckets(placed, block_shingles), "bucket")
-        .where(F.col("largest").isNotNull())
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .select(
-            "bucket",
-            F.least("block", "partner").alias("first_block"),
-            F.greatest("block", "partner").alias("second_block"),
-            "block",
-            "node",
-            "component",
-        )
-    )
+    weighted = members.withColumn("weight", F.col("n_shingles") + hyperminhash.BUCKETS)
     return (
-        tiles.join(suspects, "node")
-        .groupBy("bucket", "first_block", "second_block")
+        tiles_across_components(weighted, components, block_shingles)
+        .join(suspects, "node")
+        .groupBy(*TILE)
         .applyInArrow(lambda tile: linker.link_tile(tile), spark_schema(LINKS))
     )
 
 
-def _unfinished_buckets(placed: DataFrame, block_shingles: int) -> DataFrame:
-    """The buckets with several components. Of those with the same members, the earliest band's."""
-    weight = F.col("weight")
-    return (
-        placed.groupBy("bucket", "component")
-        .agg(
-            F.sum(F.col("n_shingles") + hyperminhash.BUCKETS).alias("weight"),
-            F.bit_xor(F.xxhash64("node")).alias("membership"),
-        )
-        .groupBy("bucket")
-        .agg(
-            F.bit_xor("membership").alias("membership"),
-            F.max_by("component", F.struct(weight, "component")).alias("largest"),
-            F.ceil(F.max(weight) / block_shingles).alias("main_blocks"),
-            F.ceil((F.sum(weight) - F.max(weight)) / block_shingles).alias("stray_blocks"),
-        )
-        .where(F.col("stray_blocks") > 0)
-        .groupBy("membership", "largest", "main_blocks", "stray_blocks")
-        .agg(F.min("bucket").alias("bucket"))
-        .drop("membership")
-    )
-
-
 def _smallest_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """The component's ``smallest_id`` for each ``digest`` that has copies or links."""
     grouped = materialize(
@@ -241,7 +194,3 @@ def _smallest_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
 def _components(links: DataFrame) -> DataFrame:
     stored, n_links = materialize_counted(links)
     return connected_components(stored, n_edges=n_links)
-
-
-def _spread(parts: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), parts)

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quorumscope.functions.arrays import scramble
 from quorumscope.llm import varint
 from quorumscope.llm.batches import (
     batch_of,
@@ -25,7 +26,7 @@ from quorumscope.llm.batches import (
     rows_in,
     spark_schema,
 )
-from quorumscope.llm.hashing import run_starts, scramble, word_hashes
+from quorumscope.llm.hashing import run_starts, word_hashes
 
 CHUNK_BYTES = 1 << 23
 # A shard is sent at most about this many n-grams, which bounds its memory.

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from quorumscope.llm.hashing import ROLL, scramble
+from quorumscope.functions.arrays import scramble
+from quorumscope.llm.hashing import ROLL
 
 SHARDS_PER_BATCH = 64
 _FEISTEL_STEPS = 6
