@@ -9,11 +9,11 @@ _REACH = 6
 
 
 def allowed_failures(tests: DataFrame, level: float) -> DataFrame:
-    """Per distinct ``trials`` and ``risk``: the most failures, ``allowed``, that prove a lower risk.
+    """Per ``trials`` and ``risk``: the most failures, ``allowed``, that still prove a lower risk.
 
     That is the largest k with P(Binomial(trials, risk) <= k) <= ``level``, or equally the largest k
-    whose Clopper-Pearson upper bound is at most ``risk``. It is null if even no failure at all would
-    not be proof enough.
+    whose Clopper-Pearson upper bound is at most ``risk``. It is null if even no failure at all
+    would not be proof enough.
     """
     trials, risk, failures = F.col("trials"), F.col("risk"), F.col("failures")
     fewest = F.greatest(F.floor(trials * risk - _REACH * F.sqrt(trials)), F.lit(0))

@@ -1,8 +1,8 @@
 """Exact duplicates, with the most copied texts settled without a shuffle.
 
-A Misra-Gries summary names the digests that may be frequent, and an exact count verifies them. Their
-winners are broadcast, so their copies are judged where they lie. The other digests, whose groups are
-now known to be small, are shuffled. Everything here is DataFrame operations.
+A Misra-Gries summary names the digests that may be frequent, and an exact count verifies them.
+Their winners are broadcast, so their copies are judged where they lie. The other digests, whose
+groups are now known to be small, are shuffled. Everything here is DataFrame operations.
 
 Texts are equal if they are identical after lower-casing A to Z; null equals the empty text. The row
 with the largest ``doc_id`` stays, and a null id loses against any other.
@@ -15,7 +15,7 @@ from quorumscope.llm.text import ascii_lower, whole_text
 from quorumscope.operators.projection import compute_once
 from quorumscope.scratch import materialize, materialize_counted, materialize_measured
 
-# The summary's size. It bounds both broadcasts, and no shuffled group has over 1/COUNTERS of the rows.
+# The summary's size. It bounds both broadcasts, and a shuffled group to 1/COUNTERS of the rows.
 COUNTERS = 10_000
 # Rows that are summarized together, before the summaries are merged.
 BLOCK_ROWS = 1 << 20
@@ -60,7 +60,7 @@ def drop_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> Dat
 
 
 def heavy_winners(digests: DataFrame, n_rows: int, counters: int) -> DataFrame:
-    """``keep_id`` and ``group_size`` of the repeated digests with over 1/(counters + 1) of the rows.
+    """``keep_id`` and ``group_size`` of repeated digests with over 1/(counters + 1) of the rows.
 
     There can be at most ``counters`` of them.
     """

@@ -16,7 +16,7 @@ MAX_EXAMPLES = 20_000
 
 @dataclass(frozen=True)
 class Forest:
-    """Each tree is SQL over the feature columns, giving the share of positive examples in a leaf."""
+    """Each tree is SQL over the feature columns, giving a leaf's share of positive examples."""
 
     trees: tuple[str, ...]
 
@@ -34,7 +34,7 @@ def fit_forest(
     max_examples: int = MAX_EXAMPLES,
     seed: int = 0,
 ) -> Forest:
-    """Fit the boolean ``label`` from non-null numeric ``features``; rows without a label are ignored.
+    """Fit the boolean ``label`` from non-null numeric ``features``, ignoring unlabelled rows.
 
     The fit uses the ``max_examples`` rows with the least hash, a uniform sample that is the same on
     every run. Without any example, the forest gives every row probability 1.
@@ -61,7 +61,8 @@ def fit_forest(
         node = nodes[tree, node_id]
         if node.leftChild < 0:
             return f"{sum(node.impurityStats[1:]) / (sum(node.impurityStats) or 1)!r}D"
-        test = f"`{features[node.split.featureIndex]}` <= {node.split.leftCategoriesOrThreshold[0]!r}D"
+        (limit,) = node.split.leftCategoriesOrThreshold
+        test = f"`{features[node.split.featureIndex]}` <= {limit!r}D"
         return f"IF({test}, {as_sql(tree, node.leftChild)}, {as_sql(tree, node.rightChild)})"
 
     return Forest(tuple(as_sql(tree, 0) for tree in range(n_trees)))

@@ -71,7 +71,7 @@ def band_keys(registers: np.ndarray, bands: int, band_size: int) -> np.ndarray:
 def estimate_jaccard(
     registers: np.ndarray, size: int, other_registers: np.ndarray, other_sizes: np.ndarray
 ) -> np.ndarray:
-    """The similarity of one non-empty set with each of several, less the agreement due to chance."""
+    """The similarity of one non-empty set with each of several, less agreement by chance."""
     both_empty = (other_registers[:, registers == 0] == 0).sum(axis=1, dtype=np.int16)
     equal = (other_registers == registers).sum(axis=1, dtype=np.int16) - both_empty
     distinct_sizes, which = np.unique(other_sizes, return_inverse=True)
@@ -81,8 +81,8 @@ def estimate_jaccard(
 def expected_collisions(size: int, other_sizes: np.ndarray) -> np.ndarray:
     """How many registers of two disjoint sets are equal on average.
 
-    A bucket's least hash is close to exponential, at a rate of the set's size per bucket. Each count
-    of leading zeros covers one octave of values, divided evenly among the mantissas.
+    A bucket's least hash is close to exponential, at a rate of the set's size per bucket. Each
+    count of leading zeros covers one octave of values, divided evenly among the mantissas.
     """
     rate, other_rates = size / BUCKETS, other_sizes / BUCKETS
     octaves = 2.0 ** -np.arange(1, _VALUE_BITS + 1)

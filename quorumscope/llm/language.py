@@ -39,7 +39,7 @@ _PREDICTIONS = pa.schema({"doc_id": pa.int64(), "lang_pred": pa.string(), "score
 
 @dataclass(frozen=True, eq=False)
 class LanguageFilters:
-    """Bit ``i % 8`` of ``slices[i // 8]`` is the filter of ``languages[i]``, the commonest first."""
+    """Bit ``i % 8`` of ``slices[i // 8]`` is the filter of ``languages[i]``, commonest first."""
 
     languages: tuple[str, ...]
     slices: np.ndarray
@@ -93,7 +93,7 @@ def train_language_filters(
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Per row: ``doc_id``, ``lang_pred``, and as ``score`` the share of its n-grams in that language.
+    """Per row: ``doc_id``, ``lang_pred``, and as ``score`` that language's share of its n-grams.
 
     Only the text is looked at, all of it, and nothing is shuffled. A text that is null or has no
     letter is ``und`` with score 0, as is every text if no language was learned. Ties go to the
@@ -161,7 +161,8 @@ def _ngrams(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     bounds = np.cumsum([0, *(len(text) + 2 for text in texts)])
     for start in range(0, len(joined), _WINDOW_CHARS):
         codes = _letter_codes(joined[start : start + _WINDOW_CHARS + max(ORDERS) - 1])
-        owners = np.repeat(np.arange(len(texts)), np.diff(bounds.clip(start, start + _WINDOW_CHARS)))
+        lengths = np.diff(bounds.clip(start, start + _WINDOW_CHARS))
+        owners = np.repeat(np.arange(len(texts)), lengths)
         is_letter = codes != _GAP
         has_letter = is_letter[:-1] | is_letter[1:]
         hashes, is_wanted = codes, np.arange(len(codes)) < _WINDOW_CHARS

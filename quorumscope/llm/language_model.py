@@ -1,7 +1,7 @@
 """Scoring texts with an n-gram model smoothed by deleted interpolation (Jelinek and Mercer, 1980).
 
-Each order mixes its maximum-likelihood estimate with the order below, down to a uniform choice among
-the known tokens and one unknown:
+Each order mixes its maximum-likelihood estimate with the order below, down to a uniform choice
+among the known tokens and one unknown:
 
     P_n(w | h) = weight * count(h, w) / count(h) + (1 - weight) * P_(n-1)(w | shorter h)
 
@@ -57,7 +57,7 @@ class Interpolation:
     def estimates(
         self, chunk: Chunk, answers: pa.Table, deleted: bool = False
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each order: every token's n-gram count, context bucket and maximum-likelihood estimate."""
+        """For each order: every token's n-gram count, context bucket and unsmoothed estimate."""
         contexts = np.repeat(self.tokens - deleted * chunk.lengths, chunk.lengths)
         for counts in chunk.counts(answers, without_own=deleted):
             yield counts, context_buckets(contexts), counts / np.maximum(contexts, 1)
@@ -73,10 +73,10 @@ def score_documents(
 ) -> DataFrame:
     """Learn from all rows where ``training`` is true, and score every row, repeated ones too.
 
-    Tokens are the words, with A to Z lower-cased, and one end; a null or empty text is just the end.
-    ``score`` is the log10 probability of the text, and ``base_score`` that under add-one unigram
-    counts. ``n_known`` of its ``n_tokens`` occur among the ``train_tokens``. Without training rows
-    every score is 0.
+    Tokens are the words, with A to Z lower-cased, and one end; a null or empty text is just the
+    end. ``score`` is the log10 probability of the text, and ``base_score`` that under add-one
+    unigram counts. ``n_known`` of its ``n_tokens`` occur among the ``train_tokens``. Without
+    training rows every score is 0.
 
     ``tuning_share`` of the training documents, chosen by a hash of ``doc_id``, serve as held-out
     data for the weights. Partitioning affects the result by rounding errors at most.
@@ -124,7 +124,8 @@ def fit_weights(buckets: np.ndarray, ratios: np.ndarray, events: np.ndarray) ->
 
     In ``buckets[i]``, ``events[i]`` held-out tokens were ``ratios[i]`` times as likely under this
     order as under the one below. Half an imagined event for each side keeps weights away from 0 and
-    1. Buckets without events follow their neighbours, and without any events all weights are a half.
+    1. Buckets without events follow their neighbours, and without any events all weights are a
+    half.
     """
     totals = np.bincount(buckets, events, BUCKETS)
     weights, change = np.full(BUCKETS, 0.5), 1.0
@@ -173,7 +174,8 @@ def _score(model: Interpolation, chunk: Chunk, answers: pa.Table) -> pa.Table:
         probabilities = probabilities + model.weights[n][buckets] * (estimates - probabilities)
         if n == 0:
             n_known = per_document(np.sign(counts))
-            base_score = per_document(np.log10((counts + 1) / (model.tokens + model.vocabulary + 1)))
+            add_one = (counts + 1) / (model.tokens + model.vocabulary + 1)
+            base_score = per_document(np.log10(add_one))
     score = per_document(np.log10(probabilities))
     return pa.table(
         {

@@ -37,7 +37,7 @@ _PORTION_BYTES = 1 << 22
 
 @dataclass(frozen=True)
 class Notice:
-    """A ``phrase`` that shows a ``label``, with up to ``max_edits`` wrong, extra or lost characters."""
+    """A ``phrase`` that shows a ``label``, even with ``max_edits`` single-character edits."""
 
     label: str
     phrase: str
@@ -79,7 +79,9 @@ NOTICES = (
     Notice("reserved", "All rights reserved", 2),
 )
 
-_SPAN = pa.struct({"label": pa.string(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int32()})
+_SPAN = pa.struct(
+    {"label": pa.string(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int32()}
+)
 _REPORTS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -98,12 +100,12 @@ _REPORTS = pa.schema(
 def scan_licenses(documents: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFrame:
     """One row per row of ``documents``, repeated ones too, with the notices in its whole text.
 
-    ``n_base`` counts the places of ``BASE_NOTICES``; ``first_word`` and ``last_word`` are their first
-    and last start among the ``n_words`` words, from 0. ``base_labels`` are theirs, and ``labels``
-    adds those of ``notices``; both are distinct, sorted and joined by commas. ``spans`` lists every
-    match by its characters in the original text, from 0 and without the end. ``score`` is the share
-    of unedited characters in the best match. Without a match, as in a null or empty text, the labels
-    are empty, the word positions null and the score 0.
+    ``n_base`` counts the places of ``BASE_NOTICES``; ``first_word`` and ``last_word`` are their
+    first and last start among the ``n_words`` words, from 0. ``base_labels`` are theirs, and
+    ``labels`` adds those of ``notices``; both are distinct, sorted and joined by commas. ``spans``
+    lists every match by its characters in the original text, from 0 and without the end. ``score``
+    is the share of unedited characters in the best match. Without a match, as in a null or empty
+    text, the labels are empty, the word positions null and the score 0.
     """
     for notice in notices:
         if not 0 <= 2 * notice.max_edits < len(normalize(notice.phrase.encode())):
@@ -152,7 +154,7 @@ class NoticeFinder:
         self._seeds.make_automaton()
 
     def find(self, text: str) -> list[Match]:
-        """The matches in a normalized text, in order. Of a notice's overlapping ones, the closest."""
+        """The matches in a normalized text, in order. Of a notice's overlapping ones, the best."""
         expected_starts = defaultdict(set)
         for last, places in self._seeds.iter(text):
             for notice, seed_end in places:
@@ -196,7 +198,8 @@ def _report(text: bytes, finder: NoticeFinder) -> tuple:
     spans, base_words, base_labels = {}, [], set()
     for match in matches:
         first, after = word_starts.searchsorted([match.start, match.end]).tolist()
-        spans[match.notice.label, int(originals[first, 0]), int(originals[after - 1, 1])] = match.edits
+        start, end = int(originals[first, 0]), int(originals[after - 1, 1])
+        spans[match.notice.label, start, end] = match.edits
         if match.notice in BASE_NOTICES:
             base_words.append(first)
             base_labels.add(match.notice.label)

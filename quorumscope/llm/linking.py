@@ -1,4 +1,4 @@
-"""Deciding, inside a task, which candidate sets are near duplicates: estimate first, then verify."""
+"""Deciding, inside a task, which candidates are near duplicates: estimate first, then verify."""
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
@@ -35,7 +35,9 @@ class Linker:
         for batch in batches:
             links = []
             for a, a_registers, a_shingles, b, b_registers, b_shingles in rows_in([batch]):
-                registers, sets, sizes = _decode([a_registers, b_registers], [a_shingles, b_shingles])
+                registers, sets, sizes = _decode(
+                    [a_registers, b_registers], [a_shingles, b_shingles]
+                )
                 is_likely = len(self._likely(0, np.array([1]), registers, sizes))
                 if is_likely and self._is_similar(*sets):
                     links.append((a, b))
@@ -46,7 +48,7 @@ class Linker:
 
         Sets that are already connected are not compared, nor those that met in an earlier band.
         """
-        registers, sets, sizes = _decode(tile["registers"].to_pylist(), tile["shingles"].to_pylist())
+        registers, sets, sizes = _decode(**tile.select(["registers", "shingles"]).to_pydict())
         nodes, blocks = tile["node"].to_pylist(), tile["block"].to_numpy()
         components = tile["component"].to_numpy().copy()
         keys = np.array([self.band_keys(row) for row in registers])

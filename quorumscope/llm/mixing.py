@@ -27,17 +27,22 @@ Weights = Mapping[str | None, float]
 
 @dataclass(frozen=True)
 class Mix:
-    """A mix of ``documents``: the ``layout`` of every row, and the word ``spans`` that slots take."""
+    """A mix of ``documents``: every row's ``layout``, and the word ``spans`` that slots take."""
 
     documents: DataFrame
     layout: DataFrame
     spans: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken`` and ``source``."""
+        """Per row: its ``size`` and words ``taken``, and its source's size and ``target``."""
         taken = self.spans.groupBy("source_number", "rnk").agg(F.sum("n_words").alias("taken"))
         return self.layout.join(taken, ["source_number", "rnk"], "left").select(
-            "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            F.zeroifnull("taken").alias("taken"),
+            "source",
         )
 
     def mixed_documents(self) -> DataFrame:
@@ -52,18 +57,21 @@ class Mix:
         row = F.col("row").withField("text", text)
         if "n_chars" in self.documents.columns:
             length = F.length(text).cast(self.documents.schema["n_chars"].dataType)
-            row = F.when(text == F.col("row.text"), F.col("row")).otherwise(row.withField("n_chars", length))
+            is_whole = text == F.col("row.text")
+            row = F.when(is_whole, F.col("row")).otherwise(row.withField("n_chars", length))
         by_epoch = self._parts().withColumn("epoch", F.explode(F.array_distinct(parts["epoch"])))
         return by_epoch.select(F.inline(F.array(row)))
 
     def blocks(self) -> DataFrame:
-        """Per ``shard`` and ``slot``: ``source``, ``n_words`` and ``text``, a new line per document."""
+        """Per ``shard`` and ``slot``: ``source``, ``n_words``, and its documents' ``text``."""
         in_order = F.sort_array(F.collect_list(F.struct("rnk", "text")))
         return (
             self._parts()
             .select("row.source", F.inline("parts"))
             .groupBy("shard", "slot", "source")
-            .agg(F.sum("n_words").alias("n_words"), F.concat_ws("\n", in_order["text"]).alias("text"))
+            .agg(
+                F.sum("n_words").alias("n_words"), F.concat_ws("\n", in_order["text"]).alias("text")
+            )
         )
 
     def _parts(self) -> DataFrame:
@@ -76,7 +84,8 @@ class Mix:
 
         def with_text(words: Column) -> Column:
             def add_text(span: Column) -> Column:
-                taken = F.slice(words, (span["first_word"] + 1).cast("int"), span["n_words"].cast("int"))
+                first, n_words = (span[name].cast("int") for name in ("first_word", "n_words"))
+                taken = F.slice(words, first + 1, n_words)
                 return span.withField("text", F.concat_ws("", taken))
 
             return F.transform("spans", add_text)
@@ -100,13 +109,13 @@ def mix_sources(
     """Take ``share`` of the corpus's words, divided among the values of ``source`` by ``weights``.
 
     ``weights`` may be a function of the sources found, which it gets in code-point order with null,
-    a source like any other, last. A source without a weight gives nothing. No word is taken more than
-    ``max_epochs`` times, and what a source cannot give is reshared by weight. Every source gives its
-    target to the nearest word.
+    a source like any other, last. A source without a weight gives nothing. No word is taken more
+    than ``max_epochs`` times, and what a source cannot give is reshared by weight. Every source
+    gives its target to the nearest word.
 
     Null and empty texts have size 0 and are never taken. Repeated rows are separate documents, and
-    rows with equal or null ids go by a hash of the text. The same ``seed`` gives the same mix, however
-    the input is partitioned.
+    rows with equal or null ids go by a hash of the text. The same ``seed`` gives the same mix,
+    however the input is partitioned.
     """
     if min(share, max_epochs, seed) < 0 or min(block_words, shard_blocks) < 1:
         raise ValueError("sizes must be positive, and share, max_epochs and seed not negative")
@@ -144,7 +153,8 @@ def mix_sources(
 
 
 def _source_sizes(sizes: DataFrame) -> tuple[list[str | None], list[int]]:
-    totals, n_sources = materialize_counted(sizes.groupBy("source").agg(F.sum("size").alias("size")))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("size"))
+    totals, n_sources = materialize_counted(totals)
     if n_sources > MAX_SOURCES:
         raise ValueError(f"{n_sources} sources are too many to weigh one by one; group them first")
     found = sorted(totals.collect(), key=lambda row: (row.source is None, row.source))

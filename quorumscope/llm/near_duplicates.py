@@ -2,9 +2,9 @@
 
 Documents with the same shingle set become one node, and nodes that agree in a band of registers
 share a bucket. Every member of a bucket is first compared with its most central member, which
-connects a group of copies of any size in linear work. Buckets that still hold several components are
-then finished in tiles of bounded size, so no candidate is dropped and no pair of theirs becomes a
-row. Each comparison is a collision-corrected estimate, followed by a check of the full sets.
+connects a group of copies of any size in linear work. Buckets that still hold several components
+are then finished in tiles of bounded size, so no candidate is dropped and no pair of theirs becomes
+a row. Each comparison is a collision-corrected estimate, followed by a check of the full sets.
 """
 
 from collections.abc import Iterator
@@ -52,9 +52,9 @@ def near_duplicates(
     """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_hash``.
 
     A document's set is its distinct runs of ``shingle_words`` words, with A to Z lower-cased; a
-    shorter text is one shingle. Sets are linked at a Jaccard similarity of ``threshold`` or more; see
-    ``Linker`` for ``miss_rate``. ``component_id`` is the smallest id reachable over links, and that
-    document is ``kept``.
+    shorter text is one shingle. Sets are linked at a Jaccard similarity of ``threshold`` or more;
+    see ``Linker`` for ``miss_rate``. ``component_id`` is the smallest id reachable over links, and
+    that document is ``kept``.
 
     A row without words or without an id is linked with nothing and kept. Repeated rows each get the
     same answer, and rows that only share an id are separate documents.

@@ -69,10 +69,10 @@ def pack_documents(
 ) -> DataFrame:
     """One row for each piece of a document that lies in one sequence.
 
-    A document is its ids followed by ``end_id``, ``doc_tokens`` in all; a null or empty text is just
-    that id. A piece has ``length`` of them from ``start`` on, as little-endian 32-bit ``ids``. It lies
-    at ``offset`` in a sequence that needs ``padding``: up to the window, or none if its length is a
-    power of two.
+    A document is its ids followed by ``end_id``, ``doc_tokens`` in all; a null or empty text is
+    just that id. A piece has ``length`` of them from ``start`` on, as little-endian 32-bit ``ids``.
+    It lies at ``offset`` in a sequence that needs ``padding``: up to the window, or none if its
+    length is a power of two.
 
     ``sequence_id`` rises, with gaps, along the integer column ``order``. Nulls come first, and ties
     go by ``doc_id`` and a hash of the text. Repeated rows are each packed. Reruns agree.
@@ -142,7 +142,8 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], window: int)
 
 def _one_partition_per_run(texts: DataFrame, run_bytes: int) -> DataFrame:
     """Number the ``run`` by exact running sizes. Sampled ranges would differ from call to call."""
-    sizes = texts.select("place", (F.octet_length("text").cast("long") + ROW_OVERHEAD).alias("size"))
+    size = F.octet_length("text").cast("long") + ROW_OVERHEAD
+    sizes = texts.select("place", size.alias("size"))
     run_size = F.greatest(F.lit(run_bytes), F.ceil(F.col("group_total") / MAX_RUNS))
     firsts = (
         rank_all(sizes, [], [F.col("place")], "size")
@@ -153,7 +154,8 @@ def _one_partition_per_run(texts: DataFrame, run_bytes: int) -> DataFrame:
     later_firsts = sorted({float(row.place) for row in firsts})[1:]
     if not later_firsts:
         return texts.withColumn("run", F.lit(0)).repartition(1)
-    runs = Bucketizer(splits=[-math.inf, *later_firsts, math.inf], inputCol="place", outputCol="run")
+    splits = [-math.inf, *later_firsts, math.inf]
+    runs = Bucketizer(splits=splits, inputCol="place", outputCol="run")
     numbered = runs.transform(texts).withColumn("run", F.col("run").cast("int"))
     return numbered.repartitionById(len(later_firsts) + 1, "run")
 

@@ -88,12 +88,12 @@ class RiskControl:
 def judge_quality(
     documents: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
 ) -> DataFrame:
-    """Per row of ``documents``: ``measure_documents``, the verdict ``kept`` and the ``failed_rules``.
+    """Per row: the columns of ``measure_documents``, the verdict ``kept`` and ``failed_rules``.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null and contradictory labels
-    are ignored, and repeats count once. Without enough labels only the base rules apply. Null and
-    empty texts fail those. Null is a stratum like any other, repeated rows each get their verdict,
-    and a measure that equals its cutoff passes.
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null and contradictory
+    labels are ignored, and repeats count once. Without enough labels only the base rules apply.
+    Null and empty texts fail those. Null is a stratum like any other, repeated rows each get their
+    verdict, and a measure that equals its cutoff passes.
     """
     measures = materialize(measure_documents(documents, control.strata))
     cutoffs = materialize(calibrate(measures, labels, control))
@@ -118,8 +118,8 @@ def judge_quality(
 def measure_documents(documents: DataFrame, strata: Sequence[str] = ()) -> DataFrame:
     """Counts over each whole text, and ``base_failed`` for one that is too short or repetitive.
 
-    ``n_dup_lines`` counts the lines with a word that equal an earlier line. ``n_repeat_words`` counts
-    the words in three-word windows that occur more than once, the first occurrence included.
+    ``n_dup_lines`` counts the lines with a word that equal an earlier line. ``n_repeat_words``
+    counts the words in three-word windows that occur more than once, the first occurrence included.
     """
     text = F.col("text")
     values = (F.col(name).cast("string") for name in strata)

@@ -26,7 +26,7 @@ _SLOTS = "shard long, slot long, source_number long, epoch long, block long, blo
 def capped_targets(
     sizes: Sequence[int], weights: Sequence[float], total: float, max_epochs: float
 ) -> list[Fraction]:
-    """Share ``total`` by weight, resharing whatever exceeds ``max_epochs`` times a source's size."""
+    """Share ``total`` by weight, resharing what exceeds ``max_epochs`` times a source's size."""
     limits = [Fraction(max_epochs) * size for size in sizes]
     weighted = {number: Fraction(weight) for number, weight in enumerate(weights) if weight > 0}
     targets, left, weight_left = [Fraction(0)] * len(sizes), Fraction(total), sum(weighted.values())
@@ -38,7 +38,7 @@ def capped_targets(
 
 @dataclass(frozen=True, eq=False)
 class Schedule:
-    """Takes ``wanted[i]`` words from a source of ``sizes[i]`` words, in blocks of ``block_words``."""
+    """Takes ``wanted[i]`` of a source's ``sizes[i]`` words, in blocks of ``block_words``."""
 
     sizes: np.ndarray
     wanted: np.ndarray
@@ -47,7 +47,7 @@ class Schedule:
     seed: int
 
     def slots(self, spark: SparkSession) -> DataFrame:
-        """Per ``shard`` and ``slot``: the ``source_number``, ``epoch``, ``block`` and ``block_size``.
+        """Per ``shard`` and ``slot``: ``source_number``, ``epoch``, ``block`` and ``block_size``.
 
         Only a source's last block and its last draw can be short, and only a batch's last shard.
         """
@@ -63,7 +63,8 @@ class Schedule:
             for batch in (number for rows in batches for number in rows["id"].to_pylist()):
                 random = np.random.default_rng([self.seed, batch])
                 drawn, shard = drawn_before(batch), batch * most_shards
-                for counts in shard_counts(drawn_before(batch + 1) - drawn, self.shard_blocks, random):
+                own_quotas = drawn_before(batch + 1) - drawn
+                for counts in shard_counts(own_quotas, self.shard_blocks, random):
                     yield self._fill(shard, drawn, counts, random)
                     drawn, shard = drawn + counts, shard + 1
 
@@ -99,8 +100,10 @@ class Schedule:
         return -(-words // self.block_words)
 
 
-def shard_counts(quotas: np.ndarray, slots: int, random: np.random.Generator) -> Iterator[np.ndarray]:
-    """Multinomial source counts for one shard after another. Draws beyond a quota are made again."""
+def shard_counts(
+    quotas: np.ndarray, slots: int, random: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """Multinomial source counts for shard after shard. Draws beyond a quota are made again."""
     left = quotas.copy()
     while left.any():
         counts = np.zeros_like(left)

@@ -1,9 +1,9 @@
 """Finding credentials, with a random forest that removes the false alarms.
 
 A generous pattern finds candidates: values that are assigned to something, and long opaque tokens.
-Most are hashes, ids, names or placeholders. A forest, trained on findings that someone has labelled,
-judges each by its length, character transitions, dictionary coverage, path and neighbouring words.
-Search, features and trees are all SQL expressions, and no text is shuffled.
+Most are hashes, ids, names or placeholders. A forest, trained on findings that someone has
+labelled, judges each by its length, character transitions, dictionary coverage, path and
+neighbouring words. Search, features and trees are all SQL expressions, and no text is shuffled.
 """
 
 import re
@@ -28,14 +28,14 @@ CONTEXT_CHARS = 48
 DICTIONARY = tuple(
     """
     abstract access account action adapter address admin and api application array auth base buffer
-    build cache change check class client code config connection content context control count create
-    custom data default delete dummy element enter env error event example exception factory field
-    file filter for format function get group handler here host http index input insert instance item
-    key length list load local manager max message method min model name none null number object
-    option output page password path placeholder private process provider public query read redacted
-    replace request resource response result sample secret server service session set size source
-    state status stream string system table test text the time token type update user value version
-    view with word write your
+    build cache change check class client code config connection content context control count
+    create custom data default delete dummy element enter env error event example exception factory
+    field file filter for format function get group handler here host http index input insert
+    instance item key length list load local manager max message method min model name none null
+    number object option output page password path placeholder private process provider public query
+    read redacted replace request resource response result sample secret server service session set
+    size source state status stream string system table test text the time token type update user
+    value version view with word write your
     """.split()
 )
 
@@ -77,7 +77,7 @@ def train_secret_model(
 def scan_secrets(
     documents: DataFrame, model: SecretModel, path: str = "path", min_probability: float = 0.5
 ) -> DataFrame:
-    """Per candidate: ``doc_id``, ``start``, ``end``, ``preview``, ``probability`` and ``is_secret``.
+    """Per candidate: ``doc_id``, ``start``, ``end``, ``preview``, ``probability``, ``is_secret``.
 
     The preview shows only two characters, so that the report leaks nothing. A probability equal to
     ``min_probability`` counts as a secret. See ``find_candidates`` for positions and odd rows.
@@ -126,7 +126,8 @@ def find_candidates(documents: DataFrame, path: str = "path") -> DataFrame:
         documents.select("doc_id", _or_empty(path).alias("path"), whole_text().alias("text"))
         .select("doc_id", "path", text_hash().alias("text_hash"), F.inline(found))
         .distinct()
-        .select("doc_id", "path", (end - F.length("value")).alias("start"), "value", "before", "after")
+        .withColumn("start", end - F.length("value"))
+        .select("doc_id", "path", "start", "value", "before", "after")
     )
 
 

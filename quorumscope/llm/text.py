@@ -34,7 +34,7 @@ def ascii_lower(text: Column) -> Column:
 
 
 def in_fold(fold: int, folds: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false without an id."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false for null."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 

@@ -9,7 +9,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 # How the byte-level pre-tokenizer splits a text before any merge.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _STOPS = (".", "!", "?", "…")
 _STOPS_WITHOUT_SPACE = ("\n", "。", "！", "？")
@@ -17,7 +17,7 @@ _CLOSING_MARKS = "\"')]”’»"
 
 
 def read_vocabulary(tokenizer_file: str) -> dict:
-    """What an ``Encoder`` needs, as plain data to broadcast, so executors need not have the file."""
+    """What an ``Encoder`` needs, as plain data to broadcast, so executors need no file."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(definition)
     texts = [tokenizer.decode([token]) for token in range(tokenizer.get_vocab_size())]
@@ -36,13 +36,17 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A plain byte-level BPE is run by ``tiktoken``, which merges alike and is about four times as
-    fast. Other tokenizers, and the texts that ``tiktoken`` cannot take, go to ``tokenizers`` itself.
+    fast. Other tokenizers, and the texts that ``tiktoken`` cannot take, go to ``tokenizers``
+    itself.
     """
 
     def __init__(self, vocabulary: dict) -> None:
         self._vocabulary = vocabulary
         self._fast = vocabulary["ranks"] and tiktoken.Encoding(
-            "ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=vocabulary["ranks"], special_tokens={}
+            "byte-level",
+            pat_str=_BYTE_LEVEL_SPLIT,
+            mergeable_ranks=vocabulary["ranks"],
+            special_tokens={},
         )
 
     def encode(self, text: str) -> np.ndarray:
@@ -56,7 +60,7 @@ class Encoder:
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
-        """The numbers of ids before each inner sentence boundary: a line end, or a stop and a space."""
+        """How many ids lie before each inner boundary: a line end, or a stop and a space."""
         kinds, before, after = self._vocabulary, ids[:-1], ids[1:]
         is_end = kinds["is_break"][before] | (kinds["is_stop"][before] & kinds["is_spaced"][after])
         return np.flatnonzero(is_end) + 1
@@ -70,7 +74,7 @@ class Encoder:
 
 
 def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
-    """The ids by token bytes, if this is a plain byte-level BPE with ids in the order of merging."""
+    """The ids by token bytes, if this is a plain byte-level BPE with ids in merging order."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     if (

@@ -64,7 +64,7 @@ class BlockedBloomFilter:
         return cls(materialize(blocks), n_blocks)
 
     def probe(self, rows: DataFrame) -> DataFrame:
-        """Add ``possibly_listed``, which is true at least where ``canonical_url`` is in the filter."""
+        """Add ``possibly_listed``, true at least where ``canonical_url`` is in the filter."""
         bits = enumerate(_url_bits())
         all_set = reduce(and_, (F.col("bits")[word].bitwiseAND(bit) != 0 for word, bit in bits))
         is_hit = F.col("canonical_url").isNotNull() & all_set.eqNullSafe(True)
@@ -81,7 +81,7 @@ def filter_urls(
     rules: Sequence[UrlRule] = (),
     max_blocks: int = MAX_BLOCKS,
 ) -> DataFrame:
-    """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``canonical_url``, ``listed``.
+    """Each page's ``host``, ``path``, ``rule``, ``verdict``, ``canonical_url`` and ``listed``.
 
     The longest rule that fits decides; among equally long ones the longer host, and then a block.
     Without a rule, a page is blocked if its canonical URL is that of a ``url`` in ``listed``. A URL

@@ -37,7 +37,8 @@ def base_scores(rows) -> list[tuple]:
     for doc_id, text, *_ in rows:
         own = [counts[token] for token in tokens_of(text)]
         score = sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in own)
-        expected.append((doc_id, is_in_fold(doc_id, 2, 7), len(own), sum(map(bool, own)), total, score))
+        held_out = is_in_fold(doc_id, 2, 7)
+        expected.append((doc_id, held_out, len(own), sum(map(bool, own)), total, score))
     return expected
 
 
@@ -55,7 +56,7 @@ def brute_force_scores(texts: list[str], n_training: int) -> list[float]:
     def estimates(text: str, n: int, totals: tuple, deleted: list[str]) -> tuple:
         own = count(deleted, n)
         seen = np.array([totals[0][event] - own[0][event] for event in events(text, n)])
-        contexts = np.array([totals[1][context] - own[1][context] for context, _ in events(text, n)])
+        contexts = np.array([totals[1][past] - own[1][past] for past, _ in events(text, n)])
         buckets = [int(2 * math.log2(context)) + 1 if context else 0 for context in contexts]
         return np.array(buckets), seen / np.maximum(contexts, 1)
 

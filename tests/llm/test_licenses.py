@@ -7,7 +7,14 @@ import pytest
 
 from quorumscope.llm.licenses import NOTICES, Notice, NoticeFinder, normalize, scan_licenses
 from quorumscope.llm.queries import license_notices
-from tests.llm.support import ODD_ROWS, corpus, lower_ascii, prose, sample_rows, with_clashing_columns
+from tests.llm.support import (
+    ODD_ROWS,
+    corpus,
+    lower_ascii,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 from tests.support import assert_rows, rows_of
 
 BASE = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels"]
@@ -23,7 +30,8 @@ def base_result(doc_id: int | None, text: str | None, *_) -> tuple:
         if words[at : at + phrase.count(" ") + 1] == phrase.split()
     ]
     starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
-    return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(places), first, last, labels
 
 
 def edit_distance(one: str, other: str) -> int:

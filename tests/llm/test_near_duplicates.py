@@ -24,7 +24,8 @@ def brute_force(rows, size: int, percent: int) -> list[tuple]:
     sets, holders = [], defaultdict(list)
     for number, (doc_id, text, *_) in enumerate(rows):
         words = words_of(lower_ascii(text))
-        sets.append({tuple(words[n : n + size]) for n in range(max(1, len(words) - size + 1))} - {()})
+        starts = range(max(1, len(words) - size + 1))
+        sets.append({tuple(words[n : n + size]) for n in starts} - {()})
         for shingle in sets[-1] if doc_id is not None else ():
             holders[shingle].append(number)
 
@@ -67,7 +68,7 @@ def test_links_at_the_threshold_chains_and_odd_rows_match_brute_force(spark):
     assert_rows(found.drop("text_hash"), expected)
 
 
-def test_a_crowd_of_loose_copies_loses_no_link_in_small_tiles_without_broadcasts(spark, monkeypatch):
+def test_a_crowd_of_copies_loses_no_link_in_small_tiles_without_broadcasts(spark, monkeypatch):
     """Most members are too far from the centre to link with it, but some have a close partner."""
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     draw, template = random.Random(5), prose("template", 200)
@@ -85,7 +86,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_sample_groups_match_brute_force(spark, sample_dir):
-    assert_rows(near_duplicate_groups(spark, sample_dir), brute_force(sample_rows(sample_dir), 3, 85))
+    expected = brute_force(sample_rows(sample_dir), 3, 85)
+    assert_rows(near_duplicate_groups(spark, sample_dir), expected)
 
 
 def test_a_register_holds_the_leading_zeros_and_the_next_bits_of_the_least_hash():
@@ -116,6 +118,7 @@ def test_pairs_at_the_threshold_share_a_band_and_pass_the_estimate(union):
         part = whole[: union * 4 // 5]
         one, other = (hyperminhash.sketch(np.sort(values)) for values in (whole, part))
         assert any(hyperminhash.band_keys(one, *banding) == hyperminhash.band_keys(other, *banding))
-        estimates.extend(hyperminhash.estimate_jaccard(one, union, other[None], np.array([len(part)])))
+        sizes = np.array([len(part)])
+        estimates.extend(hyperminhash.estimate_jaccard(one, union, other[None], sizes))
     assert min(estimates) >= hyperminhash.lowest_estimate(0.8, 5e-6)
     assert np.mean(estimates) == pytest.approx(0.8, abs=0.005)

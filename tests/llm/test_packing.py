@@ -42,7 +42,7 @@ def in_sequences(pieces, window: int) -> list[list]:
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.text() | st.sampled_from(["  ", "\n\n", "'ll", " the", "<|endoftext|>", "\x85"])))
+@given(st.lists(st.text() | st.sampled_from(["  ", "\n\n", "'ll", " a", "<|endoftext|>", "\x85"])))
 def test_the_fast_encoder_gives_the_ids_of_the_tokenizer(encoder, ids_of, parts):
     assert encoder.encode("".join(parts)).tolist() == ids_of("".join(parts))
 

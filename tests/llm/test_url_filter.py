@@ -21,12 +21,13 @@ def pages(spark, urls):
 
 def numbered_urls(spark, numbers: range):
     url = F.format_string("https://example.net/%d", "id").alias("url")
-    return spark.range(numbers.start, numbers.stop, numbers.step).select("id", url).toDF("page_id", "url")
+    ids = spark.range(numbers.start, numbers.stop, numbers.step)
+    return ids.select(F.col("id").alias("page_id"), url)
 
 
 def test_spellings_of_one_page_have_one_canonical_url(spark):
     cases = {
-        "HTTP://user:pw@WWW.Example.net.:80/a//B/?utm_source=x&z=1&&a=2#top": "example.net/a/B?a=2&z=1",
+        "HTTP://me:pw@WWW.Shop.test.:80/a//B/?utm_source=x&z=1&&a=2#top": "shop.test/a/B?a=2&z=1",
         "https://example.net:8443?ref=feed": "example.net:8443",
         "https://example.net/#a?b=1": "example.net",
         "https://m.example.net/?to=http://other.test/": "m.example.net?to=http://other.test/",
