@@ -20,7 +20,7 @@ from quorumscope.scratch import early_shuffle_cleanup, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. Repeats share a verdict."""
+    """Drop what the quality rules reject, null and empty texts too. Repeats share a verdict."""
     return keep_documents(docs, judge_quality(docs, read_table(spark, sf_dir, "labels")))
 
 
