@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import astuple
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -138,10 +139,11 @@ def _add_report_options(report: argparse.ArgumentParser) -> None:
     report.add_argument(
         "--threshold", type=int, choices=range(1, 100), default=usual.threshold, metavar="PERCENT"
     )
-    for name, sampling in {"concentration": usual.concentration, "security": usual.security}.items():
-        report.add_argument(f"--{name}-weekday", choices=WEEKDAYS, default=WEEKDAYS[sampling.weekday])
+    for name in ("concentration", "security"):
+        weekday, start = astuple(getattr(usual, name))
+        report.add_argument(f"--{name}-weekday", choices=WEEKDAYS, default=WEEKDAYS[weekday])
         report.add_argument(
-            f"--{name}-start", type=date.fromisoformat, default=sampling.start, metavar="YYYY-MM-DD"
+            f"--{name}-start", type=date.fromisoformat, default=start, metavar="YYYY-MM-DD"
         )
 
 

@@ -46,7 +46,7 @@ def percent(part: Column, total: Column) -> Column:
 def shortfall(part: Column, total: Column, threshold: Column | int) -> Column:
     """A hundred times what ``part`` lacks of ``threshold`` percent of ``total``.
 
-    Whole and decimal amounts are compared exactly, floating-point ones with ``SUMMATION_ALLOWANCE``.
+    Whole and decimal amounts are compared exactly, and others with ``SUMMATION_ALLOWANCE``.
     """
     exact_total, exact_part = (amount.try_cast("decimal(26, 6)") for amount in (total, part))
     exact = (exact_total * threshold - exact_part * 100).cast("double")

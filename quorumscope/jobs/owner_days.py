@@ -77,9 +77,11 @@ def restate_owner_days(
 
     months, owner_day = seen["months"], ["date", "owner"]
     concerned = lookup(mapping.select("*", owner), affected.groupBy("owner").count(), "owner")
-    restated = _computed(store, provider_days, concerned.where("count > 0"), month_number().isin(months))
+    in_months = month_number().isin(months)
+    restated = _computed(store, provider_days, concerned.where("count > 0"), in_months)
     restated = restated.select("*", owner).join(affected, owner_day, "left_semi")
-    carried = store.read(OWNER_DAYS, months).select("*", owner).join(affected, owner_day, "left_anti")
+    stored = store.read(OWNER_DAYS, months).select("*", owner)
+    carried = stored.join(affected, owner_day, "left_anti")
     store.replace_months(OWNER_DAYS, carried.unionByName(restated).drop("owner"), months)
     store.commit()
 

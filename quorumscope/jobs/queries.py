@@ -101,7 +101,7 @@ def owner_rewards_daily(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def restate_owner_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Carry all corrections and transfers into the owner-day table, storing that first if need be."""
+    """Carry corrections and transfers into the owner-day table, storing that first if need be."""
     tables, store = Tables(spark, data_dir), _open(spark, output)
     sources = tables.provider_days(), tables.providers()
     feeds = tables.reward_updates(), tables.owner_changes()

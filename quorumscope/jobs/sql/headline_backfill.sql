@@ -54,7 +54,8 @@ averaged AS (
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY date DESC) <= 30
 ),
 days AS (
-    SELECT run, monday, date, sum(won) AS total, list_sort(list(won), 'DESC', 'NULLS LAST') AS ladder
+    SELECT
+        run, monday, date, sum(won) AS total, list_sort(list(won), 'DESC', 'NULLS LAST') AS ladder
     FROM (
         SELECT run, monday, date, owner_id, sum(block_rewards_fil) AS won
         FROM known
@@ -68,7 +69,8 @@ shares AS (
         run,
         monday,
         printf('%.2f', avg(100 * list_sum(ladder[:5]) / total) FILTER (total > 0))::DOUBLE AS top5,
-        printf('%.2f', avg(100 * list_sum(ladder[:10]) / total) FILTER (total > 0))::DOUBLE AS top10,
+        printf('%.2f', avg(100 * list_sum(ladder[:10]) / total) FILTER (total > 0))::DOUBLE
+            AS top10,
         max(len(ladder)) FILTER (date = monday) AS owners
     FROM days
     GROUP BY ALL
@@ -79,7 +81,8 @@ security AS (
     JOIN {{attack_cost_estimate}} ON date <= run
     QUALIFY row_number() OVER (
         PARTITION BY run
-        ORDER BY date DESC, tvl_m DESC NULLS LAST, attack_cost_m DESC NULLS LAST, roi DESC NULLS LAST
+        ORDER BY
+            date DESC, tvl_m DESC NULLS LAST, attack_cost_m DESC NULLS LAST, roi DESC NULLS LAST
     ) = 1
 )
 SELECT run AS date, ym, nk, monday, top5, top10, owners, atk_cost, tvl, roi

@@ -43,7 +43,7 @@ def hidden_common_control(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annex_common_control(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The owners of the second export that move in step, with both registers' accounts ruled out."""
+    """Every owner of the second export, flagged if it moves with a stranger to both registers."""
     tables = Tables(spark, data_dir)
     annex = tables.read(ANNEX_PROVIDERS, *ACCOUNT_COLUMNS)
     clusters = control_clusters(annex.unionByName(tables.providers(*ACCOUNT_COLUMNS)))

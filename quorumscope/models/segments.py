@@ -16,7 +16,8 @@ _MAX_ITERATIONS = 200
 def owner_segments(owner_days: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each owner's lifetime figures and its k-means ``segment``, from 1 for the smallest owners.
 
-    Raises ``RuntimeError`` rather than return a fit that has not settled or leaves a segment unused.
+    Raises ``RuntimeError`` rather than return a fit that has not settled or leaves a segment
+    unused.
     """
     earned = F.when(F.col("rewards") > 0, F.col("rewards"))
     owners = materialize(

@@ -13,7 +13,7 @@ CELLS = 1 << 14
 def heavy_hitters(
     rows: DataFrame, period: str, holder: str, weight: str, min_pct: float, cells: int = CELLS
 ) -> DataFrame:
-    """The holders with ``min_pct`` percent of a period's positive ``weight``, their sum and ``total``.
+    """Holders with ``min_pct`` percent of a period's positive ``weight``, and its ``total``.
 
     The first pass sums the weights in a fixed number of ``cells``, by a hash of the holder. Only a
     heavy cell can have a heavy holder, and a period has at most 100 / ``min_pct`` of those. The

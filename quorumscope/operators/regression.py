@@ -27,8 +27,8 @@ def least_absolute_fit(
 
     Each pass is a least-squares fit weighted by the inverse of the last one's errors, starting from
     the positive ``scale`` of each row. Only its normal equations, a few dozen numbers, are
-    collected. The passes end once one has lowered the error by less than ``tolerance`` of it. Without
-    examples all coefficients are 0.
+    collected. The passes end once one has lowered the error by less than ``tolerance`` of it.
+    Without examples all coefficients are 0.
     """
     names = [f"x{position}" for position in range(len(inputs))]
     rows = examples.select(*inputs, target, scale).toDF(*names, "y", "scale")
@@ -38,7 +38,8 @@ def least_absolute_fit(
     error, residual, error_before = F.col("scale"), F.lit(None).cast("double"), math.inf
     while True:
         weighted = rows.withColumn("weight", F.try_divide(F.lit(1), error))
-        n_rows, summed_error, *sums = weighted.agg(F.count("*"), F.sum(residual), *weighted_sums).first()
+        totals = weighted.agg(F.count("*"), F.sum(residual), *weighted_sums)
+        n_rows, summed_error, *sums = totals.first()
         equations = np.array([value or 0.0 for value in sums]).reshape(len(xs), -1)
         solution, *_ = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)
         coefficients = solution.tolist()

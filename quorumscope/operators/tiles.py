@@ -14,10 +14,11 @@ def tiles_across_components(
 ) -> DataFrame:
     """Rows of ``TILE``, ``block``, ``node`` and ``component``, so that unconnected members meet.
 
-    ``members`` has ``bucket``, ``node`` and ``weight``, and ``components`` says which nodes are known
-    to be connected. A bucket's largest component and its stray members are each cut into blocks of
-    about ``block_weight``. Every stray block meets every block in one tile, itself included. Blocks
-    of the largest component never meet each other, so a connected crowd costs nothing.
+    ``members`` has ``bucket``, ``node`` and ``weight``, and ``components`` says which nodes are
+    known to be connected. A bucket's largest component and its stray members are each cut into
+    blocks of about ``block_weight``. Every stray block meets every block in one tile, itself
+    included. Blocks of the largest component never meet each other, so a connected crowd costs
+    nothing.
     """
     placed = materialize(
         members.join(components, "node", "left").select(

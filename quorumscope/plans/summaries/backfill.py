@@ -2,8 +2,8 @@
 
 A run is named by the last date that it covers, and takes place at 06:00 UTC on the next day. The
 report is not computed once per run. Every version of a provider-day gets the span of runs that knew
-it, and the calendar tells which few dates each run's figures rest on: its latest month, and the rows
-averaged for its latest Monday. Versions are repeated only for the runs that need their date.
+it, and the calendar tells which few dates each run's figures rest on: its latest month, and the
+rows averaged for its latest Monday. Versions are repeated only for the runs that need their date.
 """
 
 from datetime import date
@@ -40,8 +40,8 @@ def headline_history(
 ) -> DataFrame:
     """For each reported ``date``: the latest figures from the rows and updates known next morning.
 
-    ``ym`` is the month behind ``nk``, and ``monday`` the sample day behind the shares and ``owners``.
-    The figures of a series that was still empty are null.
+    ``ym`` is the month behind ``nk``, and ``monday`` the sample day behind the shares and
+    ``owners``. The figures of a series that was still empty are null.
     """
     spans = materialize(_owner_spans(provider_days, providers, updates))
     dates = not_null(provider_days, ["date"]).select(F.col("date").alias("run")).distinct()
@@ -86,7 +86,7 @@ def _owner_spans(provider_days: DataFrame, providers: DataFrame, updates: DataFr
 
 
 def _with_needed_dates(runs: DataFrame, spans: DataFrame, settings: ReportSettings) -> DataFrame:
-    """Add each run's latest ``month`` and ``monday``, and the dates ``averaged`` for that Monday."""
+    """Add each run's latest ``month`` and ``monday``, and the dates ``averaged`` for that day."""
     # A span that lies within an earlier one of its date says nothing new about when it had rows.
     in_order = Window.partitionBy("date").orderBy("since", F.desc("until"))
     reached = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -114,7 +114,8 @@ def _with_needed_dates(runs: DataFrame, spans: DataFrame, settings: ReportSettin
 
 def _coefficients(spans: DataFrame, runs: DataFrame, threshold: int) -> DataFrame:
     needed = runs.groupBy("month").agg(F.collect_list("run").alias("runs"))
-    months = _per_run(join_calendar(spans.withColumn("month", month_of()), needed, "month"), "month")
+    with_runs = join_calendar(spans.withColumn("month", month_of()), needed, "month")
+    months = _per_run(with_runs, "month")
     found = concentration(Ladder(months, ["run"], "rewards"), [threshold])
     return found.select("run", F.col(f"nk{threshold}").alias("nk"))
 
@@ -123,7 +124,8 @@ def _shares(spans: DataFrame, runs: DataFrame) -> DataFrame:
     """Of the owner-days that all their runs see alike, only totals and leaders are repeated."""
     uses = runs.select("run", "monday", F.explode("averaged").alias("date"))
     needed = uses.groupBy("date").agg(F.collect_list("run").alias("runs"))
-    is_seen_by_all = (F.col("since") <= F.array_min("runs")) & (F.col("until") > F.array_max("runs"))
+    first_run, last_run = F.array_min("runs"), F.array_max("runs")
+    is_seen_by_all = (F.col("since") <= first_run) & (last_run < F.col("until"))
     marked = materialize(
         join_calendar(spans, needed, "date")
         .select(*spans.columns, is_seen_by_all.alias("steady"))
@@ -154,7 +156,7 @@ def _shares(spans: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _per_run(spans: DataFrame, period: str) -> DataFrame:
-    """Each owner's rewards in a period as each of its ``runs`` knew them, repeated after the shuffle."""
+    """Owners' rewards in a period as each of its ``runs`` knew them, repeated after the shuffle."""
     knowing = F.filter("runs", lambda run: (F.col("since") <= run) & (run < F.col("until")))
     return (
         spans.repartition(period, OWNER)

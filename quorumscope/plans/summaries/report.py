@@ -100,7 +100,7 @@ def summary_plans(
 
 
 def as_amounts(series: Mapping[str, DataFrame]) -> DataFrame:
-    """Named series in one table of ``series``, ``period``, ``measure``, ``amount`` and ``method``."""
+    """Named series as rows of ``series``, ``period``, ``measure``, ``amount`` and ``method``."""
     frames = {}
     for name, rows in series.items():
         measures = [column for column in rows.columns if column not in _NOT_MEASURES]

@@ -40,7 +40,7 @@ extended AS (
             WHEN anchors.tvl_m = 0 THEN 1
             ELSE later.tvl_m / anchors.tvl_m
         END)::DOUBLE AS cost_m
-    FROM (SELECT * FROM sheet QUALIFY line_no = max(line_no) OVER (PARTITION BY settings)) AS anchors
+    FROM (FROM sheet QUALIFY line_no = max(line_no) OVER (PARTITION BY settings)) AS anchors
     JOIN (SELECT date, printf('%.2f', locked_fil / 1e6)::DOUBLE AS tvl_m FROM network_days) AS later
         ON later.date > anchors.date AND dayname(later.date) = cost_day
 ),
@@ -51,7 +51,10 @@ security(settings, series, date, amounts) AS (
     FROM extended
     UNION ALL
     SELECT
-        settings, 'security_approx', date, [cost / 1e6, locked_fil / 1e6, locked_fil / nullif(cost, 0)]
+        settings,
+        'security_approx',
+        date,
+        [cost / 1e6, locked_fil / 1e6, locked_fil / nullif(cost, 0)]
     FROM (
         SELECT *, pledge_collateral_fil * (threshold / (100 - threshold)) AS cost
         FROM choices

@@ -32,7 +32,8 @@ class EarningSpells:
     def absorb(self, store: TableStore, batch: DataFrame) -> None:
         """Merge a batch's earning days with the stored spells that they meet.
 
-        Spells are stored by the month of their end. Only months that lose or gain one are rewritten.
+        Spells are stored by the month of their end. Only months that lose or gain one are
+        rewritten.
         """
         days = attribution.owner_days(batch.where(F.col(REWARD) > 0), self.providers).select(
             OWNER,

@@ -34,7 +34,7 @@ def store(spark, tmp_path):
 
 
 def test_updates_replace_insert_and_delete(spark, store):
-    kept = [(JAN, "P1", 3.0), (JAN, None, 4.0), (None, "p1", 5.0), (APR, "p1", 6.0), (APR, "p1", 6.0)]
+    kept = [(JAN, "P1", 3.0), (JAN, None, 4.0), (None, "p1", 5.0), *[(APR, "p1", 6.0)] * 2]
     facts = [(JAN, "p1", 1), (JAN, "p1", 2), (FEB, "p1", 7), *kept]
     updates = [
         (2, LATE, JAN, "p1", None),
@@ -51,12 +51,13 @@ def test_updates_replace_insert_and_delete(spark, store):
     assert_rows(store.read(reward_updates.PROVIDER_DAYS), expected)
 
 
-def test_a_hot_provider_day_is_merged_in_even_tasks_and_few_files(spark, store, sample_dir, monkeypatch):
+def test_a_hot_key_is_merged_in_even_tasks_and_few_files(spark, store, sample_dir, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     tables = Tables(spark, sample_dir)
     facts = tables.provider_days()
     facts = facts.union(facts.withColumns({"date": F.lit(JAN), PROVIDER: F.lit("pool")}))
-    updates = tables.reward_updates().union(frame(spark, REWARD_UPDATES, [(-1, LATE, JAN, "p1", 1)]))
+    on_hot_date = frame(spark, REWARD_UPDATES, [(-1, LATE, JAN, "p1", 1)])
+    updates = tables.reward_updates().union(on_hot_date)
     scaled_down = {
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
@@ -114,7 +115,10 @@ def test_a_restatement_touches_only_affected_owner_days_in_any_order(spark, stor
     april = store.folders(OWNER_DAYS, [202404])
 
     for some_updates, some_changes in (first, second, first):
-        feeds = frame(spark, REWARD_UPDATES, some_updates), frame(spark, OWNER_CHANGES, some_changes)
+        feeds = (
+            frame(spark, REWARD_UPDATES, some_updates),
+            frame(spark, OWNER_CHANGES, some_changes),
+        )
         restate_owner_days(store, *sources, *feeds)
 
     carried = [(JAN, "C", 6.0), (APR, "C", 10.0)]

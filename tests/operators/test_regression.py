@@ -7,7 +7,8 @@ from quorumscope.operators.regression import least_absolute_fit
 def test_outliers_do_not_pull_the_line(spark):
     rows = [(n, n % 7, 2 * n - 3 * (n % 7) + (500 if n % 10 == 0 else 0)) for n in range(1, 200)]
     examples = spark.createDataFrame(rows, "a long, b long, y long")
-    fit = least_absolute_fit(examples, [F.col("a"), F.col("b")], F.col("y"), F.lit(1.0), tolerance=1e-4)
+    inputs = [F.col("a"), F.col("b")]
+    fit = least_absolute_fit(examples, inputs, F.col("y"), F.lit(1.0), tolerance=1e-4)
     assert fit == pytest.approx([2, -3], abs=0.01)
 
 

@@ -26,7 +26,7 @@ def test_a_breach_starts_at_exactly_33_and_outlasts_an_absent_monday(spark):
 
 
 def test_a_streak_survives_a_day_without_earners_and_the_earlier_of_two_counts(spark):
-    """Ten regulars earn 5 on every date but the second. In a tie with them, the null owner is 11th."""
+    """Ten regulars earn 5 on every date but the second. Tied with them, the null owner is 11th."""
     rows = [(date, f"o{n}", 5.0 * (date != MONDAYS[1])) for date in MONDAYS[:6] for n in range(10)]
     rows += zip(MONDAYS, [None] * 6, [9.0, 0.0, 6.0, 5.0, 7.0, 8.0], strict=False)
     tenure = top_tenure(spark.createDataFrame(rows, "date date, owner_id string, rewards double"))
@@ -51,7 +51,8 @@ def test_a_correction_restates_its_monday_and_the_later_ones(spark, tmp_path):
         (MONDAYS[2], 50.0, 60.0, 2, True),
         (MONDAYS[3], None, 70.0, 1, True),
     ]
-    assert_rows(found.select("date", "top1_before", "top1_after", "owners_after", "changed"), expected)
+    compared = found.select("date", "top1_before", "top1_after", "owners_after", "changed")
+    assert_rows(compared, expected)
 
 
 def test_each_past_run_knows_only_what_had_been_issued_by_six_next_morning(spark):

@@ -85,7 +85,7 @@ def test_a_late_row_joins_two_spells(deliver, providers):
     assert_rows(joined, [("o1", JAN_25, FEB_8, 3, 8.0), ("o1", FEB_16, FEB_16, 1, 1.0)])
 
 
-def test_an_old_row_rewrites_only_the_months_of_the_spells_it_meets(spark, deliver, providers, tmp_path):
+def test_an_old_row_rewrites_only_the_months_that_it_changes(spark, deliver, providers, tmp_path):
     def folders() -> dict:
         store = TableStore(spark, str(tmp_path / "store"))
         return {month: store.folders(job.result, [month]) for month in store.months(job.result)}

@@ -35,7 +35,8 @@ def test_a_report_takes_each_source_from_its_own_path_and_other_settings(tmp_pat
     }
     for series in ("concentration", "security"):
         options |= {f"--{series}-weekday": "fri", f"--{series}-start": "2019-01-01"}
-    main(["report", str(tmp_path / "report"), *(f"{flag}={value}" for flag, value in options.items())])
+    flags = [f"{flag}={value}" for flag, value in options.items()]
+    main(["report", str(tmp_path / "report"), *flags])
     cards = capsys.readouterr().out
     assert "above 51% threshold" in cards and "51.0M" in cards
     with pytest.raises(SystemExit, match="--provider-days"):
