@@ -7,18 +7,20 @@ from quorumscope.operators.joins import lookup
 from quorumscope.scratch import materialize
 
 TILE = ("bucket", "first_block", "second_block")
+# No bucket is cut into blocks of less than this part of the greatest weight.
+_FINEST_BLOCK = 1 / 32
 
 
 def tiles_across_components(
-    members: DataFrame, components: DataFrame, block_weight: int
+    members: DataFrame, components: DataFrame, max_block_weight: int
 ) -> DataFrame:
     """Rows of ``TILE``, ``block``, ``node`` and ``component``, so that unconnected members meet.
 
     ``members`` has ``bucket``, ``node`` and ``weight``, and ``components`` says which nodes are
     known to be connected. A bucket's largest component and its stray members are each cut into
-    blocks of about ``block_weight``. Every stray block meets every block in one tile, itself
-    included. Blocks of the largest component never meet each other, so a connected crowd costs
-    nothing.
+    blocks of up to about ``max_block_weight``. Every stray block meets every block in one tile,
+    itself included. Blocks of the largest component never meet each other, so a connected crowd
+    costs nothing.
     """
     placed = materialize(
         members.join(components, "node", "left").select(
@@ -30,7 +32,7 @@ def tiles_across_components(
     block = F.when(is_stray, _spread(stray_blocks)).otherwise(stray_blocks + _spread(main_blocks))
     n_partners = stray_blocks + F.when(is_stray, main_blocks).otherwise(0)
     return (
-        lookup(placed, _unfinished_buckets(placed, block_weight), "bucket")
+        lookup(placed, _unfinished_buckets(placed, max_block_weight), "bucket")
         .where(F.col("largest").isNotNull())
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
@@ -45,9 +47,14 @@ def tiles_across_components(
     )
 
 
-def _unfinished_buckets(placed: DataFrame, block_weight: int) -> DataFrame:
+def _unfinished_buckets(placed: DataFrame, max_block_weight: int) -> DataFrame:
     """The buckets with several components. Of those with the same members, only the least."""
     weight = F.col("weight")
+    main, stray = F.max(weight), F.sum(weight) - F.max(weight)
+    # Smaller blocks are copied more often, so a bucket gets only enough tiles to occupy all tasks.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ideal, greatest = F.sqrt(stray / tasks * F.sum(weight)), F.lit(max_block_weight)
+    block_weight = F.least(F.greatest(ideal, greatest * _FINEST_BLOCK), greatest)
     return (
         placed.groupBy("bucket", "component")
         .agg(F.sum(weight).alias("weight"), F.bit_xor(F.xxhash64("node")).alias("membership"))
@@ -55,8 +62,8 @@ def _unfinished_buckets(placed: DataFrame, block_weight: int) -> DataFrame:
         .agg(
             F.bit_xor("membership").alias("membership"),
             F.max_by("component", F.struct(weight, "component")).alias("largest"),
-            F.ceil(F.max(weight) / block_weight).alias("main_blocks"),
-            F.ceil((F.sum(weight) - F.max(weight)) / block_weight).alias("stray_blocks"),
+            F.ceil(main / block_weight).alias("main_blocks"),
+            F.ceil(stray / block_weight).alias("stray_blocks"),
         )
         .where(F.col("stray_blocks") > 0)
         .groupBy("membership", "largest", "main_blocks", "stray_blocks")
