@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from quorumscope.session import build_session
+from quorumscope.sources.schemas import ANNEX_PROVIDER_DAYS, ANNEX_PROVIDERS
 from tests.awkward import awkward_tables
 from tests.support import write_table
 
@@ -50,6 +51,6 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
-    for source in awkward_tables(seed=7):
+    for source in (*awkward_tables(seed=7), ANNEX_PROVIDER_DAYS, ANNEX_PROVIDERS):
         write_table(folder, source, [])
     return str(folder)
