@@ -6,17 +6,20 @@ when an executor is lost. All but the last return the columns that they were giv
 names, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quorumscope.llm.exact_duplicates import drop_exact_duplicates
 from quorumscope.llm.mixing import mix_sources
 from quorumscope.llm.near_duplicates import near_duplicates
-from quorumscope.llm.packing import pack_documents
+from quorumscope.llm.packing import pack_documents, padded_sequences
 from quorumscope.llm.quality import judge_quality
 from quorumscope.llm.queries import read_table, repeating_weights, tokenizer_file, with_checksums
 from quorumscope.llm.text import keep_documents, text_hash
 from quorumscope.scratch import early_shuffle_cleanup, materialize
+from quorumscope.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +49,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, a null text as an empty one, and tell where each of its pieces lies.
+    """Pack every row, a null text as an empty one, and return the ids and place of each piece.
 
     The order is a fixed shuffle, so that sources alternate and a document's repeats lie apart.
     """
@@ -72,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and write the padded sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    padded_sequences(run(build_session(), args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
