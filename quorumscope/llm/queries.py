@@ -38,8 +38,9 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids in place of the ids."""
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    """Packed pieces with the CRC-32 of their ids in that column's place, and the ids last."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*(checksum if name == "ids" else name for name in pieces.columns), "ids")
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2,048 tokens."""
-    return with_checksums(pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file()))
+    pieces = pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file())
+    return with_checksums(pieces).drop("ids")
 
 
 def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

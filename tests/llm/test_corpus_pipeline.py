@@ -62,5 +62,6 @@ def test_later_stages_take_the_odd_rows_that_the_first_would_remove(spark, data_
     assert Counter(doc_id for (doc_id,) in rows_of(documents.select("doc_id"))) == Counter(ids)
 
 
-def test_an_empty_table_passes_through_all_stages(spark, data_dir):
-    assert rows_of(corpus_pipeline.run(spark, data_dir)) == []
+def test_an_empty_table_passes_through_all_stages(spark, data_dir, tmp_path):
+    corpus_pipeline.main([data_dir, str(tmp_path / "sequences")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "sequences"))) == []
