@@ -51,7 +51,9 @@ def test_reward_quantiles(spark, data_dir):
             assert lies_near_rank(quantile, values[month], fraction, 0.005)
 
 
-def test_heavy_owners(spark, data_dir):
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_heavy_owners(spark, data_dir, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("quorumscope.operators.joins.BROADCAST_ROWS", broadcast_rows)
     sql = """
         SELECT ym, owner_id, 100 * won / sum(won) OVER month, sum(won) OVER month
         FROM (
