@@ -49,7 +49,10 @@ def annex_common_control(spark: SparkSession, data_dir: str) -> DataFrame:
     clusters = control_clusters(annex.unionByName(tables.providers(*ACCOUNT_COLUMNS)))
     moves = common_control.owner_moves(tables.read(ANNEX_PROVIDER_DAYS, "qa_power_gib"), annex)
     annex_clusters = clusters.join(annex.select(OWNER).distinct(), OWNER)
-    return common_control.hidden_operators(moves, annex_clusters)
+    # Its owners make many moves of their own, and may follow each other some days apart.
+    return common_control.hidden_operators(
+        moves, annex_clusters, min_similarity=0.25, max_delay_days=5
+    )
 
 
 def nakamoto_hidden_operators(spark: SparkSession, data_dir: str) -> DataFrame:
