@@ -28,9 +28,10 @@ from quorumscope.llm.batches import (
 )
 from quorumscope.llm.hashing import run_starts, word_hashes
 
-CHUNK_BYTES = 1 << 23
+# Larger chunks send fewer n-grams, but their arrays outgrow the processor's cache.
+CHUNK_BYTES = 2_800_000
 # A shard is sent at most about this many n-grams, which bounds its memory.
-SHARD_NGRAMS = 1 << 20
+SHARD_NGRAMS = 500_000
 
 # Stand-ins for the hashes of what comes before a text and of the token that ends it.
 _START, _END = np.uint64(1), np.uint64(2)
@@ -110,9 +111,10 @@ class Chunk:
 
 
 def token_chunks(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Rows of ``tuning``, ``doc_id``, ``training`` and binary ``text`` as numbered chunks, to store.
+    """Rows of ``tuning``, ``doc_id``, ``training`` and binary ``text`` as numbered chunks.
 
-    Tuning documents get chunks of their own, so that they can be read without the others.
+    Tuning documents get chunks of their own, so that they can be read without the others. Store
+    the result, which fixes the chunks and their numbers.
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +131,7 @@ def token_chunks(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 
 
 def count_ngrams(chunks: DataFrame, n: int, n_shards: int) -> DataFrame:
-    """The answers for ``Chunk.counts``. Their ``n_distinct`` add up to the distinct training n-grams."""
+    """Answers for ``Chunk.counts``. Their ``n_distinct`` sum to the distinct training n-grams."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
