@@ -169,8 +169,7 @@ def _pack_stretch(
 ) -> pa.RecordBatch:
     end = np.array([packing.end_id], np.uint32)
     parts, sentence_ends, doc_bounds = [], [], [0]
-    for text in texts:
-        ids = encoder.encode(text)
+    for ids in encoder.encode_all(texts):
         parts += [ids, end]
         sentence_ends.append(doc_bounds[-1] + encoder.sentence_ends(ids))
         doc_bounds.append(doc_bounds[-1] + len(ids) + 1)

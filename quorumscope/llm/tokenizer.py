@@ -1,15 +1,27 @@
 """Token ids under a ``tokenizers`` file, and the places between them where a sentence ends."""
 
 import json
+import re
+from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from quorumscope.llm.batches import binary_slices, joined_bytes
+
 # How the byte-level pre-tokenizer splits a text before any merge.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# It always splits before a space that something other than white space follows. These are the first
+# bytes of UTF-8 characters that cannot be white space.
+_WORD_BYTES = bytes(byte for byte in range(0x21, 0x100) if byte not in b"\xc2\xe1\xe2\xe3")
+_IS_WORD_BYTE = np.isin(np.arange(0x100), list(_WORD_BYTES))
+_FIRST_SPLIT = re.compile(b" [%s]|\\Z" % re.escape(_WORD_BYTES))
 
 _STOPS = (".", "!", "?", "…")
 _STOPS_WITHOUT_SPACE = ("\n", "。", "！", "？")
@@ -21,11 +33,13 @@ def read_vocabulary(tokenizer_file: str) -> dict:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(definition)
     texts = [tokenizer.decode([token]) for token in range(tokenizer.get_vocab_size())]
+    spellings = map(tokenizer.id_to_token, range(len(texts)))
     added = tokenizer.get_added_tokens_decoder().values()
     return {
         "definition": definition,
         "ranks": _byte_ranks(json.loads(definition)),
         "added_tokens": [token.content for token in added],
+        "n_bytes": np.array([len(spelling or "") for spelling in spellings]),
         "is_stop": np.array([text.rstrip(_CLOSING_MARKS).endswith(_STOPS) for text in texts]),
         "is_break": np.array([text.endswith(_STOPS_WITHOUT_SPACE) for text in texts]),
         "is_spaced": np.array([text[:1].isspace() for text in texts]),
@@ -51,7 +65,7 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        if self._fast and not any(token in text for token in self._vocabulary["added_tokens"]):
+        if self._is_plain(text):
             try:
                 return self._fast.encode_to_numpy(text, disallowed_special=())
             except ValueError:
@@ -59,12 +73,40 @@ class Encoder:
                 pass
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text. A word that occurs in them many times is merged only once."""
+        is_plain = [self._is_plain(text) for text in texts]
+        by_words = self._encode_by_words([text.encode() for text in compress(texts, is_plain)])
+        return [next(by_words) if plain else self.encode(t) for t, plain in zip(texts, is_plain)]
+
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
         """How many ids lie before each inner boundary: a line end, or a stop and a space."""
         kinds, before, after = self._vocabulary, ids[:-1], ids[1:]
         is_end = kinds["is_break"][before] | (kinds["is_stop"][before] & kinds["is_spaced"][after])
         return np.flatnonzero(is_end) + 1
 
+    def _is_plain(self, text: str) -> bool:
+        added_tokens = self._vocabulary["added_tokens"]
+        return bool(self._fast) and not any(token in text for token in added_tokens)
+
+    def _encode_by_words(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
+        """A word that begins with such a split has the same ids whatever words are around it."""
+        heads = [text[: _FIRST_SPLIT.search(text).start()] for text in texts]
+        tails = [text[len(head) :] for text, head in zip(texts, heads)]
+        # The last word only keeps the arrays from being empty.
+        data = np.frombuffer(b"".join([*tails, b" ."]), np.uint8)
+        starts = np.flatnonzero((data[:-1] == ord(" ")) & _IS_WORD_BYTE[data[1:]])
+        words = binary_slices(data, np.append(starts, len(data))).dictionary_encode()
+
+        ids = self.encode(joined_bytes(pa.chunked_array([words.dictionary])).tobytes().decode())
+        token_ends = np.cumsum(self._vocabulary["n_bytes"][ids])
+        word_ends = token_ends.searchsorted(np.cumsum(pc.binary_length(words.dictionary)), "right")
+        word_ids = pa.LargeListArray.from_arrays(np.append(0, word_ends), ids).take(words.indices)
+
+        first_words = starts.searchsorted(np.cumsum([len(tail) for tail in tails]))
+        tail_ids = np.split(word_ids.values.to_numpy(), word_ids.offsets.to_numpy()[first_words])
+        return (np.append(self.encode(head.decode()), tail) for head, tail in zip(heads, tail_ids))
+
     @cached_property
     def _general(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._vocabulary["definition"])

@@ -15,6 +15,8 @@ from quorumscope.llm.tokenizer import Encoder, read_vocabulary
 from tests.llm.support import ODD_ROWS, corpus, prose, sample_rows, with_clashing_columns
 from tests.support import rows_of
 
+TRICKY_PARTS = [*" \n\x1c\x85\xa0\u1680\u2003\u3000", "  ", "'ll", " a", " é", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def ids_of():
@@ -42,17 +44,17 @@ def in_sequences(pieces, window: int) -> list[list]:
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.text() | st.sampled_from(["  ", "\n\n", "'ll", " a", "<|endoftext|>", "\x85"])))
-def test_the_fast_encoder_gives_the_ids_of_the_tokenizer(encoder, ids_of, parts):
-    assert encoder.encode("".join(parts)).tolist() == ids_of("".join(parts))
+@given(st.lists(st.lists(st.text() | st.sampled_from(TRICKY_PARTS)).map("".join), max_size=4))
+def test_the_fast_encoder_gives_the_ids_of_the_tokenizer(encoder, ids_of, texts):
+    assert [ids.tolist() for ids in encoder.encode_all(texts)] == list(map(ids_of, texts))
 
 
 def test_what_the_fast_encoder_cannot_take_goes_to_the_tokenizer(encoder, ids_of):
     blank = " " * 1_100_000 + "end"
-    assert encoder.encode(blank).tolist() == ids_of(blank)
+    assert encoder.encode_all([blank])[0].tolist() == ids_of(blank)
     other = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     expected = Tokenizer.from_file(other).encode("Other WORDS.", add_special_tokens=False).ids
-    assert Encoder(read_vocabulary(other)).encode("Other WORDS.").tolist() == expected
+    assert Encoder(read_vocabulary(other)).encode_all(["Other WORDS."])[0].tolist() == expected
 
 
 @pytest.mark.parametrize("seed", range(20))
