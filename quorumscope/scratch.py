@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -91,16 +91,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """``materialize``, and the values of some aggregates, taken during the same write."""
-    observation = Observation()
+    """``materialize``, and the values of some aggregates over the stored rows.
+
+    An ``Observation`` would save the second, small job. But in Spark 4.1 it leaves the session
+    unserializable, so that fitted Spark ML models can no longer be applied in it.
+    """
+    stored = materialize(rows)
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return materialize(rows.observe(observation, *named)), observation.get
+    return stored, stored.agg(*named).collect()[0].asDict()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, and the number of rows written."""
-    stored, measured = materialize_measured(rows, rows_written=F.count("*"))
-    return stored, measured["rows_written"]
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 @cache
