@@ -99,7 +99,8 @@ class Chunk:
         """
         answers = answers.sort_by("shard")
         for n, ngrams in zip(range(1, pc.max(answers["n"]).as_py() + 1), self.ngrams()):
-            totals = varint.decode(joined_bytes(answers.filter(pc.equal(answers["n"], n))["totals"]))
+            own_answers = answers.filter(pc.equal(answers["n"], n))
+            totals = varint.decode(joined_bytes(own_answers["totals"]))
             numbers = np.unique(ngrams, return_inverse=True)[1]
             yield totals[numbers] - (self._own_counts(numbers) if without_own else 0)
 
