@@ -46,20 +46,23 @@ class Linker:
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Enough links to connect whatever is similar between two blocks of a bucket, or in one.
 
-        Sets that are already connected are not compared, nor those that met in an earlier band.
+        Sets that are already connected are not compared, nor those that met in an earlier band, nor
+        those with too many shingles that no other set of the tile has.
         """
         registers, sets, sizes = _decode(**tile.select(["registers", "shingles"]).to_pydict())
         nodes, blocks = tile["node"].to_pylist(), tile["block"].to_numpy()
         components = tile["component"].to_numpy().copy()
         keys = np.array([self.band_keys(row) for row in registers])
-        earlier_keys = keys[:, keys[0] < tile["bucket"][0].as_py()].T.copy()
+        earlier_keys = keys[:, keys[0] < tile["bucket"][0].as_py()]
         is_waiting = blocks == tile["second_block"][0].as_py()
+        shareable = _shareable(sets, sizes)
 
         links = []
         for this in np.flatnonzero(blocks == tile["first_block"][0].as_py()):
             is_waiting[this] = False
-            have_met = (earlier_keys == earlier_keys[:, [this]]).any(axis=0)
-            others = np.flatnonzero(is_waiting & ~have_met & (components != components[this]))
+            could_link = self._suffices(np.minimum(shareable, shareable[this]), sizes + sizes[this])
+            others = np.flatnonzero(is_waiting & could_link & (components != components[this]))
+            others = others[(earlier_keys[others] != earlier_keys[this]).all(axis=1)]
             for other in self._likely(this, others, registers, sizes):
                 is_apart = components[other] != components[this]
                 if is_apart and self._is_similar(sets[this], sets[other]):
@@ -80,10 +83,19 @@ class Linker:
 
     def _is_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
         shared = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
-        union = len(one) + len(other) - shared
+        return self._suffices(shared, len(one) + len(other))
+
+    def _suffices(self, shared: np.ndarray | int, summed_sizes: np.ndarray | int) -> np.ndarray:
+        union = summed_sizes - shared
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
 
+def _shareable(sets: Sequence[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """How many of each set's shingles occur in another set too."""
+    _, which, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    return np.add.reduceat(holders[which] > 1, np.cumsum(sizes) - sizes, dtype=np.int64)
+
+
 def _decode(
     registers: Sequence[bytes], shingles: Sequence[bytes]
 ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:

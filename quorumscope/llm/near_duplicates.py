@@ -24,8 +24,8 @@ from quorumscope.operators.joins import broadcast_if_small, lookup
 from quorumscope.operators.tiles import TILE, tiles_across_components
 from quorumscope.scratch import early_shuffle_cleanup, materialize, materialize_counted
 
-# A block holds about this many shingles, and a tile is two blocks.
-BLOCK_SHINGLES = 1 << 18
+# A block holds at most about this many shingles, and a tile is two blocks.
+BLOCK_SHINGLES = 1 << 20
 # The members that are compared with one central set are spread over up to this many tasks.
 _SALTS = 1024
 _PORTION_BYTES = 1 << 22
@@ -171,7 +171,8 @@ def _links_across_components(
     linker: Linker,
     block_shingles: int,
 ) -> DataFrame:
-    weighted = members.withColumn("weight", F.col("n_shingles") + hyperminhash.BUCKETS)
+    weight = F.col("n_shingles") + hyperminhash.BUCKETS
+    weighted = _merge_overlapping_buckets(members).withColumn("weight", weight)
     return (
         tiles_across_components(weighted, components, block_shingles)
         .join(suspects, "node")
@@ -180,6 +181,27 @@ def _links_across_components(
     )
 
 
+def _merge_overlapping_buckets(members: DataFrame) -> DataFrame:
+    """Make the buckets around one central set a single one, where that leaves fewer comparisons.
+
+    A crowd of copies fills a bucket in every band. The merged bucket counts as earlier than all
+    bands, so none of its pairs is skipped for having met before.
+    """
+    pairs = F.pow("count", 2)
+    in_buckets = members.groupBy("central", "bucket").count().select("central", pairs)
+    in_union = members.groupBy("central").agg(-F.pow(F.count_distinct("node"), 2))
+    merged = (
+        in_buckets.union(in_union)
+        .toDF("central", "saved")
+        .groupBy("central")
+        .agg(F.sum("saved").alias("saved"))
+        .where(F.col("saved") > 0)
+        .select("central", (-1 - F.col("central")).alias("merged"))
+    )
+    bucket = F.coalesce("merged", "bucket").alias("bucket")
+    return lookup(members, merged, "central").select(bucket, "node", "n_shingles").distinct()
+
+
 def _smallest_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """The component's ``smallest_id`` for each ``digest`` that has copies or links."""
     grouped = materialize(
