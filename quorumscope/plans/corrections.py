@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from quorumscope.operators.joins import join_calendar, lookup
 from quorumscope.plans.attribution import provider_weeks, unfold_weeks
+from quorumscope.scratch import materialize
 from quorumscope.sources.schemas import PROVIDER, REWARD
 
 KEY = ["date", PROVIDER]
+_REWARD = {REWARD: REWARD}
 
 
 def has_key() -> Column:
@@ -51,11 +53,22 @@ def corrected_totals(provider_days: DataFrame, winners: DataFrame) -> DataFrame:
 
     The facts are summed and folded into weeks first, so no key is heavy when they meet the updates.
     """
-    rewards = {REWARD: REWARD}
+    return _corrected(provider_weeks(provider_days, _REWARD), winners)
+
+
+def totals_before_and_after(
+    provider_days: DataFrame, winners: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The reported and the ``corrected_totals``, from one pass over the facts that runs at once."""
+    weeks = materialize(provider_weeks(provider_days, _REWARD))
+    return unfold_weeks(weeks, [PROVIDER], _REWARD), _corrected(weeks, winners)
+
+
+def _corrected(weeks: DataFrame, winners: DataFrame) -> DataFrame:
     updated = provider_weeks(winners, {}).withColumnRenamed("reported", "updated")
     still_valid = F.col("reported").bitwiseAND(F.bitwise_not(F.zeroifnull("updated")))
-    weeks = provider_weeks(provider_days, rewards).join(updated, ["week", PROVIDER], "left")
-    untouched = unfold_weeks(weeks.withColumn("reported", still_valid), [PROVIDER], rewards)
+    weeks = weeks.join(updated, ["week", PROVIDER], "left")
+    untouched = unfold_weeks(weeks.withColumn("reported", still_valid), [PROVIDER], _REWARD)
     return untouched.unionByName(_restated(winners).drop("update_id"))
 
 

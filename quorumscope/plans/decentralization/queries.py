@@ -35,7 +35,7 @@ def restated_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = corrections.winning_updates(tables.reward_updates())
     before, after = (
         headline.reward_concentration(attribution.owner_days(provider_days, providers))
-        for provider_days in (reported, corrections.corrected_totals(reported, winners))
+        for provider_days in corrections.totals_before_and_after(reported, winners)
     )
     return headline.compare_concentration(before, after)
 
