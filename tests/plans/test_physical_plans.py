@@ -14,7 +14,7 @@ def final_plan(spark, sample_dir, capsys, monkeypatch):
     def record(rows: DataFrame) -> DataFrame:
         rows.collect()
         rows.explain()
-        plans.append(capsys.readouterr().out.rsplit("== Initial Plan ==", maxsplit=1)[0])
+        plans.append(capsys.readouterr().out.partition("\n+- == Initial Plan ==")[0])
         return rows
 
     def run(name: str) -> str:
