@@ -149,7 +149,9 @@ def mix_sources(
 
     wanted = np.array([round(target) for target in targets], np.int64)
     schedule = Schedule(np.array(source_sizes, np.int64), wanted, block_words, shard_blocks, seed)
-    return Mix(documents, layout, _spans(layout, schedule.slots(spark), block_words))
+    # Unless they are stored, Spark takes the slots to be as few as the batches and broadcasts them.
+    slots = materialize(schedule.slots(spark))
+    return Mix(documents, layout, _spans(layout, slots, block_words))
 
 
 def _source_sizes(sizes: DataFrame) -> tuple[list[str | None], list[int]]:
