@@ -1,7 +1,7 @@
 """A random forest that is fitted by Spark ML and then applied as a plain SQL expression."""
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quorumscope.scratch import intermediate_folder, materialize_counted
+from quorumscope.scratch import intermediate_folder, materialize
 
 MAX_EXAMPLES = 20_000
 
@@ -28,7 +28,7 @@ class Forest:
 
 def fit_forest(
     examples: DataFrame,
-    features: Sequence[str],
+    features: Mapping[str, Column],
     n_trees: int = 32,
     max_depth: int = 9,
     max_examples: int = MAX_EXAMPLES,
@@ -36,20 +36,23 @@ def fit_forest(
 ) -> Forest:
     """Fit the boolean ``label`` from non-null numeric ``features``, ignoring unlabelled rows.
 
-    The fit uses the ``max_examples`` rows with the least hash, a uniform sample that is the same on
-    every run. Without any example, the forest gives every row probability 1.
+    The fit uses the ``max_examples`` distinct rows with the least hash, a uniform sample that is
+    the same on every run. Without any example, the forest gives every row probability 1.
     """
-    spark = examples.sparkSession
-    sample, n_examples = materialize_counted(
-        examples.where(F.col("label").isNotNull())
-        .orderBy(F.xxhash64(F.lit(seed), *examples.columns))
-        .limit(max_examples)
-        .select(*features, F.col("label").cast("double"))
-    )
-    if not n_examples:
+    spark, labelled = examples.sparkSession, examples.where(F.col("label").isNotNull())
+    draw = F.xxhash64(F.lit(seed), *examples.columns) / 2.0**64 + 0.5
+    (n_labelled,) = labelled.agg(F.approx_count_distinct(draw)).first()
+    if not n_labelled:
         return Forest(("1.0D",))
 
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(sample)
+    # Without a first cut, every task would send its own least rows to the one that takes the limit.
+    likely = labelled.where(draw <= (2 * max_examples + 100) / n_labelled).distinct()
+    sample = materialize(likely.orderBy(draw).limit(max_examples))
+    sample = sample.withColumns({**features, "label": F.col("label").cast("double")})
+    sample = materialize(sample.select(*features, "label"))
+
+    names = list(features)
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(sample)
     model = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed).fit(vectors)
     # The saved model is a table of nodes, at most 2 ** (max_depth + 1) for each tree.
     folder = intermediate_folder(spark)
@@ -62,7 +65,7 @@ def fit_forest(
         if node.leftChild < 0:
             return f"{sum(node.impurityStats[1:]) / (sum(node.impurityStats) or 1)!r}D"
         (limit,) = node.split.leftCategoriesOrThreshold
-        test = f"`{features[node.split.featureIndex]}` <= {limit!r}D"
+        test = f"`{names[node.split.featureIndex]}` <= {limit!r}D"
         return f"IF({test}, {as_sql(tree, node.leftChild)}, {as_sql(tree, node.rightChild)})"
 
     return Forest(tuple(as_sql(tree, 0) for tree in range(n_trees)))

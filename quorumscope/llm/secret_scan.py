@@ -65,12 +65,11 @@ def train_secret_model(
     """Learn from rows of ``find_candidates`` to which a boolean ``is_secret`` has been added.
 
     At most ``max_examples`` of them are used; see ``fit_forest``. Findings with a null label are
-    ignored, and a model without any findings removes no candidate.
+    ignored, repeats count once, and a model without any findings removes no candidate.
     """
     parts = (_or_empty(name) for name in ("value", "before", "after", "path"))
     examples = findings.select(*parts, F.col("is_secret").cast("boolean").alias("label"))
-    features = candidate_features(dictionary)
-    forest = fit_forest(examples.withColumns(features), list(features), max_examples=max_examples)
+    forest = fit_forest(examples, candidate_features(dictionary), max_examples=max_examples)
     return SecretModel(forest, tuple(dictionary))
 
 
