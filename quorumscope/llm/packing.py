@@ -17,8 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorumscope.llm.batches import ROW_OVERHEAD, binary_slices, portions, rows_in, spark_schema
@@ -31,6 +30,8 @@ RUN_BYTES = 1 << 23
 MAX_RUNS = 100_000
 # A task optimizes at most about this much text at once, which bounds its memory.
 _STRETCH_CHARS = 10 << 20
+# The columns that put the rows in order.
+_POSITION = ("place", "doc_id", "text_hash")
 
 _PIECES = pa.schema(
     {
@@ -64,7 +65,7 @@ def pack_documents(
     documents: DataFrame,
     tokenizer_file: str,
     packing: Packing = Packing(),
-    order: str = "doc_id",
+    order: Column | str = "doc_id",
     run_bytes: int = RUN_BYTES,
 ) -> DataFrame:
     """One row for each piece of a document that lies in one sequence.
@@ -74,13 +75,17 @@ def pack_documents(
     It lies at ``offset`` in a sequence that needs ``padding``: up to the window, or none if its
     length is a power of two.
 
-    ``sequence_id`` rises, with gaps, along the integer column ``order``. Nulls come first, and ties
-    go by ``doc_id`` and a hash of the text. Repeated rows are each packed. Reruns agree.
+    ``sequence_id`` rises, with gaps, along ``order``. Nulls come first, and ties go by ``doc_id``
+    and a hash of the text, so a large tie is divided among tasks too. Repeated rows are each
+    packed, one after the other. Reruns agree.
     """
-    place = F.coalesce(F.col(order).cast("long"), F.lit(-(2**63)))
     texts = documents.select(
-        place.alias("place"), F.col("doc_id").cast("long"), whole_text().alias("text")
-    )
+        order,
+        F.col("doc_id").cast("long"),
+        text_hash(),
+        F.octet_length(whole_text()).cast("long") + ROW_OVERHEAD,
+        whole_text(),
+    ).toDF(*_POSITION, "size", "text")
     vocabulary = texts.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
 
     def pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +99,7 @@ def pack_documents(
 
     return (
         _one_partition_per_run(texts, run_bytes)
-        .sortWithinPartitions("place", "doc_id", text_hash())
+        .sortWithinPartitions(*_POSITION)
         .select("run", "doc_id", "text")
         .mapInArrow(pack_runs, spark_schema(_PIECES))
     )
@@ -142,22 +147,31 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], window: int)
 
 def _one_partition_per_run(texts: DataFrame, run_bytes: int) -> DataFrame:
     """Number the ``run`` by exact running sizes. Sampled ranges would differ from call to call."""
-    size = F.octet_length("text").cast("long") + ROW_OVERHEAD
-    sizes = texts.select("place", size.alias("size"))
+    position = F.struct(*_POSITION)
     run_size = F.greatest(F.lit(run_bytes), F.ceil(F.col("group_total") / MAX_RUNS))
     firsts = (
-        rank_all(sizes, [], [F.col("place")], "size")
+        rank_all(texts.drop("text"), [], list(map(F.col, _POSITION)), "size")
         .groupBy(F.floor((F.col("running_total") - F.col("size")) / run_size))
-        .agg(F.min("place").alias("place"))
-        .collect()
+        .agg(F.min(position).alias("first"))
+        .agg(F.sort_array(F.collect_list("first")).alias("firsts"))
     )
-    later_firsts = sorted({float(row.place) for row in firsts})[1:]
-    if not later_firsts:
+    ((n_runs, as_json),) = firsts.select(F.size("firsts"), F.to_json("firsts")).collect()
+    if n_runs <= 1:
         return texts.withColumn("run", F.lit(0)).repartition(1)
-    splits = [-math.inf, *later_firsts, math.inf]
-    runs = Bucketizer(splits=splits, inputCol="place", outputCol="run")
-    numbered = runs.transform(texts).withColumn("run", F.col("run").cast("int"))
-    return numbered.repartitionById(len(later_firsts) + 1, "run")
+    # Spark parses this once into a constant. A joined array would be copied into every row.
+    boundaries = F.from_json(F.lit(as_json), firsts.schema["firsts"].dataType)
+    numbered = texts.withColumn("run", _last_at_most(position, boundaries, n_runs))
+    return numbered.repartitionById(n_runs, "run")
+
+
+def _last_at_most(value: Column, ascending: Column, length: int) -> Column:
+    """Binary search for the index of the last element of an array that is at most ``value``."""
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, at + step) <= value, at + step).otherwise(at)
+
+    steps = [1 << bit for bit in reversed(range(length.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _pack_stretch(

@@ -1,6 +1,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -96,6 +97,28 @@ def test_the_sequences_are_the_documents_in_order_whatever_the_partitioning(spar
     assert found == [(n, len(ids), *token) for n, ids in tokenized for token in enumerate(ids)]
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_many_texts_under_one_id_are_divided_among_runs(spark, shared_id):
+    rows = [(shared_id if n % 2 else 2**62 + n, prose(n, 50)) for n in range(200)]
+    pieces = pack_documents(corpus(spark, rows), tokenizer_file(), run_bytes=5_000)
+    firsts = pieces.where("start = 0").collect()
+    assert Counter(piece.doc_id for piece in firsts) == Counter(doc_id for doc_id, _ in rows)
+    assert max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) <= 13
+
+
+def test_the_boundaries_of_the_runs_are_a_constant_of_the_plan(spark, capsys):
+    pack_documents(corpus(spark, enumerate("abc")), tokenizer_file(), run_bytes=1).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert not any(node in plan.lower() for node in ("json", "subquery", "join"))
+
+
+def test_any_sortable_column_can_give_the_order(spark):
+    rows = [(1, "a", "en", "web"), (2, "b", "en", "books"), (3, "c", "en", None)]
+    pieces = pack_documents(corpus(spark, rows), tokenizer_file(), order="source", run_bytes=1)
+    assert [piece.doc_id for (piece,) in in_sequences(pieces, 2048)] == [3, 2, 1]
+
+
 def test_cuts_prefer_documents_to_sentences_and_sequences_are_padded(spark, ids_of):
     texts = ["a b c d.", "e. f g h i j k.", "l m n o p q. r s t u v w."]
     packing = Packing(window=10, sentence_penalty=2, mid_sentence_penalty=50)
