@@ -53,10 +53,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     The order is a fixed shuffle, so that sources alternate and a document's repeats lie apart.
     """
-    repeat = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("doc_id"))
-    texts = docs.select("doc_id", "text", text_hash().alias("text_hash"))
-    shuffled = texts.withColumn("place", F.xxhash64("doc_id", "text_hash", repeat))
-    return with_checksums(pack_documents(shuffled, tokenizer_file(), order="place"))
+    repeats = Window.partitionBy("doc_id", text_hash()).orderBy("doc_id")
+    # With the hash taken inside the window, sizing the runs shuffles hashes instead of texts.
+    place = F.xxhash64("doc_id", F.first(text_hash()).over(repeats), F.row_number().over(repeats))
+    return with_checksums(pack_documents(docs, tokenizer_file(), order=place))
 
 
 STAGES = [

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -62,6 +63,13 @@ def test_later_stages_take_the_odd_rows_that_the_first_would_remove(spark, data_
     assert Counter(doc_id for (doc_id,) in rows_of(documents.select("doc_id"))) == Counter(ids)
 
 
+def test_packing_sets_the_repeats_of_a_document_apart(spark, data_dir):
+    pieces = corpus_pipeline.pack_sequences(spark, corpus(spark, CLEAN * 3), data_dir)
+    firsts = sorted(rows_of(pieces.where("start = 0").select("sequence_id", "offset", "doc_id")))
+    assert len(firsts) == 3 * len(CLEAN)
+    assert sum(one[-1] == other[-1] for one, other in pairwise(firsts)) < 10
+
+
 def test_an_empty_table_passes_through_all_stages(spark, data_dir, tmp_path):
     corpus_pipeline.main([data_dir, str(tmp_path / "sequences")])
     assert rows_of(spark.read.parquet(str(tmp_path / "sequences"))) == []
