@@ -70,6 +70,7 @@ def score_documents(
     order: int = 3,
     tuning_share: float = 0.1,
     chunk_bytes: int = ngram_counts.CHUNK_BYTES,
+    pool_size: int = ngram_counts.POOL_SIZE,
 ) -> DataFrame:
     """Learn from all rows where ``training`` is true, and score every row, repeated ones too.
 
@@ -79,7 +80,8 @@ def score_documents(
     training rows every score is 0.
 
     ``tuning_share`` of the training documents, chosen by a hash of ``doc_id``, serve as held-out
-    data for the weights. Partitioning affects the result by rounding errors at most.
+    data for the weights. Partitioning, ``chunk_bytes`` and ``pool_size`` affect the result by
+    rounding errors at most.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -95,6 +97,7 @@ def score_documents(
     with early_shuffle_cleanup(spark):
         chunks, corpus = materialize_measured(
             ngram_counts.token_chunks(texts, chunk_bytes),
+            chunks=F.count("*"),
             all_tokens=_total("n_tokens"),
             tokens=_total("train_tokens"),
             documents=_total("train_documents"),
@@ -104,7 +107,8 @@ def score_documents(
         answers = []
         for n in range(1, order + 1):
             counted, seen = materialize_measured(
-                ngram_counts.count_ngrams(chunks, n, n_shards), ngrams=_total("n_distinct")
+                ngram_counts.count_ngrams(chunks, n, corpus["chunks"], n_shards, pool_size),
+                ngrams=_total("n_distinct"),
             )
             answers.append(counted)
             if n == 1:

@@ -4,9 +4,14 @@ The counts grow with the corpus, so they are neither pruned nor broadcast. Docum
 chunks of bounded size. A chunk sends each of its distinct n-grams once, with its own count, to the
 shard that owns the n-gram's 64-bit hash. The shard adds up and answers in the same order, so the
 answers need no keys. Even a word that makes up a third of the corpus is one entry per chunk.
+
+Chunks grow in number too, so they are dealt into pools of bounded size. A pool merges its members'
+questions, asks them as if it were one chunk, and hands the answers back. Pools are pooled in turn
+until one is left. However common a word is, a shard thus hears of it only from one pool's members.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -32,9 +37,12 @@ from quorumscope.llm.hashing import run_starts, word_hashes
 CHUNK_BYTES = 2_800_000
 # A shard is sent at most about this many n-grams, which bounds its memory.
 SHARD_NGRAMS = 500_000
+# A pool has about this many members. One pool covers some 45 GB of text, and a pool of pools 1 PB.
+POOL_SIZE = 1 << 15
 
 # Stand-ins for the hashes of what comes before a text and of the token that ends it.
 _START, _END = np.uint64(1), np.uint64(2)
+_HASH_BYTES = 8
 
 _CHUNKS = pa.schema(
     {
@@ -131,20 +139,50 @@ def token_chunks(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     )
 
 
-def count_ngrams(chunks: DataFrame, n: int, n_shards: int) -> DataFrame:
-    """Answers for ``Chunk.counts``. Their ``n_distinct`` sum to the distinct training n-grams."""
+def count_ngrams(
+    chunks: DataFrame, n: int, n_chunks: int, n_shards: int, pool_size: int = POOL_SIZE
+) -> DataFrame:
+    """Answers for ``Chunk.counts``. Their ``n_distinct`` sum to the distinct training n-grams.
+
+    The ``n_shards`` are divided among the pools that the ``n_chunks`` fill.
+    """
+    if pool_size < 2:
+        raise ValueError("pool_size must be at least 2")
+    n_pools = max(1, math.ceil(n_chunks / pool_size))
+    pool_shards = math.ceil(n_shards / n_pools)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
-                yield _questions(batch.slice(at, 1), n, n_shards)
-
-    return (
-        chunks.mapInArrow(ask, _QUESTIONS)
-        .groupBy("shard")
-        .applyInArrow(_answer, _ANSWERS)
-        .withColumn("n", F.lit(n))
+                yield _chunk_questions(batch.slice(at, 1), n, pool_shards)
+
+    questions = chunks.mapInArrow(ask, _QUESTIONS)
+    return _answer_in_pools(questions, n_pools, pool_shards, pool_size).withColumn("n", F.lit(n))
+
+
+def _answer_in_pools(
+    questions: DataFrame, n_pools: int, n_shards: int, pool_size: int
+) -> DataFrame:
+    """One answer for each of the ``questions``, whose askers have cut them into ``n_shards``."""
+    if n_pools == 1:
+        return questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
+    fewer_pools = math.ceil(n_pools / pool_size)
+    split = math.ceil(n_pools / fewer_pools)
+
+    def ask_jointly(own: pa.Table) -> pa.Table:
+        ngrams, counts, _ = _merge(own)
+        asker = {"chunk": own["pool"][0], "tuning": False}
+        return pa.Table.from_batches([_questions(asker, ngrams, counts, n_shards * split)])
+
+    pool = F.pmod(F.xxhash64("chunk"), F.lit(n_pools))
+    pools = questions.withColumn("pool", pool).groupBy("pool", "shard")
+    joint_questions = pools.applyInArrow(ask_jointly, _QUESTIONS)
+    joint_answers = (
+        _answer_in_pools(joint_questions, fewer_pools, n_shards * split, pool_size)
+        .withColumn("wider_shard", F.floor(F.col("shard") / split))
+        .groupBy("chunk", "wider_shard")
     )
+    return pools.cogroup(joint_answers).applyInArrow(_hand_back, _ANSWERS)
 
 
 def _encode(doc_ids: Sequence[int], training: Sequence[bool], texts: Sequence[bytes]) -> tuple:
@@ -158,23 +196,28 @@ def _encode(doc_ids: Sequence[int], training: Sequence[bool], texts: Sequence[by
     return doc_ids, training, lengths, vocabulary, tokens, *totals
 
 
-def _questions(row: pa.RecordBatch, n: int, n_shards: int) -> pa.RecordBatch:
-    """A chunk's sorted distinct n-grams and their counts, in one row for each shard's range."""
+def _chunk_questions(row: pa.RecordBatch, n: int, n_shards: int) -> pa.RecordBatch:
     chunk = Chunk.read(row)
     occurrences = next(islice(chunk.ngrams(), n - 1, None))
     ngrams, counts = np.unique(occurrences, return_counts=True)
     only_scored = occurrences[np.repeat(~chunk.training, chunk.lengths)]
     only_scored, not_counted = np.unique(only_scored, return_counts=True)
     counts[ngrams.searchsorted(only_scored)] -= not_counted
+    asker = {name: row[name][0] for name in ("chunk", "tuning")}
+    return _questions(asker, ngrams, counts, n_shards)
+
 
+def _questions(
+    asker: Mapping[str, object], ngrams: np.ndarray, counts: np.ndarray, n_shards: int
+) -> pa.RecordBatch:
+    """Sorted distinct n-grams and their counts, in one row for each shard's range."""
     shards = ((ngrams >> 32) * n_shards >> 32).view(np.int64)
     firsts = run_starts(shards)
     bounds = np.append(firsts, len(ngrams))
     data, byte_bounds = varint.encode(counts)
     return pa.record_batch(
         {
-            "chunk": pa.repeat(row["chunk"][0], len(firsts)),
-            "tuning": pa.repeat(row["tuning"][0], len(firsts)),
+            **{name: pa.repeat(value, len(firsts)) for name, value in asker.items()},
             "shard": shards[firsts],
             "ngrams": binary_slices(ngrams, bounds),
             "counts": binary_slices(data, byte_bounds[bounds]),
@@ -182,18 +225,31 @@ def _questions(row: pa.RecordBatch, n: int, n_shards: int) -> pa.RecordBatch:
     )
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    ngrams = joined_bytes(questions["ngrams"]).view(np.uint64)
-    numbers = np.unique(ngrams, return_inverse=True)[1]
+def _merge(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct n-grams, their summed counts, and which of them each entry asks for."""
+    asked = joined_bytes(questions["ngrams"]).view(np.uint64)
+    ngrams, which = np.unique(asked, return_inverse=True)
     counts = varint.decode(joined_bytes(questions["counts"]))
-    totals = np.bincount(numbers, weights=counts).astype(np.int64)
+    return ngrams, np.bincount(which, weights=counts).astype(np.int64), which
+
+
+def _answer(questions: pa.Table) -> pa.Table:
+    _, totals, which = _merge(questions)
+    return _answers(questions, totals[which], np.count_nonzero(totals))
+
+
+def _hand_back(questions: pa.Table, joint_answers: pa.Table) -> pa.Table:
+    _, _, which = _merge(questions)
+    totals = varint.decode(joined_bytes(joint_answers.sort_by("shard")["totals"]))
+    return _answers(questions, totals[which], pc.sum(joint_answers["n_distinct"]).as_py())
+
 
-    asked = pc.binary_length(questions["ngrams"]).to_numpy() // ngrams.itemsize
-    data, byte_bounds = varint.encode(totals[numbers])
-    n_distinct = np.zeros(len(questions), np.int64)
-    n_distinct[0] = np.count_nonzero(totals)
+def _answers(questions: pa.Table, totals: np.ndarray, n_distinct: int) -> pa.Table:
+    """The entries' ``totals``, in the rows of ``questions``. The first carries ``n_distinct``."""
+    asked = pc.binary_length(questions["ngrams"]).to_numpy() // _HASH_BYTES
+    data, byte_bounds = varint.encode(totals)
     return (
         questions.select(["chunk", "tuning", "shard"])
         .append_column("totals", binary_slices(data, byte_bounds[np.append(0, np.cumsum(asked))]))
-        .append_column("n_distinct", pa.array(n_distinct))
+        .append_column("n_distinct", pa.array(np.pad([n_distinct], (0, len(questions) - 1))))
     )

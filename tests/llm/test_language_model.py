@@ -100,10 +100,13 @@ def test_expectation_maximisation_recovers_known_weights():
     assert weights[:5] == pytest.approx([0, 0.2, 0.55, 0.9, 0.9], abs=1e-4)
 
 
-def test_scores_match_a_brute_force_model_across_many_chunks(spark):
+@pytest.mark.parametrize("pool_size", [100, 8], ids=["one pool", "several pools"])
+def test_scores_match_a_brute_force_model_across_many_chunks(spark, pool_size):
     texts = [markov_text(seed) for seed in range(300)]
     documents = corpus(spark, enumerate(texts)).repartition(5)
-    scores = score_documents(documents, F.col("doc_id") < 250, tuning_share=1.0, chunk_bytes=3_000)
+    scores = score_documents(
+        documents, F.col("doc_id") < 250, tuning_share=1.0, chunk_bytes=3_000, pool_size=pool_size
+    )
     found = [score for _, score in sorted(rows_of(scores.select("doc_id", "score")))]
     assert found == pytest.approx(brute_force_scores(texts, 250), rel=5e-3)
 
