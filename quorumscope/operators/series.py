@@ -10,8 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quorumscope.operators.joins import join_calendar
-
 
 class LatestAndPeak(NamedTuple):
     """Aggregates that compare the end of a series with its high point."""
@@ -73,10 +71,3 @@ def number_runs(series: DataFrame, in_order: WindowSpec, continues: Column) -> D
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = series.withColumn("run", F.when(continues, 0).otherwise(1))
     return starts.withColumn("run", F.sum("run").over(so_far))
-
-
-def number_dates(rows: DataFrame, day: str = "date") -> DataFrame:
-    """Add ``day_no``, the position of each row's date among the dates that occur at all."""
-    calendar = rows.select(day).where(F.col(day).isNotNull()).distinct()
-    numbered = calendar.withColumn("day_no", F.row_number().over(Window.orderBy(day)))
-    return join_calendar(rows, numbered, day)

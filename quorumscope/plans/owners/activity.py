@@ -11,9 +11,10 @@ from quorumscope.functions.dates import month_label, month_of
 from quorumscope.functions.numbers import decline_percent, percent, ratio_if_positive
 from quorumscope.operators.joins import join_calendar
 from quorumscope.operators.projection import not_null
-from quorumscope.operators.series import latest_and_peak, number_dates, trailing_rows
+from quorumscope.operators.series import latest_and_peak, trailing_rows
 from quorumscope.parameters import TRAILING_DAYS
 from quorumscope.plans import attribution
+from quorumscope.scratch import materialize
 from quorumscope.sources.schemas import OWNER, PROVIDER, REWARD
 
 
@@ -68,27 +69,36 @@ def rewards_vs_power(provider_days: DataFrame, providers: DataFrame) -> DataFram
 def provider_coverage(provider_days: DataFrame) -> DataFrame:
     """Each provider's range of dates and its gaps. Dates on which nobody reported are no gaps.
 
-    Presence is packed into one bit per reporting date, 64 to a word, before anything is shuffled.
-    A gap is a run of zeros, either inside a word or between two of a provider's words.
+    Presence is packed into one bit per date, 64 to a word, before anything is shuffled, and the
+    facts are not read again. A gap is a run of reporting dates without a bit, either inside a word
+    or between two of a provider's words.
     """
-    words = (
-        number_dates(attribution.attributable(provider_days))
-        .groupBy(PROVIDER, F.shiftright("day_no", 6).alias("word"))
+    words = materialize(
+        attribution.attributable(provider_days)
+        .groupBy(PROVIDER, F.shiftright(F.unix_date("date"), 6).alias("word"))
         .agg(
             F.count("*").alias("row_count"),
-            F.bit_or(F.expr("shiftleft(1L, day_no % 64)")).alias("present"),
-            F.min("day_no").alias("first_no"),
-            F.max("day_no").alias("last_no"),
+            F.bit_or(F.expr("shiftleft(1L, unix_date(date) & 63)")).alias("present"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
         )
     )
+    # One digit for each reporting date of the word, in time order: 1 if the provider was present.
+    digits = F.transform("places", lambda place: F.getbit("present", place).cast("string"))
+    attendance, dates_before = F.col("attendance"), F.col("dates_before")
+    first_to_last = F.btrim(attendance, F.lit("0"))
+    numbered = (
+        join_calendar(words, _reporting_dates(words), "word")
+        .withColumn("attendance", F.array_join(digits, ""))
+        .withColumn("first_no", dates_before + F.instr(attendance, "1"))
+        .withColumn("last_no", F.col("first_no") + F.length(first_to_last) - 1)
+        .withColumn("gap_inside", F.length(F.array_max(F.split(first_to_last, "1+"))))
+    )
     in_time = Window.partitionBy(PROVIDER).orderBy("word")
-    gap_inside = F.length(F.array_max(F.split(F.btrim(F.bin("present"), F.lit("0")), "1+")))
     gap_before = F.col("first_no") - F.lag("last_no").over(in_time) - 1
     days_present = F.sum(F.bit_count("present"))
     return (
-        words.withColumn("gap", F.greatest(gap_inside, gap_before))
+        numbered.withColumn("gap", F.greatest("gap_inside", gap_before))
         .groupBy(PROVIDER)
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -101,6 +111,18 @@ def provider_coverage(provider_days: DataFrame) -> DataFrame:
     )
 
 
+def _reporting_dates(words: DataFrame) -> DataFrame:
+    """Per ``word``: the ``places`` of the dates with any report, and how many came before it."""
+    anyone = F.col("anyone")
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(anyone, place) == 1)
+    dates_through = F.sum(F.bit_count(anyone)).over(Window.orderBy("word"))
+    return (
+        words.groupBy("word")
+        .agg(F.bit_or("present").alias("anyone"))
+        .withColumns({"places": places, "dates_before": dates_through - F.bit_count(anyone)})
+    )
+
+
 def _with_daily_totals(owner_days: DataFrame, *measures: str) -> DataFrame:
     owner_days = not_null(owner_days, ["date"])
     totals = owner_days.groupBy("date").agg(*(F.sum(m).alias(f"total_{m}") for m in measures))

@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+import pytest
+
 from quorumscope.plans.owners import activity, audit, control, lifecycle, transfers
 from quorumscope.sources.schemas import OWNER_CHANGES, PROVIDER_DAYS, PROVIDERS
 from tests.support import assert_rows, day, frame
@@ -42,8 +44,9 @@ def test_accounts_connect_owners_without_being_counted(spark):
     assert_rows(clusters, [("B", "B", 3), ("C", "B", 3), ("D", "B", 3), ("E", "E", 1)])
 
 
-def test_gaps_count_only_dates_on_which_someone_reported(spark):
-    dates = [JAN_10 + timedelta(days=2 * number) for number in range(200)]
+@pytest.mark.parametrize("first", [JAN_10, day("1969-08-01")])
+def test_gaps_count_only_dates_on_which_someone_reported(spark, first):
+    dates = [first + timedelta(days=2 * number) for number in range(200)]
     present = {"steady": range(200), "short gaps": [3, 3, 9, 62, 63], "long gap": [60, 199]}
     rows = [(dates[n], provider) for provider, numbers in present.items() for n in numbers]
     expected = [

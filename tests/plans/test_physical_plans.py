@@ -70,6 +70,7 @@ def test_sheets_are_split_once_in_the_jvm_and_extended_by_an_equi_join(final_pla
 @pytest.mark.parametrize(
     ("name", "column", "scans"),
     [
+        ("provider_coverage", "[date#", 1),
         ("pledge_runoff", "initial_pledge_fil#", 1),
         ("attack_cost_from_sector_pledges", "initial_pledge_fil#", 2),
         ("consensus_security_with_sheet", "cost_text#", 2),
