@@ -8,6 +8,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quorumscope.llm.byte_pairs import decode_documents, encode_documents
 from quorumscope.llm.exact_duplicates import exact_duplicates
 from quorumscope.llm.language import identify_languages, train_language_filters
 from quorumscope.llm.language_model import score_documents
@@ -16,10 +17,12 @@ from quorumscope.llm.mixing import Weights, mix_sources
 from quorumscope.llm.near_duplicates import near_duplicates
 from quorumscope.llm.packing import pack_documents
 from quorumscope.llm.quality import judge_quality
+from quorumscope.llm.resampling import resample_towards
 from quorumscope.llm.text import in_fold
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_NAME = "byte_bpe_50k.json"
+RANKS_NAME = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,9 +35,9 @@ def repeating_weights(sources: Sequence[str | None]) -> Weights:
     return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The vocabulary for packing, in ``folder`` or else in the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+def tokenizer_file(folder: str | None = None, name: str = TOKENIZER_NAME) -> str:
+    """A vocabulary file, in ``folder`` or else in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
@@ -87,3 +90,22 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the one of them that stays."""
     return exact_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of BPE ids, and digests of the ids and of the bytes they decode to."""
+    ranks_file = tokenizer_file(name=RANKS_NAME)
+    encoded = encode_documents(read_table(spark, sf_dir, "documents"), ranks_file)
+    return decode_documents(encoded, ranks_file).select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_like_draw(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank in the quarter drawn."""
+    documents, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    draw = resample_towards(documents, benchmark, percent=25, min_words=20, seed=7)
+    return draw.select("doc_id", "n_features", "weight", "score", "rank")
