@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quorumscope.plans.attribution import read_owner_days, read_owner_months
 from quorumscope.plans.owners import activity, audit, control, lifecycle, transfers
+from quorumscope.plans.owners.critical_accounts import critical_accounts
+from quorumscope.plans.owners.power_bridge import power_bridge
 from quorumscope.scratch import materialize
 from quorumscope.sources.tables import Tables
 
@@ -62,3 +64,16 @@ def nakamoto_independent_owners(spark: SparkSession, data_dir: str) -> DataFrame
     """The monthly Nakamoto coefficient with owners that share accounts counted as one party."""
     clusters = owner_control_clusters(spark, data_dir)
     return control.nakamoto_of_parties(read_owner_months(spark, data_dir), clusters)
+
+
+def critical_accounts_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A small set of accounts that together can act for 33% of each month's rewards."""
+    tables = Tables(spark, data_dir)
+    return critical_accounts(tables.provider_days(), tables.providers(*control.ACCOUNT_COLUMNS))
+
+
+def owner_power_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's monthly change in power: bought, sold, started, stopped and resized."""
+    tables = Tables(spark, data_dir)
+    history = transfers.ownership_history(tables.owner_changes(), tables.providers())
+    return power_bridge(tables.provider_days("qa_power_gib"), history)

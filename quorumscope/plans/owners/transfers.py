@@ -58,10 +58,10 @@ def ownership_history(changes: DataFrame, providers: DataFrame) -> DataFrame:
 def owner_months_as_of(provider_days: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly rewards per owner, with each day credited to that day's owner of the provider."""
     weeks = attribution.provider_weeks(provider_days).join(history, PROVIDER)
-    overlapping = weeks.where(_overlaps_spell(F.col("week"), F.date_add("week", 6)))
+    overlapping = weeks.where(overlaps_spell(F.col("week"), F.date_add("week", 6)))
     days = attribution.unfold_weeks(overlapping, [OWNER, "valid_from", "valid_to"])
     return (
-        days.where(_overlaps_spell(F.col("date"), F.col("date")))
+        days.where(overlaps_spell(F.col("date"), F.col("date")))
         .groupBy(month_of().alias("month"), OWNER)
         .agg(F.sum("rewards").alias("rewards"))
     )
@@ -89,6 +89,7 @@ def nakamoto_as_of(
     return months.agg(*named(columns)).where(F.col("owners").isNotNull())
 
 
-def _overlaps_spell(first: Column, last: Column) -> Column:
+def overlaps_spell(first: Column, last: Column) -> Column:
+    """Whether a spell of ``ownership_history`` covers any day from ``first`` to ``last``."""
     has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= last)
     return has_begun & (F.col("valid_to").isNull() | (first < F.col("valid_to")))
