@@ -20,6 +20,7 @@ from quorumscope.session import build_session
 from quorumscope.sources.schemas import NETWORK_DAYS, PROVIDER_DAYS, PROVIDERS, SchemaError
 from quorumscope.sources.store import TableStore
 from quorumscope.sources.tables import Tables
+from quorumscope.streaming.report import HealthReport
 from quorumscope.streaming.rewards import OwnerDayRewards, ThresholdAlerts
 from quorumscope.streaming.runner import StreamJob, start_stream
 from quorumscope.streaming.sheets import SheetUploads
@@ -31,6 +32,7 @@ FILE_FORMATS = ("parquet", "orc", "json", "csv")
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
 REPORT_SOURCES = (PROVIDER_DAYS, PROVIDERS, NETWORK_DAYS)
 STREAMS: dict[str, Callable[[Tables], StreamJob]] = {
+    "health_report": lambda tables: HealthReport(tables.providers()),
     "owner_day_rewards": lambda tables: OwnerDayRewards(tables.providers()),
     "threshold_alerts": lambda tables: ThresholdAlerts(tables.providers()),
     "owner_earning_spells": lambda tables: EarningSpells(tables.providers()),

@@ -32,9 +32,14 @@ def merge_owner_changes(store: TableStore, changes: DataFrame) -> None:
     """
     latest = record_latest_changes(store, changes)
     store.replace(MAPPING, apply_changes(store.read(MAPPING), latest))
+    quarantine_changes(store, changes)
+    store.commit()
+
+
+def quarantine_changes(store: TableStore, changes: DataFrame) -> None:
+    """Set aside, once each, the changes without a provider or date."""
     unusable = store.together_with(QUARANTINE, changes.where(~is_usable()))
     store.replace(QUARANTINE, unusable.distinct())
-    store.commit()
 
 
 def record_latest_changes(store: TableStore, changes: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ OWNER_DAYS = "owner_days"
 
 def rebuild_owner_days(store: TableStore, provider_days: DataFrame, providers: DataFrame) -> None:
     """Replace the table by a computation over all history."""
-    store.replace_months(OWNER_DAYS, _computed(store, provider_days, _mapping(store, providers)))
+    mapping = current_mapping(store, providers)
+    store.replace_months(OWNER_DAYS, _computed(store, provider_days, mapping))
     store.commit()
 
 
@@ -39,7 +40,8 @@ def refresh_owner_days(
     if OWNER_DAYS not in store:
         rebuild_owner_days(store, provider_days, providers)
         return
-    recent = _computed(store, provider_days, _mapping(store, providers), F.col("date") >= since)
+    mapping = current_mapping(store, providers)
+    recent = _computed(store, provider_days, mapping, F.col("date") >= since)
     store.replace_since(OWNER_DAYS, recent, since)
     store.commit()
 
@@ -58,12 +60,11 @@ def restate_owner_days(
     are computed again, and only their months are rewritten; one that has lost all its rows goes. A
     transfer applies to all history. The feeds may come in any pieces, in any order and repeatedly.
     """
-    before = attribution.listings(_mapping(store, providers))
+    earlier_mapping = current_mapping(store, providers)
     record_latest_changes(store, changes)
     record_winners(store, updates)
-    mapping = _mapping(store, providers)
-    after = attribution.listings(mapping)
-    moved, n_moved = materialize_counted(before.subtract(after).union(after.subtract(before)))
+    mapping = current_mapping(store, providers)
+    moved, n_moved = materialize_counted(moved_listings(earlier_mapping, mapping))
 
     affected = attribution.owner_days(updates, mapping, measures={})
     if n_moved:
@@ -100,7 +101,7 @@ def compare_owner_days(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _mapping(store: TableStore, providers: DataFrame) -> DataFrame:
+def current_mapping(store: TableStore, providers: DataFrame) -> DataFrame:
     """``providers``, in which a transferred provider has just the row of its latest owner."""
     providers = providers.select(PROVIDER, OWNER)
     if LATEST_CHANGES not in store:
@@ -109,6 +110,12 @@ def _mapping(store: TableStore, providers: DataFrame) -> DataFrame:
     return providers.join(transferred, PROVIDER, "left_anti").unionByName(transferred)
 
 
+def moved_listings(one_mapping: DataFrame, other_mapping: DataFrame) -> DataFrame:
+    """The providers and owners that two mappings do not list together equally often."""
+    one, other = attribution.listings(one_mapping), attribution.listings(other_mapping)
+    return one.subtract(other).union(other.subtract(one))
+
+
 def _computed(
     store: TableStore, provider_days: DataFrame, mapping: DataFrame, dates: Column | None = None
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from quorumscope.plans.summaries.report import (
     series_plans,
     summary_plans,
 )
-from quorumscope.scratch import released_afterwards
+from quorumscope.sources.runs import Run
 from quorumscope.sources.schemas import NETWORK_DAYS, PROVIDER_DAYS, PROVIDERS
 from quorumscope.sources.sheets import read_cost_sheet
 from quorumscope.sources.store import TableStore
@@ -27,6 +27,9 @@ from quorumscope.threads import for_each
 
 logger = logging.getLogger(__name__)
 
+# How many tables are written at a time.
+THREADS = 5
+
 
 @dataclass(frozen=True)
 class ReportSources:
@@ -48,7 +51,6 @@ def _log_written(table: str) -> None:
     logger.info("wrote %s", table)
 
 
-@released_afterwards()
 def publish_report(
     spark: SparkSession,
     sources: ReportSources,
@@ -56,22 +58,41 @@ def publish_report(
     generated_at: datetime | None = None,
     file_format: str = "parquet",
     on_written: Callable[[str], None] = _log_written,
-    threads: int = 5,
+    threads: int = THREADS,
     settings: ReportSettings = ReportSettings(),
 ) -> TableStore:
     """Compute the report over all history and replace the one published in ``output``.
 
     All sources are checked before anything is written, and readers keep the previous report until
-    this one is whole. Up to ``threads`` tables are written at a time, and ``on_written`` is told
-    the name of each as it is finished. Returns the store, whose properties record the security
-    ``method`` and the time ``generated_at``.
+    this one is whole. A run that fails removes what it has written. See ``write_report`` for the
+    other arguments and for the properties of the store, which is returned.
     """
     provider_days = read_source(spark, PROVIDER_DAYS, sources.provider_days)
     providers = read_source(spark, PROVIDERS, sources.providers)
     network_days = read_source(spark, NETWORK_DAYS, sources.network_days)
     sheet = read_cost_sheet(spark, sources.cost_sheet) if sources.cost_sheet else None
-    method, generated_at = security_method(sheet), as_utc(generated_at)
-    store = TableStore(spark, output)
+    edition = security_method(sheet), settings, as_utc(generated_at)
+    with Run(spark, output).change() as store:
+        series = series_plans(provider_days, providers, network_days, sheet, settings)
+        write_report(store, series, *edition, file_format, on_written, threads)
+    return store
+
+
+def write_report(
+    store: TableStore,
+    new_series: Plans,
+    method: str,
+    settings: ReportSettings,
+    generated_at: datetime,
+    file_format: str = "parquet",
+    on_written: Callable[[str], None] = _log_written,
+    threads: int = THREADS,
+) -> None:
+    """Write some series, and the summaries of all three as they then stand, without committing.
+
+    Up to ``threads`` tables are written at a time, and ``on_written`` is told the name of each as
+    it is finished. The store's properties record the security ``method`` and ``generated_at``.
+    """
 
     def write_all(plans: Plans) -> None:
         def write(name: str) -> None:
@@ -81,14 +102,13 @@ def publish_report(
                 store.replace(name, plans[name](), file_format)
             on_written(name)
 
-        for_each(spark, write, plans, threads)
+        for_each(store.spark, write, plans, threads)
 
-    write_all(series_plans(provider_days, providers, network_days, sheet, settings))
+    write_all(new_series)
     # The rest reads the written series. In a single partition, their few rows need no shuffle.
     series = {name: store.read(name).coalesce(1) for name in SERIES}
     write_all(summary_plans(series, method, settings, generated_at))
-    store.commit(method=method, generated_at=utc_label(generated_at))
-    return store
+    store.properties |= {"method": method, "generated_at": utc_label(generated_at)}
 
 
 def published_series(report: TableStore) -> DataFrame:

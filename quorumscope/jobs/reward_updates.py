@@ -33,10 +33,15 @@ def merge_reward_updates(store: TableStore, updates: DataFrame) -> None:
     months = record_winners(store, updates)
     merged = apply_winners(store.read(PROVIDER_DAYS, months), store.read(WINNERS, months))
     store.replace_months(PROVIDER_DAYS, merged, months)
-    store.replace(QUARANTINE, store.together_with(QUARANTINE, updates.where(~has_key())).distinct())
+    quarantine_updates(store, updates)
     store.commit()
 
 
+def quarantine_updates(store: TableStore, updates: DataFrame) -> None:
+    """Set aside, once each, the updates without a date or provider."""
+    store.replace(QUARANTINE, store.together_with(QUARANTINE, updates.where(~has_key())).distinct())
+
+
 def record_winners(store: TableStore, updates: DataFrame) -> list[int]:
     """Fold updates into the stored winner of each provider-day, and return the months touched.
 

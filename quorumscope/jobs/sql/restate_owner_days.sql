@@ -1,11 +1,4 @@
-WITH transferred AS (SELECT * FROM {{merge_owner_changes}} WHERE change_id IS NOT NULL),
-mapping AS (
-    SELECT storage_provider_id, owner_id FROM transferred
-    UNION ALL
-    SELECT storage_provider_id, owner_id
-    FROM providers
-    ANTI JOIN transferred USING (storage_provider_id)
-),
+WITH mapping AS {{transferred_providers}},
 restated AS (
     SELECT date, owner_id, sum(block_rewards_fil) AS rewards
     FROM {{merge_reward_updates}}

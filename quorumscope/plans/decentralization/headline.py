@@ -32,10 +32,20 @@ def reward_concentration(
     Owners are ranked anew every day, and those who earned nothing still count. The means are taken
     before sampling, so every date feeds them, and they are rounded last.
     """
+    return smoothed_shares(top_shares(owner_days, ["date"], "rewards", ks), ks, rows, sampling)
+
+
+def smoothed_shares(
+    daily_shares: DataFrame,
+    ks: Sequence[int] = TOP_KS,
+    rows: int = TRAILING_DAYS,
+    sampling: WeeklySampling = CONCENTRATION_SAMPLING,
+) -> DataFrame:
+    """``reward_concentration``, given the ``top_shares`` of every date."""
     frame = trailing_rows(rows)
     shares = {f"top{k}_{rows}d": F.avg(f"top{k}").over(frame) for k in ks}
     mean_owners = f"owners_{rows}d"
-    smoothed = top_shares(owner_days, ["date"], "rewards", ks).select(
+    smoothed = daily_shares.select(
         "date",
         *named(shares),
         F.col("holders").alias("owners_daily"),

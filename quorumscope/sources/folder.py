@@ -19,6 +19,11 @@ class Folder:
         entries = self._files.globStatus(self._child(pattern)) or []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        if not self._files.exists(path := self._hadoop_path(self._path)):
+            self._files.mkdirs(path)
+
     def read_text(self, name: str) -> str:
         """The whole content of a UTF-8 file."""
         stream = self._files.open(self._child(name))

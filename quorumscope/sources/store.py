@@ -8,7 +8,8 @@ small manifest, created last, names the folders that make up each table::
     <root>/manifests/<version>.json
 
 Readers follow the newest manifest. A job that stops before ``commit`` has changed nothing and can
-simply be run again. Nothing is ever deleted; ``obsolete_folders`` lists what retention may remove.
+simply be run again. The store deletes nothing: a ``runs.Run`` removes its own leftovers, and
+``obsolete_folders`` lists all that retention may remove.
 """
 
 import json
@@ -56,6 +57,7 @@ class TableStore:
         self.version: int = manifest.get("version", 0)
         self.properties: dict[str, Any] = manifest.get("properties", {})
         self._tables: dict[str, dict[str, Any]] = manifest.get("tables", {})
+        self.written_folders: list[str] = []
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -128,6 +130,7 @@ class TableStore:
         for part in Folder(self.spark, self._path(folder)).names("part=*"):
             month = int(part.removeprefix("part="))
             parts[month] = [*parts.get(month, []), posixpath.join(folder, part)]
+            self.written_folders.append(self._path(folder, part))
         self._record(name, rows, parts, "parquet")
 
     def replace_since(self, name: str, rows: DataFrame, since: date, day: str = "date") -> None:
@@ -177,6 +180,7 @@ class TableStore:
     def _path(self, *parts: str) -> str:
         return posixpath.join(self.root, *parts)
 
-    @staticmethod
-    def _new_folder(name: str) -> str:
-        return posixpath.join("tables", name, uuid4().hex)
+    def _new_folder(self, name: str) -> str:
+        folder = posixpath.join("tables", name, uuid4().hex)
+        self.written_folders.append(self._path(folder))
+        return folder

@@ -1,20 +1,28 @@
 """Running a job on a landing folder so that every arriving file counts exactly once."""
 
 import posixpath
+from datetime import timedelta
+from functools import reduce
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quorumscope.scratch import released_afterwards
+from quorumscope.sources.folder import Folder
+from quorumscope.sources.runs import READERS_GRACE, Run
 from quorumscope.sources.schemas import Source
 from quorumscope.sources.store import TableStore
 
 
 class StreamJob(Protocol):
-    """What a stream reads, which table holds its result, and how one batch changes the store."""
+    """What a stream reads, which table holds its result, and how one batch changes the store.
 
-    source: ClassVar[Source]
+    A job may read several feeds, each from the subfolder of the landing folder that has its name.
+    Its batches then have a struct column for each feed, which is null in the rows of the others.
+    """
+
+    source: ClassVar[Source | tuple[Source, ...]]
     result: ClassVar[str]
 
     def absorb(self, store: TableStore, batch: DataFrame) -> None:
@@ -28,21 +36,21 @@ def start_stream(
     output: str,
     every: str | None = None,
     max_files_per_batch: int | None = None,
+    grace: timedelta = READERS_GRACE,
 ) -> StreamingQuery:
     """Feed the Parquet files that appear in ``landing`` to ``job``, whose store is ``output``.
 
     With ``every``, such as ``"10 minutes"``, the stream runs until it is stopped. Without, it ends
     once it has caught up. Started again on the same ``output``, it goes on where it left off.
+    While it runs, it removes those of its own writes that have been superseded for ``grace``.
     """
     kept = TableStore(spark, output).properties.get("stream", job.result)
     if kept != job.result:
         raise ValueError(f"{output} belongs to the stream that keeps {kept}")
-    reader = spark.readStream.schema(job.source.ddl).option("recursiveFileLookup", True)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    run = Run(spark, output, grace)
     return (
-        reader.parquet(landing)
-        .writeStream.foreachBatch(lambda batch, batch_id: absorb_once(job, output, batch, batch_id))
+        _arrivals(spark, job.source, landing, max_files_per_batch)
+        .writeStream.foreachBatch(lambda rows, number: absorb_once(job, output, rows, number, run))
         .option("checkpointLocation", posixpath.join(output, "checkpoint"))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
@@ -62,14 +70,34 @@ def catch_up(
     return TableStore(spark, output)
 
 
-def absorb_once(job: StreamJob, output: str, batch: DataFrame, batch_id: int) -> None:
+def absorb_once(
+    job: StreamJob, output: str, batch: DataFrame, batch_id: int, run: Run | None = None
+) -> None:
     """Commit a batch together with its number, so that its replay after a stop is skipped."""
-    store = TableStore(batch.sparkSession, output)
-    last = store.properties.get("batch_id", -1)
+    last = TableStore(batch.sparkSession, output).properties.get("batch_id", -1)
     if batch_id == last:
         return
     if batch_id != last + 1:
         raise ValueError(f"{output} ends with batch {last}, but its checkpoint is at {batch_id}")
-    with released_afterwards():
+    run = run or Run(batch.sparkSession, output)
+    with run.change(stream=job.result, batch_id=batch_id) as store:
         job.absorb(store, batch)
-    store.commit(stream=job.result, batch_id=batch_id)
+
+
+def _arrivals(
+    spark: SparkSession, source: Source | tuple[Source, ...], landing: str, max_files: int | None
+) -> DataFrame:
+    """One stream for all feeds gives them one checkpoint and their store a single writer."""
+    if isinstance(source, Source):
+        reader = spark.readStream.schema(source.ddl).option("recursiveFileLookup", True)
+        if max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        return reader.parquet(landing)
+    feeds = []
+    for feed in source:
+        folder = posixpath.join(landing, feed.name)
+        # A feed that has been silent so far may have no folder yet.
+        Folder(spark, folder).create()
+        rows = _arrivals(spark, feed, folder, max_files)
+        feeds.append(rows.select(F.struct("*").alias(feed.name)))
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), feeds)
