@@ -1,32 +1,43 @@
 """The holders of a large share, found without a total for every holder."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorumscope.functions.numbers import reaches
 from quorumscope.operators.joins import join_calendar
-from quorumscope.scratch import materialize
+from quorumscope.scratch import materialize_measured
 
 CELLS = 1 << 14
 
 
 def heavy_hitters(
-    rows: DataFrame, period: str, holder: str, weight: str, min_pct: float, cells: int = CELLS
+    rows: DataFrame,
+    period: str,
+    holder: str,
+    weight: str,
+    min_pct: float,
+    cells: int = CELLS,
+    rows_where: Callable[[Column], DataFrame] | None = None,
 ) -> DataFrame:
     """Holders with ``min_pct`` percent of a period's positive ``weight``, and its ``total``.
 
     The first pass sums the weights in a fixed number of ``cells``, by a hash of the holder. Only a
     heavy cell can have a heavy holder, and a period has at most 100 / ``min_pct`` of those. The
-    second pass totals just their holders, so the result is exact in any row order.
+    second pass totals just their holders, so the result is exact in any row order. ``rows_where``
+    may offer a cheaper way than ``rows.where`` to the rows whose holder meets a condition.
     """
-    rows = rows.withColumn("cell", F.pmod(F.xxhash64(holder), F.lit(cells)))
+    cell = F.pmod(F.xxhash64(holder), F.lit(cells))
     summed, is_heavy = F.sum(weight).alias(weight), reaches(F.col(weight), F.col("total"), min_pct)
-    heavy_cells = materialize(
-        rows.groupBy(period, "cell")
+    heavy_cells, seen = materialize_measured(
+        rows.groupBy(period, cell.alias("cell"))
         .agg(summed)
         .withColumn("total", F.sum(weight).over(Window.partitionBy(period)))
         .where(is_heavy)
-        .drop(weight)
+        .drop(weight),
+        cells=F.collect_set("cell"),
     )
-    candidates = join_calendar(rows, heavy_cells, [period, "cell"])
+    ever_heavy = (rows_where or rows.where)(cell.isin(seen["cells"])).withColumn("cell", cell)
+    candidates = join_calendar(ever_heavy, heavy_cells, [period, "cell"])
     return candidates.groupBy(period, holder, "total").agg(summed).where(is_heavy)

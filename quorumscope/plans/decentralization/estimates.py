@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import month_label, month_of
@@ -14,7 +14,7 @@ from quorumscope.operators.ladder import Ladder
 from quorumscope.parameters import CONSENSUS_THRESHOLDS
 from quorumscope.plans import attribution
 from quorumscope.plans.decentralization.breakdowns import per_threshold
-from quorumscope.scratch import materialize, materialize_counted
+from quorumscope.scratch import materialize_counted
 from quorumscope.sources.schemas import OWNER, PROVIDER, REWARD
 
 
@@ -49,19 +49,24 @@ def reward_quantiles(
 def heavy_owners(provider_days: DataFrame, providers: DataFrame, min_pct: float = 1.0) -> DataFrame:
     """Each month's owners with at least ``min_pct`` percent of the positive rewards.
 
-    Rows go straight into a summary of fixed size if the provider list is short enough to broadcast.
-    A longer list needs a shuffle, before which each provider's rows of a month are added up.
+    Rewards go straight from the join into a summary of fixed size, which names a few candidates.
+    Only their providers are joined a second time. No total of a provider or owner is ever stored.
     """
     earned = attribution.attributable(provider_days.where(F.col(REWARD) > 0))
-    listings, n_listings = materialize_counted(attribution.listings(providers))
-    credit = ["month", OWNER, (F.col("rewards") * F.col("copies")).alias("rewards")]
-    if n_listings <= joins.BROADCAST_ROWS:
-        rows = earned.select(month_of().alias("month"), PROVIDER, F.col(REWARD).alias("rewards"))
-        credits = rows.join(F.broadcast(listings), PROVIDER).select(credit)
-    else:
-        rows = attribution.provider_totals(earned, {"month": month_of()})
-        credits = materialize(rows.join(listings, PROVIDER).select(credit))
-    return heavy_hitters(credits, "month", OWNER, "rewards", min_pct).select(
+
+    def credits(of_owners: Column) -> DataFrame:
+        listings, n_listings = materialize_counted(attribution.listings(providers.where(of_owners)))
+        if n_listings <= joins.BROADCAST_ROWS:
+            rows = earned.withColumns({"month": month_of(), "rewards": F.col(REWARD)})
+            listings = F.broadcast(listings)
+        else:
+            # Combining rows on their way into the shuffle keeps a busy provider out of one task.
+            rows = attribution.provider_totals(earned, {"month": month_of()})
+        credited = (F.col("rewards") * F.col("copies")).alias("rewards")
+        return rows.join(listings, PROVIDER).select("month", OWNER, credited)
+
+    everyone = credits(F.lit(True))
+    return heavy_hitters(everyone, "month", OWNER, "rewards", min_pct, rows_where=credits).select(
         month_label().alias("ym"),
         OWNER,
         percent(F.col("rewards"), F.col("total")).alias("share_pct"),

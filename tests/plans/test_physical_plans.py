@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from quorumscope.catalog import QUERIES
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture
@@ -79,3 +80,22 @@ def test_sheets_are_split_once_in_the_jvm_and_extended_by_an_equi_join(final_pla
 def test_sources_are_not_scanned_again_for_every_step(final_plan, monkeypatch, name, column, scans):
     monkeypatch.setattr("quorumscope.operators.ladder.ExpandingLadder.crowded", 2)
     assert len(scans_of(final_plan(name), column)) == scans
+
+
+def test_the_closing_dates_reach_the_scan_of_the_power_bridge(spark, final_plan):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        (scan,) = scans_of(final_plan("owner_power_bridge"), "qa_power_gib#")
+    assert "In(date, [2020-07-31," in scan
+
+
+def test_heavy_owners_are_found_without_storing_totals_or_joining_everyone_twice(
+    spark, sample_dir, monkeypatch, tmp_path
+):
+    monkeypatch.setattr("quorumscope.operators.joins.BROADCAST_ROWS", 0)
+    with settings(spark, AS_IF_LARGE):
+        monkeypatch.setattr("quorumscope.scratch.shared_folder", lambda _: str(tmp_path))
+        QUERIES["approx_heavy_owners"](spark, sample_dir)
+    stored = [spark.read.parquet(str(folder)) for folder in tmp_path.glob("*/content")]
+    assert not any("rewards" in table.columns for table in stored)
+    candidates, everyone = sorted(table.count() for table in stored if "copies" in table.columns)
+    assert candidates < everyone
