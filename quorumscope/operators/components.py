@@ -35,9 +35,11 @@ def connected_components(
     while True:
         roots, seen = materialize_measured(
             _local_roots(edges, len(contractions), edges_at_once, n_edges),
+            nodes=F.count("*"),
             edges_left=F.sum(F.size("roots") - 1),
         )
-        contractions.append(roots.select("node", F.array_min("roots").alias("component")))
+        contracted = roots.select("node", F.array_min("roots").alias("component"))
+        contractions.append((contracted, seen["nodes"]))
         n_edges = seen["edges_left"]
         if not n_edges:
             break
@@ -45,10 +47,11 @@ def connected_components(
         edges = undecided.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
         edges = edges.where(F.col("a") != F.col("b")).distinct()
 
-    components = contractions.pop()
+    components, n_nodes = contractions.pop()
     while contractions:
-        merged = components.toDF("component", "merged_into")
-        resolved = lookup(contractions.pop(), merged, "component")
+        merged, n_merged = components.toDF("component", "merged_into"), n_nodes
+        contracted, n_nodes = contractions.pop()
+        resolved = lookup(contracted, merged, "component", n_merged)
         components = resolved.select(
             "node", F.coalesce("merged_into", "component").alias("component")
         )

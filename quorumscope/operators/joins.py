@@ -29,16 +29,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(stored) if n_rows <= BROADCAST_ROWS else stored
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, n_rows: int | None = None) -> DataFrame:
     """Left-join ``rows`` to a narrow ``table`` with at most one row per ``key``.
 
-    The table is stored and counted. A small one is broadcast, and a large one is joined by
-    ``skew_safe_lookup``, so a busy key never gathers in one task.
+    The table is stored and counted, unless its ``n_rows`` are known to be few. A small one is
+    broadcast, and a large one is joined by ``skew_safe_lookup``, so no key overloads a task.
     """
-    stored, n_rows = materialize_counted(table)
+    if n_rows is None or n_rows > BROADCAST_ROWS:
+        table, n_rows = materialize_counted(table)
     if n_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(stored), key, "left")
-    return skew_safe_lookup(rows, stored, key)
+        return rows.join(F.broadcast(table), key, "left")
+    return skew_safe_lookup(rows, table, key)
 
 
 def skew_safe_lookup(

@@ -71,6 +71,9 @@ class Ladder:
         """
         value, (resolution, *finer) = F.col("value"), self.resolutions
         values = self._values
+        if self._is_short():
+            rungs = self._in_place(_tally(values, [*self.keys, "value"]), "value")
+            return rungs.where(wanted)
         bands, crowded = self._keep(self._bands_of(values, resolution).where(wanted))
         while crowded and finer:
             values = materialize(self._members(_with_band(values, resolution), bands).drop("band"))
@@ -92,8 +95,16 @@ class Ladder:
         """The values, stored so that every reading sees the very same floating-point sums."""
         return materialize(self._rows)
 
+    def _is_short(self) -> bool:
+        """Whether all values together would not even crowd one band, so that none are needed."""
+        return self._values.count() <= self.crowded
+
     def _bands_of(self, values: DataFrame, resolution: int) -> DataFrame:
-        above, through, whole = _frames(self.keys, "band")
+        return self._in_place(self._tally_bands(_with_band(values, resolution)), "band")
+
+    def _in_place(self, tallies: DataFrame, position: str) -> DataFrame:
+        """Tallies that cover whole groups, each with what lies above it by ``position``."""
+        above, through, whole = _frames(self.keys, position)
         place = {
             "n_above": _sum_over("n", above),
             "total_above": _sum_over("total", above),
@@ -103,8 +114,7 @@ class Ladder:
             "group_positive": _sum_over(F.when(F.col("low") > 0, F.col("n")), whole),
             "group_total": F.sum("total").over(whole),
         }
-        tallies = self._tally_bands(_with_band(values, resolution))
-        return tallies.select(*self.keys, "band", "low", "high", *named(place))
+        return tallies.select(*self.keys, position, "low", "high", *named(place))
 
     def _cut(self, values: DataFrame, bands: DataFrame, resolution: int, part: Column) -> DataFrame:
         """Cut each band where ``part`` changes, and describe the parts as bands of their own."""
@@ -154,6 +164,9 @@ class ExpandingLadder(Ladder):
     def _values(self) -> DataFrame:
         return self._rows
 
+    def _is_short(self) -> bool:
+        return False
+
     def _members(self, values: DataFrame, bands: DataFrame) -> DataFrame:
         return values.join(bands, "band", "left_semi")
 
