@@ -26,7 +26,6 @@ SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 3
 
 LADDER_STEPS = 101
-POOLED = "pooled"
 
 
 @dataclass(frozen=True)
@@ -69,14 +68,13 @@ class RiskControl:
     """With ``confidence``, the rules reject at most ``risk`` of every stratum's good documents.
 
     This is said of the documents that pass the base rules, of which the labelled ones must be a
-    random sample. Strata with fewer than ``min_labels`` good ones together form one stratum. Among
-    the proven cutoffs, one more good document may go for every ``rejection_cost`` bad ones.
+    random sample. Only a stratum's own labels can prove its cutoffs. Among the proven ones, one
+    more good document may go for every ``rejection_cost`` bad ones.
     """
 
     risk: float = 0.05
     confidence: float = 0.95
     strata: Sequence[str] = ("lang",)
-    min_labels: int = 250
     rejection_cost: float = 5.0
     rules: Sequence[Rule] = RULES
 
@@ -91,27 +89,27 @@ def judge_quality(
     """Per row: the columns of ``measure_documents``, the verdict ``kept`` and ``failed_rules``.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null and contradictory
-    labels are ignored, and repeats count once. Without enough labels only the base rules apply.
-    Null and empty texts fail those. Null is a stratum like any other, repeated rows each get their
-    verdict, and a measure that equals its cutoff passes.
+    labels are ignored, and repeats count once. A stratum with too few labels to prove any cutoff is
+    not ``calibrated``, and only the base rules apply to it. Null and empty texts fail those.
+
+    Null is a stratum like any other, repeated rows each get their verdict, and a measure that
+    equals its cutoff passes. Other columns are ignored, and an empty table gives no rows. A text
+    may have up to about 100 million words, whose list fills one 2 GB value.
     """
     measures = materialize(measure_documents(documents, control.strata))
-    cutoffs = materialize(calibrate(measures, labels, control))
-
-    pooled = dict(cutoffs.where(F.col("stratum") == POOLED).select("rule", "step").collect())
     steps = F.map_from_entries(F.collect_list(F.struct("rule", "step"))).alias("steps")
-    with_steps = lookup(measures, cutoffs.groupBy("stratum").agg(steps), "stratum")
+    proofs = calibrate(measures, labels, control).where(F.col("allowed").isNotNull())
+    with_steps = lookup(measures, proofs.groupBy("stratum").agg(steps), "stratum")
 
     def name_if_failed(rule: Rule) -> Column:
-        own = F.when(F.col("steps").isNotNull(), F.col("steps")[rule.name])
-        step = own.otherwise(F.lit(pooled.get(rule.name)))
-        return F.when(rule.first_rejecting_step() <= step, rule.name)
+        return F.when(rule.first_rejecting_step() <= F.col("steps")[rule.name], rule.name)
 
     failed_rules = F.concat_ws(",", *map(name_if_failed, control.rules))
     return with_steps.select(
         *measures.columns,
         (~F.col("base_failed") & (failed_rules == "")).alias("kept"),
         failed_rules.alias("failed_rules"),
+        F.col("steps").isNotNull().alias("calibrated"),
     )
 
 
@@ -159,7 +157,10 @@ def calibrate(measures: DataFrame, labels: DataFrame, control: RiskControl) -> D
     that reject the same labelled documents, the middle one is taken.
     """
     counts = materialize(_holdout_counts(measures, labels, control))
-    n_tests = max(1, counts.select("stratum", "rule").distinct().count())
+    # A test with too few trials to succeed even on its own cannot err either (Tarone, 1990).
+    tests = counts.groupBy("stratum", "rule", "risk").agg(F.sum("good").alias("trials"))
+    could_succeed = F.pow(1 - F.col("risk"), "trials") <= 1 - control.confidence
+    n_tests = max(1, tests.where(could_succeed).count())
 
     ladder = Window.partitionBy("stratum", "rule")
     so_far = ladder.orderBy("first_step")
@@ -209,14 +210,10 @@ def _holdout_counts(measures: DataFrame, labels: DataFrame, control: RiskControl
         for rule in control.rules
     )
     keys = ["stratum", "rule", "risk", "lenient", "step_size", "first_step"]
-    stands_alone = F.sum("good").over(Window.partitionBy("stratum", "rule")) >= control.min_labels
     return (
         holdout.select("stratum", "quality", per_rule)
         .groupBy(*keys)
         .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
-        .withColumn("stratum", F.when(stands_alone, F.col("stratum")).otherwise(POOLED))
-        .groupBy(*keys)
-        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     )
 
 
