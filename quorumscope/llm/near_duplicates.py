@@ -5,6 +5,9 @@ share a bucket. Every member of a bucket is first compared with its most central
 connects a group of copies of any size in linear work. Buckets that still hold several components
 are then finished in tiles of bounded size, so no candidate is dropped and no pair of theirs becomes
 a row. Each comparison is a collision-corrected estimate, followed by a check of the full sets.
+
+Tiles cost the square of the members that are still apart. Where those are many, as among pages with
+one template, an exact prefix filter regroups them first and leaves out all that cannot link.
 """
 
 from collections.abc import Iterator
@@ -18,14 +21,22 @@ from pyspark.sql import functions as F
 from quorumscope.llm import hyperminhash
 from quorumscope.llm.batches import batch_of, portions, rows_in, spark_schema
 from quorumscope.llm.linking import LINKS, Linker
+from quorumscope.llm.prefix_filter import rare_shingle_buckets
 from quorumscope.llm.text import text_hash, whole_text
 from quorumscope.operators.components import connected_components
 from quorumscope.operators.joins import broadcast_if_small, lookup
 from quorumscope.operators.tiles import TILE, tiles_across_components
-from quorumscope.scratch import early_shuffle_cleanup, materialize, materialize_counted
+from quorumscope.scratch import (
+    early_shuffle_cleanup,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 # A block holds at most about this many shingles, and a tile is two blocks.
 BLOCK_SHINGLES = 1 << 20
+# A bucket with more members than this outside its largest component is a crowd.
+MAX_STRAYS = 32
 # The members that are compared with one central set are spread over up to this many tasks.
 _SALTS = 1024
 _PORTION_BYTES = 1 << 22
@@ -57,7 +68,8 @@ def near_duplicates(
     that document is ``kept``.
 
     A row without words or without an id is linked with nothing and kept. Repeated rows each get the
-    same answer, and rows that only share an id are separate documents.
+    same answer, and rows that only share an id are separate documents. Other columns are ignored,
+    and an empty table gives no rows. A text may have up to 250 million words.
     """
     linker = Linker(threshold, miss_rate)
     texts = documents.select(
@@ -73,8 +85,9 @@ def near_duplicates(
         members = lookup(members, members.groupBy("bucket").agg(central), "bucket")
         members = members.where(F.col("node") != F.col("central"))
         components = _components(_links_to_central_sets(members, suspects, linker))
+        members, components = _thin_out_crowds(members, components, suspects, linker)
         remaining = _links_across_components(members, components, suspects, linker, block_shingles)
-        components = _components(components.toDF("a", "b").unionByName(remaining))
+        components = _with_links(components, remaining)
         labelled = lookup(sketches.drop("registers"), _smallest_ids(nodes, components), "digest")
 
     doc_id = F.col("doc_id")
@@ -164,6 +177,35 @@ def _links_to_central_sets(members: DataFrame, suspects: DataFrame, linker: Link
     )
 
 
+def _thin_out_crowds(
+    members: DataFrame, components: DataFrame, suspects: DataFrame, linker: Linker
+) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets that still need tiles, and the components as known by then."""
+    members = materialize(_merge_overlapping_buckets(members))
+    unfinished = (
+        members.join(components, "node", "left")
+        .groupBy("bucket", F.coalesce("component", "node"))
+        .count()
+        .groupBy("bucket")
+        .agg((F.sum("count") - F.max("count")).alias("strays"))
+        .where(F.col("strays") > 0)
+    )
+    in_crowd = F.col("strays") > MAX_STRAYS
+    left, seen = materialize_measured(
+        lookup(members, unfinished, "bucket").where(F.col("strays") > 0), crowd=F.count_if(in_crowd)
+    )
+    members = left.where(~in_crowd).drop("strays")
+    if not seen["crowd"]:
+        return members, components
+
+    crowd = broadcast_if_small(left.where(in_crowd).select("node").distinct())
+    regrouped = rare_shingle_buckets(suspects.join(crowd, "node", "left_semi"), linker.threshold)
+    regrouped = materialize(regrouped.where(F.col("node") != F.col("central")))
+    links = _links_to_central_sets(regrouped, suspects.join(crowd, "node", "left_semi"), linker)
+    members = members.unionByName(_merge_overlapping_buckets(regrouped))
+    return members, _with_links(components, links)
+
+
 def _links_across_components(
     members: DataFrame,
     components: DataFrame,
@@ -171,8 +213,7 @@ def _links_across_components(
     linker: Linker,
     block_shingles: int,
 ) -> DataFrame:
-    weight = F.col("n_shingles") + hyperminhash.BUCKETS
-    weighted = _merge_overlapping_buckets(members).withColumn("weight", weight)
+    weighted = members.withColumn("weight", F.col("n_shingles") + hyperminhash.BUCKETS)
     return (
         tiles_across_components(weighted, components, block_shingles)
         .join(suspects, "node")
@@ -213,6 +254,10 @@ def _smallest_ids(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return lookup(grouped, smallest, "component").select("digest", "smallest_id")
 
 
+def _with_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    return _components(components.toDF("a", "b").unionByName(links))
+
+
 def _components(links: DataFrame) -> DataFrame:
     stored, n_links = materialize_counted(links)
     return connected_components(stored, n_edges=n_links)

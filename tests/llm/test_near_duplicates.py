@@ -1,13 +1,17 @@
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from quorumscope.llm import hyperminhash
 from quorumscope.llm.near_duplicates import near_duplicates
+from quorumscope.llm.prefix_filter import rare_shingle_buckets
 from quorumscope.llm.queries import near_duplicate_groups
 from quorumscope.operators import joins
+from quorumscope.operators.tiles import tiles_across_components
 from tests.llm.support import (
     ODD_ROWS,
     corpus,
@@ -81,6 +85,38 @@ def test_a_crowd_of_copies_loses_no_link_in_small_tiles_without_broadcasts(spark
     assert_rows(found.drop("text_hash"), brute_force(rows, 5, 80))
 
 
+def test_templated_pages_stay_out_of_the_tiles_and_their_pairs_are_found(spark, monkeypatch):
+    draw, template, tiled = random.Random(2), prose("template", 100), []
+    texts = [f"{template} {prose(n, 15)}" for n in range(500)]
+    texts += [edited(text, 1 + n % 3, draw) for n, text in enumerate(texts[:30])]
+
+    def counting_tiles(*arguments):
+        tiles = tiles_across_components(*arguments)
+        tiled.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr("quorumscope.llm.near_duplicates.tiles_across_components", counting_tiles)
+    rows = list(enumerate(texts))
+    found, expected = near_duplicates(corpus(spark, rows), 3, 0.85), brute_force(rows, 3, 85)
+    assert sum(not kept for *_, kept in expected) >= 20
+    assert_rows(found.drop("text_hash"), expected)
+    assert sum(tiled) < len(texts) / 5
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(17, 20)])
+def test_the_prefix_filter_keeps_every_similar_pair_together(spark, threshold):
+    draw = random.Random(3)
+    sets = [set(draw.choices(range(30), range(1, 31), k=draw.randint(1, 60))) for _ in range(400)]
+    rows = [(node, np.array(list(own), np.int64).tobytes()) for node, own in enumerate(sets)]
+    table = spark.createDataFrame(rows, "node long, shingles binary")
+    buckets = defaultdict(set)
+    for row in rare_shingle_buckets(table, threshold).collect():
+        buckets[row.node].add(row.bucket)
+    pairs = combinations(enumerate(sets), 2)
+    similar = [(a, b) for (a, x), (b, y) in pairs if len(x & y) >= threshold * len(x | y)]
+    assert len(similar) > 10 and all(buckets[a] & buckets[b] for a, b in similar)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(near_duplicates(corpus(spark, []))) == []
 
