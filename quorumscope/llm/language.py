@@ -13,7 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quorumscope.functions.arrays import scramble
@@ -25,8 +26,11 @@ from quorumscope.scratch import materialize, materialize_counted
 UNDETERMINED = "und"
 ORDERS = (2, 4)
 HASH_FUNCTIONS = 3
-# The filters are broadcast, so training refuses more languages than fit into this many bytes.
-MAX_FILTER_BYTES = 1 << 29
+# The fullest filter gets at least this many slots for each n-gram, for 0.5% false positives.
+SLOTS_PER_NGRAM = 16
+# The filters are broadcast. Beyond this size they fill up instead, which the correction allows for.
+MAX_FILTER_BYTES = 1 << 27
+MAX_LANGUAGES = 1 << 14
 
 _MULTIPLIERS = odd_multipliers(HASH_FUNCTIONS)
 _PORTION_CHARS = 1 << 21
@@ -46,14 +50,12 @@ class LanguageFilters:
     false_positive_rates: np.ndarray
 
 
-def train_language_filters(
-    documents: DataFrame, min_share: float = 4e-6, dominance: float = 8.0, slot_bits: int = 21
-) -> LanguageFilters:
-    """Learn from every whole ``text`` with a non-null ``lang``. Repeated rows count each time.
+def train_language_filters(documents: DataFrame, slot_bits: int | None = None) -> LanguageFilters:
+    """Put every n-gram of every whole ``text`` with a ``lang`` into that language's filter.
 
-    A language contains the n-grams that make up at least ``min_share`` of its own, which bounds its
-    filter's load, unless another language uses them over ``dominance`` times as often. That keeps
-    quotations and mislabelled texts out. Each filter has ``2 ** slot_bits`` slots.
+    Each filter has ``2 ** slot_bits`` slots, by default as many as the counts call for. Labels
+    should be clean, since one text is enough for a language to contain an n-gram. More than
+    ``MAX_LANGUAGES`` are refused.
     """
     labelled = documents.select("lang", whole_text()).where(F.col("lang").isNotNull())
     counts = materialize(
@@ -61,35 +63,30 @@ def train_language_filters(
         .groupBy("lang", "ngram")
         .agg(F.sum("n").alias("n"))
     )
-    totals, n_languages = materialize_counted(counts.groupBy("lang").agg(F.sum("n").alias("total")))
-    if n_languages << slot_bits > 8 * MAX_FILTER_BYTES:
-        raise ValueError(f"{n_languages} filters are too large to broadcast; lower slot_bits")
-
-    def build_filter(ngrams: pa.Table) -> pa.Table:
-        is_set = np.zeros(1 << slot_bits, bool)
-        for slots in _slots(ngrams["ngram"].to_numpy().view(np.uint64), slot_bits):
-            is_set[slots] = True
-        language = ngrams.select(["lang", "total"]).slice(0, 1)
-        return language.append_column("bits", pa.array([np.packbits(is_set).tobytes()]))
-
-    share = F.col("n") / F.col("total")
-    filters = (
-        counts.join(F.broadcast(totals), "lang")
-        .where(share >= min_share)
-        .withColumn("top_share", F.max(share).over(Window.partitionBy("ngram")))
-        .where(share * dominance >= F.col("top_share"))
-        .groupBy("lang")
-        .applyInArrow(build_filter, "lang string, total long, bits binary")
-        .collect()
+    sizes, n_languages = materialize_counted(
+        counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("ngrams"))
     )
-    filters.sort(key=lambda row: (-row.total, row.lang))
-    slices = np.zeros((-(-len(filters) // 8), 1 << slot_bits), np.uint8)
-    fill = np.zeros(len(filters))
-    for number, row in enumerate(filters):
-        is_set = np.unpackbits(np.frombuffer(row.bits, np.uint8))
-        slices[number // 8] |= is_set << (number % 8)
-        fill[number] = is_set.mean()
-    return LanguageFilters(tuple(row.lang for row in filters), slices, fill**HASH_FUNCTIONS)
+    if n_languages > MAX_LANGUAGES:
+        raise ValueError(f"{n_languages} languages are too many to have a filter each")
+    sizes = sorted(sizes.collect(), key=lambda row: (-row.total, row.lang))
+    languages, n_slices = tuple(row.lang for row in sizes), -(-n_languages // 8)
+    if slot_bits is None:
+        wanted = SLOTS_PER_NGRAM * max((row.ngrams for row in sizes), default=1)
+        slot_bits = min(wanted, MAX_FILTER_BYTES // max(1, n_slices) // 2).bit_length()
+
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64)
+            for slots in _slots(batch["ngram"].to_numpy().view(np.uint64), slot_bits):
+                places = (numbers // 8 << slot_bits | slots) * 8 + numbers % 8
+                yield pa.record_batch({"word": places // 64, "bits": 1 << places % 64})
+
+    single_bits = counts.mapInArrow(set_bits, "word long, bits long")
+    words = single_bits.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    slices = np.zeros((n_slices, 1 << slot_bits), np.uint8)
+    slices.ravel().view("<i8")[words["word"].to_numpy()] = words["bits"].to_numpy()
+    fill = np.array([np.mean(slices[n // 8] >> n % 8 & 1) for n in range(n_languages)])
+    return LanguageFilters(languages, slices, fill**HASH_FUNCTIONS)
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -97,7 +94,8 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
     Only the text is looked at, all of it, and nothing is shuffled. A text that is null or has no
     letter is ``und`` with score 0, as is every text if no language was learned. Ties go to the
-    language with the most training text.
+    language with the most training text. Repeated rows each get their answer, other columns are
+    ignored, and an empty table gives no rows. A text may be as long as a Spark value, 2 GB.
     """
     languages, rates = filters.languages, filters.false_positive_rates
     slices = documents.sparkSession.sparkContext.broadcast(filters.slices)

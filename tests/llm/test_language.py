@@ -1,7 +1,9 @@
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
+import regex
 
 from quorumscope.llm import language
 from quorumscope.llm.language import contained_shares, identify_languages, train_language_filters
@@ -64,6 +66,34 @@ def test_the_correction_removes_the_hits_of_an_overfull_filter(training):
     assert contained_shares([foreign], crowded.slices, crowded.false_positive_rates).max() < 0.03
 
 
+def test_the_filters_agree_with_exact_sets_of_all_ngrams(spark, sample_dir):
+    def ngrams(text: str) -> list[str]:
+        letters = regex.sub(r"[^\p{L}\p{M}]", " ", f" {text} ").lower()
+        runs = (letters[at : at + n] for n in language.ORDERS for at in range(len(letters) - n + 1))
+        return [run for run in runs if "  " not in run]
+
+    rows, exact = [row for row in sample_rows(sample_dir) if ngrams(row[1])], defaultdict(set)
+    for _, text, lang, *_ in rows[::2]:
+        exact[lang].update(ngrams(text))
+    filters = train_language_filters(corpus(spark, rows[::2]))
+    rates = filters.false_positive_rates
+    assert rates.max() < 0.005
+
+    estimates = contained_shares([row[1] for row in rows], filters.slices, rates)
+    predictions = rows_of(identify_languages(corpus(spark, rows), filters))
+    for row, estimate, (_, predicted, _) in zip(rows, estimates, predictions, strict=True):
+        own = ngrams(row[1])
+        truth = np.array([np.mean([n in exact[name] for n in own]) for name in filters.languages])
+        # A mask may only err by naming too many languages.
+        assert all(estimate * (1 - rates) + rates >= truth - 1e-12)
+        assert truth[filters.languages.index(predicted)] >= truth.max() - rates.max()
+
+
+def test_filters_fill_up_rather_than_outgrow_their_bound(training, monkeypatch):
+    monkeypatch.setattr(language, "MAX_FILTER_BYTES", 5_000)
+    assert train_language_filters(training).slices.shape == (2, 2_048)
+
+
 def test_windows_neither_lose_nor_mix_ngrams(filters, monkeypatch):
     texts = [text_in("han", 1, 30), "", "a", "... ...", text_in("latin2", 1, 30)]
     model = filters.slices, filters.false_positive_rates
