@@ -6,6 +6,10 @@ bounded-error matching of the ``regex`` library. Nothing is shuffled.
 
 Texts and notices are compared as their words joined by single spaces, with A to Z lower-cased. A
 word is a run of ASCII letters, digits and characters beyond ASCII.
+
+One edit can turn a licence into another, so three rules keep labels right. A licence's short name
+or version must be read as it stands, the words of a very short notice must keep their initials, and
+a span goes to the closest of rival notices.
 """
 
 import re
@@ -33,15 +37,23 @@ _FOLD = bytes.maketrans(
     string.ascii_lowercase.encode() + b" " * len(_SEPARATORS),
 )
 _PORTION_BYTES = 1 << 22
+# The digits that scanning makes of some letters.
+_SCANNED_AS = {"b": "8", "i": "1", "l": "1", "o": "0", "s": "5"}
+# A phrase of up to this many words is easily edited into ordinary prose.
+_FEW_WORDS = 3
 
 
 @dataclass(frozen=True)
 class Notice:
-    """A ``phrase`` that shows a ``label``, even with ``max_edits`` single-character edits."""
+    """A ``phrase`` that shows a ``label``, even with ``max_edits`` single-character edits.
+
+    The words of ``name`` allow no edit, except that a letter may be scanned as a similar digit.
+    """
 
     label: str
     phrase: str
     max_edits: int = 0
+    name: str = ""
 
 
 # Phrases that are always looked for, as exact consecutive words.
@@ -51,14 +63,34 @@ BASE_NOTICES = (
     Notice("reserved", "all rights reserved"),
 )
 
-# The usual short notices of common licences. Each allows fewer edits than would turn it into the
-# notice of another licence or into ordinary prose.
+# Each licence's SPDX identifier, without the version unless that is part of its label.
+SPDX_IDS = {
+    "agpl": "AGPL",
+    "apache-2.0": "Apache-2.0",
+    "bsd": "BSD",
+    "cc-by": "CC-BY",
+    "cc-by-nc": "CC-BY-NC",
+    "cc-by-nd": "CC-BY-ND",
+    "cc-by-sa": "CC-BY-SA",
+    "cc0": "CC0",
+    "gfdl": "GFDL",
+    "gpl": "GPL",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl": "MPL",
+    "public-domain": "Unlicense",
+}
+
+# The usual short notices of common licences.
 NOTICES = (
+    *(
+        Notice(label, form.format(name), 2, name)
+        for label, name in SPDX_IDS.items()
+        for form in ("SPDX-License-Identifier: {}", "under the {} License")
+    ),
     Notice("agpl", "GNU Affero General Public License", 2),
-    Notice("apache-2.0", "Apache License, Version 2.0", 2),
-    Notice("apache-2.0", "SPDX-License-Identifier: Apache-2.0", 1),
+    Notice("apache-2.0", "Apache License, Version 2.0", 2, "2.0"),
     Notice("bsd", "Redistribution and use in source and binary forms", 4),
-    Notice("bsd", "under the BSD License", 1),
     Notice("cc-by", "Creative Commons Attribution", 3),
     Notice("cc-by-nc", "CC BY-NC"),
     Notice("cc-by-nc", "Attribution-NonCommercial", 2),
@@ -66,14 +98,14 @@ NOTICES = (
     Notice("cc-by-nd", "Attribution-NoDerivatives", 2),
     Notice("cc-by-sa", "CC BY-SA"),
     Notice("cc-by-sa", "Attribution-ShareAlike", 2),
-    Notice("cc0", "CC0 1.0 Universal", 1),
+    Notice("cc0", "CC0 1.0 Universal", 1, "CC0"),
+    Notice("copyleft", "All rights reversed"),
     Notice("gfdl", "GNU Free Documentation License", 3),
     Notice("gpl", "GNU General Public License", 3),
     Notice("lgpl", "GNU Lesser General Public License", 2),
+    Notice("lgpl", "GNU Library General Public License", 2),
     Notice("mit", "MIT License"),
-    Notice("mit", "under the MIT License", 2),
-    Notice("mit", "Permission is hereby granted, free of charge", 4),
-    Notice("mit", "SPDX-License-Identifier: MIT", 1),
+    Notice("mit", "free of charge, to any person obtaining a copy of this software", 4),
     Notice("mpl", "Mozilla Public License", 2),
     Notice("public-domain", "released into the public domain", 3),
     Notice("reserved", "All rights reserved", 2),
@@ -106,6 +138,9 @@ def scan_licenses(documents: DataFrame, notices: Sequence[Notice] = NOTICES) ->
     lists every match by its characters in the original text, from 0 and without the end. ``score``
     is the share of unedited characters in the best match. Without a match, as in a null or empty
     text, the labels are empty, the word positions null and the score 0.
+
+    Equally close rivals for one span are both reported. Other columns are ignored, and an empty
+    table gives no rows. A text may be as long as a Spark value, 2 GB.
     """
     for notice in notices:
         if not 0 <= 2 * notice.max_edits < len(normalize(notice.phrase.encode())):
@@ -140,6 +175,7 @@ class NoticeFinder:
 
     def __init__(self, notices: Sequence[Notice]) -> None:
         self._phrases = {notice: normalize(notice.phrase.encode()) for notice in notices}
+        self._guards = {notice: _guard(notice, phrase) for notice, phrase in self._phrases.items()}
         self._patterns = {}
         uses = defaultdict(list)
         for notice, phrase in self._phrases.items():
@@ -168,7 +204,7 @@ class NoticeFinder:
                 elif match.edits < own[-1].edits:
                     own[-1] = match
             found += own
-        return sorted(found, key=lambda match: (match.start, match.end, match.notice.label))
+        return sorted(_unbeaten(found), key=lambda match: (*match[:2], match.notice.label))
 
     def _verify(self, text: str, notice: Notice, expected_start: int) -> Match | None:
         """The closest match around a seed. Each edit moves one of its ends by at most one place."""
@@ -179,7 +215,8 @@ class NoticeFinder:
 
         starts = [at for at in around(expected_start) if at == 0 or text[at - 1] == " "]
         ends = [at for at in around(expected_start + length) if at == len(text) or text[at] == " "]
-        fits = (self._patterns[notice].fullmatch(text, a, b) for a in starts for b in ends if a < b)
+        spans = [(a, b) for a in starts for b in ends if self._guards[notice].match(text[a:b])]
+        fits = (self._patterns[notice].fullmatch(text, a, b) for a, b in spans if a < b)
         best = min(filter(None, fits), key=lambda fit: sum(fit.fuzzy_counts), default=None)
         if best is None:
             return None
@@ -187,6 +224,38 @@ class NoticeFinder:
         return Match(*best.span(), edits, 1 - edits / length, notice)
 
 
+def _guard(notice: Notice, phrase: str) -> re.Pattern:
+    """What a match must keep: the name or, if it has a short phrase's number of words, initials."""
+
+    def as_scanned(text: str) -> str:
+        return "".join(f"[{letter}{_SCANNED_AS.get(letter, '')}]" for letter in text)
+
+    words = phrase.split()
+    if notice.name:
+        return re.compile(f"(.* )?{as_scanned(normalize(notice.name.encode()))}( |$)")
+    if len(words) > _FEW_WORDS:
+        return re.compile("")
+    same_initials = " ".join(f"{as_scanned(word[0])}[^ ]*" for word in words)
+    return re.compile(f"{same_initials}|(?!{' '.join(['[^ ]+'] * len(words))}$)")
+
+
+def _unbeaten(matches: list[Match]) -> Iterator[Match]:
+    """The base matches, and those that no closer or longer one with another label covers."""
+    still_open: list[Match] = []
+    for match in sorted(matches, key=lambda match: (match.start, -match.end, match.edits)):
+        still_open = [earlier for earlier in still_open if earlier.end > match.start]
+        standing = match.edits, match.start - match.end
+        is_beaten = any(
+            rival.notice.label != match.notice.label
+            and rival.end >= match.end
+            and (rival.edits, rival.start - rival.end) < standing
+            for rival in still_open
+        )
+        if match.notice in BASE_NOTICES or not is_beaten:
+            yield match
+        still_open.append(match)
+
+
 def _report(text: bytes, finder: NoticeFinder) -> tuple:
     normalized = normalize(text)
     matches = finder.find(normalized)

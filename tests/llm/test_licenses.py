@@ -5,7 +5,14 @@ import re
 
 import pytest
 
-from quorumscope.llm.licenses import NOTICES, Notice, NoticeFinder, normalize, scan_licenses
+from quorumscope.llm.licenses import (
+    NOTICES,
+    SPDX_IDS,
+    Notice,
+    NoticeFinder,
+    normalize,
+    scan_licenses,
+)
 from quorumscope.llm.queries import license_notices
 from tests.llm.support import (
     ODD_ROWS,
@@ -43,6 +50,44 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def keeps_its_meaning(run: str, notice: Notice) -> bool:
+    if notice.name:
+        return f" {normalize(notice.name.encode())} " in f" {run} "
+    found, wanted = run.split(), normalize(notice.phrase.encode()).split()
+    return not len(found) == len(wanted) <= 3 or all(a[0] == b[0] for a, b in zip(found, wanted))
+
+
+def labels_of(text: str, finder: NoticeFinder = NoticeFinder(NOTICES)) -> set[str]:
+    return {match.notice.label for match in finder.find(normalize(text.encode()))}
+
+
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("Released under the MPL license.", {"mpl"}),
+        ("under the BSL License", set()),
+        ("Apache License, Version 1.1", set()),
+        ("all flights reserved today", set()),
+        ("All rights reversed", {"copyleft"}),
+        ("SPDX-License-Identifier: GPL-3.0-only", {"gpl"}),
+        ("SPDX-Licence-Identifier: LGPL-2.1-or-later", {"lgpl"}),
+        ("GNU Leser General Public Licence", {"lgpl"}),
+        ("free of charge, to any person obtaining a copy of the Font Software", set()),
+    ],
+)
+def test_a_similar_notice_gets_its_own_label_or_none(text, labels):
+    assert labels_of(text) == labels
+
+
+def test_no_notice_answers_to_the_name_or_wording_of_another_licence():
+    label_of = {name: label for label, name in SPDX_IDS.items()}
+    strangers = ["Apache-1.1", "APSL", "BSL", "CDDL", "EPL", "EUPL", "ISC", "OFL", "SSPL", "1.0"]
+    for notice in NOTICES:
+        assert labels_of(notice.phrase) == {notice.label}
+        for name in [*label_of, *strangers] if notice.name else []:
+            assert labels_of(notice.phrase.replace(notice.name, name)) <= {label_of.get(name)}
+
+
 def test_base_phrases_match_brute_force_on_odd_rows(spark):
     texts = [
         "CC_BY cc\nby cc cc by",
@@ -84,6 +129,7 @@ def test_seeds_find_whatever_is_within_the_edits_and_nothing_else(notice):
         words = f"some {''.join(corrupted)} here".split()
         runs = (" ".join(words[a:b]) for b in range(len(words) + 1) for a in range(b))
         near = (run for run in runs if abs(len(run) - len(phrase)) <= notice.max_edits)
+        near = (run for run in near if keeps_its_meaning(run, notice))
         closest = min((edit_distance(run, phrase) for run in near), default=len(phrase))
         expected = [closest] if closest <= notice.max_edits else []
         assert [match.edits for match in finder.find(" ".join(words))] == expected, words
