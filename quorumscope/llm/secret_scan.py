@@ -1,27 +1,51 @@
 """Finding credentials, with a random forest that removes the false alarms.
 
-A generous pattern finds candidates: values that are assigned to something, and long opaque tokens.
-Most are hashes, ids, names or placeholders. A forest, trained on findings that someone has
-labelled, judges each by its length, character transitions, dictionary coverage, path and
-neighbouring words. Search, features and trees are all SQL expressions, and no text is shuffled.
+A generous pattern finds candidates: values that are given to something, in any of the usual
+notations, and long opaque tokens. Most are hashes, ids, names or placeholders. A forest, trained on
+findings that someone has labelled, judges each by its length, character transitions, dictionary
+coverage, path and neighbouring words. No feature tells the notation, so what is learned from one
+carries over to the others. Search, features and trees are all SQL, and no text is shuffled.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quorumscope.llm.byte_pairs import read_ranks
 from quorumscope.llm.forest import MAX_EXAMPLES, Forest, fit_forest
 from quorumscope.llm.text import let, text_hash, whole_text
 from quorumscope.operators.projection import compute_once
 
-# Six or more characters after "=" or ":", unless they are the rest of a URL.
-_ASSIGNED_VALUE = r"""(?<=[=:][ \t]{0,2}["']?)(?!//|=)[^\s"'`,;&()]{6,}+"""
+# What may lead up to a value.
+_LEADS = (
+    r"(?:=>|[=:])[ \t]*+",
+    r">",
+    r"(?<!\S)-p(?=[a-z]*+[^\sa-z=:-])",
+    r"(?<!\S)--?[A-Za-z][\w-]*+[ \t]++(?!-)",
+    r"(?<=(?i:password|secret|token|key))\(",
+    r"(?i:pass(?:word|wd|phrase)|bearer|identified by)[ \t]++",
+)
+# A URL or a connection string is not one value, but is searched for those inside it.
+_NESTED = r"://|(?<=[A-Za-z]{3})=[^\s=\x22\x27<]{6}"
+# A value has six or more characters. It is all that stands in quotes, in an element, between a
+# URL's user and host or in the rest of a line, and otherwise ends at a blank or a separator.
+_VALUES = (
+    rf'(?<=")(?:(?!{_NESTED})[^"\\\r\n]|\\.){{6,}}+(?=")',
+    rf"(?<=')(?:(?!{_NESTED})[^'\\\r\n]|\\.){{6,}}+(?=')",
+    rf"(?<=>)(?:(?!{_NESTED})[^<>\r\n]){{6,}}+(?=</)",
+    r"""(?<=:)[^\s"'/:@]{6,}+(?=@[\w.-]++(?![!#$%*^@]))""",
+    r"""(?<!>)[^\s"'`=:]{6,}+(?<![,;)])(?![^\r\n])""",
+    r"""(?<!>)(?:[^\s"'`,;&():]|:(?!//)){6,}+(?!://)""",
+)
 # Sixteen or more token characters, with a digit or a capital somewhere after the first.
-_OPAQUE_TOKEN = r"(?<![_+/-])(?=[\w+/-]{16})[\w+/-][a-z_+/-]*+[A-Z0-9][\w+/-]*+"
-CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_ASSIGNED_VALUE}|{_OPAQUE_TOKEN})"
+_OPAQUE_TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})[\w+/-][a-z_+/-]*+[A-Z0-9][\w+/-]*+"
+_GIVEN_VALUE = rf"""((?:{"|".join(_LEADS)})["']?)(?!//|=)(?:{"|".join(_VALUES)})"""
+# The first group is the lead, if any. The opening test only lets the search skip through words.
+CANDIDATE = rf"(?:(?<![A-Za-z0-9])|(?=[=:>(]))(?:{_GIVEN_VALUE}|{_OPAQUE_TOKEN})"
 CONTEXT_CHARS = 48
 
 # Words that identifiers and placeholders are commonly made of.
@@ -39,10 +63,13 @@ DICTIONARY = tuple(
     """.split()
 )
 
-# Neighbouring words that speak for a credential, for a harmless value, and for a made-up one.
-_SECRET_WORDS = "pass(?:word|wd|phrase)?|pwd|secret|token|key|auth|bearer|credentials?"
+# Neighbouring words that speak for a password, another credential, a harmless value or a sample.
+_PASSWORD_WORDS = r"pass(word|wd|phrase|code)?|pwd|(?<![a-z])(pw|pin)|(?<!\S)-p|identified by"
+_SECRET_WORDS = rf"{_PASSWORD_WORDS}|secret|token|key|auth|bearer|basic|credentials?"
 _HARMLESS_WORDS = r"sha\d*|md5|hash|digest|checksum|integrity|commit|revision|etag|uuid|id|version"
 _SAMPLE_WORDS = "example|sample|dummy|fake|placeholder"
+# A value that only says where the real one is: a variable, template, call, attribute or file.
+_REFERENCE = r"^(\$\{|\{\{|\$[A-Z_]+$|%\w+%$|<.*>$|[./~]*/[a-z]+/|[A-Za-z_]+[.(\[][A-Za-z_.]*\W?$)"
 # Parts of a path that mark made-up values, live settings, and generated lists of hashes.
 _PATH_KINDS = {
     "sample_path": r"(?<![a-z])(tests?|examples?|samples?|docs?|fixtures?|mocks?|readme)(?![a-z])",
@@ -59,6 +86,12 @@ class SecretModel:
     dictionary: tuple[str, ...]
 
 
+def vocabulary_words(ranks_file: str) -> tuple[str, ...]:
+    """A larger dictionary: ``DICTIONARY`` and a tokenizer's words of four or more letters."""
+    tokens = (token for token in read_ranks(ranks_file) if re.fullmatch(b" [a-z]{4,}", token))
+    return (*DICTIONARY, *(token.decode().strip() for token in tokens))
+
+
 def train_secret_model(
     findings: DataFrame, dictionary: Sequence[str] = DICTIONARY, max_examples: int = MAX_EXAMPLES
 ) -> SecretModel:
@@ -96,29 +129,31 @@ def find_candidates(documents: DataFrame, path: str = "path") -> DataFrame:
     """``doc_id``, ``path``, ``start``, ``value``, and the text just ``before`` and ``after`` it.
 
     ``start`` counts characters from 0. Whole texts are searched; a null or empty one has no
-    candidate. A null ``path`` is empty. Repeated rows are reported once.
+    candidate. A null ``path`` is empty. Repeated rows are reported once. Other columns are ignored,
+    and an empty table gives no rows. A text may be as long as a Spark value, 2 GB.
     """
     text = F.col("text")
 
-    def in_context(values: Column, gaps: Column) -> Column:
-        def describe(value: Column, number: Column) -> Column:
-            before = F.concat_ws("", F.get(values, number - 1), gaps[number])
+    def in_context(parts: Column) -> Column:
+        matches, leads, gaps = (parts[at] for at in range(3))
+
+        def describe(match: Column, number: Column) -> Column:
+            lead, earlier = leads[number], F.concat_ws("", F.get(matches, number - 1), gaps[number])
             return F.struct(
                 number.alias("number"),
-                value.alias("value"),
-                F.length(gaps[number]).alias("gap"),
-                F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
+                F.substr(match, F.length(lead) + 1).alias("value"),
+                (F.length(gaps[number]) + F.length(lead)).alias("gap"),
+                F.concat(F.right(earlier, F.lit(CONTEXT_CHARS)), lead).alias("before"),
                 F.left(gaps[number + 1], F.lit(CONTEXT_CHARS)).alias("after"),
             )
 
-        return F.transform(values, describe)
+        return F.transform(matches, describe)
 
-    found = let(
-        F.regexp_extract_all(text, F.lit(CANDIDATE), 0),
-        lambda values: F.when(
-            F.size(values) > 0, let(F.split(text, CANDIDATE), lambda gaps: in_context(values, gaps))
-        ),
-    )
+    def if_any(matches: Column) -> Column:
+        leads, gaps = F.regexp_extract_all(text, F.lit(CANDIDATE), 1), F.split(text, CANDIDATE)
+        return F.when(F.size(matches) > 0, let(F.array(matches, leads, gaps), in_context))
+
+    found = let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), if_any)
     row = ["doc_id", "path", "text_hash"]
     end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy(*row).orderBy("number"))
     return (
@@ -134,8 +169,14 @@ def candidate_features(dictionary: Sequence[str] = DICTIONARY) -> dict[str, Colu
     """Numeric features of a candidate's ``value``, ``before``, ``after`` and ``path``."""
     value, length = F.col("value"), F.greatest(F.length("value"), F.lit(1))
     before, nearby = F.lower("before"), F.lower(F.concat_ws(" ", "before", "after"))
-    longest_first = sorted({word.lower() for word in dictionary}, key=lambda w: (-len(w), w))
-    unexplained = F.regexp_replace(F.lower(value), "|".join(map(re.escape, longest_first)), "")
+    is_in_url = before.rlike(r"://[^\s/:@]*:$") & F.col("after").startswith("@")
+
+    def follows(words: str) -> Column:
+        return before.rlike(rf"({words})\W*+$")
+
+    def coverage(words: Sequence[str]) -> Column:
+        pattern = _longest_of(sorted({word.lower() for word in words}))
+        return 1 - F.length(F.regexp_replace(F.lower(value), pattern, "")) / length
 
     def rate(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
@@ -151,16 +192,31 @@ def candidate_features(dictionary: Sequence[str] = DICTIONARY) -> dict[str, Colu
         "rare_letters": rate("(?i)[jkqvwxz]"),
         "repeated_characters": rate(r"(.)(?=\1)"),
         "hexadecimal": rate(r"\p{XDigit}"),
-        "dictionary_coverage": 1 - F.length(unexplained) / length,
+        "separators": rate(r"[ _.-]"),
+        "other_symbols": rate(r"[^\w .-]"),
+        "dictionary_coverage": coverage(dictionary),
+        "placeholder_coverage": coverage(DICTIONARY),
+        "reference": value.rlike(_REFERENCE),
         **{name: F.lower("path").rlike(pattern) for name, pattern in _PATH_KINDS.items()},
-        "assigned": before.rlike(r"[=:]\W{0,3}$"),
-        "after_secret_word": before.rlike(rf"({_SECRET_WORDS})\W{{1,6}}$"),
-        "after_harmless_word": before.rlike(rf"(?<![a-z])({_HARMLESS_WORDS})\W{{1,6}}$"),
+        "after_password_word": follows(_PASSWORD_WORDS) | is_in_url,
+        "after_secret_word": follows(_SECRET_WORDS) | is_in_url,
+        "after_harmless_word": follows(rf"(?<![a-z])({_HARMLESS_WORDS})"),
         "near_secret_word": nearby.rlike(rf"(?<![a-z])({_SECRET_WORDS})(?![a-z])"),
         "near_sample_word": nearby.rlike(rf"(?<![a-z.@])({_SAMPLE_WORDS})(?![a-z])"),
     }
     return {name: feature.cast("double") for name, feature in features.items()}
 
 
+def _longest_of(words: Sequence[str]) -> str:
+    """A pattern for the longest of some sorted words. As a trie, it is fast even for many."""
+    branches = [
+        re.escape(initial) + _longest_of([word[1:] for word in alike])
+        for initial, alike in groupby(filter(None, words), key=lambda word: word[0])
+    ]
+    if "" in words:
+        branches.append("")
+    return f"(?:{'|'.join(branches)})" if len(branches) > 1 else "".join(branches)
+
+
 def _or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
