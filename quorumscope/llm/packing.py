@@ -49,12 +49,17 @@ _PIECES = pa.schema(
 
 @dataclass(frozen=True)
 class Packing:
-    """Sequences of at most ``window`` ids. The penalties count like that many padding tokens."""
+    """Sequences of at most ``window`` ids. The penalties count like that many padding tokens.
+
+    A short sequence whose length is a power of two needs no padding. It still gives less context
+    than a full one, which ``short_penalty`` weighs.
+    """
 
     window: int = 2048
     end_id: int = 1
     sentence_penalty: int = 48
     mid_sentence_penalty: int = 128
+    short_penalty: int = 128
 
     def __post_init__(self) -> None:
         if self.window < 1 or not 0 <= self.sentence_penalty <= self.mid_sentence_penalty:
@@ -77,7 +82,8 @@ def pack_documents(
 
     ``sequence_id`` rises, with gaps, along ``order``. Nulls come first, and ties go by ``doc_id``
     and a hash of the text, so a large tie is divided among tasks too. Repeated rows are each
-    packed, one after the other. Reruns agree.
+    packed, one after the other. Reruns agree. Columns outside ``order`` are ignored, and an empty
+    table gives no pieces. A text may have up to 500 million ids.
     """
     texts = documents.select(
         order,
@@ -121,20 +127,29 @@ def padded_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     )
 
 
-def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], window: int) -> list[int]:
+def cheapest_cuts(
+    places: Sequence[int], penalties: Sequence[int], window: int, short_penalty: float = math.inf
+) -> list[int]:
     """The cuts among ``places``, from the first to the last, with the least padding plus penalties.
 
-    Padding is the window times the number of sequences, less the fixed number of tokens. So a cut
-    costs one window and its penalty on top of the cheapest cut at most a window before it. That is
-    the head of a queue in which both places and costs rise.
+    Padding is the room that the sequences take, less the fixed number of tokens. So a cut costs one
+    window and its penalty on top of the cheapest cut at most a window before it. That is the head
+    of a queue in which both places and costs rise. From a cut that lies a power of two before it,
+    it costs only that length and ``short_penalty``.
     """
-    previous = {}
+    powers = [1 << bit for bit in range(window.bit_length()) if (1 << bit) + short_penalty < window]
+    previous, least = {}, {places[0]: 0}
     queue = deque([(0, places[0])])
     for place, penalty in zip(places[1:], penalties[1:]):
         while queue[0][1] < place - window:
             queue.popleft()
-        cost, previous[place] = queue[0]
-        cost += window + penalty
+        cost, start = queue[0]
+        cost += window
+        for length in powers:
+            if place - length in least and least[place - length] + length + short_penalty < cost:
+                cost, start = least[place - length] + length + short_penalty, place - length
+        cost += penalty
+        previous[place], least[place] = start, cost
         while queue and queue[-1][0] >= cost:
             queue.pop()
         queue.append((cost, place))
@@ -190,7 +205,9 @@ def _pack_stretch(
     doc_bounds = np.array(doc_bounds)
 
     places, penalties = _possible_cuts(doc_bounds, np.concatenate(sentence_ends), packing)
-    cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), packing.window))
+    cuts = np.array(
+        cheapest_cuts(places.tolist(), penalties.tolist(), packing.window, packing.short_penalty)
+    )
     lengths = np.diff(cuts)
     padding = np.where(lengths & (lengths - 1), packing.window - lengths, 0)
 

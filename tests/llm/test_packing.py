@@ -58,19 +58,22 @@ def test_what_the_fast_encoder_cannot_take_goes_to_the_tokenizer(encoder, ids_of
     assert Encoder(read_vocabulary(other)).encode_all(["Other WORDS."])[0].tolist() == expected
 
 
+@pytest.mark.parametrize("short_penalty", [np.inf, 9, 0])
 @pytest.mark.parametrize("seed", range(20))
-def test_the_queue_finds_the_cost_of_the_quadratic_recurrence(seed):
+def test_the_queue_finds_the_cost_of_the_quadratic_recurrence(seed, short_penalty):
     draw, window = random.Random(seed), 40
     places = np.cumsum([0, *(draw.randint(1, 2 * seed + 1) for _ in range(150))]).tolist()
     penalties = {place: draw.choice([0, 5, 5, 60]) for place in places}
 
     def cost(start: int, end: int) -> float:
-        return window - (end - start) + penalties[end] if end - start <= window else np.inf
+        padding = window - (end - start) if end - start <= window else np.inf
+        is_power = (end - start).bit_count() == 1 and end - start <= window
+        return penalties[end] + (min(padding, short_penalty) if is_power else padding)
 
     least = {0: 0}
     for end in places[1:]:
         least[end] = min(so_far + cost(start, end) for start, so_far in least.items())
-    cuts = cheapest_cuts(places, list(penalties.values()), window)
+    cuts = cheapest_cuts(places, list(penalties.values()), window, short_penalty)
     assert (cuts[0], cuts[-1]) == (0, places[-1])
     assert sum(cost(*sequence) for sequence in pairwise(cuts)) == least[places[-1]]
 
@@ -132,6 +135,11 @@ def test_cuts_prefer_documents_to_sentences_and_sequences_are_padded(spark, ids_
     ]
 
 
+def test_lengths_that_are_powers_of_two_are_used_to_save_padding(spark):
+    pieces = pack_documents(corpus(spark, [(1, " a" * 1023), (2, " a" * 511)]), tokenizer_file())
+    assert rows_of(pieces.select("sequence_id", "length", "padding")) == [(0, 1024, 0), (1, 512, 0)]
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert rows_of(pack_documents(corpus(spark, []), tokenizer_file())) == []
 
