@@ -11,7 +11,7 @@ with the largest ``doc_id`` stays, and a null id loses against any other.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quorumscope.llm.text import ascii_lower, whole_text
+from quorumscope.llm.text import ascii_lower, row_hash, whole_text
 from quorumscope.operators.projection import compute_once
 from quorumscope.scratch import materialize, materialize_counted, materialize_measured
 
@@ -24,7 +24,9 @@ BLOCK_ROWS = 1 << 20
 def exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Per row: ``doc_id``, its group's ``keep_id`` and ``group_size``, ``kept``, ``text_sha256``.
 
-    Repeated rows each count in ``group_size`` and get the same verdict.
+    Repeated rows each count in ``group_size`` and get the same verdict. Null and empty texts form
+    one group, other columns are ignored, and an empty table gives no rows. A text may be as long as
+    a Spark value, 2 GB.
     """
     digests, n_rows = materialize_counted(documents.select("doc_id", _digest().alias("digest")))
     winners = F.broadcast(heavy_winners(digests, n_rows, counters))
@@ -43,12 +45,16 @@ def exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def drop_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """One row for each distinct text, with all its columns. Of repeated rows, one stays."""
+    """One row for each distinct text, with all its columns, whatever their names.
+
+    Of rows that also share their id, that with the least hash of all its values stays, so the order
+    of the input never matters.
+    """
     digests, n_rows = materialize_counted(documents.select("doc_id", _digest().alias("digest")))
     winners = F.broadcast(heavy_winners(digests, n_rows, counters))
     rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
     may_stay = F.col("group_size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    place = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("doc_id")))
+    place = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("doc_id"), row_hash()))
     return (
         compute_once(rows, {"digest": _digest()})
         .join(winners, "digest", "left")

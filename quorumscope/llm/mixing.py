@@ -15,7 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorumscope.llm.schedule import Schedule, capped_targets
-from quorumscope.llm.text import SPACE, WORD, keyed_rows, let, row_key, text_hash, whole_text
+from quorumscope.llm.text import (
+    SPACE,
+    WORD,
+    keyed_rows,
+    let,
+    row_hash,
+    row_key,
+    text_hash,
+    whole_text,
+)
 from quorumscope.operators.ranking import rank_all
 from quorumscope.scratch import materialize, materialize_counted
 
@@ -49,7 +58,8 @@ class Mix:
         """The input's columns, with a row for each epoch in which the mix takes from a document.
 
         A document that is taken whole is unchanged. Otherwise its text is the parts taken, and
-        ``n_chars``, if there is such a column, is their length.
+        ``n_chars``, if there is such a column, is their length. Rows that are equal in id, text and
+        source all come out with the other columns of one, that with the least hash of its values.
         """
         parts = F.col("parts")
         in_epoch = F.filter(parts, lambda part: part["epoch"] == F.col("epoch"))
@@ -93,7 +103,7 @@ class Mix:
         # A word keeps the space after it, and the first word the space before it too.
         spaced_words = F.regexp_extract_all(F.col("row.text"), F.lit(f"{SPACE}*+{WORD}{SPACE}*"), 0)
         keys = ["row_key", "source_key"]
-        joined = rows.dropDuplicates(keys).join(spans, keys)
+        joined = rows.groupBy(keys).agg(F.min_by("row", row_hash()).alias("row")).join(spans, keys)
         return joined.select("row", let(spaced_words, with_text).alias("parts"))
 
 
@@ -115,7 +125,8 @@ def mix_sources(
 
     Null and empty texts have size 0 and are never taken. Repeated rows are separate documents, and
     rows with equal or null ids go by a hash of the text. The same ``seed`` gives the same mix,
-    however the input is partitioned.
+    however the input is partitioned. Other columns may have any names, and an empty table gives an
+    empty mix. A text may have up to about 100 million words, whose list fills one 2 GB value.
     """
     if min(share, max_epochs, seed) < 0 or min(block_words, shard_blocks) < 1:
         raise ValueError("sizes must be positive, and share, max_epochs and seed not negative")

@@ -49,6 +49,11 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
     return rows.select(row_key(), "row")
 
 
+def row_hash() -> Column:
+    """A hash of a whole ``row`` struct, which decides between rows that are otherwise tied."""
+    return F.xxhash64(F.col("row").cast("string"))
+
+
 def row_key() -> Column:
     """``doc_id`` and ``text_hash`` as one join key, in which null ids match each other."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_hash").alias("row_key")

@@ -63,6 +63,14 @@ def test_later_stages_take_the_odd_rows_that_the_first_would_remove(spark, data_
     assert Counter(doc_id for (doc_id,) in rows_of(documents.select("doc_id"))) == Counter(ids)
 
 
+@pytest.mark.parametrize("name", ["exact_dedup", "source_mixing"])
+def test_rows_that_differ_only_elsewhere_give_one_result_in_any_order(spark, data_dir, name):
+    rows = [(1, "same text", lang, "web") for lang in "abcd"]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    one, other = (stage(spark, corpus(spark, rows[::step]), data_dir) for step in (1, -1))
+    assert rows_of(one) == rows_of(other) != []
+
+
 def test_packing_sets_the_repeats_of_a_document_apart(spark, data_dir):
     pieces = corpus_pipeline.pack_sequences(spark, corpus(spark, CLEAN * 3), data_dir)
     firsts = sorted(rows_of(pieces.where("start = 0").select("sequence_id", "offset", "doc_id")))
