@@ -19,10 +19,18 @@ from quorumscope.llm.packing import pack_documents
 from quorumscope.llm.quality import judge_quality
 from quorumscope.llm.resampling import resample_towards
 from quorumscope.llm.text import in_fold
+from quorumscope.llm.url_filter import ALLOW, BLOCK, UrlRule
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_NAME = "byte_bpe_50k.json"
 RANKS_NAME = "byte_bpe_50k.tiktoken"
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

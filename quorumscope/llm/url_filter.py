@@ -27,7 +27,8 @@ TRACKING_PARAMETER = r"(?i)^(utm_\w+|gclid|fbclid|msclkid|ref)(=|$)"
 # A block is a cache line of eight 64-bit words, and a URL sets one bit in each of them.
 BLOCK_WORDS = 8
 BITS_PER_URL = 12
-# The filter never exceeds 128 MB. A longer list only sends more pages to the exact join.
+# The filter never exceeds 128 MB of bits, or about 260 MB as a broadcast table. A longer list than
+# 90 million URLs only sends more pages to the exact join.
 MAX_BLOCKS = 1 << 21
 
 
@@ -86,7 +87,9 @@ def filter_urls(
     The longest rule that fits decides; among equally long ones the longer host, and then a block.
     Without a rule, a page is blocked if its canonical URL is that of a ``url`` in ``listed``. A URL
     that is null or has no ``://`` has an empty host and path and is allowed; in the list it is
-    ignored. Repeated pages each get their row, and repeats in the list change nothing.
+    ignored. Repeated pages each get their row, and repeats in the list change nothing. Other
+    columns are ignored, no pages give no rows, and an empty list blocks nothing. A URL may be as
+    long as a Spark value, 2 GB.
     """
     url = F.col("url")
     entries = compute_once(listed.select("url"), {"canonical_url": canonical_url(url)})

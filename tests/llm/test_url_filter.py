@@ -1,10 +1,14 @@
 """All URLs here are made up."""
 
+import random
+from urllib.parse import urlsplit
+
 import pytest
 from pyspark.sql import functions as F
 
+from quorumscope.llm.queries import URL_RULES, read_table
 from quorumscope.llm.url_filter import BlockedBloomFilter, UrlRule, canonical_url, filter_urls
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import sample_rows, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
 RULES = [
@@ -25,6 +29,35 @@ def numbered_urls(spark, numbers: range):
     return ids.select(F.col("id").alias("page_id"), url)
 
 
+def brute_force(rows: list[tuple], listed: list[str]) -> list[tuple]:
+    def page_of(url: str) -> tuple:
+        parts = urlsplit(url)
+        query = [part for part in parts.query.split("&") if not part.startswith(("utm_", "ref="))]
+        return parts.hostname.removeprefix("www."), parts.path.rstrip("/"), *sorted({*query} - {""})
+
+    blocked, verdicts = set(map(page_of, listed)), {rule.name: rule.verdict for rule in URL_RULES}
+    expected = []
+    for page_id, url in rows:
+        host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
+        places = [host.split(".", at)[-1] + path for at in range(host.count(".") + 1)]
+        fitting = [rule for rule in verdicts for place in places if place.startswith(rule)]
+        rule = max(fitting, key=len, default=None)
+        by_list = "block" if page_of(url) in blocked else "allow"
+        expected.append((page_id, host, path, rule, verdicts.get(rule, by_list)))
+    return expected
+
+
+def test_sample_verdicts_match_brute_force_under_a_list_of_single_urls(spark, sample_dir):
+    rows = [row[:2] for row in sample_rows(sample_dir, "pages")]
+    chosen = [urlsplit(url) for _, url in random.Random(1).sample(rows, len(rows) // 3)]
+    listed = [f"ftp://{url.netloc.upper()}{url.path}/?utm_id=1&{url.query}" for url in chosen]
+    listed += [url.replace("/en/", "/absent/") for _, url in rows if "/en/" in url]
+    expected = brute_force(rows, listed)
+    assert {(None, "allow"), (None, "block")} <= {row[3:] for row in expected}
+    verdicts = filter_urls(read_table(spark, sample_dir, "pages"), pages(spark, listed), URL_RULES)
+    assert_rows(verdicts.drop("canonical_url", "listed"), expected)
+
+
 def test_spellings_of_one_page_have_one_canonical_url(spark):
     cases = {
         "HTTP://me:pw@WWW.Shop.test.:80/a//B/?utm_source=x&z=1&&a=2#top": "shop.test/a/B?a=2&z=1",
