@@ -1,7 +1,7 @@
 """Groups of near duplicates, found by banding HyperMinHash sketches.
 
 Documents with the same shingle set become one node, and nodes that agree in a band of registers
-share a bucket. Every member of a bucket is first compared with its most central member, which
+share a bucket. Every node is first compared with the most central one that it meets there, which
 connects a group of copies of any size in linear work. Buckets that still hold several components
 are then finished in tiles of bounded size, so no candidate is dropped and no pair of theirs becomes
 a row. Each comparison is a collision-corrected estimate, followed by a check of the full sets.
@@ -81,10 +81,8 @@ def near_duplicates(
         members = materialize(_members_of_shared_buckets(nodes))
         suspects = materialize(_with_full_sets(nodes, members, texts, shingle_words))
 
-        central = F.max_by("node", F.struct("centrality", "node")).alias("central")
-        members = lookup(members, members.groupBy("bucket").agg(central), "bucket")
-        members = members.where(F.col("node") != F.col("central"))
-        components = _components(_links_to_central_sets(members, suspects, linker))
+        members = materialize(_with_central_nodes(members))
+        components = _components(_links_to_central_sets(members.where("tried"), suspects, linker))
         members, components = _thin_out_crowds(members, components, suspects, linker)
         remaining = _links_across_components(members, components, suspects, linker, block_shingles)
         components = _with_links(components, remaining)
@@ -143,6 +141,19 @@ def _members_of_shared_buckets(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _with_central_nodes(members: DataFrame) -> DataFrame:
+    """Add each bucket's ``central`` node, and whether that is the one ``tried`` first."""
+    central = F.max(F.struct("centrality", "node")).alias("central")
+    is_most_central = F.col("central") == F.max("central").over(Window.partitionBy("node"))
+    return lookup(members, members.groupBy("bucket").agg(central), "bucket").select(
+        "bucket",
+        "node",
+        "n_shingles",
+        F.col("central.node").alias("central"),
+        (is_most_central | (F.col("node") == F.col("central.node"))).alias("tried"),
+    )
+
+
 def _with_full_sets(
     nodes: DataFrame, members: DataFrame, texts: DataFrame, shingle_words: int
 ) -> DataFrame:
@@ -166,7 +177,7 @@ def _with_full_sets(
 
 def _links_to_central_sets(members: DataFrame, suspects: DataFrame, linker: Linker) -> DataFrame:
     salt = F.pmod(F.xxhash64("node"), F.lit(_SALTS)).alias("salt")
-    pairs = members.select("node", "central", salt).distinct()
+    pairs = members.where("node != central").select("node", "central", salt).distinct()
     central_sets = suspects.toDF("central", "central_registers", "central_shingles")
     salted = pairs.select("central", "salt").distinct().join(central_sets, "central")
     return (
@@ -181,29 +192,33 @@ def _thin_out_crowds(
     members: DataFrame, components: DataFrame, suspects: DataFrame, linker: Linker
 ) -> tuple[DataFrame, DataFrame]:
     """The members of the buckets that still need tiles, and the components as known by then."""
-    members = materialize(_merge_overlapping_buckets(members))
     unfinished = (
         members.join(components, "node", "left")
         .groupBy("bucket", F.coalesce("component", "node"))
-        .count()
+        .agg(F.count("*").alias("n"), F.every("tried").alias("tried"))
         .groupBy("bucket")
-        .agg((F.sum("count") - F.max("count")).alias("strays"))
+        .agg((F.sum("n") - F.max("n")).alias("strays"), F.every("tried").alias("all_tried"))
         .where(F.col("strays") > 0)
     )
     in_crowd = F.col("strays") > MAX_STRAYS
     left, seen = materialize_measured(
         lookup(members, unfinished, "bucket").where(F.col("strays") > 0), crowd=F.count_if(in_crowd)
     )
-    members = left.where(~in_crowd).drop("strays")
+    # A central node that has been compared with all the others has no more to do in its bucket.
+    members = left.where(~in_crowd).where("node != central OR NOT all_tried")
+    members = members.select("bucket", "node", "n_shingles", "central")
     if not seen["crowd"]:
         return members, components
 
+    # The prefix filter settles every pair within the crowd, also those that meet in small buckets.
     crowd = broadcast_if_small(left.where(in_crowd).select("node").distinct())
-    regrouped = rare_shingle_buckets(suspects.join(crowd, "node", "left_semi"), linker.threshold)
-    regrouped = materialize(regrouped.where(F.col("node") != F.col("central")))
-    links = _links_to_central_sets(regrouped, suspects.join(crowd, "node", "left_semi"), linker)
-    members = members.unionByName(_merge_overlapping_buckets(regrouped))
-    return members, _with_links(components, links)
+    outsiders = members.join(crowd, "node", "left_anti").groupBy("bucket").count()
+    members = lookup(members, outsiders, "bucket").where(F.col("count") > 0).drop("count")
+    crowd_sets = suspects.join(crowd, "node", "left_semi")
+    regrouped = rare_shingle_buckets(crowd_sets, linker.threshold)
+    regrouped = materialize(regrouped.where("node != central"))
+    links = _links_to_central_sets(regrouped, crowd_sets, linker)
+    return materialize(members.unionByName(regrouped)), _with_links(components, links)
 
 
 def _links_across_components(
@@ -213,7 +228,8 @@ def _links_across_components(
     linker: Linker,
     block_shingles: int,
 ) -> DataFrame:
-    weighted = members.withColumn("weight", F.col("n_shingles") + hyperminhash.BUCKETS)
+    weight = F.col("n_shingles") + hyperminhash.BUCKETS
+    weighted = _merge_overlapping_buckets(members).withColumn("weight", weight)
     return (
         tiles_across_components(weighted, components, block_shingles)
         .join(suspects, "node")
