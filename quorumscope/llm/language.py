@@ -4,6 +4,9 @@ Each language has a Bloom filter of the n-grams that it uses. All filters share
 and are stored bit-sliced: a slot holds one bit per language, so the AND of an n-gram's slots is the
 mask of all languages that contain it. A text goes to the language whose bit is set most often, once
 the hits that its filter gives by chance have been taken off.
+
+In a large corpus, quotations put nearly every short n-gram into every language. So each language
+has a second filter, of the n-grams that are typical of it, and a hit there counts once more.
 """
 
 import unicodedata
@@ -14,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorumscope.functions.arrays import scramble
@@ -43,19 +46,29 @@ _PREDICTIONS = pa.schema({"doc_id": pa.int64(), "lang_pred": pa.string(), "score
 
 @dataclass(frozen=True, eq=False)
 class LanguageFilters:
-    """Bit ``i % 8`` of ``slices[i // 8]`` is the filter of ``languages[i]``, commonest first."""
+    """Filter i is bit ``i % 8`` of ``slices[i // 8]``.
+
+    First come the filters of all n-grams of the ``languages``, commonest first, and then those of
+    their typical n-grams.
+    """
 
     languages: tuple[str, ...]
     slices: np.ndarray
     false_positive_rates: np.ndarray
 
 
-def train_language_filters(documents: DataFrame, slot_bits: int | None = None) -> LanguageFilters:
+def train_language_filters(
+    documents: DataFrame,
+    min_share: float = 4e-6,
+    dominance: float = 8.0,
+    slot_bits: int | None = None,
+) -> LanguageFilters:
     """Put every n-gram of every whole ``text`` with a ``lang`` into that language's filter.
 
-    Each filter has ``2 ** slot_bits`` slots, by default as many as the counts call for. Labels
-    should be clean, since one text is enough for a language to contain an n-gram. More than
-    ``MAX_LANGUAGES`` are refused.
+    An n-gram is also typical of a language if it makes up ``min_share`` of its n-grams, unless
+    another uses it over ``dominance`` times as often. Repeated rows count each time. A filter has
+    ``2 ** slot_bits`` slots, by default as many as the counts call for. More than ``MAX_LANGUAGES``
+    are refused.
     """
     labelled = documents.select("lang", whole_text()).where(F.col("lang").isNotNull())
     counts = materialize(
@@ -68,29 +81,37 @@ def train_language_filters(documents: DataFrame, slot_bits: int | None = None) -
     )
     if n_languages > MAX_LANGUAGES:
         raise ValueError(f"{n_languages} languages are too many to have a filter each")
+    share = F.col("n") / F.col("total")
+    top_share = F.max(share).over(Window.partitionBy("ngram"))
+    is_typical = ((share >= min_share) & (share * dominance >= top_share)).alias("is_typical")
+    ngrams = counts.join(F.broadcast(sizes), "lang").select("lang", "ngram", is_typical)
+
     sizes = sorted(sizes.collect(), key=lambda row: (-row.total, row.lang))
-    languages, n_slices = tuple(row.lang for row in sizes), -(-n_languages // 8)
+    languages, n_slices = tuple(row.lang for row in sizes), -(-2 * n_languages // 8)
     if slot_bits is None:
         wanted = SLOTS_PER_NGRAM * max((row.ngrams for row in sizes), default=1)
         slot_bits = min(wanted, MAX_FILTER_BYTES // max(1, n_slices) // 2).bit_length()
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = pc.index_in(batch["lang"], pa.array(languages)).to_numpy().astype(np.int64)
-            for slots in _slots(batch["ngram"].to_numpy().view(np.uint64), slot_bits):
+            names, hashes, typical = batch.columns
+            numbers = pc.index_in(names, pa.array(languages)).to_numpy().astype(np.int64)
+            numbers = np.append(numbers, numbers[np.asarray(typical)] + n_languages)
+            hashes = np.append(hashes, hashes.filter(typical)).view(np.uint64)
+            for slots in _slots(hashes, slot_bits):
                 places = (numbers // 8 << slot_bits | slots) * 8 + numbers % 8
                 yield pa.record_batch({"word": places // 64, "bits": 1 << places % 64})
 
-    single_bits = counts.mapInArrow(set_bits, "word long, bits long")
+    single_bits = ngrams.mapInArrow(set_bits, "word long, bits long")
     words = single_bits.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     slices = np.zeros((n_slices, 1 << slot_bits), np.uint8)
     slices.ravel().view("<i8")[words["word"].to_numpy()] = words["bits"].to_numpy()
-    fill = np.array([np.mean(slices[n // 8] >> n % 8 & 1) for n in range(n_languages)])
+    fill = np.array([np.mean(slices[n // 8] >> n % 8 & 1) for n in range(2 * n_languages)])
     return LanguageFilters(languages, slices, fill**HASH_FUNCTIONS)
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Per row: ``doc_id``, ``lang_pred``, and as ``score`` that language's share of its n-grams.
+    """Per row: ``doc_id``, ``lang_pred``, and as ``score`` that language's rate of hits.
 
     Only the text is looked at, all of it, and nothing is shuffled. A text that is null or has no
     letter is ``und`` with score 0, as is every text if no language was learned. Ties go to the
@@ -103,6 +124,7 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(rows_in(batches), _PORTION_CHARS):
             shares = contained_shares([text for _, text in portion], slices.value, rates)
+            shares = np.mean(np.hsplit(shares, 2), axis=0)
             predictions = [
                 (doc_id, languages[share.argmax()], share.max())
                 if languages and any(map(str.isalpha, text))
@@ -116,7 +138,7 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
 
 def contained_shares(texts: Sequence[str], slices: np.ndarray, rates: np.ndarray) -> np.ndarray:
-    """For each text and language, the estimated share of the text's n-grams that it contains.
+    """For each text and filter, the estimated share of the text's n-grams that it contains.
 
     A filter with false-positive rate f reports s + f * (1 - s) for a true share s.
     """

@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -72,26 +72,41 @@ def test_the_filters_agree_with_exact_sets_of_all_ngrams(spark, sample_dir):
         runs = (letters[at : at + n] for n in language.ORDERS for at in range(len(letters) - n + 1))
         return [run for run in runs if "  " not in run]
 
-    rows, exact = [row for row in sample_rows(sample_dir) if ngrams(row[1])], defaultdict(set)
+    rows, counts = [row for row in sample_rows(sample_dir) if ngrams(row[1])], defaultdict(Counter)
     for _, text, lang, *_ in rows[::2]:
-        exact[lang].update(ngrams(text))
+        counts[lang].update(ngrams(text))
     filters = train_language_filters(corpus(spark, rows[::2]))
-    rates = filters.false_positive_rates
+    rates, totals = filters.false_positive_rates, {name: counts[name].total() for name in counts}
     assert rates.max() < 0.005
 
+    def is_typical(ngram: str, name: str) -> bool:
+        top_share = max(counts[other][ngram] / totals[other] for other in counts)
+        return counts[name][ngram] / totals[name] >= max(4e-6, top_share / 8)
+
+    exact = [set(counts[name]) for name in filters.languages]
+    exact += [{n for n in counts[name] if is_typical(n, name)} for name in filters.languages]
     estimates = contained_shares([row[1] for row in rows], filters.slices, rates)
     predictions = rows_of(identify_languages(corpus(spark, rows), filters))
     for row, estimate, (_, predicted, _) in zip(rows, estimates, predictions, strict=True):
         own = ngrams(row[1])
-        truth = np.array([np.mean([n in exact[name] for n in own]) for name in filters.languages])
+        truth = np.array([sum(map(known.__contains__, own)) / len(own) for known in exact])
         # A mask may only err by naming too many languages.
         assert all(estimate * (1 - rates) + rates >= truth - 1e-12)
-        assert truth[filters.languages.index(predicted)] >= truth.max() - rates.max()
+        scores = truth.reshape(2, -1).mean(axis=0)
+        assert scores[filters.languages.index(predicted)] >= scores.max() - rates.max()
+
+
+def test_a_language_that_a_larger_one_quotes_in_full_is_still_recognised(spark):
+    quoted = text_in("latin0", 1, 500)
+    rows = [(1, quoted, "small"), (2, f"{text_in('latin1', 2, 10_000)} {quoted}", "large")]
+    documents = corpus(spark, rows)
+    found = identify_languages(documents, train_language_filters(documents))
+    assert_rows(found.drop("score"), [(1, "small"), (2, "large")])
 
 
 def test_filters_fill_up_rather_than_outgrow_their_bound(training, monkeypatch):
     monkeypatch.setattr(language, "MAX_FILTER_BYTES", 5_000)
-    assert train_language_filters(training).slices.shape == (2, 2_048)
+    assert train_language_filters(training).slices.shape == (3, 1_024)
 
 
 def test_windows_neither_lose_nor_mix_ngrams(filters, monkeypatch):
