@@ -17,13 +17,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quorumscope.llm import ngram_counts
 from quorumscope.llm.ngram_counts import Chunk
 from quorumscope.llm.text import whole_text
-from quorumscope.scratch import early_shuffle_cleanup, materialize_measured
+from quorumscope.scratch import early_shuffle_cleanup
 
 # Context counts fall into two buckets per doubling, after bucket 0 for unseen contexts.
 BUCKETS = 128
@@ -32,6 +32,9 @@ BUCKETS = 128
 _RATIO_STEPS = 16
 _MAX_RATIO = 2.0**64
 _TOLERANCE = 1e-7
+_CHUNKS_PER_TASK = 8
+# A chunk's number counts the chunks of its task in this many low bits, and the tasks above them.
+_PLACE_BITS = 33
 
 _HISTOGRAM = "cell double, events long, ratios double"
 _SCORES = (
@@ -77,7 +80,8 @@ def score_documents(
     Tokens are the words, with A to Z lower-cased, and one end; a null or empty text is just the
     end. ``score`` is the log10 probability of the text, and ``base_score`` that under add-one
     unigram counts. ``n_known`` of its ``n_tokens`` occur among the ``train_tokens``. Without
-    training rows every score is 0.
+    training rows every score is 0. Columns outside ``training`` are ignored, and an empty table
+    gives no rows. A text may have up to 250 million words.
 
     ``tuning_share`` of the training documents, chosen by a hash of ``doc_id``, serve as held-out
     data for the weights. Partitioning, ``chunk_bytes`` and ``pool_size`` affect the result by
@@ -95,24 +99,17 @@ def score_documents(
     )
 
     with early_shuffle_cleanup(spark):
-        chunks, corpus = materialize_measured(
-            ngram_counts.token_chunks(texts, chunk_bytes),
-            chunks=F.count("*"),
-            all_tokens=_total("n_tokens"),
-            tokens=_total("train_tokens"),
-            documents=_total("train_documents"),
-        )
-        n_shards = math.ceil(corpus["all_tokens"] / ngram_counts.SHARD_NGRAMS)
+        chunks = ngram_counts.token_chunks(texts, chunk_bytes)
+        sizes = map(_total, ("n_tokens", "train_tokens", "train_documents"))
+        n_chunks, n_tokens, *training_sizes = chunks.agg(F.count("*"), *sizes).first()
+        n_shards = math.ceil(n_tokens / ngram_counts.SHARD_NGRAMS)
         n_shards = max(n_shards, spark.sparkContext.defaultParallelism)
         answers = []
         for n in range(1, order + 1):
-            counted, seen = materialize_measured(
-                ngram_counts.count_ngrams(chunks, n, corpus["chunks"], n_shards, pool_size),
-                ngrams=_total("n_distinct"),
-            )
-            answers.append(counted)
+            answers.append(ngram_counts.count_ngrams(chunks, n, n_chunks, n_shards, pool_size))
             if n == 1:
-                model = Interpolation(corpus["tokens"], corpus["documents"], seen["ngrams"])
+                (vocabulary,) = answers[0].agg(_total("n_distinct")).first()
+                model = Interpolation(*training_sizes, vocabulary)
             model = replace(model, weights=(*model.weights, _next_weights(model, chunks, answers)))
 
     return _map_chunks(chunks, answers, lambda chunk, own: _score(model, chunk, own), _SCORES)
@@ -201,10 +198,23 @@ def _map_chunks(
     function: Callable[[Chunk, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Call ``function`` with each chunk and the answers to it."""
+    """Call ``function`` with each chunk and the answers to it.
+
+    The chunks that one task has made are dealt out over as many tasks as their number calls for.
+    That is as even as the input's own splits, whereas hashing would let large chunks collide.
+    """
+    maker, place = F.shiftright("chunk", _PLACE_BITS), F.col("chunk") % (1 << _PLACE_BITS)
+    last_maker, last_place = chunks.agg(*(F.zeroifnull(F.max(n)) for n in (maker, place))).first()
+    parts = last_place // _CHUNKS_PER_TASK + 1
+    task, n_tasks = (maker * parts + place % parts).cast("int"), (last_maker + 1) * parts
+
+    def dealt(rows: DataFrame) -> GroupedData:
+        in_tasks = rows.withColumn("task", task).repartitionById(n_tasks, "task")
+        return in_tasks.groupBy("task", "chunk")
+
     return (
-        chunks.groupBy("chunk")
-        .cogroup(reduce(DataFrame.unionByName, answers).groupBy("chunk"))
+        dealt(chunks)
+        .cogroup(dealt(reduce(DataFrame.unionByName, answers)))
         .applyInArrow(lambda row, own_answers: function(Chunk.read(row), own_answers), schema)
     )
 

@@ -8,11 +8,15 @@ answers need no keys. Even a word that makes up a third of the corpus is one ent
 Chunks grow in number too, so they are dealt into pools of bounded size. A pool merges its members'
 questions, asks them as if it were one chunk, and hands the answers back. Pools are pooled in turn
 until one is left. However common a word is, a shard thus hears of it only from one pool's members.
+Each level shuffles the questions once more, so the shards are served in as many turns as there are
+levels. The disk space in use at any time then stays the same part of the corpus at every size.
 """
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -24,20 +28,21 @@ from pyspark.sql import functions as F
 from quorumscope.functions.arrays import scramble
 from quorumscope.llm import varint
 from quorumscope.llm.batches import (
+    ROW_OVERHEAD,
     batch_of,
     binary_slices,
     joined_bytes,
-    portions,
     rows_in,
     spark_schema,
 )
 from quorumscope.llm.hashing import run_starts, word_hashes
+from quorumscope.scratch import intermediate_folder
 
 # Larger chunks send fewer n-grams, but their arrays outgrow the processor's cache.
-CHUNK_BYTES = 2_800_000
+CHUNK_BYTES = 5_000_000
 # A shard is sent at most about this many n-grams, which bounds its memory.
-SHARD_NGRAMS = 500_000
-# A pool has about this many members. One pool covers some 45 GB of text, and a pool of pools 1 PB.
+SHARD_NGRAMS = 1_500_000
+# A pool has about this many members. One covers some 150 GB of text, and a pool of pools 5 PB.
 POOL_SIZE = 1 << 15
 
 # Stand-ins for the hashes of what comes before a text and of the token that ends it.
@@ -57,8 +62,8 @@ _CHUNKS = pa.schema(
         "train_documents": pa.int64(),
     }
 )
-_QUESTIONS = "chunk long, tuning boolean, shard long, ngrams binary, counts binary"
-_ANSWERS = "chunk long, tuning boolean, shard long, totals binary, n_distinct long"
+_QUESTIONS = "chunk long, tuning boolean, shard int, ngrams binary, counts binary"
+_ANSWERS = "chunk long, tuning boolean, shard int, totals binary, n_distinct long"
 
 
 @dataclass(frozen=True, eq=False)
@@ -122,17 +127,25 @@ class Chunk:
 def token_chunks(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Rows of ``tuning``, ``doc_id``, ``training`` and binary ``text`` as numbered chunks.
 
-    Tuning documents get chunks of their own, so that they can be read without the others. Store
-    the result, which fixes the chunks and their numbers.
+    Tuning documents get chunks of their own, so that they can be read without the others. The
+    result is stored, which fixes the chunks and their numbers.
     """
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(rows_in(batches), chunk_bytes):
-            for tuning in (False, True):
-                if rows := [row[1:] for row in portion if row[0] == tuning]:
-                    yield batch_of([(tuning, *_encode(*zip(*rows)))], _CHUNKS)
+        waiting, sizes = defaultdict(list), Counter()
 
-    return (
+        def finished(tuning: bool) -> pa.RecordBatch:
+            del sizes[tuning]
+            return batch_of([(tuning, *_encode(*zip(*waiting.pop(tuning))))], _CHUNKS)
+
+        for tuning, *document in rows_in(batches):
+            waiting[tuning].append(document)
+            sizes[tuning] += len(document[-1]) + ROW_OVERHEAD
+            if sizes[tuning] >= chunk_bytes:
+                yield finished(tuning)
+        yield from map(finished, sorted(waiting))
+
+    return _stored_by_tuning(
         texts.select("tuning", "doc_id", "training", "text")
         .mapInArrow(tokenize, spark_schema(_CHUNKS))
         .withColumn("chunk", F.monotonically_increasing_id())
@@ -142,7 +155,7 @@ def token_chunks(texts: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 def count_ngrams(
     chunks: DataFrame, n: int, n_chunks: int, n_shards: int, pool_size: int = POOL_SIZE
 ) -> DataFrame:
-    """Answers for ``Chunk.counts``. Their ``n_distinct`` sum to the distinct training n-grams.
+    """Stored answers for ``Chunk.counts``. Their ``n_distinct`` sum to the training n-grams.
 
     The ``n_shards`` are divided among the pools that the ``n_chunks`` fill.
     """
@@ -150,14 +163,26 @@ def count_ngrams(
         raise ValueError("pool_size must be at least 2")
     n_pools = max(1, math.ceil(n_chunks / pool_size))
     pool_shards = math.ceil(n_shards / n_pools)
+    n_turns = 1
+    while pool_size**n_turns < n_chunks:
+        n_turns += 1
+
+    def answered(turn: int) -> DataFrame:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(len(batch)):
+                    yield _chunk_questions(batch.slice(at, 1), n, pool_shards, turn, n_turns)
+
+        questions = chunks.mapInArrow(ask, _QUESTIONS)
+        return _stored_by_tuning(_answer_in_pools(questions, n_pools, pool_shards, pool_size))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(len(batch)):
-                yield _chunk_questions(batch.slice(at, 1), n, pool_shards)
+    return reduce(DataFrame.unionByName, map(answered, range(n_turns))).withColumn("n", F.lit(n))
 
-    questions = chunks.mapInArrow(ask, _QUESTIONS)
-    return _answer_in_pools(questions, n_pools, pool_shards, pool_size).withColumn("n", F.lit(n))
+
+def _stored_by_tuning(rows: DataFrame) -> DataFrame:
+    folder = intermediate_folder(rows.sparkSession)
+    rows.write.partitionBy("tuning").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def _answer_in_pools(
@@ -165,7 +190,8 @@ def _answer_in_pools(
 ) -> DataFrame:
     """One answer for each of the ``questions``, whose askers have cut them into ``n_shards``."""
     if n_pools == 1:
-        return questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
+        by_shard = questions.repartitionById(n_shards, "shard").groupBy("shard")
+        return by_shard.applyInArrow(_answer, _ANSWERS)
     fewer_pools = math.ceil(n_pools / pool_size)
     split = math.ceil(n_pools / fewer_pools)
 
@@ -175,11 +201,13 @@ def _answer_in_pools(
         return pa.Table.from_batches([_questions(asker, ngrams, counts, n_shards * split)])
 
     pool = F.pmod(F.xxhash64("chunk"), F.lit(n_pools))
-    pools = questions.withColumn("pool", pool).groupBy("pool", "shard")
+    dealt = questions.withColumn("pool", pool).repartition(n_pools * n_shards, "pool", "shard")
+    pools = dealt.groupBy("pool", "shard")
     joint_questions = pools.applyInArrow(ask_jointly, _QUESTIONS)
     joint_answers = (
         _answer_in_pools(joint_questions, fewer_pools, n_shards * split, pool_size)
-        .withColumn("wider_shard", F.floor(F.col("shard") / split))
+        .withColumn("wider_shard", F.floor(F.col("shard") / split).cast("int"))
+        .repartition(n_pools * n_shards, "chunk", "wider_shard")
         .groupBy("chunk", "wider_shard")
     )
     return pools.cogroup(joint_answers).applyInArrow(_hand_back, _ANSWERS)
@@ -196,11 +224,14 @@ def _encode(doc_ids: Sequence[int], training: Sequence[bool], texts: Sequence[by
     return doc_ids, training, lengths, vocabulary, tokens, *totals
 
 
-def _chunk_questions(row: pa.RecordBatch, n: int, n_shards: int) -> pa.RecordBatch:
+def _chunk_questions(
+    row: pa.RecordBatch, n: int, n_shards: int, turn: int, n_turns: int
+) -> pa.RecordBatch:
     chunk = Chunk.read(row)
     occurrences = next(islice(chunk.ngrams(), n - 1, None))
-    ngrams, counts = np.unique(occurrences, return_counts=True)
-    only_scored = occurrences[np.repeat(~chunk.training, chunk.lengths)]
+    is_due = _shards(occurrences, n_shards) * n_turns // n_shards == turn
+    ngrams, counts = np.unique(occurrences[is_due], return_counts=True)
+    only_scored = occurrences[is_due & np.repeat(~chunk.training, chunk.lengths)]
     only_scored, not_counted = np.unique(only_scored, return_counts=True)
     counts[ngrams.searchsorted(only_scored)] -= not_counted
     asker = {name: row[name][0] for name in ("chunk", "tuning")}
@@ -211,7 +242,7 @@ def _questions(
     asker: Mapping[str, object], ngrams: np.ndarray, counts: np.ndarray, n_shards: int
 ) -> pa.RecordBatch:
     """Sorted distinct n-grams and their counts, in one row for each shard's range."""
-    shards = ((ngrams >> 32) * n_shards >> 32).view(np.int64)
+    shards = _shards(ngrams, n_shards)
     firsts = run_starts(shards)
     bounds = np.append(firsts, len(ngrams))
     data, byte_bounds = varint.encode(counts)
@@ -225,6 +256,10 @@ def _questions(
     )
 
 
+def _shards(ngrams: np.ndarray, n_shards: int) -> np.ndarray:
+    return ((ngrams >> 32) * n_shards >> 32).astype(np.int32)
+
+
 def _merge(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct n-grams, their summed counts, and which of them each entry asks for."""
     asked = joined_bytes(questions["ngrams"]).view(np.uint64)
