@@ -64,6 +64,7 @@ def test_a_stopped_run_changes_nothing_and_its_restart_replaces_everything(
     with pytest.raises(InterruptedError):
         publish_report(spark, with_sheet, report.root, on_written=stop_after_security)
     assert_rows(published_series(TableStore(spark, report.root)), before)
+    assert TableStore(spark, report.root).obsolete_folders() == []
 
     publish_report(spark, with_sheet, report.root)
     amounts = {"attack_cost_m": 3.0, "tvl_m": 6.0, "roi": 2.0}
