@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quorumscope.operators.joins import broadcast_if_small
+from quorumscope.llm.bloom import split_by_ids
+from quorumscope.scratch import materialize
 
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -62,8 +63,10 @@ def row_key() -> Column:
 def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """``documents``, with all their columns, without the rows whose verdict is not ``kept``.
 
-    ``verdicts`` names rows by ``doc_id`` and ``text_hash``. Texts are shuffled only if the rejected
-    rows are too many to broadcast.
+    ``verdicts`` names rows by ``doc_id`` and ``text_hash``. Rows that surely stay are not joined
+    with it, so their texts are not shuffled even if the rejected rows are too many to broadcast.
     """
-    rejected = broadcast_if_small(verdicts.where(~F.col("kept")).select(row_key()))
-    return keyed_rows(documents).join(rejected, "row_key", "left_anti").select("row.*")
+    rejected = materialize(verdicts.where(~F.col("kept")).select("doc_id", "text_hash").distinct())
+    clear, doubtful = split_by_ids(documents, rejected)
+    acquitted = keyed_rows(doubtful).join(rejected.select(row_key()), "row_key", "left_anti")
+    return clear.union(acquitted.select("row.*"))
