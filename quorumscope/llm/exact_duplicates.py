@@ -11,6 +11,7 @@ with the largest ``doc_id`` stays, and a null id loses against any other.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quorumscope.llm.bloom import split_by_ids
 from quorumscope.llm.text import ascii_lower, row_hash, whole_text
 from quorumscope.operators.projection import compute_once
 from quorumscope.scratch import materialize, materialize_counted, materialize_measured
@@ -28,14 +29,8 @@ def exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> DataFram
     one group, other columns are ignored, and an empty table gives no rows. A text may be as long as
     a Spark value, 2 GB.
     """
-    digests, n_rows = materialize_counted(documents.select("doc_id", _digest().alias("digest")))
-    winners = F.broadcast(heavy_winners(digests, n_rows, counters))
-    group = Window.partitionBy("digest")
-    heavy = digests.join(winners, "digest")
-    light = digests.join(winners, "digest", "left_anti").withColumns(
-        {"keep_id": F.max("doc_id").over(group), "group_size": F.count("*").over(group)}
-    )
-    return heavy.unionByName(light).select(
+    grouped, _ = _grouped_digests(documents, counters)
+    return grouped.select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -48,14 +43,15 @@ def drop_exact_duplicates(documents: DataFrame, counters: int = COUNTERS) -> Dat
     """One row for each distinct text, with all its columns, whatever their names.
 
     Of rows that also share their id, that with the least hash of all its values stays, so the order
-    of the input never matters.
+    of the input never matters. Groups are found on ids and digests; a text without a copy stays
+    where it lies.
     """
-    digests, n_rows = materialize_counted(documents.select("doc_id", _digest().alias("digest")))
-    winners = F.broadcast(heavy_winners(digests, n_rows, counters))
-    rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
+    grouped, winners = _grouped_digests(documents, counters)
+    unique, copied = split_by_ids(documents, grouped.where(F.col("group_size") > 1))
+    rows = copied.select("doc_id", "text", F.struct("*").alias("row"))
     may_stay = F.col("group_size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))
     place = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("doc_id"), row_hash()))
-    return (
+    return unique.union(
         compute_once(rows, {"digest": _digest()})
         .join(winners, "digest", "left")
         .where(may_stay)
@@ -111,5 +107,17 @@ def misra_gries(rows: DataFrame, counters: int, block_rows: int = BLOCK_ROWS) ->
     return largest.withColumn("count", count - decrement).where(count > 0)
 
 
+def _grouped_digests(documents: DataFrame, counters: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id``, ``digest``, ``keep_id`` and ``group_size``, and the heavy winners."""
+    digests, n_rows = materialize_counted(documents.select("doc_id", _digest().alias("digest")))
+    winners = F.broadcast(heavy_winners(digests, n_rows, counters))
+    group = Window.partitionBy("digest")
+    heavy = digests.join(winners, "digest")
+    light = digests.join(winners, "digest", "left_anti").withColumns(
+        {"keep_id": F.max("doc_id").over(group), "group_size": F.count("*").over(group)}
+    )
+    return heavy.unionByName(light), winners
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2(ascii_lower(whole_text()), 256))
