@@ -2,8 +2,8 @@
 
 Each source's documents are laid end to end in the order of their ids and cut into blocks. A
 ``Schedule`` says which block fills each slot of each output shard, and a join by block index gives
-the words that the slot takes. Only sizes are shuffled until texts are asked for, and a source that
-holds much of the corpus is spread like any other.
+the words that the slot takes. Only sizes are shuffled until texts are asked for, and then each text
+that the mix uses is shuffled once. A source with much of the corpus is spread like any other.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quorumscope.llm.bloom import split_by_ids
 from quorumscope.llm.schedule import Schedule, capped_targets
 from quorumscope.llm.text import (
     SPACE,
@@ -87,10 +88,10 @@ class Mix:
     def _parts(self) -> DataFrame:
         """Each ``row`` that is taken from, with its spans and their text as ``parts``."""
         span = F.struct("first_word", "n_words", "epoch", "shard", "slot", "rnk")
-        spans = self.spans.groupBy("row_key", "source_key", "rnk").agg(
-            F.sort_array(F.collect_list(span)).alias("spans")
-        )
-        rows = keyed_rows(self.documents).withColumn("source_key", _source_key("row.source"))
+        by_row = self.spans.groupBy("row_key", "source_key", "rnk")
+        spans = materialize(by_row.agg(F.sort_array(F.collect_list(span)).alias("spans")))
+        _, drawn = split_by_ids(self.documents, spans.select("row_key.doc_id"))
+        rows = keyed_rows(drawn).withColumn("source_key", _source_key("row.source"))
 
         def with_text(words: Column) -> Column:
             def add_text(span: Column) -> Column:

@@ -57,7 +57,9 @@ def row_hash() -> Column:
 
 def row_key() -> Column:
     """``doc_id`` and ``text_hash`` as one join key, in which null ids match each other."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_hash").alias("row_key")
+    # With one type for stored and fresh keys, a join needs no cast, and so no second shuffle.
+    key = F.struct("doc_id", "text_hash").cast("struct<doc_id: long, text_hash: long>")
+    return key.alias("row_key")
 
 
 def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
