@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorumscope.llm.batches import ROW_OVERHEAD, binary_slices, portions, rows_in, spark_schema
+from quorumscope.llm.bloom import split_by_ids
 from quorumscope.llm.text import text_hash, whole_text
 from quorumscope.llm.tokenizer import Encoder, read_vocabulary
 from quorumscope.operators.ranking import rank_all
+from quorumscope.scratch import materialize
 
 RUN_BYTES = 1 << 23
 # Beyond this many runs they get longer instead, which bounds the list of their boundaries.
@@ -111,6 +113,24 @@ def pack_documents(
     )
 
 
+def with_random_places(documents: DataFrame) -> DataFrame:
+    """Per row: ``doc_id``, ``text``, and a ``place`` in a fixed shuffle to pack it by.
+
+    The copies of a row each get a place of their own, however the input is partitioned. To count
+    them, only the texts of repeated ids are shuffled, and a task sends each of those once. A null
+    text is empty, other columns are ignored, and an empty table gives no rows.
+    """
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    single, repeated = split_by_ids(texts, texts.groupBy("doc_id").count().where("count > 1"))
+    counted = materialize(repeated.groupBy("doc_id", "text").count())
+    return (
+        single.withColumn("count", F.lit(1))
+        .unionByName(counted)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))))
+        .select("doc_id", "text", F.xxhash64("doc_id", text_hash(), "copy").alias("place"))
+    )
+
+
 def padded_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     """Per ``sequence_id``: its padded little-endian 32-bit ``ids``, and its ``piece_lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
