@@ -8,16 +8,15 @@ names, and an empty table stays empty.
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from quorumscope.llm.exact_duplicates import drop_exact_duplicates
 from quorumscope.llm.mixing import mix_sources
 from quorumscope.llm.near_duplicates import near_duplicates
-from quorumscope.llm.packing import pack_documents, padded_sequences
+from quorumscope.llm.packing import pack_documents, padded_sequences, with_random_places
 from quorumscope.llm.quality import judge_quality
 from quorumscope.llm.queries import read_table, repeating_weights, tokenizer_file, with_checksums
-from quorumscope.llm.text import keep_documents, text_hash
+from quorumscope.llm.text import keep_documents
 from quorumscope.scratch import early_shuffle_cleanup, materialize
 from quorumscope.session import build_session
 
@@ -53,10 +52,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     The order is a fixed shuffle, so that sources alternate and a document's repeats lie apart.
     """
-    repeats = Window.partitionBy("doc_id", text_hash()).orderBy("doc_id")
-    # With the hash taken inside the window, sizing the runs shuffles hashes instead of texts.
-    place = F.xxhash64("doc_id", F.first(text_hash()).over(repeats), F.row_number().over(repeats))
-    return with_checksums(pack_documents(docs, tokenizer_file(), order=place))
+    return with_checksums(pack_documents(with_random_places(docs), tokenizer_file(), order="place"))
 
 
 STAGES = [
