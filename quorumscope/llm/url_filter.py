@@ -5,15 +5,13 @@ The list may be far too large to broadcast. A blocked Bloom filter of bounded si
 an exact hash join, which removes the false positives. Everything here is DataFrame operations.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quorumscope.llm.bloom import MAX_BLOCKS, BlockedBloomFilter, blocks_for
 from quorumscope.llm.text import ascii_lower
 from quorumscope.operators.joins import skew_safe_lookup
 from quorumscope.operators.projection import compute_once
@@ -24,13 +22,6 @@ ALLOW, BLOCK = "allow", "block"
 # Query parameters that tell where a visitor came from, not which page is meant.
 TRACKING_PARAMETER = r"(?i)^(utm_\w+|gclid|fbclid|msclkid|ref)(=|$)"
 
-# A block is a cache line of eight 64-bit words, and a URL sets one bit in each of them.
-BLOCK_WORDS = 8
-BITS_PER_URL = 12
-# The filter never exceeds 128 MB of bits, or about 260 MB as a broadcast table. A longer list than
-# 90 million URLs only sends more pages to the exact join.
-MAX_BLOCKS = 1 << 21
-
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -50,32 +41,6 @@ class UrlRule:
         return self.host + self.path
 
 
-@dataclass(frozen=True)
-class BlockedBloomFilter:
-    """The non-empty ones of ``n_blocks`` blocks, as rows of ``block`` and ``bits``."""
-
-    blocks: DataFrame
-    n_blocks: int
-
-    @classmethod
-    def of(cls, urls: DataFrame, n_blocks: int) -> "BlockedBloomFilter":
-        """The filter of a ``canonical_url`` column."""
-        bits = F.array(*map(F.bit_or, _url_bits())).alias("bits")
-        blocks = urls.groupBy(_url_block(n_blocks).alias("block")).agg(bits)
-        return cls(materialize(blocks), n_blocks)
-
-    def probe(self, rows: DataFrame) -> DataFrame:
-        """Add ``possibly_listed``, true at least where ``canonical_url`` is in the filter."""
-        bits = enumerate(_url_bits())
-        all_set = reduce(and_, (F.col("bits")[word].bitwiseAND(bit) != 0 for word, bit in bits))
-        is_hit = F.col("canonical_url").isNotNull() & all_set.eqNullSafe(True)
-        return (
-            rows.withColumn("block", _url_block(self.n_blocks))
-            .join(F.broadcast(self.blocks), "block", "left")
-            .select(*rows.columns, is_hit.alias("possibly_listed"))
-        )
-
-
 def filter_urls(
     pages: DataFrame,
     listed: DataFrame,
@@ -94,14 +59,15 @@ def filter_urls(
     url = F.col("url")
     entries = compute_once(listed.select("url"), {"canonical_url": canonical_url(url)})
     entries, n_entries = materialize_counted(entries.select("canonical_url").dropna().distinct())
-    n_blocks = math.ceil(max(1, n_entries) * BITS_PER_URL / (64 * BLOCK_WORDS))
-    bloom = BlockedBloomFilter.of(entries, min(n_blocks, max_blocks))
+    bloom = BlockedBloomFilter.of(entries, "canonical_url", min(blocks_for(n_entries), max_blocks))
 
     parts = {"host": url_host(url), "path": url_path(url), "canonical_url": canonical_url(url)}
-    probed = bloom.probe(compute_once(pages.select("page_id", "url"), parts).drop("url"))
-    cleared = probed.where(~F.col("possibly_listed"))
+    parsed = compute_once(pages.select("page_id", "url"), parts).drop("url")
+    probed = materialize(bloom.probe(parsed))
+    is_hit = F.col("possibly_listed") & F.col("canonical_url").isNotNull()
+    cleared = probed.where(~is_hit)
     checked = skew_safe_lookup(
-        materialize(probed.where("possibly_listed")),
+        probed.where(is_hit),
         entries.withColumn("listed", F.lit(True)).hint("shuffle_hash"),
         "canonical_url",
     )
@@ -162,14 +128,3 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     ranked = sorted(rules, key=lambda r: (-len(r.name), -len(r.host), r.verdict == ALLOW))
     no_rule = F.lit(None).cast("struct<rule: string, verdict: string>")
     return F.coalesce(*map(decision_if_fitting, ranked), no_rule)
-
-
-def _url_block(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("canonical_url"), F.lit(n_blocks))
-
-
-def _url_bits() -> list[Column]:
-    """One single-bit mask for each word of a block, each from six bits of a second hash."""
-    second_hash, one = F.xxhash64(F.lit("bits"), "canonical_url"), F.lit(1).cast("long")
-    places = (F.shiftright(second_hash, 6 * word).bitwiseAND(63) for word in range(BLOCK_WORDS))
-    return [F.call_function("shiftleft", one, place.cast("int")) for place in places]

@@ -6,8 +6,9 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from quorumscope.llm.bloom import BlockedBloomFilter
 from quorumscope.llm.queries import URL_RULES, read_table
-from quorumscope.llm.url_filter import BlockedBloomFilter, UrlRule, canonical_url, filter_urls
+from quorumscope.llm.url_filter import UrlRule, canonical_url, filter_urls
 from tests.llm.support import sample_rows, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
@@ -106,7 +107,7 @@ def test_the_exact_join_removes_every_false_positive_and_takes_a_hot_url(spark,
 
 def test_the_filter_passes_all_listed_urls_and_few_others(spark):
     urls = numbered_urls(spark, range(50_000)).toDF("page_id", "canonical_url")
-    bloom = BlockedBloomFilter.of(urls.where("page_id < 5000"), n_blocks=5_000 * 12 // 512)
+    bloom = BlockedBloomFilter.of(urls.where("page_id < 5000"), "canonical_url", 5_000 * 12 // 512)
     hits = bloom.probe(urls).where("possibly_listed").groupBy(F.col("page_id") < 5_000).count()
     hits = dict(rows_of(hits))
     assert hits[True] == 5_000
