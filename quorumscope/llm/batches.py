@@ -53,6 +53,17 @@ def joined_bytes(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[len(array)]]
 
 
+def release_freed_memory() -> None:
+    """Hand back to the system what Arrow and numpy have freed.
+
+    Spark reuses its Python workers, so each would otherwise stay as large as its largest task.
+    """
+    # ``release_unused`` acts on whichever pool is the default, so each has to be that in turn.
+    for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+        pa.set_memory_pool(pool)
+        pool.release_unused()
+
+
 def spark_schema(schema: pa.Schema) -> T.StructType:
     """The Spark form of the schema that a task's batches have."""
     return from_arrow_schema(schema)

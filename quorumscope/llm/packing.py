@@ -9,6 +9,8 @@ task. Texts are shuffled once and tokenized once.
 """
 
 import math
+from array import array
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,7 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quorumscope.llm.batches import ROW_OVERHEAD, binary_slices, portions, rows_in, spark_schema
+from quorumscope.llm.batches import (
+    ROW_OVERHEAD,
+    binary_slices,
+    portions,
+    release_freed_memory,
+    rows_in,
+    spark_schema,
+)
 from quorumscope.llm.bloom import split_by_ids
 from quorumscope.llm.text import text_hash, whole_text
 from quorumscope.llm.tokenizer import Encoder, read_vocabulary
@@ -98,12 +107,8 @@ def pack_documents(
 
     def pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run, rows in groupby(rows_in(batches), key=itemgetter(0)):
-            encoder, next_sequence = Encoder(vocabulary.value), run << 32
-            for stretch in portions(rows, _STRETCH_CHARS):
-                _, doc_ids, stretch_texts = zip(*stretch)
-                pieces = _pack_stretch(doc_ids, stretch_texts, next_sequence, encoder, packing)
-                next_sequence = pieces["sequence_id"][-1].as_py() + 1
-                yield pieces
+            yield from _pack_run(rows, run << 32, Encoder(vocabulary.value), packing)
+            release_freed_memory()
 
     return (
         _one_partition_per_run(texts, run_bytes)
@@ -158,9 +163,12 @@ def cheapest_cuts(
     it costs only that length and ``short_penalty``.
     """
     powers = [1 << bit for bit in range(window.bit_length()) if (1 << bit) + short_penalty < window]
-    previous, least = {}, {places[0]: 0}
-    queue = deque([(0, places[0])])
+    # Only a length is kept for every place. Costs are forgotten once they are a window behind.
+    lengths, least = array("q", [0]), {places[0]: 0}
+    queue, in_reach = deque([(0, places[0])]), deque([places[0]])
     for place, penalty in zip(places[1:], penalties[1:]):
+        while in_reach[0] < place - window:
+            del least[in_reach.popleft()]
         while queue[0][1] < place - window:
             queue.popleft()
         cost, start = queue[0]
@@ -168,15 +176,16 @@ def cheapest_cuts(
         for length in powers:
             if place - length in least and least[place - length] + length + short_penalty < cost:
                 cost, start = least[place - length] + length + short_penalty, place - length
-        cost += penalty
-        previous[place], least[place] = start, cost
+        least[place] = cost = cost + penalty
+        lengths.append(place - start)
+        in_reach.append(place)
         while queue and queue[-1][0] >= cost:
             queue.pop()
         queue.append((cost, place))
 
     cuts = [places[-1]]
     while cuts[-1] != places[0]:
-        cuts.append(previous[cuts[-1]])
+        cuts.append(cuts[-1] - lengths[bisect_left(places, cuts[-1])])
     return cuts[::-1]
 
 
@@ -209,6 +218,17 @@ def _last_at_most(value: Column, ascending: Column, length: int) -> Column:
     return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
+def _pack_run(
+    rows: Iterator[tuple], next_sequence: int, encoder: Encoder, packing: Packing
+) -> Iterator[pa.RecordBatch]:
+    for stretch in portions(rows, _STRETCH_CHARS):
+        _, doc_ids, texts = zip(*stretch)
+        release_freed_memory()
+        pieces = _pack_stretch(doc_ids, texts, next_sequence, encoder, packing)
+        next_sequence = pieces["sequence_id"][-1].as_py() + 1
+        yield pieces
+
+
 def _pack_stretch(
     doc_ids: Sequence[int],
     texts: Sequence[str],
@@ -216,18 +236,10 @@ def _pack_stretch(
     encoder: Encoder,
     packing: Packing,
 ) -> pa.RecordBatch:
-    end = np.array([packing.end_id], np.uint32)
-    parts, sentence_ends, doc_bounds = [], [], [0]
-    for ids in encoder.encode_all(texts):
-        parts += [ids, end]
-        sentence_ends.append(doc_bounds[-1] + encoder.sentence_ends(ids))
-        doc_bounds.append(doc_bounds[-1] + len(ids) + 1)
-    doc_bounds = np.array(doc_bounds)
-
-    places, penalties = _possible_cuts(doc_bounds, np.concatenate(sentence_ends), packing)
-    cuts = np.array(
-        cheapest_cuts(places.tolist(), penalties.tolist(), packing.window, packing.short_penalty)
-    )
+    ids, doc_bounds, sentence_ends = _tokenize(texts, encoder, packing.end_id)
+    release_freed_memory()
+    places, penalties = map(memoryview, _possible_cuts(doc_bounds, sentence_ends, packing))
+    cuts = np.array(cheapest_cuts(places, penalties, packing.window, packing.short_penalty))
     lengths = np.diff(cuts)
     padding = np.where(lengths & (lengths - 1), packing.window - lengths, 0)
 
@@ -239,7 +251,7 @@ def _pack_stretch(
         "doc_id": pa.array(doc_ids, pa.int64()).take(document),
         "start": starts - doc_bounds[document],
         "length": np.diff(bounds),
-        "ids": binary_slices(np.concatenate(parts, dtype="<u4"), bounds),
+        "ids": binary_slices(ids, bounds),
         "doc_tokens": np.diff(doc_bounds)[document],
         "sequence_id": first_sequence + sequence,
         "offset": starts - cuts[sequence],
@@ -248,6 +260,19 @@ def _pack_stretch(
     return pa.record_batch(columns, schema=_PIECES)
 
 
+def _tokenize(
+    texts: Sequence[str], encoder: Encoder, end_id: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids end to end, and among them the bounds of documents and the ends of sentences."""
+    all_ids, sentence_ends, doc_bounds = array("I"), [], [0]
+    for ids in encoder.encode_each(texts):
+        sentence_ends.append(len(all_ids) + encoder.sentence_ends(ids))
+        all_ids.frombytes(ids.tobytes())
+        all_ids.append(end_id)
+        doc_bounds.append(len(all_ids))
+    return np.asarray(all_ids, "<u4"), np.array(doc_bounds), np.concatenate(sentence_ends)
+
+
 def _possible_cuts(
     doc_bounds: np.ndarray, sentence_ends: np.ndarray, packing: Packing
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -2,10 +2,11 @@
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import compress
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from quorumscope.llm.batches import binary_slices, joined_bytes
+from quorumscope.llm.batches import binary_slices, joined_bytes, portions
 
 # How the byte-level pre-tokenizer splits a text before any merge.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -22,6 +23,9 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _WORD_BYTES = bytes(byte for byte in range(0x21, 0x100) if byte not in b"\xc2\xe1\xe2\xe3")
 _IS_WORD_BYTE = np.isin(np.arange(0x100), list(_WORD_BYTES))
 _FIRST_SPLIT = re.compile(b" [%s]|\\Z" % re.escape(_WORD_BYTES))
+# Cutting texts and merging words take some ten times their size, so little is done at a time.
+_PORTION_BYTES = 1 << 18
+_WORDS_AT_ONCE = 1 << 14
 
 _STOPS = (".", "!", "?", "…")
 _STOPS_WITHOUT_SPACE = ("\n", "。", "！", "？")
@@ -46,6 +50,31 @@ def read_vocabulary(tokenizer_file: str) -> dict:
     }
 
 
+class _Words(NamedTuple):
+    """Texts cut before each space that a word byte follows.
+
+    Such ``words`` have the same ids whatever is around them. ``heads`` are what comes before each
+    text's first word, and ``text_ends`` counts the words up to each text's end.
+    """
+
+    heads: list[str]
+    words: pa.Array
+    text_ends: np.ndarray
+
+    @staticmethod
+    def of(rows: Sequence[tuple[bytes]]) -> "_Words":
+        heads = [text[: _FIRST_SPLIT.search(text).start()] for (text,) in rows]
+        tails = [text[len(head) :] for (text,), head in zip(rows, heads)]
+        # The last word only keeps the arrays from being empty.
+        data = np.frombuffer(b"".join([*tails, b" ."]), np.uint8)
+        starts = np.flatnonzero((data[:-1] == ord(" ")) & _IS_WORD_BYTE[data[1:]])
+        return _Words(
+            [head.decode() for head in heads],
+            binary_slices(data, np.append(starts, len(data))),
+            starts.searchsorted(np.cumsum([len(tail) for tail in tails])),
+        )
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -73,11 +102,12 @@ class Encoder:
                 pass
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+    def encode_each(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
         """The ids of each text. A word that occurs in them many times is merged only once."""
         is_plain = [self._is_plain(text) for text in texts]
-        by_words = self._encode_by_words([text.encode() for text in compress(texts, is_plain)])
-        return [next(by_words) if plain else self.encode(t) for t, plain in zip(texts, is_plain)]
+        by_words = self._encode_by_words(compress(texts, is_plain))
+        for text, plain in zip(texts, is_plain):
+            yield next(by_words) if plain else self.encode(text)
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
         """How many ids lie before each inner boundary: a line end, or a stop and a space."""
@@ -89,23 +119,28 @@ class Encoder:
         added_tokens = self._vocabulary["added_tokens"]
         return bool(self._fast) and not any(token in text for token in added_tokens)
 
-    def _encode_by_words(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
-        """A word that begins with such a split has the same ids whatever words are around it."""
-        heads = [text[: _FIRST_SPLIT.search(text).start()] for text in texts]
-        tails = [text[len(head) :] for text, head in zip(texts, heads)]
-        # The last word only keeps the arrays from being empty.
-        data = np.frombuffer(b"".join([*tails, b" ."]), np.uint8)
-        starts = np.flatnonzero((data[:-1] == ord(" ")) & _IS_WORD_BYTE[data[1:]])
-        words = binary_slices(data, np.append(starts, len(data))).dictionary_encode()
-
-        ids = self.encode(joined_bytes(pa.chunked_array([words.dictionary])).tobytes().decode())
+    def _encode_by_words(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """All texts share one list of distinct words. The rest is done a portion at a time."""
+        lots = [*map(_Words.of, portions(((text.encode(),) for text in texts), _PORTION_BYTES))]
+        # Arrow's own allocator would keep what is freed here from numpy, for the worker's life.
+        pool = pa.system_memory_pool()
+        numbered = pc.dictionary_encode(
+            pa.chunked_array([lot.words for lot in lots]), memory_pool=pool
+        )
+        distinct = numbered.chunks[-1].dictionary
+        slices = (distinct[at:][:_WORDS_AT_ONCE] for at in range(0, len(distinct), _WORDS_AT_ONCE))
+        distinct_ids = pa.concat_arrays([*map(self._encode_words, slices)], pool)
+        for numbers in numbered.chunks:
+            heads, _, text_ends = lots.pop(0)
+            word_ids = pc.take(distinct_ids, numbers.indices, memory_pool=pool)
+            tails = np.split(word_ids.values.to_numpy(), word_ids.offsets.to_numpy()[text_ends])
+            yield from (np.append(self.encode(head), tail) for head, tail in zip(heads, tails))
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        ids = self.encode(joined_bytes(pa.chunked_array([words])).tobytes().decode())
         token_ends = np.cumsum(self._vocabulary["n_bytes"][ids])
-        word_ends = token_ends.searchsorted(np.cumsum(pc.binary_length(words.dictionary)), "right")
-        word_ids = pa.LargeListArray.from_arrays(np.append(0, word_ends), ids).take(words.indices)
-
-        first_words = starts.searchsorted(np.cumsum([len(tail) for tail in tails]))
-        tail_ids = np.split(word_ids.values.to_numpy(), word_ids.offsets.to_numpy()[first_words])
-        return (np.append(self.encode(head.decode()), tail) for head, tail in zip(heads, tail_ids))
+        word_ends = token_ends.searchsorted(np.cumsum(pc.binary_length(words)), "right")
+        return pa.LargeListArray.from_arrays(np.append(0, word_ends), ids)
 
     @cached_property
     def _general(self) -> Tokenizer:

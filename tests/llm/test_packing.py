@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import groupby, pairwise
@@ -32,6 +33,16 @@ def encoder():
     return Encoder(vocabulary)
 
 
+def peak_bytes(work) -> int:
+    """The most memory that Python objects and numpy arrays take at once during ``work``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def in_sequences(pieces, window: int) -> list[list]:
     """The pieces of each sequence, which must follow each other without a gap."""
     ordered = sorted(pieces.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
@@ -47,15 +58,32 @@ def in_sequences(pieces, window: int) -> list[list]:
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.text() | st.sampled_from(TRICKY_PARTS)).map("".join), max_size=4))
 def test_the_fast_encoder_gives_the_ids_of_the_tokenizer(encoder, ids_of, texts):
-    assert [ids.tolist() for ids in encoder.encode_all(texts)] == list(map(ids_of, texts))
+    assert [ids.tolist() for ids in encoder.encode_each(texts)] == list(map(ids_of, texts))
 
 
 def test_what_the_fast_encoder_cannot_take_goes_to_the_tokenizer(encoder, ids_of):
     blank = " " * 1_100_000 + "end"
-    assert encoder.encode_all([blank])[0].tolist() == ids_of(blank)
+    assert next(encoder.encode_each([blank])).tolist() == ids_of(blank)
     other = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     expected = Tokenizer.from_file(other).encode("Other WORDS.", add_special_tokens=False).ids
-    assert Encoder(read_vocabulary(other)).encode_all(["Other WORDS."])[0].tolist() == expected
+    assert next(Encoder(read_vocabulary(other)).encode_each(["Other WORDS."])).tolist() == expected
+
+
+def test_many_portions_are_encoded_in_a_few_times_their_size(encoder, ids_of):
+    texts = [prose(n, 300, vocabulary=500) if n % 7 else TRICKY_PARTS[n % 13] for n in range(400)]
+    expected, texts = list(map(ids_of, texts)) * 10, texts * 10
+    list(encoder.encode_each(TRICKY_PARTS))
+
+    def encode() -> None:
+        for ids, own in zip(encoder.encode_each(texts), expected, strict=True):
+            assert (ids.dtype, ids.tolist()) == (np.uint32, own)
+
+    assert peak_bytes(encode) < 3 * sum(map(len, texts))
+
+
+def test_the_search_keeps_a_few_bytes_for_each_possible_cut():
+    places, penalties = memoryview(np.arange(50_000) * 16), memoryview(np.zeros(50_000, np.int64))
+    assert peak_bytes(lambda: cheapest_cuts(places, penalties, 2048, 128)) < 16 * len(places)
 
 
 @pytest.mark.parametrize("short_penalty", [np.inf, 9, 0])
