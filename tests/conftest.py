@@ -54,3 +54,11 @@ def empty_dir(tmp_path_factory) -> str:
     for source in (*awkward_tables(seed=7), ANNEX_PROVIDER_DAYS, ANNEX_PROVIDERS):
         write_table(folder, source, [])
     return str(folder)
+
+
+@pytest.fixture
+def stored_steps(spark, monkeypatch, tmp_path_factory):
+    """Lists the intermediate tables that have been stored during the test."""
+    folder = tmp_path_factory.mktemp("steps")
+    monkeypatch.setattr("quorumscope.scratch.shared_folder", lambda _: str(folder))
+    return lambda: [spark.read.parquet(str(table)) for table in folder.glob("*/content")]
