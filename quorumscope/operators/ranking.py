@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quorumscope.operators.joins import join_calendar
 from quorumscope.scratch import materialize
 
 
@@ -19,6 +20,19 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: i
     return rows.withColumn("rnk", rank).where(F.col("rnk") <= k)
 
 
+def contenders(rows: DataFrame, period: str, holder: str, amount: str, k: int) -> DataFrame:
+    """Of stored ``rows``, a few per date or month, among them those with the ``k`` top amounts.
+
+    Holders are dealt into lots. An amount below the maxima of ``k`` lots cannot be among the ``k``
+    largest, so one more scan spares ``top_rows`` from sorting nearly all rows.
+    """
+    lot = F.pmod(F.hash(holder), F.lit(4 * k))
+    maxima = rows.groupBy(period, lot).agg(F.max(amount).alias("bar"))
+    bars = top_rows(maxima, [period], [F.desc_nulls_last("bar")], k).where(F.col("rnk") == k)
+    with_bar = join_calendar(rows, bars.select(period, "bar"), period, "left")
+    return with_bar.where(F.col("bar").isNull() | (F.col(amount) >= F.col("bar"))).drop("bar")
+
+
 def rank_all(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], amount: str
 ) -> DataFrame:

@@ -103,13 +103,19 @@ def owner_weeks(
     return credit_weeks(provider_weeks(provider_days, measures), providers, measures)
 
 
-def credit_weeks(weeks: DataFrame, providers: DataFrame, measures: Measures = REWARDS) -> DataFrame:
-    """Turn ``provider_weeks`` into ``owner_weeks``."""
+def credit_weeks(
+    weeks: DataFrame,
+    providers: DataFrame,
+    measures: Measures = REWARDS,
+    holder: str = OWNER,
+    masks: Sequence[str] = ("reported",),
+) -> DataFrame:
+    """Turn ``provider_weeks`` into ``owner_weeks``. Each of the ``masks`` of days is united."""
     credited = {slot: F.sum(F.col(slot) * F.col("copies")) for slot in _slots(measures)}
     return (
-        weeks.join(listings(providers), PROVIDER)
-        .groupBy("week", OWNER)
-        .agg(F.bit_or("reported").alias("reported"), *named(credited))
+        weeks.join(listings(providers, [holder]), PROVIDER)
+        .groupBy("week", holder)
+        .agg(*(F.bit_or(mask).alias(mask) for mask in masks), *named(credited))
     )
 
 
@@ -119,20 +125,34 @@ def provider_weeks(provider_days: DataFrame, measures: Measures = REWARDS) -> Da
     Summing by day would hardly shrink the input. With a column per measure and weekday, and a bit
     mask of the days ``reported``, a seventh of the rows passes through the shuffles and joins.
     """
-    rows = attributable(provider_days).select(
-        weekday_on_or_before("date", MONDAY), F.weekday("date"), PROVIDER, *measures.values()
+    return fold_weeks(attributable(provider_days), PROVIDER, measures)
+
+
+def fold_weeks(days: DataFrame, key: str, measures: Measures = REWARDS) -> DataFrame:
+    """Daily sums per ``key`` of any dated rows, folded like ``provider_weeks``."""
+    rows = days.select(
+        weekday_on_or_before("date", MONDAY), F.weekday("date"), key, *measures.values()
     )
     sums = {
         slot: F.sum(F.when(F.col("weekday") == weekday, F.col(name)))
         for slot, (name, weekday) in _slots(measures).items()
     }
     return (
-        rows.toDF("week", "weekday", PROVIDER, *measures)
-        .groupBy("week", PROVIDER)
+        rows.toDF("week", "weekday", key, *measures)
+        .groupBy("week", key)
         .agg(F.bit_or(F.expr("shiftleft(1, weekday)")).alias("reported"), *named(sums))
     )
 
 
+def keep_days(weeks: DataFrame, mask: Column, measures: Measures = REWARDS) -> DataFrame:
+    """Folded weeks without the days whose bit is not set in ``mask``."""
+    kept = {
+        slot: F.when(F.getbit(mask, F.lit(weekday)) == 1, F.col(slot))
+        for slot, (_, weekday) in _slots(measures).items()
+    }
+    return weeks.withColumns({"reported": F.col("reported").bitwiseAND(mask), **kept})
+
+
 def unfold_weeks(weeks: DataFrame, keys: Sequence[str], measures: Measures = REWARDS) -> DataFrame:
     """Turn folded weeks back into one row of ``date``, ``keys`` and measures per reported day."""
     cells = [

@@ -4,11 +4,14 @@ A run is named by the last date that it covers, and takes place at 06:00 UTC on
 report is not computed once per run. Every version of a provider-day gets the span of runs that knew
 it, and the calendar tells which few dates each run's figures rest on: its latest month, and the
 rows averaged for its latest Monday. Versions are repeated only for the runs that need their date.
+
+Most owner-days are settled: no update concerns them, so every run from their date on sees the same.
+They have no versions, and enter the runs of a month as one row of running totals per owner.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorumscope.functions.dates import month_label, month_of
@@ -17,7 +20,7 @@ from quorumscope.operators.concentration import concentration, leading_sums
 from quorumscope.operators.joins import join_calendar
 from quorumscope.operators.ladder import Ladder
 from quorumscope.operators.projection import compute_once, not_null
-from quorumscope.operators.ranking import top_rows
+from quorumscope.operators.ranking import contenders, top_rows
 from quorumscope.parameters import TRAILING_DAYS
 from quorumscope.plans import attribution
 from quorumscope.plans.corrections import KEY, has_key
@@ -43,13 +46,14 @@ def headline_history(
     ``ym`` is the month behind ``nk``, and ``monday`` the sample day behind the shares and
     ``owners``. The figures of a series that was still empty are null.
     """
-    spans = materialize(_owner_spans(provider_days, providers, updates))
+    settled, revised = _owner_days(provider_days, providers, updates)
+    spans = _as_spans(settled).unionByName(revised)
     dates = not_null(provider_days, ["date"]).select(F.col("date").alias("run")).distinct()
     runs = materialize(_with_needed_dates(dates, spans, settings))
     return (
         _with_security(runs.select("run", "month", "monday"), network_days, settings)
-        .join(_coefficients(spans, runs, settings.threshold), "run", "left")
-        .join(_shares(spans, runs), "run", "left")
+        .join(_coefficients(settled, revised, runs, settings.threshold), "run", "left")
+        .join(_shares(settled, revised, runs), "run", "left")
         .select(
             F.col("run").alias("date"),
             month_label().alias("ym"),
@@ -61,7 +65,35 @@ def headline_history(
     )
 
 
-def _owner_spans(provider_days: DataFrame, providers: DataFrame, updates: DataFrame) -> DataFrame:
+def _owner_days(
+    provider_days: DataFrame, providers: DataFrame, updates: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The settled owner-days, and the ``_owner_spans`` of all others."""
+    updated = attribution.provider_weeks(updates, {}).withColumnRenamed("reported", "updated")
+    weeks = attribution.provider_weeks(provider_days).join(updated, ["week", PROVIDER], "full")
+    weeks = materialize(weeks.fillna(0, ["reported", "updated"]))
+    untouched = F.bitwise_not("updated")
+    owner_weeks = materialize(
+        attribution.credit_weeks(
+            attribution.keep_days(weeks, untouched), providers, masks=["reported", "updated"]
+        )
+    )
+
+    def updated_days(folded: DataFrame, key: str) -> DataFrame:
+        touched = attribution.keep_days(folded.where("updated > 0"), F.col("updated"))
+        return attribution.unfold_weeks(touched, [key])
+
+    reported = updated_days(weeks, PROVIDER).withColumnRenamed("rewards", REWARD)
+    unchanged_parts = _as_spans(updated_days(owner_weeks, OWNER))
+    revised = materialize(_owner_spans(reported, providers, updates).unionByName(unchanged_parts))
+    return attribution.unfold_weeks(attribution.keep_days(owner_weeks, untouched), [OWNER]), revised
+
+
+def _as_spans(days: DataFrame) -> DataFrame:
+    return days.withColumns({"since": F.col("date"), "until": F.lit(_NEVER)})
+
+
+def _owner_spans(reported: DataFrame, providers: DataFrame, updates: DataFrame) -> DataFrame:
     """Parts of an owner-day's ``rewards``, known to the runs from ``since`` to before ``until``."""
     issued = F.col("issued_at") - F.expr(f"INTERVAL {RUN_HOUR} HOURS 1 MICROSECOND")
     newest = F.max(F.struct("issued_at", "update_id", REWARD, "is_deleted"))
@@ -71,7 +103,6 @@ def _owner_spans(provider_days: DataFrame, providers: DataFrame, updates: DataFr
         .agg(newest.alias("newest"))
         .select(*KEY, "since", "newest.*")
     )
-    reported = attribution.provider_totals(provider_days, {"date": F.col("date")}, {REWARD: REWARD})
     versions = corrections.unionByName(
         reported.withColumn("since", F.col("date")), allowMissingColumns=True
     )
@@ -112,15 +143,26 @@ def _with_needed_dates(runs: DataFrame, spans: DataFrame, settings: ReportSettin
     )
 
 
-def _coefficients(spans: DataFrame, runs: DataFrame, threshold: int) -> DataFrame:
+def _coefficients(
+    settled: DataFrame, revised: DataFrame, runs: DataFrame, threshold: int
+) -> DataFrame:
+    days, day = range(1, 32), F.col("day")
+    so_far = F.array(*(F.sum(F.when(day <= last, F.col("rewards"))) for last in days))
+    running = (
+        settled.withColumns({"month": month_of(), "day": F.dayofmonth("date")})
+        .groupBy("month", OWNER)
+        .agg(F.min("date").alias("since"), F.lit(_NEVER).alias("until"), so_far.alias("so_far"))
+    )
+    spans = running.unionByName(revised.withColumn("month", month_of()), allowMissingColumns=True)
+    elapsed = F.least(F.date_diff("run", "month"), F.lit(len(days) - 1))
+    known = F.coalesce(F.get("so_far", elapsed), "rewards")
     needed = runs.groupBy("month").agg(F.collect_list("run").alias("runs"))
-    with_runs = join_calendar(spans.withColumn("month", month_of()), needed, "month")
-    months = _per_run(with_runs, "month")
+    months = _per_run(spans, needed, "month", known)
     found = concentration(Ladder(months, ["run"], "rewards"), [threshold])
     return found.select("run", F.col(f"nk{threshold}").alias("nk"))
 
 
-def _shares(spans: DataFrame, runs: DataFrame) -> DataFrame:
+def _shares(settled: DataFrame, spans: DataFrame, runs: DataFrame) -> DataFrame:
     """Of the owner-days that all their runs see alike, only totals and leaders are repeated."""
     uses = runs.select("run", "monday", F.explode("averaged").alias("date"))
     needed = uses.groupBy("date").agg(F.collect_list("run").alias("runs"))
@@ -132,13 +174,15 @@ def _shares(spans: DataFrame, runs: DataFrame) -> DataFrame:
         .withColumn("steady", F.bool_and("steady").over(Window.partitionBy("date", OWNER)))
     )
     steady = marked.where("steady").groupBy("date", OWNER).agg(F.sum("rewards").alias("rewards"))
-    changing = _per_run(join_calendar(marked.where("NOT steady"), needed, "date"), "date")
+    steady = settled.unionByName(materialize(steady))
+    changing = _per_run(marked.where("NOT steady"), needed, "date", F.col("rewards"))
 
     def with_changing(per_date: DataFrame) -> DataFrame:
         repeated = join_calendar(per_date, uses.drop("monday"), "date")
         return repeated.unionByName(changing.withColumn("n", F.lit(1)), allowMissingColumns=True)
 
-    leaders = with_changing(top_rows(steady, ["date"], [F.desc_nulls_last("rewards")], max(_KS)))
+    large = contenders(steady, "date", OWNER, "rewards", max(_KS))
+    leaders = with_changing(top_rows(large, ["date"], [F.desc_nulls_last("rewards")], max(_KS)))
     sums = steady.groupBy("date").agg(F.count("*").alias("n"), F.sum("rewards").alias("rewards"))
     means = {f"top{k}": F.avg(percent(F.col(f"held{k}"), F.col("rewards"))) for k in _KS}
     return (
@@ -155,14 +199,14 @@ def _shares(spans: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _per_run(spans: DataFrame, period: str) -> DataFrame:
+def _per_run(spans: DataFrame, needed: DataFrame, period: str, rewards: Column) -> DataFrame:
     """Owners' rewards in a period as each of its ``runs`` knew them, repeated after the shuffle."""
-    knowing = F.filter("runs", lambda run: (F.col("since") <= run) & (run < F.col("until")))
     return (
-        spans.repartition(period, OWNER)
-        .withColumn("run", F.explode(knowing))
+        join_calendar(spans.repartition(period, OWNER), needed, period)
+        .withColumn("run", F.explode("runs"))
+        .where((F.col("since") <= F.col("run")) & (F.col("run") < F.col("until")))
         .groupBy(period, OWNER, "run")
-        .agg(F.sum("rewards").alias("rewards"))
+        .agg(F.sum(rewards).alias("rewards"))
     )
 
 

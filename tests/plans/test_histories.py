@@ -81,3 +81,17 @@ def test_each_past_run_knows_only_what_had_been_issued_by_six_next_morning(spark
         (fri, "2024-01", 3, mon, 55.56, 100.0, 9, *estimated),
     ]
     assert_rows(history, expected)
+
+
+def test_only_updated_owner_days_get_versions(spark, stored_steps):
+    dates = [MONDAYS[0] + timedelta(at) for at in range(28)]
+    names = [f"p{n}" for n in range(10)]
+    history = headline_history(
+        frame(spark, PROVIDER_DAYS, [(date, name, 1) for date in dates for name in names]),
+        frame(spark, PROVIDERS, zip(names, names, strict=True)),
+        frame(spark, NETWORK_DAYS, []),
+        frame(spark, REWARD_UPDATES, [(1, datetime(2024, 1, 11, 6), dates[2], "p0", 1_000)]),
+    )
+    expected = [(date, 4 if date < day("2024-01-10") else 1) for date in dates]
+    assert_rows(history.select("date", "nk"), expected)
+    assert max(table.count() for table in stored_steps() if "since" in table.columns) == 2
