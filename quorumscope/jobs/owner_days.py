@@ -13,10 +13,10 @@ from quorumscope.jobs.owner_changes import LATEST_CHANGES, record_latest_changes
 from quorumscope.jobs.reward_updates import WINNERS, record_winners
 from quorumscope.operators.joins import lookup
 from quorumscope.plans import attribution
-from quorumscope.plans.corrections import KEY, corrected_totals
-from quorumscope.scratch import materialize_counted, materialize_measured, released_afterwards
+from quorumscope.plans.corrections import KEY, corrected_weeks
+from quorumscope.scratch import materialize, materialize_counted, released_afterwards
 from quorumscope.sources.schemas import OWNER, PROVIDER
-from quorumscope.sources.store import TableStore, month_number
+from quorumscope.sources.store import TableStore, month_number, months_in
 
 OWNER_DAYS = "owner_days"
 
@@ -66,39 +66,46 @@ def restate_owner_days(
     mapping = current_mapping(store, providers)
     moved, n_moved = materialize_counted(moved_listings(earlier_mapping, mapping))
 
-    affected = attribution.owner_days(updates, mapping, measures={})
-    if n_moved:
-        ever_reported = provider_days.select(KEY).union(store.read(WINNERS).select(KEY))
-        affected = affected.union(attribution.owner_days(ever_reported, moved, measures={}))
     # In a struct, the null owner matches itself.
     owner = F.struct(OWNER).alias("owner")
-    affected, seen = materialize_measured(
-        affected.select("date", owner), months=F.collect_set(month_number())
-    )
-
-    months, owner_day = seen["months"], ["date", "owner"]
-    concerned = lookup(mapping.select("*", owner), affected.groupBy("owner").count(), "owner")
-    in_months = month_number().isin(months)
-    restated = _computed(store, provider_days, concerned.where("count > 0"), in_months)
-    restated = restated.select("*", owner).join(affected, owner_day, "left_semi")
+    mapping, moved = mapping.select("*", owner), moved.select("*", owner)
+    updated = attribution.provider_weeks(updates, {})
+    affected = attribution.credit_weeks(updated, mapping, {}, "owner")
+    if n_moved:
+        ever_reported = provider_days.select(KEY).union(store.read(WINNERS).select(KEY))
+        weeks = attribution.provider_weeks(ever_reported, {})
+        affected = affected.union(attribution.credit_weeks(weeks, moved, {}, "owner"))
+    affected = materialize(affected)
+    months = months_in(attribution.unfold_weeks(affected, [], {}))
+
+    # Owner-days stay folded into weeks until they are written.
+    concerned = lookup(mapping, affected.groupBy("owner").count(), "owner").where("count > 0")
+    facts = _current_weeks(store, provider_days, month_number().isin(months))
+    replaced = affected.groupBy("week", "owner").agg(F.bit_or("reported").alias("replaced"))
+    restated = replaced.join(
+        attribution.credit_weeks(facts, concerned, holder="owner"), ["week", "owner"], "left"
+    ).withColumns({f"written_in_{weekday}": F.lit(store.version + 1) for weekday in range(7)})
+    measures = {name: name for name in ("rewards", "written_in")}
     stored = store.read(OWNER_DAYS, months).select("*", owner)
-    carried = stored.join(affected, owner_day, "left_anti")
-    store.replace_months(OWNER_DAYS, carried.unionByName(restated).drop("owner"), months)
+    weeks = attribution.fold_weeks(stored, "owner", measures)
+    weeks = attribution.overlay_weeks(weeks, restated, "owner", measures)
+    days = attribution.unfold_weeks(weeks.select("*", "owner.*"), [OWNER], measures)
+    days = days.withColumn("written_in", F.col("written_in").cast("int"))
+    store.replace_months(OWNER_DAYS, days, months)
     store.commit()
 
 
 def compare_owner_days(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two editions of the table side by side; ``status`` is ``added``, ``removed`` or ``kept``."""
-    key = F.struct("date", OWNER).alias("key")
-    old, new = (rows.select(key, F.struct("rewards")) for rows in (before, after))
-    status = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
-    both = old.toDF("key", "old").join(new.toDF("key", "new"), "key", "full")
-    return both.select(
-        "key.*",
-        F.col("old.rewards").alias("rewards_before"),
-        F.col("new.rewards").alias("rewards_after"),
-        status.otherwise("kept").alias("status"),
+    old, new = (
+        rows.select("date", OWNER, F.col("rewards").alias(name), F.lit(change).alias("change"))
+        for rows, name, change in ((before, "rewards_before", -1), (after, "rewards_after", 1))
     )
+    measures = {name: name for name in ("rewards_before", "rewards_after", "change")}
+    weeks = attribution.fold_weeks(old.unionByName(new, allowMissingColumns=True), OWNER, measures)
+    status = F.when(F.col("change") > 0, "added").when(F.col("change") < 0, "removed")
+    both = attribution.unfold_weeks(weeks, [OWNER], measures)
+    return both.withColumn("status", status.otherwise("kept")).drop("change")
 
 
 def current_mapping(store: TableStore, providers: DataFrame) -> DataFrame:
@@ -119,8 +126,12 @@ def moved_listings(one_mapping: DataFrame, other_mapping: DataFrame) -> DataFram
 def _computed(
     store: TableStore, provider_days: DataFrame, mapping: DataFrame, dates: Column | None = None
 ) -> DataFrame:
-    dates = F.lit(True) if dates is None else dates
-    facts = provider_days.where(dates)
-    if WINNERS in store:
-        facts = corrected_totals(facts, store.read(WINNERS).where(dates))
-    return attribution.owner_days(facts, mapping).withColumn("written_in", F.lit(store.version + 1))
+    facts = _current_weeks(store, provider_days, F.lit(True) if dates is None else dates)
+    days = attribution.unfold_weeks(attribution.credit_weeks(facts, mapping), [OWNER])
+    return days.withColumn("written_in", F.lit(store.version + 1))
+
+
+def _current_weeks(store: TableStore, provider_days: DataFrame, dates: Column) -> DataFrame:
+    if WINNERS not in store:
+        return attribution.provider_weeks(provider_days.where(dates))
+    return corrected_weeks(provider_days.where(dates), store.read(WINNERS).where(dates))

@@ -153,6 +153,27 @@ def keep_days(weeks: DataFrame, mask: Column, measures: Measures = REWARDS) -> D
     return weeks.withColumns({"reported": F.col("reported").bitwiseAND(mask), **kept})
 
 
+def overlay_weeks(
+    weeks: DataFrame, newer: DataFrame, key: str, measures: Measures = REWARDS
+) -> DataFrame:
+    """Folded ``weeks`` in which the days of the mask ``replaced`` are as ``newer`` has them.
+
+    Such a day goes if ``newer`` has not ``reported`` it. The other days of ``newer`` are ignored.
+    """
+    replaced, slots = F.zeroifnull("replaced"), _slots(measures)
+    old = F.zeroifnull("reported").bitwiseAND(F.bitwise_not(replaced))
+    reported = old.bitwiseOR(F.zeroifnull("new_reported").bitwiseAND(replaced))
+    chosen = {
+        slot: F.when(F.getbit(replaced, F.lit(weekday)) == 1, F.col(f"new_{slot}")).otherwise(
+            F.col(slot)
+        )
+        for slot, (_, weekday) in slots.items()
+    }
+    newer = newer.withColumnsRenamed({name: f"new_{name}" for name in ("reported", *slots)})
+    both = weeks.join(newer, ["week", key], "full")
+    return both.select("week", key, reported.alias("reported"), *named(chosen))
+
+
 def unfold_weeks(weeks: DataFrame, keys: Sequence[str], measures: Measures = REWARDS) -> DataFrame:
     """Turn folded weeks back into one row of ``date``, ``keys`` and measures per reported day."""
     cells = [

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorumscope.operators.joins import join_calendar, lookup
-from quorumscope.plans.attribution import provider_weeks, unfold_weeks
+from quorumscope.plans.attribution import overlay_weeks, provider_weeks, unfold_weeks
 from quorumscope.scratch import materialize
 from quorumscope.sources.schemas import PROVIDER, REWARD
 
@@ -56,6 +56,17 @@ def corrected_totals(provider_days: DataFrame, winners: DataFrame) -> DataFrame:
     return _corrected(provider_weeks(provider_days, _REWARD), winners)
 
 
+def corrected_weeks(provider_days: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``provider_weeks`` of the ``corrected_totals``, which are never unfolded on the way."""
+    stands = ~F.col("is_deleted").eqNullSafe(True)
+    day_bit = F.expr("shiftleft(1, weekday(date))")
+    measures = {"rewards": F.when(stands, F.col(REWARD)), "stands": F.when(stands, day_bit)}
+    bits = [f"stands_{weekday}" for weekday in range(7)]
+    masks = {"replaced": F.col("reported"), "reported": sum(map(F.zeroifnull, bits)).cast("int")}
+    updated = provider_weeks(winners, measures).withColumns(masks).drop(*bits)
+    return overlay_weeks(provider_weeks(provider_days), updated, PROVIDER)
+
+
 def totals_before_and_after(
     provider_days: DataFrame, winners: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
