@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quorumscope.plans.corrections import apply_winners, has_key, winning_updates
 from quorumscope.scratch import released_afterwards
+from quorumscope.sizing import bounded_tasks
 from quorumscope.sources.store import TableStore, months_in
 
 PROVIDER_DAYS = "provider_days"
@@ -15,11 +16,12 @@ QUARANTINE = "quarantined_updates"
 @released_afterwards()
 def store_provider_days(store: TableStore, provider_days: DataFrame) -> None:
     """Store the reported rows. Updates that the store has merged before are applied to them."""
-    if WINNERS in store:
-        rows = apply_winners(provider_days, store.read(WINNERS))
-    else:
-        rows = provider_days.withColumn("update_id", F.lit(None).cast("long"))
-    store.replace_months(PROVIDER_DAYS, rows)
+    with bounded_tasks(store.spark, provider_days.count()):
+        if WINNERS in store:
+            rows = apply_winners(provider_days, store.read(WINNERS))
+        else:
+            rows = provider_days.withColumn("update_id", F.lit(None).cast("long"))
+        store.replace_months(PROVIDER_DAYS, rows)
     store.commit()
 
 
@@ -31,8 +33,10 @@ def merge_reward_updates(store: TableStore, updates: DataFrame) -> None:
     feed may be merged in any pieces and in any order.
     """
     months = record_winners(store, updates)
-    merged = apply_winners(store.read(PROVIDER_DAYS, months), store.read(WINNERS, months))
-    store.replace_months(PROVIDER_DAYS, merged, months)
+    stored = store.read(PROVIDER_DAYS, months)
+    with bounded_tasks(store.spark, stored.count()):
+        merged = apply_winners(stored, store.read(WINNERS, months))
+        store.replace_months(PROVIDER_DAYS, merged, months)
     quarantine_updates(store, updates)
     store.commit()
 

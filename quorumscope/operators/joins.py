@@ -8,6 +8,8 @@ from quorumscope.scratch import materialize_counted
 # A key is busy if it has more than this many rows, and more than one in MAX_BUSY_KEYS of all rows.
 BUSY_ROWS = 10_000
 MAX_BUSY_KEYS = 2_000
+# Keys are first counted in this many lots, so that no task holds a counter for each of its keys.
+KEY_LOTS = 2**16
 # A table of a few ids and numbers per row is broadcast up to this many rows, some tens of MB.
 BROADCAST_ROWS = 500_000
 
@@ -55,7 +57,12 @@ def skew_safe_lookup(
     if total <= busy_rows:
         return rows.join(table, key, "left")
     is_busy = F.col("count") > max(busy_rows, total // MAX_BUSY_KEYS)
-    busy_keys, n_busy = materialize_counted(rows.groupBy(key).count().where(is_busy).select(key))
+    lot = F.pmod(F.hash(key), F.lit(KEY_LOTS))
+    busy_lots = [row[0] for row in rows.groupBy(lot).count().where(is_busy).collect()]
+    if not busy_lots:
+        return rows.join(table, key, "left")
+    counts = rows.where(lot.isin(busy_lots)).groupBy(key).count()
+    busy_keys, n_busy = materialize_counted(counts.where(is_busy).select(key))
     if not n_busy:
         return rows.join(table, key, "left")
 

@@ -13,3 +13,13 @@ def test_lookup_equals_a_left_join_whichever_keys_count_as_busy(spark, busy_rows
     with settings(spark, AS_IF_LARGE):
         found = skew_safe_lookup(rows, table, "key", busy_rows)
         assert_rows(found, [(key, n, entries.get(key)) for n, key in enumerate(keys)])
+
+
+def test_keys_are_counted_singly_only_in_busy_lots(spark, stored_steps):
+    rows = spark.range(5_000).toDF("key")
+    table = rows.selectExpr("key", "-key AS value")
+    assert skew_safe_lookup(rows, table, "key", 50).where("value = -key").count() == 5_000
+    assert stored_steps() == []
+    skewed = rows.union(spark.range(50).selectExpr("7L AS key"))
+    assert skew_safe_lookup(skewed, table, "key", 50).where("value = -key").count() == 5_050
+    assert [row.key for keys in stored_steps() for row in keys.collect()] == [7]
