@@ -19,24 +19,36 @@ _BANDS_PER_OCTAVE_WITHIN_2_PERCENT = 36
 
 
 def leading_sums(
-    holdings: DataFrame, keys: Sequence[str], amount: str, ks: Sequence[int]
+    holdings: DataFrame,
+    keys: Sequence[str],
+    amount: str,
+    ks: Sequence[int],
+    large: DataFrame | None = None,
 ) -> DataFrame:
-    """Per group: ``holders``, ``total`` and, for each k, ``held<k>``, the sum of the k largest."""
+    """Per group: ``holders``, ``total`` and, for each k, ``held<k>``, the sum of the k largest.
+
+    If the largest are known to be among some ``large`` holdings, only those are ranked.
+    """
     holdings = not_null(holdings, keys).select(*keys, amount)
     totals = holdings.groupBy(*keys).agg(
         F.count("*").alias("holders"), F.sum(amount).alias("total")
     )
-    leaders = top_rows(holdings, keys, [F.desc_nulls_last(amount)], max(1, *ks))
+    large = holdings if large is None else large
+    leaders = top_rows(large, keys, [F.desc_nulls_last(amount)], max(1, *ks))
     held = {f"held{k}": F.sum(F.when(F.col("rnk") <= k, F.col(amount))) for k in ks}
     return totals.join(leaders.groupBy(*keys).agg(*named(held)), list(keys))
 
 
 def top_shares(
-    holdings: DataFrame, keys: Sequence[str], amount: str, ks: Sequence[int]
+    holdings: DataFrame,
+    keys: Sequence[str],
+    amount: str,
+    ks: Sequence[int],
+    large: DataFrame | None = None,
 ) -> DataFrame:
     """Per group: ``holders``, ``total`` and, for each k, ``top<k>``, the k largest in percent."""
     shares = {f"top{k}": percent(F.col(f"held{k}"), F.col("total")) for k in ks}
-    sums = leading_sums(holdings, keys, amount, ks)
+    sums = leading_sums(holdings, keys, amount, ks, large)
     return sums.select(*keys, "holders", "total", *named(shares))
 
 

@@ -25,10 +25,11 @@ from quorumscope.jobs.report import THREADS, write_report
 from quorumscope.jobs.reward_updates import WINNERS, quarantine_updates, record_winners
 from quorumscope.operators.concentration import top_shares
 from quorumscope.operators.joins import broadcast_if_small, lookup
+from quorumscope.operators.ranking import contenders
 from quorumscope.operators.series import in_time_order
 from quorumscope.parameters import TOP_KS
 from quorumscope.plans import attribution
-from quorumscope.plans.corrections import KEY, corrected_totals
+from quorumscope.plans.corrections import KEY, corrected_weeks
 from quorumscope.plans.decentralization.headline import nakamoto_monthly, smoothed_shares
 from quorumscope.plans.security.attack_cost import ESTIMATE_METHOD, consensus_security
 from quorumscope.plans.summaries.report import ReportSettings
@@ -87,8 +88,8 @@ class HealthReport:
         dated = arrived[PROVIDER_DAYS].select(KEY).union(arrived[REWARD_UPDATES].select(KEY))
         months = months_in(attribution.attributable(dated))
         if months or is_first:
-            facts = corrected_totals(store.read(REPORTED, months), store.read(WINNERS, months))
-            store.replace_months(OWNER_DAYS, attribution.owner_days(facts, mapping), months)
+            facts = store.read(REPORTED, months), store.read(WINNERS, months)
+            store.replace_months(OWNER_DAYS, _owner_days(*facts, mapping), months)
         other_months = {*store.months(REPORTED), *store.months(WINNERS)}.difference(months)
         if OWNER_CHANGES in heard and other_months:
             months += _move_history(store, earlier_mapping, mapping, other_months)
@@ -102,7 +103,9 @@ class HealthReport:
         write_report(store, outdated, ESTIMATE_METHOD, self.settings, as_utc())
 
     def _concentration(self, store: TableStore, months: list[int]) -> DataFrame:
-        shares = top_shares(store.read(OWNER_DAYS, months), ["date"], "rewards", TOP_KS)
+        days = store.read(OWNER_DAYS, months)
+        large = contenders(days, "date", OWNER, "rewards", max(TOP_KS))
+        shares = top_shares(days, ["date"], "rewards", TOP_KS, large)
         store.replace_where(DAILY_SHARES, shares, month_number().isin(months))
         return smoothed_shares(store.read(DAILY_SHARES), sampling=self.settings.concentration)
 
@@ -138,16 +141,21 @@ def _move_history(
         parties = moved.groupBy(owner).count()
         marked = lookup(mapping.select("*", owner), parties, "owner")
         theirs = materialize(marked.where("count > 0"))
-        restated = attribution.owner_days(corrected_totals(*rows_of(theirs, months)), theirs)
+        restated = _owner_days(*rows_of(theirs, months), theirs)
         stored = store.read(OWNER_DAYS, months).select("*", owner)
         carried = stored.join(broadcast_if_small(parties), "owner", "left_anti").drop("owner")
         store.replace_months(OWNER_DAYS, carried.unionByName(restated), months)
     return months
 
 
-def _record_totals(store: TableStore, provider_days: DataFrame) -> None:
-    totals = attribution.provider_totals(provider_days, {"date": F.col("date")}, {REWARD: REWARD})
-    store.append(REPORTED, totals)
+def _owner_days(reported: DataFrame, winners: DataFrame, mapping: DataFrame) -> DataFrame:
+    weeks = attribution.credit_weeks(corrected_weeks(reported, winners), mapping)
+    return attribution.unfold_weeks(weeks, [OWNER])
+
+
+def _record_reported(store: TableStore, provider_days: DataFrame) -> None:
+    """Rows are summed when they are read. Summing them here would hardly make them fewer."""
+    store.append(REPORTED, attribution.attributable(provider_days).select(*KEY, REWARD))
 
 
 def _record_network_days(store: TableStore, network_days: DataFrame) -> None:
@@ -155,7 +163,7 @@ def _record_network_days(store: TableStore, network_days: DataFrame) -> None:
 
 
 _RECORDERS: dict[Source, list[Callable[[TableStore, DataFrame], object]]] = {
-    PROVIDER_DAYS: [_record_totals],
+    PROVIDER_DAYS: [_record_reported],
     NETWORK_DAYS: [_record_network_days],
     REWARD_UPDATES: [record_winners, quarantine_updates],
     OWNER_CHANGES: [record_latest_changes, quarantine_changes],
