@@ -27,15 +27,20 @@ def leading_sums(
 ) -> DataFrame:
     """Per group: ``holders``, ``total`` and, for each k, ``held<k>``, the sum of the k largest.
 
-    If the largest are known to be among some ``large`` holdings, only those are ranked.
+    ``large`` may be the ``contenders`` of the holdings. Then only those are ranked, and as they
+    carry their group's count and sum, the holdings are not read again.
     """
+    order, n_leaders = [F.desc_nulls_last(amount)], max(1, *ks)
+    held = {f"held{k}": F.sum(F.when(F.col("rnk") <= k, F.col(amount))) for k in ks}
+    if large is not None:
+        carried = {"holders": F.max("group_n"), "total": F.max("group_total")}
+        leaders = top_rows(not_null(large, keys), keys, order, n_leaders)
+        return leaders.groupBy(*keys).agg(*named(carried | held))
     holdings = not_null(holdings, keys).select(*keys, amount)
     totals = holdings.groupBy(*keys).agg(
         F.count("*").alias("holders"), F.sum(amount).alias("total")
     )
-    large = holdings if large is None else large
-    leaders = top_rows(large, keys, [F.desc_nulls_last(amount)], max(1, *ks))
-    held = {f"held{k}": F.sum(F.when(F.col("rnk") <= k, F.col(amount))) for k in ks}
+    leaders = top_rows(holdings, keys, order, n_leaders)
     return totals.join(leaders.groupBy(*keys).agg(*named(held)), list(keys))
 
 

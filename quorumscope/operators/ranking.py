@@ -24,12 +24,18 @@ def contenders(rows: DataFrame, period: str, holder: str, amount: str, k: int) -
     """Of stored ``rows``, a few per date or month, among them those with the ``k`` top amounts.
 
     Holders are dealt into lots. An amount below the maxima of ``k`` lots cannot be among the ``k``
-    largest, so one more scan spares ``top_rows`` from sorting nearly all rows.
+    largest, so one more scan spares ``top_rows`` from sorting nearly all rows. That scan also gives
+    ``group_n`` and ``group_total``, the count and sum of all rows of the period.
     """
-    lot = F.pmod(F.hash(holder), F.lit(4 * k))
-    maxima = rows.groupBy(period, lot).agg(F.max(amount).alias("bar"))
-    bars = top_rows(maxima, [period], [F.desc_nulls_last("bar")], k).where(F.col("rnk") == k)
-    with_bar = join_calendar(rows, bars.select(period, "bar"), period, "left")
+    lots = rows.groupBy(period, F.pmod(F.hash(holder), F.lit(4 * k))).agg(
+        F.count("*").alias("n"), F.sum(amount).alias("total"), F.max(amount).alias("high")
+    )
+    periods = lots.groupBy(period).agg(
+        F.sum("n").alias("group_n"),
+        F.sum("total").alias("group_total"),
+        F.get(F.sort_array(F.collect_list("high"), asc=False), k - 1).alias("bar"),
+    )
+    with_bar = join_calendar(rows, periods, period, "left")
     return with_bar.where(F.col("bar").isNull() | (F.col(amount) >= F.col("bar"))).drop("bar")
 
 

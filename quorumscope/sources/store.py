@@ -69,6 +69,11 @@ class TableStore:
         """The monthly parts that a table has, in order."""
         return sorted(self._parts(name))
 
+    def written_months(self, name: str) -> list[int]:
+        """The monthly parts of a table that this object has added to or rewritten, in order."""
+        own = set(self.written_folders)
+        return [month for month in self.months(name) if own & {*self.folders(name, [month])}]
+
     def folders(self, name: str, months: Collection[int] | None = None) -> list[str]:
         """The folders that hold a table, or only the given months of it."""
         return [

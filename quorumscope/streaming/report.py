@@ -70,23 +70,22 @@ class HealthReport:
 
     def absorb(self, store: TableStore, batch: DataFrame) -> None:
         """Record what has arrived, and write anew the series that it affects and the summaries."""
-        counts = {feed.name: F.count(feed.name) for feed in FEEDS}
-        batch, sizes = materialize_measured(batch, **counts)
-        arrived = {
-            feed: batch.where(F.col(feed.name).isNotNull()).select(f"{feed.name}.*")
-            for feed in FEEDS
-        }
+        # Provider-days, the bulk of a batch, go straight into their table. The other feeds are each
+        # read several times, so they are set apart.
+        others = batch.where(F.col(PROVIDER_DAYS.name).isNull()).drop(PROVIDER_DAYS.name)
+        counts = {name: F.count(name) for name in others.columns}
+        others, sizes = materialize_measured(others, **counts)
+        arrived = {feed: _rows_of(feed, others if feed.name in sizes else batch) for feed in FEEDS}
         # The first batch creates every table, also those of silent feeds.
         is_first = self.result not in store
-        heard = [feed for feed in FEEDS if sizes[feed.name] or is_first]
+        heard = [feed for feed in FEEDS if feed is PROVIDER_DAYS or sizes[feed.name] or is_first]
 
         earlier_mapping = current_mapping(store, self.providers)
         steps = [(record, arrived[feed]) for feed in heard for record in _RECORDERS[feed]]
         for_each(store.spark, lambda step: step[0](store, step[1]), steps, THREADS)
         mapping = current_mapping(store, self.providers)
 
-        dated = arrived[PROVIDER_DAYS].select(KEY).union(arrived[REWARD_UPDATES].select(KEY))
-        months = months_in(attribution.attributable(dated))
+        months = sorted({*store.written_months(REPORTED), *store.written_months(WINNERS)})
         if months or is_first:
             facts = store.read(REPORTED, months), store.read(WINNERS, months)
             store.replace_months(OWNER_DAYS, _owner_days(*facts, mapping), months)
@@ -122,6 +121,10 @@ class HealthReport:
         return consensus_security(network_days, None, settings.threshold, settings.security)
 
 
+def _rows_of(feed: Source, batch: DataFrame) -> DataFrame:
+    return batch.where(F.col(feed.name).isNotNull()).select(f"{feed.name}.*")
+
+
 def _move_history(
     store: TableStore, earlier_mapping: DataFrame, mapping: DataFrame, among: Collection[int]
 ) -> list[int]:

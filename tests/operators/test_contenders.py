@@ -17,3 +17,16 @@ def test_few_contenders_give_the_same_shares_with_ties_nulls_and_short_days(spar
     expected = rows_of(top_shares(rows, ["date"], "amount", [1, 10]))
     assert_rows(top_shares(rows, ["date"], "amount", [1, 10], large), expected)
     assert 10 <= large.where(date == 0).count() < 30
+
+
+def test_shares_from_contenders_take_two_scans_and_count_every_holder(spark, tmp_path, capsys):
+    rows = [(1, "a", 6.0), (1, "a", 6.0), (1, None, 8.0), (1, "b", None), (2, "a", None)]
+    rows += [(None, "a", 1.0), *((3, f"o{n}", float(n < 5)) for n in range(100))]
+    spark.createDataFrame(rows, "date int, id string, amount double").write.parquet(f"{tmp_path}/t")
+    stored = spark.read.parquet(f"{tmp_path}/t")
+    large = contenders(stored, "date", "id", "amount", 2)
+    shares = top_shares(stored, ["date"], "amount", [1, 2], large)
+    expected = [(1, 4, 20.0, 40.0, 70.0), (2, 1, None, None, None), (3, 100, 5.0, 20.0, 40.0)]
+    assert_rows(shares, expected)
+    shares.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("FileScan") == 2
