headline_backfill: scan the facts once and repeat fewer owner-days

Symptom: provider_days was scanned a second time just for its dates, and every corrected owner-day was repeated for all its runs both to total and to rank it.
Evidence: On 7.8 million provider-days, tasks read 42.7 million rows, 15.7 million of them from provider_days. The final write alone took 23 stages and 68 of 197 CPU seconds.
Fix: The dates come from the stored weeks, and daily totals from the scan for contenders. Only corrected owner-days that can reach the top ten are ranked per run, and zero rewards are not repeated for the coefficient.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1089 -> 992 s, shuffle 2.38 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.29 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 1309 -> 973 MB; at 6 GB of input CPU 6122 -> 4330 s, shuffle 16.50 -> 15.97 GB, spill 20.20 -> 12.69 GB, read 20.01 -> 18.83 GB, longest task 70 -> 53 s, peak JVM execution memory of a task 3199 -> 2752 MB; with hot keys, at 1 GB of input CPU 1050 -> 932 s, shuffle 2.19 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.00 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1309 -> 973 MB.

@@ -32,6 +32,7 @@ from quorumscope.sources.schemas import OWNER, PROVIDER, REWARD
 RUN_HOUR = 6
 _KS = (5, 10)
 _NEVER = date.max
+_RUN_DAY = ["run", "date"]
 
 
 def headline_history(
@@ -46,9 +47,11 @@ def headline_history(
     ``ym`` is the month behind ``nk``, and ``monday`` the sample day behind the shares and
     ``owners``. The figures of a series that was still empty are null.
     """
-    settled, revised = _owner_days(provider_days, providers, updates)
+    weeks = _provider_weeks(provider_days, updates)
+    settled, revised = _owner_days(weeks, providers, updates)
     spans = _as_spans(settled).unionByName(revised)
-    dates = not_null(provider_days, ["date"]).select(F.col("date").alias("run")).distinct()
+    reported = weeks.groupBy("week").agg(F.bit_or("reported").alias("reported"))
+    dates = attribution.unfold_weeks(reported, [], {}).select(F.col("date").alias("run"))
     runs = materialize(_with_needed_dates(dates, spans, settings))
     return (
         _with_security(runs.select("run", "month", "monday"), network_days, settings)
@@ -65,13 +68,21 @@ def headline_history(
     )
 
 
+def _provider_weeks(provider_days: DataFrame, updates: DataFrame) -> DataFrame:
+    """The one pass over the facts: stored weeks, with masks of the days reported and updated.
+
+    Rows without a provider stay in. They reach no owner, but their dates have a run.
+    """
+    reported = attribution.fold_weeks(not_null(provider_days, ["date"]), PROVIDER)
+    updated = attribution.provider_weeks(updates, {}).withColumnRenamed("reported", "updated")
+    weeks = reported.join(updated, ["week", PROVIDER], "full")
+    return materialize(weeks.fillna(0, ["reported", "updated"]))
+
+
 def _owner_days(
-    provider_days: DataFrame, providers: DataFrame, updates: DataFrame
+    weeks: DataFrame, providers: DataFrame, updates: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The settled owner-days, and the ``_owner_spans`` of all others."""
-    updated = attribution.provider_weeks(updates, {}).withColumnRenamed("reported", "updated")
-    weeks = attribution.provider_weeks(provider_days).join(updated, ["week", PROVIDER], "full")
-    weeks = materialize(weeks.fillna(0, ["reported", "updated"]))
     untouched = F.bitwise_not("updated")
     owner_weeks = materialize(
         attribution.credit_weeks(
@@ -146,6 +157,8 @@ def _with_needed_dates(runs: DataFrame, spans: DataFrame, settings: ReportSettin
 def _coefficients(
     settled: DataFrame, revised: DataFrame, runs: DataFrame, threshold: int
 ) -> DataFrame:
+    """Rewards of zero or null move no coefficient, so they are not repeated for any run."""
+    settled, revised = (rows.where(F.col("rewards") != 0) for rows in (settled, revised))
     days, day = range(1, 32), F.col("day")
     so_far = F.array(*(F.sum(F.when(day <= last, F.col("rewards"))) for last in days))
     running = (
@@ -164,37 +177,47 @@ def _coefficients(
 
 def _shares(settled: DataFrame, spans: DataFrame, runs: DataFrame) -> DataFrame:
     """Of the owner-days that all their runs see alike, only totals and leaders are repeated."""
-    uses = runs.select("run", "monday", F.explode("averaged").alias("date"))
+    uses = runs.select("run", F.explode("averaged").alias("date"))
     needed = uses.groupBy("date").agg(F.collect_list("run").alias("runs"))
     first_run, last_run = F.array_min("runs"), F.array_max("runs")
     is_seen_by_all = (F.col("since") <= first_run) & (last_run < F.col("until"))
+    owner_day = Window.partitionBy("date", OWNER)
+    marks = {
+        "steady": F.bool_and("steady").over(owner_day),
+        "at_most": F.sum(F.greatest("rewards", F.lit(0.0))).over(owner_day),
+    }
     marked = materialize(
         join_calendar(spans, needed, "date")
         .select(*spans.columns, is_seen_by_all.alias("steady"))
-        .withColumn("steady", F.bool_and("steady").over(Window.partitionBy("date", OWNER)))
+        .withColumns(marks)
     )
-    steady = marked.where("steady").groupBy("date", OWNER).agg(F.sum("rewards").alias("rewards"))
-    steady = settled.unionByName(materialize(steady))
-    changing = _per_run(marked.where("NOT steady"), needed, "date", F.col("rewards"))
-
-    def with_changing(per_date: DataFrame) -> DataFrame:
-        repeated = join_calendar(per_date, uses.drop("monday"), "date")
-        return repeated.unionByName(changing.withColumn("n", F.lit(1)), allowMissingColumns=True)
-
-    large = contenders(steady, "date", OWNER, "rewards", max(_KS))
-    leaders = with_changing(top_rows(large, ["date"], [F.desc_nulls_last("rewards")], max(_KS)))
-    sums = steady.groupBy("date").agg(F.count("*").alias("n"), F.sum("rewards").alias("rewards"))
-    means = {f"top{k}": F.avg(percent(F.col(f"held{k}"), F.col("rewards"))) for k in _KS}
+    steady = not_null(marked.where("steady"), ["date"])
+    steady = steady.groupBy("date", OWNER).agg(F.sum("rewards").alias("rewards"))
+    large = contenders(settled.unionByName(steady), "date", OWNER, "rewards", max(_KS))
+    leaders = materialize(top_rows(large, ["date"], [F.desc_nulls_last("rewards")], max(_KS)))
+
+    def per_run(per_date: DataFrame, changing: DataFrame) -> DataFrame:
+        repeated = join_calendar(per_date, uses, "date")
+        known = _per_run(changing, needed, "date", F.col("rewards")).withColumn("n", F.lit(1))
+        return repeated.unionByName(known, allowMissingColumns=True)
+
+    changing = marked.where("NOT steady")
+    sums = leaders.where("rnk = 1").selectExpr("date", "group_n AS n", "group_total AS rewards")
+    totals = per_run(sums, changing).groupBy(*_RUN_DAY)
+    totals = totals.agg(F.sum("n").alias("group_n"), F.sum("rewards").alias("group_total"))
+
+    # An owner-day that stays below the last steady leader in every version leads in no run.
+    bars = leaders.where(F.col("rnk") == max(_KS)).select("date", F.col("rewards").alias("bar"))
+    rivals = join_calendar(changing, bars, "date", "left").where("bar IS NULL OR at_most >= bar")
+    large = join_calendar(per_run(leaders.select("date", "rewards"), rivals), totals, _RUN_DAY)
+    means = {f"top{k}": F.avg(percent(F.col(f"held{k}"), F.col("total"))) for k in _KS}
     return (
-        with_changing(sums)
-        .groupBy("run", "date")
-        .agg(F.sum("n").alias("n"), F.sum("rewards").alias("rewards"))
-        .join(leading_sums(leaders, ["run", "date"], "rewards", _KS), ["run", "date"])
-        .join(uses, ["run", "date"])
+        leading_sums(large, _RUN_DAY, "rewards", _KS, large)
         .groupBy("run")
         .agg(
             *(round_exact(mean).alias(name) for name, mean in means.items()),
-            F.max(F.when(F.col("date") == F.col("monday"), F.col("n"))).alias("owners"),
+            # The last date that a run averages is its Monday.
+            F.max_by("holders", "date").alias("owners"),
         )
     )
 

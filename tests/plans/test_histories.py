@@ -95,3 +95,28 @@ def test_only_updated_owner_days_get_versions(spark, stored_steps):
     expected = [(date, 4 if date < day("2024-01-10") else 1) for date in dates]
     assert_rows(history.select("date", "nk"), expected)
     assert max(table.count() for table in stored_steps() if "since" in table.columns) == 2
+
+
+def test_past_runs_follow_an_owner_into_the_top_ten_and_keep_odd_rows(spark, stored_steps):
+    mon, tue, wed, thu = (MONDAYS[0] + timedelta(days=n) for n in range(4))
+    names = [f"p{n}" for n in range(14)]
+    facts = [*((mon, name, 5) for name in names[:10] * 2), (mon, "p10", 0), (mon, "p11", None)]
+    facts += [(mon, "p12", 1), (mon, "p13", -1), (None, "p0", 99)]
+    facts += [(tue, None, 99), (wed, "unlisted", 99), (thu, "p10", 0)]
+    updates = [(1, datetime(2024, 1, 3), mon, "p12", 101), (2, datetime(2024, 1, 4), mon, "p13", 0)]
+    updates += [(3, datetime(2024, 1, 2), mon, None, 99), (4, datetime(2024, 1, 2), None, "p0", 99)]
+    history = headline_history(
+        frame(spark, PROVIDER_DAYS, facts),
+        frame(spark, PROVIDERS, [(None, "p0"), *zip(names, [None, *names[1:]], strict=True)]),
+        frame(spark, NETWORK_DAYS, []),
+        frame(spark, REWARD_UPDATES, updates),
+    )
+    expected = [
+        (mon, 4, 50.0, 100.0, 14),
+        (tue, 1, 70.5, 95.5, 14),
+        (wed, 1, 70.15, 95.02, 14),
+        (thu, 1, 70.15, 95.02, 14),
+    ]
+    assert_rows(history.select("date", "nk", "top5", "top10", "owners"), expected)
+    (per_run,) = (table for table in stored_steps() if table.columns == ["run", "value"])
+    assert per_run.where("value IS NULL OR value = 0").isEmpty()

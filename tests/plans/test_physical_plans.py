@@ -52,6 +52,11 @@ def test_the_facts_are_scanned_once_pruned_and_without_python(final_plan, name):
     assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_past_runs_take_their_dates_from_the_one_scan_of_the_facts(spark, final_plan):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert len(scans_of(final_plan("headline_backfill"), "provider_days.parquet")) == 1
+
+
 def test_daily_leaders_are_picked_before_the_shuffle_by_date(final_plan):
     plan = final_plan("top_k_shares_daily")
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
