report_resume_after_stop: write the small series before scanning facts

Symptom: A report run that ended at its first written series had already scanned and rolled up all provider-days, and its restart did that again.
Evidence: On 7.8 million provider-days, tasks read 46.6 million rows. The roll-up ran three times for two published reports.
Fix: The security series needs no provider facts, so it is now written before the roll-up starts. A run that finishes, or stops later, still scans the facts once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 892 -> 782 s, shuffle 2.67 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.79 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 4881 -> 3539 s, shuffle 24.50 -> 16.98 GB, spill 1.44 -> 0.95 GB, read 21.72 -> 16.73 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 1174 -> 906 MB; with hot keys, at 1 GB of input CPU 985 -> 748 s, shuffle 2.67 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.60 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -15,6 +15,7 @@ from quorumscope.plans.summaries.report import (
     ReportSettings,
     as_amounts,
     security_method,
+    security_series,
     series_plans,
     summary_plans,
 )
@@ -73,8 +74,12 @@ def publish_report(
     sheet = read_cost_sheet(spark, sources.cost_sheet) if sources.cost_sheet else None
     edition = security_method(sheet), settings, as_utc(generated_at)
     with Run(spark, output).change() as store:
+        # The small series goes first, so a run that ends at its first write has scanned no facts.
+        store.replace("security", security_series(network_days, sheet, settings), file_format)
+        on_written("security")
         series = series_plans(provider_days, providers, network_days, sheet, settings)
-        write_report(store, series, *edition, file_format, on_written, threads)
+        remaining = {name: plan for name, plan in series.items() if name != "security"}
+        write_report(store, remaining, *edition, file_format, on_written, threads)
     return store
 
 

@@ -62,6 +62,13 @@ def security_method(sheet: DataFrame | None) -> str:
     return ESTIMATE_METHOD if sheet is None else SHEET_METHOD
 
 
+def security_series(
+    network_days: DataFrame, sheet: DataFrame | None, settings: ReportSettings
+) -> DataFrame:
+    """The one series that needs no provider facts."""
+    return consensus_security(network_days, sheet, settings.threshold, settings.security)
+
+
 def series_plans(
     provider_days: DataFrame,
     providers: DataFrame,
@@ -71,11 +78,10 @@ def series_plans(
 ) -> Plans:
     """The three series, from a single pass over the facts, which runs at once."""
     owner_days, owner_months = owner_days_and_months(provider_days, providers)
-    threshold = settings.threshold
     return {
         "concentration": lambda: reward_concentration(owner_days, sampling=settings.concentration),
-        "nakamoto": lambda: nakamoto_monthly(owner_months, threshold),
-        "security": lambda: consensus_security(network_days, sheet, threshold, settings.security),
+        "nakamoto": lambda: nakamoto_monthly(owner_months, settings.threshold),
+        "security": lambda: security_series(network_days, sheet, settings),
     }
 
 

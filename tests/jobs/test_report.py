@@ -12,7 +12,7 @@ from quorumscope.sources.sheets import HEADERS
 from quorumscope.sources.store import TableStore
 from quorumscope.sources.tables import Tables
 from quorumscope.sql_definitions import sql_definition
-from tests.support import assert_matches_sql, assert_rows, day, frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, day, frame, rows_of, write_table
 
 RUN_TIME = datetime(2021, 3, 1, 6, tzinfo=UTC)
 
@@ -73,6 +73,42 @@ def test_a_stopped_run_changes_nothing_and_its_restart_replaces_everything(
     assert_rows(published_series(TableStore(spark, report.root)), after)
 
 
+def test_the_first_series_is_written_before_the_pass_over_the_facts(
+    spark, sources, tmp_path, stored_steps
+):
+    def stop(table: str) -> None:
+        raise InterruptedError(f"{table} after {len(stored_steps())} stored steps")
+
+    with pytest.raises(InterruptedError, match="security after 0 stored steps"):
+        publish_report(spark, sources, str(tmp_path), on_written=stop)
+
+
+def test_a_late_stop_leaves_nothing_and_the_restart_keeps_odd_rows(spark, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "report")
+    monday, thursday = day("2024-01-01"), day("2024-01-04")
+    facts = [(monday, "p1", 3), (monday, "p1", 3), (monday, "p2", 1), (monday, "p3", None)]
+    write_table(data, PROVIDER_DAYS, [*facts, (None, "p1", 9), (monday, None, 9)])
+    write_table(data, PROVIDERS, [("p1", "a"), *[("p2", None)] * 2, ("p3", "b"), (None, "c")])
+    write_table(data, NETWORK_DAYS, [(thursday, None, None)] * 2 + [(None, 1e6, 1e6)])
+    sources = ReportSources.in_folder(Tables(spark, str(data)))
+
+    def stop_after_nakamoto(table: str) -> None:
+        if table == "nakamoto":
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        publish_report(spark, sources, output, on_written=stop_after_nakamoto)
+    stopped = TableStore(spark, output)
+    assert list(stopped) == stopped.obsolete_folders() == []
+
+    written = []
+    resumed = publish_report(spark, sources, output, on_written=written.append)
+    assert sorted(written) == list(resumed)
+    assert_rows(resumed.read("concentration").select("date", "top1_30d"), [(monday, 75.0)])
+    assert_rows(resumed.read("nakamoto"), [("2024-01", 1, 3)])
+    assert_rows(resumed.read("security"), [(thursday, None, None, None, "approx")] * 2)
+
+
 def test_a_missing_column_fails_the_run_before_anything_is_written(spark, sources, tmp_path):
     with pytest.raises(SchemaError, match="network_days: column locked_fil is missing"):
         publish_report(spark, replace(sources, network_days=sources.provider_days), str(tmp_path))
